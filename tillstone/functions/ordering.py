@@ -1,0 +1,39 @@
+"""Sort orders that can be used both to sort rows and to compare them with a cut point."""
+
+from __future__ import annotations
+
+from dataclasses import dataclass
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from tillstone.functions.columns import column
+
+
+@dataclass(frozen=True)
+class Order:
+    """One column of a sort order. Nulls come last in either direction."""
+
+    name: str
+    descending: bool = False
+
+    def sort_column(self) -> Column:
+        """The argument for ``orderBy``."""
+        value = column(self.name)
+        return value.desc_nulls_last() if self.descending else value.asc_nulls_last()
+
+    def comparable(self) -> Column:
+        """A value that is smaller for rows that come earlier. Descending needs a number."""
+        value = column(self.name)
+        signed = -value if self.descending else value
+        return F.struct(value.isNull().alias("is_null"), signed.alias("value"))
+
+
+def asc(name: str) -> Order:
+    """Smallest first, nulls last."""
+    return Order(name)
+
+
+def desc(name: str) -> Order:
+    """Largest first, nulls last."""
+    return Order(name, descending=True)
