@@ -31,6 +31,15 @@ def all_of(conditions: Iterable[Column]) -> Column:
     return reduce(and_, conditions, F.lit(True))
 
 
+def computed_once(value: Column) -> Column:
+    """A costly column that later filters use as it is.
+
+    Spark pushes a filter below a projection by copying the projected expression into it, once
+    for each mention. It does not push one through a generator, which this makes of the column.
+    """
+    return F.explode(F.array(value))
+
+
 def is_floating(field: StructField) -> bool:
     """Whether the column can hold NaN and a negative zero."""
     return isinstance(field.dataType, (DoubleType, FloatType))

@@ -5,9 +5,6 @@ from __future__ import annotations
 from datetime import date
 
 from pyspark.sql import Column
-from pyspark.sql import functions as F
-
-_ISO_DAY = r"\A[1-9][0-9]{3}-[0-9]{2}-[0-9]{2}\z"
 
 
 def in_year(day: Column, year: int) -> Column:
@@ -19,6 +16,10 @@ def in_year(day: Column, year: int) -> Column:
     return day.between(date(year, 1, 1), date(year, 12, 31))
 
 
-def strict_date(text: Column) -> Column:
-    """The date if ``text`` is exactly yyyy-MM-dd and a real day of 1000 to 9999, else null."""
-    return F.when(text.rlike(_ISO_DAY), text.try_cast("date"))
+def strict_date_sql(text: str) -> str:
+    """SQL for the date that a text names as yyyy-MM-dd in the years 1000 to 9999, else null.
+
+    A cast alone would also take "2025", "2025-7-1" and "2025-07-01 or so".
+    """
+    has_form = rf"{text} RLIKE r'\A[1-9][0-9]{{3}}-[0-9]{{2}}-[0-9]{{2}}\z'"
+    return f"CASE WHEN {has_form} THEN try_cast({text} AS date) END"

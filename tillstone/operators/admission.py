@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -32,30 +32,30 @@ class BatchDecision(NamedTuple):
 
 
 def refuse_rows(
-    rows: DataFrame, spec: TableSpec, stored: DataFrame, parents: Mapping[str, DataFrame]
+    rows: DataFrame,
+    spec: TableSpec,
+    stored: DataFrame,
+    parents: Mapping[str, DataFrame],
+    keep: Callable[[DataFrame], DataFrame] = materialize,
 ) -> DataFrame:
     """``(entry_no, verdict)`` of the rows that cannot be admitted, each taken singly.
 
     The verdict is the first that applies: ``malformed``, ``orphan``, or ``duplicate`` if a key
     is stored or belongs to an earlier row that is neither. So a faulty row never blocks its own
-    later correction.
+    later correction. Only keys are shuffled, and the findings are stored through ``keep``.
     """
+    malformed = rows.where(is_malformed(spec)).select(ENTRY_NO, F.lit(True).alias("is_malformed"))
+    lost = (orphans(rows, key, parents[key.parent]).select(ENTRY_NO) for key in spec.foreign_keys)
+    verdict = F.when(F.bool_or("is_malformed"), "malformed").otherwise("orphan")
+    faulty = keep(stack([malformed, *lost]).groupBy(ENTRY_NO).agg(verdict.alias("verdict")))
 
-    def refused(found: list[DataFrame], verdict: str) -> DataFrame:
-        entries = stack(each.select(ENTRY_NO) for each in found)
-        once = entries.distinct() if len(found) > 1 else entries
-        return once.withColumn("verdict", F.lit(verdict))
-
-    malformed = is_malformed(spec)
-    refusals = [refused([rows.where(malformed)], "malformed")]
-    candidates = rows.where(~malformed)
-    if spec.foreign_keys:
-        lost = [orphans(candidates, key, parents[key.parent]) for key in spec.foreign_keys]
-        refusals.append(refused(lost, "orphan"))
-        candidates = candidates.join(refusals[-1], ENTRY_NO, "anti")
+    candidates = rows.join(faulty, ENTRY_NO, "anti")
     is_taken = (F.col("stored_copies") > 0) | (F.col(ENTRY_NO) > F.col("first_entry"))
-    late = [shared_keys(candidates, key, stored, rows).where(is_taken) for key in spec.keys]
-    return stack([*refusals, refused(late, "duplicate")])
+    late = stack(
+        shared_keys(candidates, key, stored, rows).where(is_taken).select(ENTRY_NO)
+        for key in spec.keys
+    )
+    return stack([faulty, keep(late.distinct()).withColumn("verdict", F.lit("duplicate"))])
 
 
 def decide_batches(

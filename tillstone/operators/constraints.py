@@ -15,8 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tillstone.functions.columns import any_of
-from tillstone.functions.dates import strict_date
+from tillstone.functions.dates import strict_date_sql
 from tillstone.operators.combining import stack
 from tillstone.operators.joins import lookup
 
@@ -54,40 +53,31 @@ class ColumnSpec:
             return "decimal(18," + self.data_type.partition(",")[2]
         return {"date": "string", "int": "bigint"}.get(self.data_type, self.data_type)
 
-    def stored_value(self) -> Column:
-        """The value in the declared type, or null if it cannot be converted."""
-        value = F.col(self.name)
+    @property
+    def stored_value(self) -> str:
+        """SQL for the value in the declared type, null if it cannot be converted."""
         if self.data_type == "date":
-            return strict_date(value.cast("string"))
-        return value.try_cast(self.data_type)
+            return strict_date_sql(self.name)
+        return f"try_cast({self.name} AS {self.data_type})"
 
-    def is_omitted(self) -> Column:
-        """Whether the sender left the column out, as opposed to sending a null."""
-        return F.col(self.name).isNull() & F.coalesce(
-            F.array_contains(OMITTED, self.name), F.lit(False)
-        )
+    @property
+    def is_omitted(self) -> str:
+        """SQL for whether the sender left the column out, as opposed to sending a null."""
+        return f"({self.name} IS NULL AND array_contains({OMITTED}, '{self.name}') IS TRUE)"
 
-    def key_value(self) -> Column:
-        """What two rows must not share, if this is a key column."""
-        return F.expr(self.unique_by) if self.unique_by else F.col(self.name)
-
-    def breaks(self, kind: str) -> Column | None:
-        """Whether a row breaks this column's rule of a kind (never null), or None without one."""
-        value = F.col(self.name)
-        if kind == "required" and self.required:
-            return value.isNull()
-        if kind == "type" and self.max_length is not None:
-            return value.isNotNull() & (F.length(value) > self.max_length)
-        if kind == "type":
-            return value.isNotNull() & self.stored_value().isNull()
-        if kind == "value" and self.check:
-            return F.expr(f"({self.check}) IS FALSE")
-        return None
-
-    def is_broken(self) -> Column:
-        """Whether the value breaks a required, type or value rule. Never null."""
-        rules = map(self.breaks, ROW_RULES)
-        return any_of(rule for rule in rules if rule is not None)
+    @property
+    def faults(self) -> dict[str, str]:
+        """For each of its row rules, SQL for whether a value breaks it; never null."""
+        faults = {}
+        if self.required:
+            faults["required"] = f"{self.name} IS NULL"
+        if self.max_length is not None:
+            faults["type"] = f"(length({self.name}) > {self.max_length}) IS TRUE"
+        elif self.log_type != self.data_type:
+            faults["type"] = f"({self.name} IS NOT NULL AND {self.stored_value} IS NULL)"
+        if self.check:
+            faults["value"] = f"({self.check}) IS FALSE"
+        return faults
 
 
 @dataclass(frozen=True)
@@ -134,26 +124,22 @@ class TableSpec:
 
 def apply_defaults(log: DataFrame, spec: TableSpec) -> DataFrame:
     """Fill omitted columns with their defaults. A null that was sent on purpose stays null."""
-    types = dict(log.dtypes)
-    return log.withColumns(
-        {
-            column.name: F.when(
-                column.is_omitted(), F.expr(column.default).cast(types[column.name])
-            ).otherwise(F.col(column.name))
-            for column in spec.columns
-            if column.default is not None
-        }
-    )
+
+    def with_default(column: ColumnSpec) -> Column:
+        default = f"cast({column.default} AS {column.log_type})"
+        return F.expr(f"if({column.is_omitted}, {default}, {column.name})")
+
+    return log.withColumns({each.name: with_default(each) for each in spec.columns if each.default})
 
 
 def in_stored_form(rows: DataFrame, spec: TableSpec, keep: Sequence[str] = ()) -> DataFrame:
     """The ``keep`` columns, then the table's columns in their declared types."""
-    return rows.select(*keep, *(each.stored_value().alias(each.name) for each in spec.columns))
+    return rows.selectExpr(*keep, *(f"{each.stored_value} AS {each.name}" for each in spec.columns))
 
 
 def is_malformed(spec: TableSpec, kinds: Sequence[str] = ROW_RULES) -> Column:
     """Whether a row, taken alone, breaks a required, type or value rule. Never null."""
-    return any_of(broken for _, _, broken in _row_rules(spec, kinds))
+    return F.expr(" OR ".join(fault for _, _, fault in _row_faults(spec, kinds)) or "false")
 
 
 def as_violations(
@@ -173,15 +159,13 @@ def as_violations(
 
 def row_violations(rows: DataFrame, spec: TableSpec, kinds: Sequence[str] = ROW_RULES) -> DataFrame:
     """One violation per row and broken required, type or value rule, from a single scan."""
-    findings = F.array(
-        *(
-            F.when(broken, F.struct(F.lit(kind), F.lit(name)))
-            for kind, name, broken in _row_rules(spec, kinds)
-        )
-    ).cast("array<struct<kind: string, name: string>>")
-    finding = F.col("_finding")
-    found = rows.where(is_malformed(spec, kinds)).withColumn("_finding", F.explode(findings))
-    return as_violations(found.where(finding.isNotNull()), spec, finding["kind"], finding["name"])
+    findings = ", ".join(
+        f"if({fault}, struct('{kind}', '{name}'), NULL)"
+        for kind, name, fault in _row_faults(spec, kinds)
+    )
+    typed = f"cast(array({findings}) AS array<struct<_kind: string, _column: string>>)"
+    found = rows.where(is_malformed(spec, kinds)).selectExpr("*", f"inline({typed})")
+    return as_violations(found.dropna(subset="_kind"), spec, F.col("_kind"), F.col("_column"))
 
 
 def orphans(rows: DataFrame, foreign_key: ColumnSpec, parent: DataFrame) -> DataFrame:
@@ -230,8 +214,15 @@ def batch_violations(
     """
     found = [row_violations(rows, spec)]
     for key in spec.keys:
-        clashing = _stored_or_repeated_in_batch(rows, key, stored)
-        found.append(as_violations(clashing, spec, spec.key_rule(key), key.name))
+        keyed, taken = _keyed(rows, key), _keyed(stored, key).select(_KEY)
+        repeats = keyed.groupBy(_KEY, BATCH_ID).count().where("count > 1")
+        clashes = {
+            "stored": lookup(keyed, taken.distinct() if key.unique_by else taken, _KEY, "semi"),
+            "repeated": lookup(keyed, repeats, [_KEY, BATCH_ID], "semi"),
+        }
+        for problem, clashing in clashes.items():
+            detail = F.lit(problem).alias("problem")
+            found.append(as_violations(clashing, spec, spec.key_rule(key), key.name, detail))
     for foreign_key in spec.foreign_keys:
         if foreign_key.parent in parents:
             lost = orphans(rows, foreign_key, parents[foreign_key.parent])
@@ -239,18 +230,15 @@ def batch_violations(
     return stack(found)
 
 
-def _row_rules(spec: TableSpec, kinds: Sequence[str]) -> list[tuple[str, str, Column]]:
-    rules = ((kind, column.name, column.breaks(kind)) for kind in kinds for column in spec.columns)
-    return [rule for rule in rules if rule[2] is not None]
+def _row_faults(spec: TableSpec, kinds: Sequence[str]) -> list[tuple[str, str, str]]:
+    return [
+        (kind, column.name, fault)
+        for column in spec.columns
+        for kind, fault in column.faults.items()
+        if kind in kinds
+    ]
 
 
 def _keyed(rows: DataFrame, key: ColumnSpec) -> DataFrame:
-    return rows.where(F.col(key.name).isNotNull()).withColumn(_KEY, key.key_value())
-
-
-def _stored_or_repeated_in_batch(rows: DataFrame, key: ColumnSpec, stored: DataFrame) -> DataFrame:
-    keyed = _keyed(rows, key)
-    taken = _keyed(stored, key).select(_KEY, F.lit(True).alias("is_stored")).distinct()
-    offered = keyed.groupBy(_KEY, BATCH_ID).count()
-    clashes = lookup(offered, taken, _KEY, "left", keyed).where("is_stored OR count > 1")
-    return lookup(keyed, clashes, [_KEY, BATCH_ID], "semi")
+    with_key = rows.where(f"{key.name} IS NOT NULL")
+    return with_key.selectExpr("*", f"{key.unique_by or key.name} AS {_KEY}")

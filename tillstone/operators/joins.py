@@ -12,7 +12,7 @@ from tillstone.operators.combining import stack
 from tillstone.session import shuffle_partitions
 
 ROWS_PER_LANE = 20_000
-_SAMPLE_FRACTION = 0.001
+SAMPLE_FRACTION = 0.001
 _LANES_PER_PARTITION = 4
 _LANES = "_lanes"
 _LANE = "_lane"
@@ -72,8 +72,8 @@ def hot_keys(df: DataFrame, keys: Sequence[str]) -> DataFrame | None:
     spark = df.sparkSession
     partitions = shuffle_partitions(spark)
     key_columns = [column(key) for key in keys]
-    sampled = df.select(*key_columns).sample(_SAMPLE_FRACTION, seed=0).groupBy(*key_columns)
-    needed = F.floor(F.count("*") / (_SAMPLE_FRACTION * ROWS_PER_LANE))
+    sampled = df.select(*key_columns).sample(SAMPLE_FRACTION, seed=0).groupBy(*key_columns)
+    needed = F.floor(F.count("*") / (SAMPLE_FRACTION * ROWS_PER_LANE))
     largest = sampled.agg(needed.alias(_LANES)).where(F.col(_LANES) > 1).orderBy(F.desc(_LANES))
     fetched = largest.limit(partitions).toArrow()
     if fetched.num_rows == 0:

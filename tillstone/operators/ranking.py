@@ -1,93 +1,102 @@
-"""Ranking and picking rows, exactly, without sending a large group or a large tie to one task.
+"""Ranking and picking rows without sending a large group or a large tie to one task.
 
-Apart from ``first_rows`` these operators read their input more than once, so give them a stored
-table or a materialized result.
+Ranks count from the largest value down, with nulls last. These operators read their input more
+than once, so an input that is expensive to compute is best materialized first.
 """
 
 from __future__ import annotations
 
+import math
+from bisect import bisect_right
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.ml.feature import Bucketizer
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillstone.functions.columns import column
-from tillstone.functions.ordering import Order, desc
 from tillstone.operators.joins import lookup
-from tillstone.operators.slicing import IS_CUT, SLICE, CutPoints, running_totals, slice_groups
+from tillstone.operators.slicing import (
+    SLICE,
+    earlier_rows,
+    in_slices,
+    running_totals,
+    slice_hot_groups,
+)
 
 
-def first_rows(df: DataFrame, order_by: Sequence[Order], k: int) -> DataFrame:
-    """The first ``k`` rows in an order: a top-k or bottom-k report, with no full sort."""
-    return df.orderBy(*(order.sort_column() for order in order_by)).limit(k)
-
-
-def global_rank(df: DataFrame, order: Order, name: str) -> DataFrame:
+def global_rank(df: DataFrame, value: str, name: str) -> DataFrame:
     """Add SQL's ``rank()`` over the whole table: ties share a rank and leave a gap.
 
-    Rows are ranked within slices of the value range, then moved down by the rows of the earlier
-    slices. A value frequent enough to fill a slice becomes a cut point itself. Rows on a cut
-    point all tie and need no sorting against each other, so they are scattered.
+    Rows are ranked within slices of the value range and moved down by the rows of the earlier
+    slices. A large tie is cut into slices like any other rows; all its parts then take the rank
+    that it has in the first slice it closes.
     """
-    key = order.comparable()
-    cuts = CutPoints.sampled(df, key)
-    is_on_cut = cuts.at(F.col(SLICE)).eqNullSafe(key)
-    banded = cuts.locate(df, key).withColumns(
-        {
-            "_band": F.col(SLICE) * 2 + is_on_cut.cast("int"),
-            "_scatter": F.when(is_on_cut, F.xxhash64(*map(column, df.columns))),
-        }
+    largest_first = column(value).desc_nulls_last()
+    sliced = in_slices(df, [largest_first, F.xxhash64(*map(column, df.columns))])
+    within_slice = F.rank().over(Window.partitionBy(SLICE).orderBy(largest_first))
+    ranked = sliced.withColumns({"_rank": within_slice, "_level": F.struct(column(value))})
+    # One row per slice, however large the table: fit for one task and for a broadcast.
+    slices = (
+        ranked.groupBy(SLICE)
+        .agg(
+            F.count("*").alias("rows"),
+            F.max("_rank").alias("closing_rank"),
+            F.max_by("_level", "_rank").alias("_level"),
+        )
+        .withColumn("_offset", F.zeroifnull(F.sum("rows").over(earlier_rows([], [SLICE]))))
     )
-    # Two rows per slice, however large the table: fit for one task and for a broadcast.
-    earlier_bands = Window.orderBy("_band").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = (
-        banded.groupBy("_band")
-        .count()
-        .select("_band", F.sum("count").over(earlier_bands).alias("_rows_before"))
-    )
-    within_band = Window.partitionBy("_band", "_scatter").orderBy(order.sort_column())
+    tie_rank = F.min(F.col("_offset") + F.col("closing_rank")).alias("_tie_rank")
+    rank = F.least(F.col("_offset") + F.col("_rank"), F.col("_tie_rank"))
     return (
-        banded.withColumn(name, F.rank().over(within_band))
-        .join(F.broadcast(offsets), "_band")
-        .select(*map(column, df.columns), (F.zeroifnull("_rows_before") + F.col(name)).alias(name))
+        ranked.join(F.broadcast(slices.select(SLICE, "_offset")), SLICE)
+        .join(F.broadcast(slices.groupBy("_level").agg(tie_rank)), "_level", "left")
+        .select(*map(column, df.columns), rank.alias(name))
     )
 
 
 def approximate_rank(df: DataFrame, value: str, name: str, steps: int = 500) -> DataFrame:
-    """Add an estimate of the descending rank of a non-null number, without sorting the rows.
+    """Add an estimate of the rank of a finite, non-null number, without sorting the rows.
 
     Each value is placed among ``steps`` approximate quantiles. The estimate is off by at most
-    about ``1.5 / steps`` of the row count; equal values get equal ranks, and a larger value
+    about ``1.1 / steps`` of the row count; equal values get equal ranks, and a larger value
     never gets a worse one.
     """
-    number = column(value).cast("double")
+    numbers = df.withColumn("_number", column(value).cast("double") + 0.0)
     levels = F.expr(f"array({', '.join(f'{step / steps}D' for step in range(1, steps))})")
-    quantiles = F.to_json(F.percentile_approx(number, levels, 10 * steps))
-    points, rows = df.agg(quantiles, F.count(number)).first()
-    cuts = CutPoints(F.from_json(F.lit(points or "[]"), "array<double>"), steps - 1)
-    steps_above = cuts.count - F.col(SLICE)
-    estimate = F.floor(steps_above * (rows / steps)) + 1
-    return cuts.locate(df, number).withColumn(name, estimate).drop(SLICE)
+    quantiles, rows = numbers.agg(
+        F.percentile_approx("_number", levels, 10 * steps), F.count("*")
+    ).first()
+    quantiles = quantiles or [0.0]
+    floors = [-math.inf, *sorted(set(quantiles))]
+    ranks = (1 + rows * (len(quantiles) - bisect_right(quantiles, at)) // steps for at in floors)
+    rank_of_bucket = F.expr(f"array({', '.join(f'{rank}L' for rank in ranks)})")
+    buckets = Bucketizer(splits=[*floors, math.inf], inputCol="_number", outputCol="_bucket")
+    rank = F.get(rank_of_bucket, F.col("_bucket").cast("int"))
+    return buckets.transform(numbers).select(*map(column, df.columns), rank.alias(name))
 
 
 def number_rows(
-    df: DataFrame, keys: Sequence[str], order_by: Sequence[Order], name: str
+    df: DataFrame,
+    keys: Sequence[str],
+    order_by: Sequence[Column],
+    name: str,
+    sample_from: DataFrame | None = None,
 ) -> DataFrame:
     """Add SQL's ``row_number()`` per group; a large group is numbered by many tasks."""
-    counted = running_totals(slice_groups(df, keys, order_by), keys, order_by, {name: F.lit(1)})
-    return counted.withColumn(name, F.col(name) + 1).drop(SLICE, IS_CUT)
+    sliced = slice_hot_groups(df, keys, order_by, sample_from)
+    counted = running_totals(sliced, keys, order_by, {name: F.lit(1)})
+    return counted.withColumn(name, F.col(name) + 1).drop(SLICE)
 
 
-def top_ranks(
-    df: DataFrame, value: str, k: int, name: str, keys: Sequence[str] = ()
-) -> DataFrame:
-    """The rows whose descending rank within their group is at most ``k``, all ties included.
+def top_ranks(df: DataFrame, value: str, k: int, name: str, keys: Sequence[str] = ()) -> DataFrame:
+    """The rows whose rank within their group is at most ``k``, all ties included.
 
     Only each task's first ``k`` rows per group are brought together. They tell which values
     qualify and at what rank, and the rows with those values are then picked where they lie.
     """
     level = F.struct(*map(column, [*keys, value]))
-    leading = Window.partitionBy(*keys).orderBy(desc(value).sort_column())
+    leading = Window.partitionBy(*keys).orderBy(column(value).desc_nulls_last())
     levels = (
         df.select(level.alias("_level"), F.row_number().over(leading).alias(name))
         .where(F.col(name) <= k)

@@ -22,17 +22,15 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillstone.functions.ordering import asc
 from tillstone.operators.combining import stack
 from tillstone.operators.joins import lookup
-from tillstone.operators.slicing import running_totals, slice_groups
+from tillstone.operators.slicing import running_totals, slice_hot_groups
 from tillstone.sources.scratch import materialize
 
 CLAIM_COLUMNS = ("turn", "kind", "resource", "amount", "at_least", "at_most")
 REPLAY_LIMIT = 500_000
 
 _RESOURCE = ["kind", "resource"]
-_IN_TURN = [asc("turn")]
 
 
 def failed_turns(claims: DataFrame, replay_limit: int = REPLAY_LIMIT) -> DataFrame:
@@ -40,7 +38,8 @@ def failed_turns(claims: DataFrame, replay_limit: int = REPLAY_LIMIT) -> DataFra
 
     ``replay_limit`` is the most claims that one task replays. It affects only the running time.
     """
-    contested = slice_groups(materialize(_contested(claims)), _RESOURCE, _IN_TURN)
+    claims = materialize(claims)
+    contested = slice_hot_groups(_contested(claims), _RESOURCE, [F.col("turn")], claims)
     open_claims = _with_bounds(contested.withColumn("succeeds", F.lit(False)))
     remaining = open_claims.count()
     decisions = []
@@ -75,7 +74,7 @@ def _with_bounds(claims: DataFrame) -> DataFrame:
     succeeds = F.expr("succeeds IS TRUE")
     amount, taken = F.col("amount"), F.col("taken")
     amounts = {"taken": F.when(succeeds, amount), "pending": F.when(~succeeds, amount)}
-    still_open = running_totals(claims, _RESOURCE, _IN_TURN, amounts).where(~succeeds)
+    still_open = running_totals(claims, _RESOURCE, [F.col("turn")], amounts).where(~succeeds)
     net_limits = {"at_least": F.col("at_least") - taken, "at_most": F.col("at_most") - taken}
     return materialize(still_open.withColumns(net_limits).drop("taken", "succeeds"))
 

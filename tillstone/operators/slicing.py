@@ -1,117 +1,88 @@
 """Ordered work on groups too large for one task.
 
-A window sends a whole group to one task. Here the sorted table is first cut into slices of
-similar size at sampled cut points. Windows then run per slice, and the few groups that a cut
-runs through get the totals of their earlier slices added. The sample only decides how even the
-slices are; the results are exact for any cut points.
+A window sends a whole group to one task. Here the rows of large groups are first cut into
+consecutive slices by Spark's range partitioner. Windows then run per slice, and each slice gets
+the totals of its group's earlier slices added. Sampling only decides how even the slices are;
+the results are exact wherever the cuts fall.
 """
 
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
+from pyspark.sql.window import WindowSpec
 
 from tillstone.functions.columns import column
-from tillstone.functions.ordering import Order
-from tillstone.session import shuffle_partitions
+from tillstone.operators.combining import stack
+from tillstone.operators.joins import hot_keys
+from tillstone.sources.scratch import materialize
 
 SLICE = "_slice"
-IS_CUT = "_is_cut"
 
-_SLICES_PER_PARTITION = 4
-_SAMPLES_PER_SLICE = 16
 
+def earlier_rows(keys: Sequence[str], order_by: Sequence[Column | str]) -> WindowSpec:
+    """The window of the rows that come before the current one in its group."""
+    return Window.partitionBy(*keys).orderBy(*order_by).rowsBetween(Window.unboundedPreceding, -1)
 
-@dataclass(frozen=True)
-class CutPoints:
-    """A short ascending array, held as a constant in the plan."""
 
-    values: Column
-    count: int
+def in_slices(df: DataFrame, order_by: Sequence[Column]) -> DataFrame:
+    """Add ``SLICE``, which numbers consecutive ranges of the order that are of similar size.
 
-    @classmethod
-    def sampled(cls, df: DataFrame, key: Column) -> CutPoints:
-        """Values of the struct ``key`` that cut ``df`` into a few slices per shuffle partition.
-
-        Counts and samples ``df``, which should therefore be a stored table.
-        """
-        wanted = shuffle_partitions(df.sparkSession) * _SLICES_PER_PARTITION * _SAMPLES_PER_SLICE
-        keys = df.select(key.alias("key"))
-        sample = keys.sample(min(1.0, wanted / max(df.count(), 1)), seed=0)
-        ordered = sample.orderBy("key").limit(2 * wanted).select(F.to_json("key")).collect()
-        points = [row[0] for row in ordered[_SAMPLES_PER_SLICE::_SAMPLES_PER_SLICE]]
-        array_type = ArrayType(keys.schema["key"].dataType)
-        return cls(F.from_json(F.lit(f"[{','.join(points)}]"), array_type), len(points))
-
-    def at(self, position: Column) -> Column:
-        """The point at a position counted from 0; null outside the array."""
-        return F.get(self.values, position)
-
-    def locate(self, df: DataFrame, key: Column) -> DataFrame:
-        """Add ``SLICE``, the number of points strictly below ``key``, by binary search."""
-
-        def advance(found: Column, stride: Column) -> Column:
-            is_past = self.at(found + stride - 1) < F.col("_key")
-            return F.when(is_past, found + stride).otherwise(found)
-
-        strides = [1 << bit for bit in reversed(range(max(self.count.bit_length(), 1)))]
-        search = F.aggregate(F.lit(strides), F.lit(0), advance)
-        # Behind a generator the search runs once per row, however many filters use its result.
-        return df.withColumn("_key", key).withColumn(SLICE, F.explode(F.array(search))).drop("_key")
+    The result is written out, because the cuts would fall elsewhere each time it is computed.
+    """
+    return materialize(df.repartitionByRange(*order_by).withColumn(SLICE, F.spark_partition_id()))
 
 
-def slice_groups(df: DataFrame, keys: Sequence[str], order_by: Sequence[Order]) -> DataFrame:
-    """Prepare a stored table for ``running_totals``, by adding ``SLICE`` and ``IS_CUT``.
+def slice_hot_groups(
+    df: DataFrame,
+    keys: Sequence[str],
+    order_by: Sequence[Column],
+    sample_from: DataFrame | None = None,
+) -> DataFrame:
+    """Prepare a table for ``running_totals``: add ``SLICE``, which is null in small groups.
 
-    The slices stay valid when rows are removed later.
+    The slices stay valid when rows are removed later. ``sample_from`` is as in ``lookup``.
     """
-    group = _group(keys)
-    places = (order.comparable().alias(f"order{place}") for place, order in enumerate(order_by))
-    key = F.struct(group.alias("group"), *places)
-    cuts = CutPoints.sampled(df, key)
-    below, above = cuts.at(F.col(SLICE) - 1), cuts.at(F.col(SLICE))
-    is_cut = below["group"].eqNullSafe(group) | above["group"].eqNullSafe(group)
-    return cuts.locate(df, key).withColumn(IS_CUT, is_cut)
+    hot = hot_keys(df if sample_from is None else sample_from, keys)
+    if hot is None:
+        return df
+    hot_groups = F.broadcast(hot.select(_group(keys).alias("_hot")))
+    is_hot = _group(keys) == F.col("_hot")
+    sliced = in_slices(df.join(hot_groups, is_hot, "semi"), [*map(column, keys), *order_by])
+    return stack([sliced, df.join(hot_groups, is_hot, "anti")])
 
 
 def running_totals(
-    sliced: DataFrame, keys: Sequence[str], order_by: Sequence[Order], amounts: Mapping[str, Column]
+    df: DataFrame, keys: Sequence[str], order_by: Sequence[Column], amounts: Mapping[str, Column]
 ) -> DataFrame:
     """Add, for each named amount, its sum over the earlier rows of the same group."""
-    preceding = (Window.unboundedPreceding, -1)
-    earlier_slices = Window.partitionBy("_group").orderBy(SLICE).rowsBetween(*preceding)
-    # At most two rows per slice, for its first and its last group, so safe to broadcast.
+    is_sliced = SLICE in df.columns
+    window = earlier_rows([*keys, SLICE] if is_sliced else keys, order_by)
+    summed = df.withColumns(
+        {name: F.zeroifnull(F.sum(amount).over(window)) for name, amount in amounts.items()}
+    )
+    if not is_sliced:
+        return summed
+
+    piece = _group([*keys, SLICE])
+    earlier_slices = earlier_rows(keys, [SLICE])
+    carry = F.struct(*(F.sum(name).over(earlier_slices).alias(name) for name in amounts))
+    # One row per slice and one per hot group, at most twice the shuffle partitions in all.
     carried = (
-        sliced.where(IS_CUT)
-        .groupBy(_group(keys).alias("_group"), SLICE)
+        df.where(F.col(SLICE).isNotNull())
+        .groupBy(*keys, SLICE)
         .agg(*(F.sum(amount).alias(name) for name, amount in amounts.items()))
-        .select(
-            "_group",
-            F.col(SLICE).alias("_carried_to"),
-            F.struct(*(F.sum(name).over(earlier_slices).alias(name) for name in amounts)).alias(
-                "_carried"
-            ),
-        )
-    )
-    sort_columns = [order.sort_column() for order in order_by]
-    earlier_rows = Window.partitionBy(*keys, SLICE).orderBy(*sort_columns).rowsBetween(*preceding)
-    within_slice = sliced.withColumns(
-        {name: F.sum(amount).over(earlier_rows) for name, amount in amounts.items()}
+        .select(piece.alias("_piece"), carry.alias("_carry"))
     )
-    is_same_piece = (_group(keys) == F.col("_group")) & (F.col(SLICE) == F.col("_carried_to"))
     return (
-        within_slice.join(F.broadcast(carried), is_same_piece, "left")
-        .withColumns(
-            {name: F.zeroifnull(name) + F.zeroifnull(F.col("_carried")[name]) for name in amounts}
-        )
-        .drop("_group", "_carried_to", "_carried")
+        summed.join(F.broadcast(carried), piece == F.col("_piece"), "left")
+        .withColumns({name: F.col(name) + F.zeroifnull(F.col("_carry")[name]) for name in amounts})
+        .drop("_piece", "_carry")
     )
 
 
 def _group(keys: Sequence[str]) -> Column:
-    """The group's key as one struct, within which null equals null."""
+    """The keys as one struct, within which null equals null."""
     return F.struct(*map(column, keys))

@@ -85,8 +85,8 @@ def shape_report(raw: DataFrame) -> DataFrame:
     """Rows and columns at the stages ``raw`` and ``deduplicated``, from a single scan."""
 
     def stage(name: str, rows: Column, table: DataFrame) -> Column:
-        columns = F.lit(len(table.columns))
-        return F.struct(F.lit(name).alias("stage"), rows.alias("n_rows"), columns.alias("n_columns"))
+        columns = F.lit(len(table.columns)).alias("n_columns")
+        return F.struct(F.lit(name).alias("stage"), rows.alias("n_rows"), columns)
 
     listings = filled(raw)
     copies = listings.groupBy(fingerprint(listings.schema)).count()

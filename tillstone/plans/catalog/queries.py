@@ -36,10 +36,10 @@ def infer_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     return csv.infer_columns(_records(spark, data_dir), ",".join(_schema().names))
 
 
-def head_tail(spark: SparkSession, data_dir: str) -> DataFrame:
+def head_tail(spark: SparkSession, data_dir: str, n: int = 5) -> DataFrame:
     """The first five and the last five readable CSV records."""
-    parsed = csv.parse_records(_records(spark, data_dir), _schema(), keep=[csv.RECORD_NO])
-    return listings.head_and_tail(csv.readable_rows(parsed), [csv.RECORD_NO])
+    ends = csv.readable_ends(_records(spark, data_dir), _schema(), n)
+    return listings.head_and_tail(ends, [csv.RECORD_NO], n)
 
 
 def shape(spark: SparkSession, data_dir: str) -> DataFrame:

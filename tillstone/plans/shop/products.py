@@ -91,11 +91,10 @@ def upsert_products(database: Database, feed: DataFrame, run_id: str) -> DataFra
     """
     snapshot = database.snapshot()
     if not snapshot.has_applied(run_id):
-        rows = apply_defaults(
-            feed.withColumn("keeps_stock", PRODUCTS["stock_qty"].is_omitted()), PRODUCTS
-        )
+        keeps_stock = F.expr(PRODUCTS["stock_qty"].is_omitted)
+        rows = apply_defaults(feed.withColumn("keeps_stock", keeps_stock), PRODUCTS)
         malformed = is_malformed(PRODUCTS)
-        refused = rows.where(malformed).drop("keeps_stock").withColumn("verdict", F.lit("malformed"))
+        refused = rows.where(malformed).select(*feed.columns, F.lit("malformed").alias("verdict"))
         merged = materialize(_merged(snapshot.table(PRODUCTS.name), rows.where(~malformed)))
         actions = merged.select("product_id", "merge_action").dropna()
         snapshot = database.commit(
@@ -134,5 +133,5 @@ def _merged(stored: DataFrame, well_formed: DataFrame) -> DataFrame:
 def _unless_broken(name: str, is_new: Column) -> Column:
     """The column's value; computing it raises an error if it is new and breaks a rule."""
     message = F.format_string(f"%s is no valid {name} for product %d", name, "product_id")
-    is_broken = is_new & PRODUCTS[name].is_broken()
+    is_broken = is_new & F.expr(" OR ".join(PRODUCTS[name].faults.values()))
     return F.when(is_broken, F.raise_error(message)).otherwise(F.col(name))

@@ -5,7 +5,7 @@ A transaction is all incoming orders and items with one ``batch_id``.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -42,6 +42,13 @@ class _Offer:
     def of(cls, snapshot: Snapshot, orders: DataFrame, items: DataFrame) -> _Offer:
         return cls(snapshot, apply_defaults(orders, ORDERS), apply_defaults(items, ORDER_ITEMS))
 
+    def without(self, transactions: DataFrame) -> _Offer:
+        """The offer less the transactions whose ``batch_id`` is listed."""
+        dropped = transactions.select(BATCH_ID)
+        orders = lookup(self.orders, dropped, BATCH_ID, "anti")
+        items = lookup(self.items, dropped, BATCH_ID, "anti")
+        return _Offer(self.snapshot, orders, items)
+
     def own_violations(self) -> DataFrame:
         """The broken rules that no other transaction could mend."""
         stored = self.snapshot.table
@@ -63,30 +70,11 @@ class _Offer:
         return lookup(foreign, stored_ids, "order_id", "anti", sample_from=self.items)
 
     def demand(self) -> DataFrame:
-        """The ``units`` of each stored product that a transaction's well-formed items ask for."""
-        asked = (
-            self.items.where(~is_malformed(ORDER_ITEMS))
-            .groupBy(BATCH_ID, "product_id")
-            .agg(F.sum("quantity").alias("units"))
-        )
+        """The ``units`` of each stored product that a transaction asks for, beside the stock."""
+        asked = self.items.groupBy(BATCH_ID, "product_id").agg(F.sum("quantity").alias("units"))
         stock = self.snapshot.table(PRODUCTS.name).select("product_id", "stock_qty")
         return lookup(asked, stock, "product_id", sample_from=self.items)
 
-    def sizes(self) -> DataFrame:
-        """Each transaction's numbers of ``orders``, ``items`` and well-formed ``units``."""
-        units = F.when(~is_malformed(ORDER_ITEMS), F.col("quantity"))
-        rows = stack(
-            [
-                self.orders.select(BATCH_ID, F.lit(1).alias("order")),
-                self.items.select(BATCH_ID, F.lit(1).alias("item"), units.alias("units")),
-            ]
-        )
-        return rows.groupBy(BATCH_ID).agg(
-            F.count("order").alias("orders"),
-            F.count("item").alias("items"),
-            F.zeroifnull(F.sum("units")).alias("units"),
-        )
-
 
 def precheck(snapshot: Snapshot, orders: DataFrame, items: DataFrame) -> DataFrame:
     """Whether each transaction would commit if it alone were applied, and what stands against."""
@@ -96,7 +84,8 @@ def precheck(snapshot: Snapshot, orders: DataFrame, items: DataFrame) -> DataFra
         [offer.own_violations(), as_violations(homeless, ORDER_ITEMS, "foreign_key", "order_id")]
     )
     bad_rows = violations.select(BATCH_ID, "table_name", ENTRY_NO).distinct()
-    short = offer.demand().where(F.col("units") > F.col("stock_qty"))
+    well_formed = replace(offer, items=offer.items.where(~is_malformed(ORDER_ITEMS)))
+    short = well_formed.demand().where(F.col("units") > F.col("stock_qty"))
     findings = stack(
         [
             bad_rows.drop(ENTRY_NO),
@@ -134,17 +123,16 @@ def place_orders(
 
     offer = _Offer.of(snapshot, orders, items)
     rollbacks = _rollbacks(offer, replay_limit)
-    new_orders = lookup(offer.orders, rollbacks.select(BATCH_ID), BATCH_ID, "anti")
-    new_items = lookup(offer.items, rollbacks.select(BATCH_ID), BATCH_ID, "anti")
+    placed = offer.without(rollbacks)
     products = (
-        with_units_ordered(snapshot.table(PRODUCTS.name), new_items)
+        with_units_ordered(snapshot.table(PRODUCTS.name), placed.items)
         .withColumn("stock_qty", F.col("stock_qty") - F.col("units_ordered"))
         .drop("units_ordered")
     )
     appends = {
-        ORDERS.name: in_stored_form(new_orders, ORDERS),
-        ORDER_ITEMS.name: in_stored_form(new_items, ORDER_ITEMS),
-        TRANSACTIONS: tagged(_outcomes(offer, rollbacks), run_id),
+        ORDERS.name: in_stored_form(placed.orders, ORDERS),
+        ORDER_ITEMS.name: in_stored_form(placed.items, ORDER_ITEMS),
+        TRANSACTIONS: tagged(_outcomes(placed, rollbacks), run_id),
     }
     committed = database.commit(snapshot, appends, {PRODUCTS.name: products}, run_id)
     return committed.rows_of_run(TRANSACTIONS, run_id)
@@ -156,61 +144,54 @@ def _rollbacks(offer: _Offer, replay_limit: int) -> DataFrame:
     invalid = materialize(
         offer.own_violations().groupBy(BATCH_ID).agg(F.min(broken_rule).alias("reason"))
     )
-    claims = lookup(_claims(offer), invalid.select(BATCH_ID), BATCH_ID, "anti")
-    failed = failed_turns(claims.withColumnRenamed(BATCH_ID, "turn"), replay_limit)
+    failed = failed_turns(_claims(offer.without(invalid)), replay_limit)
     wording = (
         F.when(F.col("kind") == "product_id", "too little stock of product %d")
         .when(F.col("kind") == "item_id", "item %d exists already")
         .otherwise("order %d exists already, or is missing for an item")
     )
-    lost = failed.select(F.col("turn").alias(BATCH_ID), F.printf(wording, "resource").alias("reason"))
-    return stack([invalid, lost])
+    reason = F.printf(wording, "resource").alias("reason")
+    return stack([invalid, failed.select(F.col("turn").alias(BATCH_ID), reason)])
 
 
 def _claims(offer: _Offer) -> DataFrame:
     """What each transaction needs to find unused, present or in stock when its turn comes."""
 
-    def claim(
-        rows: DataFrame, key: str, amount: Column | int, at_least: int, at_most: Column | int
-    ) -> DataFrame:
-        limits = {"amount": amount, "at_least": at_least, "at_most": at_most}
-        return rows.select(
-            BATCH_ID,
-            F.lit(key).alias("kind"),
-            F.col(key).alias("resource"),
-            *(F.lit(value).cast("bigint").alias(name) for name, value in limits.items()),
+    def claim(rows: DataFrame, key: str, **limits: int | str) -> DataFrame:
+        return rows.selectExpr(
+            f"{BATCH_ID} AS turn",
+            f"'{key}' AS kind",
+            f"{key} AS resource",
+            *(f"bigint({value}) AS {name}" for name, value in limits.items()),
         )
 
-    def unused(rows: DataFrame, key: str) -> DataFrame:
-        return claim(rows, key, amount=1, at_least=0, at_most=0)
-
-    units = F.col("units")
-    spare = F.col("stock_qty") - units
-    return materialize(
-        stack(
-            [
-                unused(offer.orders, "order_id"),
-                unused(offer.items, "item_id"),
-                claim(offer.awaited_orders(), "order_id", amount=0, at_least=1, at_most=1),
-                claim(offer.demand(), "product_id", amount=units, at_least=0, at_most=spare),
-            ]
-        )
+    spare = "stock_qty - units"
+    return stack(
+        [
+            claim(offer.orders, "order_id", amount=1, at_least=0, at_most=0),
+            claim(offer.items, "item_id", amount=1, at_least=0, at_most=0),
+            claim(offer.awaited_orders(), "order_id", amount=0, at_least=1, at_most=1),
+            claim(offer.demand(), "product_id", amount="units", at_least=0, at_most=spare),
+        ]
     )
 
 
-def _outcomes(offer: _Offer, rollbacks: DataFrame) -> DataFrame:
-    is_committed = F.col("reason").isNull()
-    effects = {"orders_added": "orders", "items_added": "items", "units_taken": "units"}
-    return (
-        offer.sizes()
-        .join(rollbacks, BATCH_ID, "left")
-        .select(
-            BATCH_ID,
-            is_committed.alias("is_committed"),
-            *(
-                F.when(is_committed, F.col(size)).otherwise(0).alias(effect)
-                for effect, size in effects.items()
-            ),
-            "reason",
-        )
+def _outcomes(placed: _Offer, rollbacks: DataFrame) -> DataFrame:
+    effects = stack(
+        [
+            placed.orders.select(BATCH_ID, "order_id"),
+            placed.items.select(BATCH_ID, "item_id", "quantity"),
+        ]
+    )
+    sizes = {
+        "orders_added": F.count("order_id"),
+        "items_added": F.count("item_id"),
+        "units_taken": F.sum("quantity"),
+    }
+    commits = effects.groupBy(BATCH_ID).agg(*(size.alias(name) for name, size in sizes.items()))
+    return stack([commits, rollbacks]).select(
+        BATCH_ID,
+        F.col("reason").isNull().alias("is_committed"),
+        *(F.zeroifnull(name).alias(name) for name in sizes),
+        "reason",
     )

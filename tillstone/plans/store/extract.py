@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import re
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -81,6 +81,16 @@ def standardize(raw: DataFrame, date_format: str | None = None) -> DataFrame:
     return raw.select(*(converted(name) for name in wanted if name in headings))
 
 
+def read_extract(spark: SparkSession, path: str, date_format: str | None = None) -> DataFrame:
+    """A standardized extract from headed CSV, if the path ends in ``.csv``, or else Parquet."""
+    if path.rstrip("/").lower().endswith(".csv"):
+        strict = {"mode": "FAILFAST", "enforceSchema": False}
+        raw = spark.read.csv(path, header=True, multiLine=True, escape='"', **strict)
+    else:
+        raw = spark.read.parquet(path)
+    return standardize(raw, date_format)
+
+
 def table_schema(table: str) -> StructType:
     """The names and types of one of the three tables."""
     columns = (f"{_RENAMED.get(name, name)} {COLUMN_TYPES[name]}" for name in TABLE_COLUMNS[table])

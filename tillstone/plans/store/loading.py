@@ -67,12 +67,12 @@ def add_delivery(database: Database, raw: DataFrame) -> DataFrame:
     def counted(tables: dict[str, DataFrame], name: str) -> DataFrame:
         return row_counts(tables, "table_name").withColumnRenamed("row_count", name)
 
-    added = F.col("rows_after") - F.col("rows_before")
+    added = (F.col("rows_after") - F.col("rows_before")).alias("rows_added")
     return (
         counted(held, "rows_before")
         .join(counted(offered, "rows_offered"), "table_name")
         .join(counted({table: after.table(table) for table in held}, "rows_after"), "table_name")
-        .select("table_name", "rows_before", "rows_offered", added.alias("rows_added"), "rows_after")
+        .select("table_name", "rows_before", "rows_offered", added, "rows_after")
     )
 
 

@@ -13,17 +13,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillstone.functions.money import exact, shown, to_cents
-from tillstone.functions.ordering import Order, asc, desc
 from tillstone.operators.averages import Mean
 from tillstone.operators.joins import lookup
 from tillstone.operators.profiling import row_counts
-from tillstone.operators.ranking import (
-    first_rows,
-    global_rank,
-    number_rows,
-    rows_at_group_max,
-    top_ranks,
-)
+from tillstone.operators.ranking import global_rank, number_rows, rows_at_group_max, top_ranks
 from tillstone.plans.store.loading import load_extract
 from tillstone.plans.store.sales import CUSTOMER, Sales, known_sales
 from tillstone.sources.database import Database
@@ -49,9 +42,10 @@ def highest_line(sales: Sales) -> DataFrame:
 def line_numbers(sales: Sales) -> DataFrame:
     """Each customer's lines, numbered from the largest down across all names of the id."""
     lines = sales.lines.select("id", "customer_id", "order_id", known_sales().alias("sales"))
-    largest_first = [desc("sales"), asc("id"), asc("order_id"), asc("customer_name")]
-    named = materialize(sales.name_each(lines))
-    numbered = number_rows(named, ["customer_id"], largest_first, "order_rank")
+    ties = map(F.asc_nulls_last, ["id", "order_id", "customer_name"])
+    largest_first = [F.desc_nulls_last("sales"), *ties]
+    named = sales.name_each(lines)
+    numbered = number_rows(named, ["customer_id"], largest_first, "order_rank", sales.line_rows)
     return numbered.select(*CUSTOMER, "order_id", "sales", "order_rank")
 
 
@@ -132,12 +126,12 @@ def top_ranked(sales: Sales, k: int = 3) -> DataFrame:
 
 def top_customers(sales: Sales, k: int = 5) -> DataFrame:
     """The ``k`` customers with the largest rounded totals; ties go by id and name."""
-    return _extremes(sales, desc, k)
+    return _extremes(sales, F.desc("total"), k)
 
 
 def bottom_customers(sales: Sales, k: int = 5) -> DataFrame:
     """The ``k`` customers with the smallest rounded totals, among those who have one."""
-    return _extremes(sales, asc, k)
+    return _extremes(sales, F.asc("total"), k)
 
 
 def top_products(lines: DataFrame, product_rows: DataFrame, k: int = 3) -> DataFrame:
@@ -220,8 +214,7 @@ def _orders(lines: DataFrame) -> DataFrame:
 
 
 def _ranked(sales: Sales) -> DataFrame:
-    totals = sales.customers(keep=True).select(*CUSTOMER, "total")
-    return global_rank(totals, desc("total"), "sales_rank")
+    return global_rank(sales.customers().select(*CUSTOMER, "total"), "total", "sales_rank")
 
 
 def _is_above_mean_account(sales: Sales) -> Column:
@@ -230,7 +223,7 @@ def _is_above_mean_account(sales: Sales) -> Column:
     return Mean.of(sales.accounts(keep=True), total).is_below(total)
 
 
-def _extremes(sales: Sales, direction: Callable[[str], Order], k: int) -> DataFrame:
+def _extremes(sales: Sales, by_total: Column, k: int) -> DataFrame:
     rounded = sales.customers().dropna(subset="total").withColumn("total", to_cents(F.col("total")))
-    first = first_rows(rounded, [direction("total"), *map(asc, CUSTOMER)], k)
+    first = rounded.orderBy(by_total, *map(F.asc_nulls_last, CUSTOMER)).limit(k)
     return first.select(*CUSTOMER, _total_sales())

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from tillstone.functions.columns import all_of, column, is_floating, quoted
+from tillstone.functions.columns import all_of, column, computed_once, is_floating, quoted
 from tillstone.sources.scratch import materialize
 
 RECORD_NO = "record_no"
@@ -33,6 +33,7 @@ MISSING_MARKS = (
 _PLAIN_NUMBERS = {"bigint": r"\A-?[0-9]+\z", "double": r"\A-?[0-9]+(\.[0-9]+)?\z"}
 
 _DIALECT = {"escape": '"', "charToEscapeQuoteEscaping": '"'}
+_SPARE_RECORDS = 200
 _FIELDS = "_fields"
 _MISSHAPEN = "_misshapen"
 
@@ -97,7 +98,7 @@ def parse_records(
         if not isinstance(field.dataType, StringType)
     )
     readable = F.col("_readable")
-    return typed.withColumn("_readable", is_readable).select(
+    return typed.withColumn("_readable", computed_once(is_readable)).select(
         *keep,
         *(F.when(readable, value).alias(name) for value, name in zip(values, schema.names)),
         F.when(~readable, F.col(RECORD_TEXT)).alias(REJECTED_TEXT),
@@ -109,6 +110,28 @@ def readable_rows(parsed: DataFrame) -> DataFrame:
     return parsed.where(F.col(REJECTED_TEXT).isNull()).drop(REJECTED_TEXT)
 
 
+def readable_ends(records: DataFrame, schema: StructType, n: int) -> DataFrame:
+    """Readable rows, with ``record_no``, that include the first ``n`` and the last ``n``.
+
+    Parsing is the costly part, so the records near the two ends are tried first. All records are
+    parsed only if too few of those are readable.
+    """
+
+    def readable(some: DataFrame) -> DataFrame:
+        return readable_rows(parse_records(some, schema, keep=[RECORD_NO]))
+
+    number = F.col(RECORD_NO)
+    numbers, tried = records.select(number), n + _SPARE_RECORDS
+    head_end, tail_start = (
+        numbers.orderBy(number).limit(tried).agg(F.max(number)).first()[0],
+        numbers.orderBy(number.desc()).limit(tried).agg(F.min(number)).first()[0],
+    )
+    in_head, in_tail = number <= F.lit(head_end), number >= F.lit(tail_start)
+    ends = materialize(readable(records.where(in_head | in_tail)))
+    has_enough = min(ends.agg(F.count_if(in_head), F.count_if(in_tail)).first()) >= n
+    return ends if has_enough else readable(records)
+
+
 def infer_columns(records: DataFrame, header: str) -> DataFrame:
     """Each column's narrowest type and number of missing fields, from one pass over all records.
 
@@ -173,8 +196,7 @@ def _split(records: DataFrame, header: str) -> DataFrame:
         ", ".join(f"{name} string" for name in names),
         {**_DIALECT, "columnNameOfCorruptRecord": _MISSHAPEN},
     )
-    # Behind a generator the record is parsed once, not again for every field a filter names.
-    return records.where(text != header).withColumn(_FIELDS, F.explode(F.array(fields)))
+    return records.where(text != header).withColumn(_FIELDS, computed_once(fields))
 
 
 def _has_all_fields() -> Column:

@@ -15,6 +15,7 @@ import json
 import os
 from collections.abc import Mapping
 from dataclasses import dataclass, field
+from urllib.parse import unquote
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -87,7 +88,7 @@ class Database:
         else:
             spark.sql(create)
         described = spark.sql(f"DESCRIBE NAMESPACE {quoted(namespace)}")
-        home = described.where("info_name = 'Location'").first().info_value
+        home = unquote(described.where("info_name = 'Location'").first().info_value)
         if location and files.qualified(spark, location) != files.qualified(spark, home):
             raise ValueError(f"namespace {namespace!r} already lies at {home}")
         database = cls(spark, home, namespace)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import re
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from uuid import uuid4
 
@@ -50,14 +50,19 @@ def materialize(df: DataFrame) -> DataFrame:
 
 
 @contextmanager
-def staged(spark: SparkSession, df: DataFrame) -> Iterator[DataFrame]:
-    """Like ``materialize``, but the table is removed after the block: for jobs that never end."""
-    folder = new_folder(spark, "stage")
-    df.write.parquet(folder)
+def temporary_tables(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """A ``materialize`` whose tables are removed after the block, for jobs that never end."""
+    home = new_folder(spark, "stage")
+
+    def keep(df: DataFrame) -> DataFrame:
+        folder = f"{home}/{uuid4().hex}"
+        df.write.parquet(folder)
+        return spark.read.schema(df.schema).parquet(folder)
+
     try:
-        yield spark.read.schema(df.schema).parquet(folder)
+        yield keep
     finally:
-        system, written = files.locate(spark, folder)
+        system, written = files.locate(spark, home)
         system.delete(written, True)
 
 

@@ -14,7 +14,7 @@ from tillstone.functions.columns import fingerprint
 from tillstone.session import fallback_settings
 from tillstone.sources import files
 from tillstone.sources.database import Database, Snapshot
-from tillstone.sources.scratch import staged
+from tillstone.sources.scratch import temporary_tables
 
 # Takes the ``append`` and ``replace`` arguments of ``Database.commit``.
 Commit = Callable[..., Snapshot]
@@ -83,8 +83,9 @@ def start_committing(
     """
 
     def apply_once(increment: DataFrame, number: int) -> None:
-        # Even a repeated increment is computed in full, since that is what saves Spark's state.
-        with staged(database.spark, increment) as rows:
+        with temporary_tables(database.spark) as keep:
+            # Even a repeated increment is computed in full: that is what saves Spark's state.
+            rows = keep(increment)
             snapshot = database.snapshot()
             if not snapshot.has_applied(name, number):
                 apply(rows, snapshot, partial(database.commit, snapshot, run_id=name, step=number))

@@ -24,7 +24,7 @@ from tillstone.plans.shop.loading import sort_out
 from tillstone.plans.shop.reports import order_totals
 from tillstone.plans.shop.schema import CUSTOMERS, ORDERS, PRODUCTS
 from tillstone.sources.database import Database, Snapshot
-from tillstone.sources.scratch import staged
+from tillstone.sources.scratch import temporary_tables
 from tillstone.streaming.runtime import Commit, start_committing, start_upserting
 
 DAILY_STATUS = "daily_status"
@@ -68,8 +68,9 @@ def admit_orders(orders: DataFrame, database: Database, every: str | None = None
 
         rows = apply_defaults(increment, ORDERS)
         customers = {CUSTOMERS.name: mentioned(CUSTOMERS.name, "customer_id")}
-        found = refuse_rows(rows, ORDERS, mentioned(ORDERS.name, "order_id"), customers)
-        with staged(database.spark, found) as refusals:
+        stored = mentioned(ORDERS.name, "order_id")
+        with temporary_tables(database.spark) as keep:
+            refusals = refuse_rows(rows, ORDERS, stored, customers, keep)
             verdicts = rows.join(refusals, ENTRY_NO, "left").select(
                 ENTRY_NO, "order_id", "customer_id", F.coalesce("verdict", F.lit("accepted"))
             )
