@@ -65,6 +65,7 @@ def as_if_large(spark: SparkSession, monkeypatch: pytest.MonkeyPatch) -> Iterato
     """Make small tables take the paths of large ones: no broadcast, and a few rows are hot."""
     monkeypatch.setattr(joins, "ROWS_PER_LANE", 2)
     monkeypatch.setattr(joins, "SAMPLE_FRACTION", 1.0)
+    monkeypatch.setattr(joins, "NEGLIGIBLE_BYTES", 0)
     unaided = {
         "spark.sql.autoBroadcastJoinThreshold": "-1",
         "spark.sql.adaptive.coalescePartitions.enabled": "false",

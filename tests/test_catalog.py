@@ -118,6 +118,13 @@ def test_every_odd_listing_keeps_its_row_and_gets_estimates(spark, odd_dir):
     assert all(1 <= row.predicted_rating <= 5 and row.rating == row.rating for row in ratings)
 
 
+def test_two_products_in_one_fold_still_learn_a_category_from_each_other(spark):
+    rows = [(None, "Mug", None, "mugs"), (2, "Hat", None, "hats")]
+    found = learning.predict_categories(frame(spark, listings.LISTING_SCHEMA, rows), folds=1)
+    predicted = dict(found.select("title", "predicted_category").collect())
+    assert predicted == {"Mug": "hats", "Hat": "mugs"}
+
+
 def test_estimates_with_nothing_to_learn_from(spark):
     lone = {"product_id": 1, "title": "Mug", "category": "mugs", "rating": 5.0}
     raw = frame(spark, listings.LISTING_SCHEMA, [lone])

@@ -58,13 +58,13 @@ def test_store_commands(spark, small_dir, tmp_path):
     for command in ("store-load", "store-add-delivery", "store-current-customers"):
         run(command, extract, *database)
     run("stream-customer-totals", extract, *database)
-    run("store-insights", extract, tmp_path / "insights")
+    run("store-insights", extract, tmp_path)
     run("store-report", extract, tmp_path / "run")
 
     written = {
         store_sql.SPLIT_ORDERS: spark.table(f"{store}.orders"),
         stream_sql.CUSTOMER_TOTALS: spark.table(f"{store}.customer_totals"),
-        store_sql.CUSTOMER_INSIGHTS: spark.read.parquet(f"{tmp_path}/insights"),
+        store_sql.CUSTOMER_INSIGHTS: spark.read.parquet(f"{tmp_path}/customer_insights"),
         store_sql.LEADERBOARD: spark.read.parquet(f"{tmp_path}/run/reports/store_leaderboard"),
     }
     for statement, table in written.items():

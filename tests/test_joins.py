@@ -23,10 +23,10 @@ def test_salting_changes_no_result(spark, as_if_large, how):
 
 
 @pytest.mark.parametrize("hot_key", [0, None])
-def test_a_key_with_a_third_of_the_rows_does_not_land_in_one_task(spark, hot_key):
+def test_copies_that_make_up_a_third_of_the_rows_do_not_land_in_one_task(spark, hot_key):
     rows = 1_500_000
     key = F.when(F.col("id") % 3 == 0, F.lit(hot_key)).otherwise(F.col("id") % 50_000)
-    facts = spark.range(rows).withColumn("key", key)
+    facts = spark.range(rows, numPartitions=32).select(key.alias("key"))
     counts = facts.groupBy("key").agg(F.count("*").alias("holders"))
     unaided = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
     with fallback_settings(spark, unaided):

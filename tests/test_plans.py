@@ -61,6 +61,11 @@ def test_no_python_and_no_join_without_a_key(spark, small_dir, as_if_large, quer
     assert not re.search("Python|Cartesian|NestedLoop", final_plan(query(spark, small_dir)))
 
 
+def test_only_each_tasks_leaders_are_brought_together(spark, small_dir):
+    assert "TakeOrderedAndProject(limit=3" in final_plan(store.top_ranked(spark, small_dir))
+    assert re.search("WindowGroupLimit.*Partial", final_plan(store.top_products(spark, small_dir)))
+
+
 def test_status_summary_is_sorted_by_revenue(spark, small_dir):
     revenues = [row.total_revenue for row in shop.status_summary(spark, small_dir).collect()]
     assert revenues == sorted(revenues, reverse=True)

@@ -63,6 +63,15 @@ def fingerprint(fields: Iterable[StructField]) -> Column:
     return F.unhex(F.sha2(F.to_json(F.struct(*values), precise), 256))
 
 
+def row_salt(names: Iterable[str]) -> Column:
+    """A number that scatters rows, exact copies included, and is safe to shuffle by.
+
+    Unlike ``rand()`` it does not depend on the order of a task's rows, so a task that is
+    computed again after the loss of an executor sends each row the same way.
+    """
+    return F.xxhash64(F.spark_partition_id(), *map(column, names))
+
+
 def tier(value: Column, low: float, high: float, labels: Sequence[str]) -> Column:
     """The first label below ``low``, the second up to and including ``high``, else the third."""
     below, between, above = labels

@@ -7,12 +7,14 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillstone.functions.columns import any_of, column
+from tillstone.functions.columns import any_of, column, row_salt
 from tillstone.operators.combining import stack
 from tillstone.session import shuffle_partitions
 
 ROWS_PER_LANE = 20_000
 SAMPLE_FRACTION = 0.001
+# A table this small is quick for one task, so its keys are not worth sampling.
+NEGLIGIBLE_BYTES = 1 << 20
 _LANES_PER_PARTITION = 4
 _LANES = "_lanes"
 _LANE = "_lane"
@@ -44,7 +46,7 @@ def lookup(
     keys = [on] if isinstance(on, str) else list(on)
     source = facts if sample_from is None else sample_from
     plain = facts.join(dimension, keys, how)
-    if fits_broadcast(source) or (how not in _KEEPS_DIMENSION and fits_broadcast(dimension)):
+    if _is_negligible(source) or (how not in _KEEPS_DIMENSION and _will_be_broadcast(dimension)):
         return plain
     hot = hot_keys(source, keys)
     if hot is None:
@@ -56,19 +58,14 @@ def lookup(
     return joined.select(*map(column, plain.columns))
 
 
-def fits_broadcast(df: DataFrame) -> bool:
-    """Whether Spark's size estimate of ``df`` is within the session's broadcast threshold."""
-    estimate = df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    threshold = df.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(str(estimate)) <= threshold
-
-
 def hot_keys(df: DataFrame, keys: Sequence[str]) -> DataFrame | None:
     """The keys with too many rows for one lane and their numbers of lanes, or None.
 
     There is at most one row per shuffle partition, since any further key holds less than an
     average partition. The rows are fetched once, so that both sides of a join see the same list.
     """
+    if _is_negligible(df):
+        return None
     spark = df.sparkSession
     partitions = shuffle_partitions(spark)
     key_columns = [column(key) for key in keys]
@@ -82,15 +79,27 @@ def hot_keys(df: DataFrame, keys: Sequence[str]) -> DataFrame | None:
     return spark.createDataFrame(fetched, largest.schema).withColumn(_LANES, capped)
 
 
+def _estimated_bytes(df: DataFrame) -> int:
+    return int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+
+
+def _is_negligible(df: DataFrame) -> bool:
+    return _estimated_bytes(df) < NEGLIGIBLE_BYTES
+
+
+def _will_be_broadcast(df: DataFrame) -> bool:
+    settings = df.sparkSession._jsparkSession.sessionState().conf()
+    return _estimated_bytes(df) <= settings.autoBroadcastJoinThreshold()
+
+
 def _salted_join(
     facts: DataFrame, dimension: DataFrame, hot: DataFrame, keys: list[str], how: str
 ) -> DataFrame:
     lanes = F.coalesce(F.col(_LANES), F.lit(1))
-    # The lane comes from the row's content, so a recomputed task sends each row the same way.
-    row_hash = F.xxhash64(*map(column, facts.columns))
+    salt = row_salt(facts.columns)
     # A null key matches nothing, so its rows can go anywhere.
     has_null_key = any_of(column(key).isNull() for key in keys)
-    lane = F.when(has_null_key, row_hash).otherwise(F.pmod(row_hash, lanes))
+    lane = F.when(has_null_key, salt).otherwise(F.pmod(salt, lanes))
     dealt = facts.join(F.broadcast(hot), keys, "left").withColumn(_LANE, lane)
     every_lane = F.explode(F.sequence(F.lit(0), lanes - 1))
     copied = dimension.join(F.broadcast(hot), keys, "left").withColumn(_LANE, every_lane)

@@ -16,43 +16,23 @@ from pyspark.sql import functions as F
 
 from tillstone.functions.columns import column
 from tillstone.operators.joins import lookup
-from tillstone.operators.slicing import (
-    SLICE,
-    earlier_rows,
-    in_slices,
-    running_totals,
-    slice_hot_groups,
-)
+from tillstone.operators.slicing import SLICE, in_slices, running_totals, slice_hot_groups
 
 
 def global_rank(df: DataFrame, value: str, name: str) -> DataFrame:
     """Add SQL's ``rank()`` over the whole table: ties share a rank and leave a gap.
 
     Rows are ranked within slices of the value range and moved down by the rows of the earlier
-    slices. A large tie is cut into slices like any other rows; all its parts then take the rank
-    that it has in the first slice it closes.
+    slices. A large tie is cut into slices like any other rows; where it runs on into the next
+    slice, its rows there keep the rank at which it began.
     """
     largest_first = column(value).desc_nulls_last()
-    sliced = in_slices(df, [largest_first, F.xxhash64(*map(column, df.columns))])
-    within_slice = F.rank().over(Window.partitionBy(SLICE).orderBy(largest_first))
-    ranked = sliced.withColumns({"_rank": within_slice, "_level": F.struct(column(value))})
-    # One row per slice, however large the table: fit for one task and for a broadcast.
-    slices = (
-        ranked.groupBy(SLICE)
-        .agg(
-            F.count("*").alias("rows"),
-            F.max("_rank").alias("closing_rank"),
-            F.max_by("_level", "_rank").alias("_level"),
-        )
-        .withColumn("_offset", F.zeroifnull(F.sum("rows").over(earlier_rows([], [SLICE]))))
-    )
-    tie_rank = F.min(F.col("_offset") + F.col("closing_rank")).alias("_tie_rank")
-    rank = F.least(F.col("_offset") + F.col("_rank"), F.col("_tie_rank"))
-    return (
-        ranked.join(F.broadcast(slices.select(SLICE, "_offset")), SLICE)
-        .join(F.broadcast(slices.groupBy("_level").agg(tie_rank)), "_level", "left")
-        .select(*map(column, df.columns), rank.alias(name))
-    )
+    sliced = in_slices(df, [largest_first])
+    within_slice = Window.partitionBy(SLICE).orderBy(largest_first)
+    ranked = sliced.withColumn("_rank", F.rank().over(within_slice))
+    rank = F.expr("if(_rank = 1, _opening_rank, _rows_before + _rank)")
+    placed = ranked.join(F.broadcast(_slice_starts(ranked, value)), SLICE)
+    return placed.select(*map(column, df.columns), rank.alias(name))
 
 
 def approximate_rank(df: DataFrame, value: str, name: str, steps: int = 500) -> DataFrame:
@@ -115,3 +95,26 @@ def rows_at_group_max(
     """
     largest = df.groupBy(*keys).agg(F.max(value).alias(value))
     return lookup(df, largest, [*keys, value], "semi", sample_from)
+
+
+def _slice_starts(ranked: DataFrame, value: str) -> DataFrame:
+    """The rows before each slice, and the overall rank of its first value.
+
+    One row per shuffle partition, however large the table: fit for one task and a broadcast.
+    """
+    level = F.struct(column(value))
+    slices = ranked.groupBy(SLICE).agg(
+        F.count("*").alias("rows"),
+        F.min_by(level, "_rank").alias("opening"),
+        F.max_by(level, "_rank").alias("closing"),
+        F.max("_rank").alias("last_rank"),
+    )
+    before, in_order = F.col("_rows_before"), Window.orderBy(SLICE)
+    closing_rank = F.min(before + F.col("last_rank")).over(Window.partitionBy("closing"))
+    continues_tie = F.lag("closing").over(in_order) == F.col("opening")
+    opening_rank = F.when(continues_tie, F.lag("closing_rank").over(in_order)).otherwise(before + 1)
+    return (
+        slices.withColumn("_rows_before", F.sum("rows").over(in_order) - F.col("rows"))
+        .withColumn("closing_rank", closing_rank)
+        .select(SLICE, before, opening_rank.alias("_opening_rank"))
+    )

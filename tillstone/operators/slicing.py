@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.window import WindowSpec
 
-from tillstone.functions.columns import column
+from tillstone.functions.columns import column, row_salt
 from tillstone.operators.combining import stack
 from tillstone.operators.joins import hot_keys
 from tillstone.sources.scratch import materialize
@@ -22,17 +22,14 @@ from tillstone.sources.scratch import materialize
 SLICE = "_slice"
 
 
-def earlier_rows(keys: Sequence[str], order_by: Sequence[Column | str]) -> WindowSpec:
-    """The window of the rows that come before the current one in its group."""
-    return Window.partitionBy(*keys).orderBy(*order_by).rowsBetween(Window.unboundedPreceding, -1)
-
-
 def in_slices(df: DataFrame, order_by: Sequence[Column]) -> DataFrame:
     """Add ``SLICE``, which numbers consecutive ranges of the order that are of similar size.
 
-    The result is written out, because the cuts would fall elsewhere each time it is computed.
+    Rows that tie may fall on either side of a cut. The result is written out, because the cuts
+    would fall elsewhere each time it is computed.
     """
-    return materialize(df.repartitionByRange(*order_by).withColumn(SLICE, F.spark_partition_id()))
+    ranges = df.withColumn("_salt", row_salt(df.columns)).repartitionByRange(*order_by, "_salt")
+    return materialize(ranges.drop("_salt").withColumn(SLICE, F.spark_partition_id()))
 
 
 def slice_hot_groups(
@@ -59,7 +56,7 @@ def running_totals(
 ) -> DataFrame:
     """Add, for each named amount, its sum over the earlier rows of the same group."""
     is_sliced = SLICE in df.columns
-    window = earlier_rows([*keys, SLICE] if is_sliced else keys, order_by)
+    window = _earlier_rows([*keys, SLICE] if is_sliced else keys, order_by)
     summed = df.withColumns(
         {name: F.zeroifnull(F.sum(amount).over(window)) for name, amount in amounts.items()}
     )
@@ -67,7 +64,7 @@ def running_totals(
         return summed
 
     piece = _group([*keys, SLICE])
-    earlier_slices = earlier_rows(keys, [SLICE])
+    earlier_slices = _earlier_rows(keys, [SLICE])
     carry = F.struct(*(F.sum(name).over(earlier_slices).alias(name) for name in amounts))
     # One row per slice and one per hot group, at most twice the shuffle partitions in all.
     carried = (
@@ -83,6 +80,10 @@ def running_totals(
     )
 
 
+def _earlier_rows(keys: Sequence[str], order_by: Sequence[Column | str]) -> WindowSpec:
+    return Window.partitionBy(*keys).orderBy(*order_by).rowsBetween(Window.unboundedPreceding, -1)
+
+
 def _group(keys: Sequence[str]) -> Column:
     """The keys as one struct, within which null equals null."""
     return F.struct(*map(column, keys))

@@ -49,7 +49,10 @@ def predict_categories(raw: DataFrame, folds: int = 5) -> DataFrame:
         .groupBy("fold", "text")
         .agg(best.alias("predicted_category"))
     )
-    return lookup(listings, predictions, ["fold", "text"], "left").drop("fold", "text")
+    predicted = F.coalesce("predicted_category", _category_of_another_product(raw))
+    return lookup(listings, predictions, ["fold", "text"], "left").select(
+        "product_id", "title", "category", predicted.alias("predicted_category")
+    )
 
 
 def predict_ratings(raw: DataFrame, folds: int = 3) -> DataFrame:
@@ -101,6 +104,18 @@ def _word_pointers(labelled_words: DataFrame, folds: int) -> DataFrame:
     )
 
 
+def _category_of_another_product(raw: DataFrame) -> Column:
+    """The last resort for a listing whose own fold holds all the labelled products."""
+    label = F.struct("product_id", "category")
+    outermost = F.struct(F.min(label).alias("first"), F.max(label).alias("last"))
+    known = raw.dropna(subset=["title", "category"]).agg(outermost).scalar()
+
+    def unless_own(other: Column) -> Column:
+        return F.when(~other["product_id"].eqNullSafe(F.col("product_id")), other["category"])
+
+    return F.coalesce(unless_own(known["first"]), unless_own(known["last"]))
+
+
 def _rating_terms() -> Column:
     labels = [F.concat_ws(":", F.lit(name), F.col(name)) for name in ("seller_name", "category")]
     review = F.lower(F.coalesce("what_customers_said", F.lit("")))

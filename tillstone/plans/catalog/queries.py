@@ -42,6 +42,11 @@ def head_tail(spark: SparkSession, data_dir: str, n: int = 5) -> DataFrame:
     return listings.head_and_tail(ends, [csv.RECORD_NO], n)
 
 
+def clean(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each typed listing once, with its gaps filled and its ``total_amount``."""
+    return listings.cleaned(_raw(spark, data_dir))
+
+
 def shape(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows and columns before cleaning and after duplicates are removed."""
     return listings.shape_report(_raw(spark, data_dir))

@@ -104,6 +104,8 @@ SELECT edge, (row_number() OVER (PARTITION BY edge ORDER BY record_no))::INT AS
 FROM edges
 """
 
+CLEAN = f"{WITH_FILLED} SELECT DISTINCT *, final_price AS total_amount FROM filled"
+
 SHAPE = f"""{WITH_FILLED}
 SELECT 'raw' AS stage, count(*) AS n_rows, 14 AS n_columns FROM raw
 UNION ALL

@@ -90,9 +90,29 @@ def all_violations(logs: Tables, stored: Tables) -> DataFrame:
     )
 
 
+def stored_violations(stored: Tables) -> DataFrame:
+    """The rules that the stored rows break among themselves.
+
+    Loading takes stored rows on trust, so this is the check to run after a migration.
+    """
+
+    def as_log(spec: TableSpec, table: DataFrame) -> DataFrame:
+        return table.selectExpr(
+            f"{spec.primary_key.name} AS entry_no",
+            "0 AS batch_id",
+            "NULL AS received_at",
+            *(f"cast({each.name} AS {each.log_type}) AS {each.name}" for each in spec.columns),
+            "cast(array() AS array<string>) AS omitted",
+        )
+
+    logs = {spec.name: as_log(spec, table) for spec, table in _with_specs(stored)}
+    nothing = {name: table.limit(0) for name, table in stored.items()}
+    return all_violations(logs, nothing).select("table_name", "row_key", "rule_kind", "column_name")
+
+
 def audit(logs: Tables, stored: Tables, output: str) -> DataFrame:
-    """Write the violation report to ``output``; return the failing rows per table and rule kind."""
-    report = overwrite(all_violations(logs, stored), output)
+    """Write the report to ``output/violations``; return the failing rows per table and rule."""
+    report = overwrite(all_violations(logs, stored), f"{output}/violations")
     groups = ["table_name", "rule_kind"]
     failing = report.groupBy(*groups).agg(F.count_distinct(ENTRY_NO).alias("rows_failing"))
     checked = row_counts(logs, "table_name").select(

@@ -15,6 +15,7 @@ from tillstone.operators.constraints import ENTRY_NO, apply_defaults, in_stored_
 from tillstone.plans.shop import checks, loading, lookups, products, reports, transactions
 from tillstone.plans.shop.schema import (
     CUSTOMERS,
+    ORDER_ITEMS,
     ORDERS,
     PRODUCTS,
     SPECS,
@@ -176,7 +177,7 @@ def lookup_layout(spark: SparkSession, data_dir: str) -> DataFrame:
     return lookups.write_lookup_tables(spark, stored, new_folder(spark, "lookups"))
 
 
-# Checks of incoming rows
+# Checks
 
 
 def orders_with_defaults(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -225,6 +226,11 @@ def check_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return checks.audit(_logs(spark, data_dir), _stored(spark, data_dir), output)
 
 
+def check_stored(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The declared rules that the stored rows themselves break."""
+    return checks.stored_violations(_stored(spark, data_dir))
+
+
 def transaction_precheck(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each order transaction would commit on its own."""
     logs = _logs(spark, data_dir, ["orders", "order_items"])
@@ -260,6 +266,13 @@ def append_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     return loading.append_batches(database, ORDERS, read_log(spark, data_dir, "orders"), _RUN_ID)
 
 
+def append_order_items(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Append the batches of items that extend stored orders; a verdict per batch."""
+    database = trial_database(spark, data_dir, ["products", "orders", "order_items"])
+    log = read_log(spark, data_dir, "order_items")
+    return loading.append_batches(database, ORDER_ITEMS, log, _RUN_ID)
+
+
 def place_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply the order transactions in turn; the outcome of each."""
     database = trial_database(spark, data_dir)

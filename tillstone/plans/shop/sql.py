@@ -143,7 +143,7 @@ LOOKUP_LAYOUT = " UNION ALL ".join(
 
 
 def _is_date(name: str) -> str:
-    has_form = f"regexp_full_match({name}, '[1-9][0-9]{{3}}-[0-9]{{2}}-[0-9]{{2}}')"
+    has_form = f"regexp_full_match({name}::VARCHAR, '[1-9][0-9]{{3}}-[0-9]{{2}}-[0-9]{{2}}')"
     return f"{name} IS NULL OR {has_form} AND try_cast({name} AS DATE) IS NOT NULL"
 
 
@@ -234,7 +234,7 @@ def _clashes(key: str, table: str) -> str:
 
 WITH_CHECKED = "WITH " + ", ".join(map(_checked_log, _IDS))
 
-# Checks of incoming rows
+# Checks
 
 ORDERS_WITH_DEFAULTS = f"""{WITH_CHECKED}
 SELECT entry_no, order_id, customer_id,
@@ -312,6 +312,24 @@ FROM checked LEFT JOIN failing USING (table_name, rule_kind)
 GROUP BY ALL
 """
 
+_SHARED_EMAILS = "SELECT lower(email) FROM shop_customers GROUP BY ALL HAVING count(*) > 1"
+
+CHECK_STORED = " UNION ALL ".join(
+    f"""
+    SELECT '{table}' AS table_name, {_IDS[table]} AS row_key, '{kind}' AS rule_kind,
+        '{name}' AS column_name
+    FROM shop_{table} WHERE NOT ({holds})
+    """
+    for table, kind, name, holds in [
+        *_RULES,
+        ("customers", "unique", "email", f"lower(email) NOT IN ({_SHARED_EMAILS})"),
+        *(
+            (child, "foreign_key", key, _among(key, f"shop_{parent}"))
+            for child, key, parent in _FOREIGN_KEYS
+        ),
+    ]
+)
+
 TRANSACTION_PRECHECK = f"""{WITH_CHECKED},
 findings AS (
     SELECT batch_id, table_name,
@@ -402,6 +420,8 @@ APPEND_CUSTOMERS = _batch_verdicts("customers")
 
 APPEND_ORDERS = _batch_verdicts("orders")
 
+APPEND_ORDER_ITEMS = _batch_verdicts("order_items")
+
 APPEND_PRODUCTS = f"""
 SELECT * FROM shop_products
 UNION ALL

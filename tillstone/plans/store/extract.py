@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillstone.functions.columns import column
+from tillstone.functions.money import exact, shown
 from tillstone.operators.cleaning import require_columns
 from tillstone.operators.combining import stack
 
@@ -139,5 +140,24 @@ def fan_out_audit(extract: DataFrame) -> DataFrame:
     return audited.withColumn("surplus_rows", surplus)
 
 
+def corrected_lines(extract: DataFrame) -> DataFrame:
+    """The line numbers delivered in several versions, and how much that overstates sales.
+
+    Splitting keeps every version, so the reports add them all up. ``surplus_sales`` is what the
+    versions other than the most recently loaded one contribute; among equally recent versions
+    the largest counts as current.
+    """
+    versions = (
+        extract.dropna(subset="row_id")
+        .groupBy(*TABLE_COLUMNS["orders"])
+        .agg(F.max(LOADED_AT).alias(LOADED_AT))
+        .select("row_id", LOADED_AT, F.zeroifnull(exact(F.col("sales"))).alias("amount"))
+    )
+    current = F.max(F.struct(LOADED_AT, "amount"))["amount"]
+    surplus = shown(F.sum("amount") - current).alias("surplus_sales")
+    per_line = versions.groupBy("row_id").agg(F.count("*").alias("versions"), surplus)
+    return per_line.where(F.col("versions") > 1)
+
+
 def _letters(heading: str) -> str:
     return re.sub(r"[\W_]+", "", heading.lower())

@@ -58,6 +58,11 @@ def fan_out_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return extract.fan_out_audit(_raw(spark, data_dir))
 
 
+def corrected_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The lines delivered in several versions, and the sales that their older versions add."""
+    return extract.corrected_lines(_raw(spark, data_dir))
+
+
 def split_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the three tables into a new namespace; the size of each."""
     database = Database.named(spark, unique_name("store"), new_folder(spark, "store"))

@@ -165,8 +165,9 @@ def customer_insights(sales: Sales, k: int = 5) -> DataFrame:
 
 
 def write_customer_insights(extract: DataFrame, output: str, k: int = 5) -> DataFrame:
-    """Write the insight report of an extract in place of earlier output, and return it."""
-    return overwrite(customer_insights(Sales.from_extract(extract), k), output)
+    """Write an extract's insight report as the table ``output/customer_insights``; return it."""
+    report = customer_insights(Sales.from_extract(extract), k)
+    return overwrite(report, f"{output}/customer_insights")
 
 
 REPORTS: dict[str, Callable[[Sales], DataFrame]] = {

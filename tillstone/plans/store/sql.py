@@ -48,6 +48,17 @@ SELECT *, line_count * (table_rows - 1) AS surplus_rows
 FROM repeated JOIN used USING (table_name, key_value)
 """
 
+CORRECTED_LINES = f"""
+WITH versions AS (
+    SELECT {_TABLE_COLUMNS["orders"]}, max(loaded_at) AS loaded_at FROM store_raw GROUP BY ALL),
+aged AS (
+    SELECT id, coalesce(try_cast(sales::VARCHAR AS DECIMAL(18, 4)), 0) AS amount,
+        row_number() OVER (PARTITION BY id ORDER BY loaded_at DESC, amount DESC) AS age
+    FROM versions WHERE id IS NOT NULL)
+SELECT id AS row_id, max(age) AS versions, round(sum(amount), 2)::DOUBLE AS surplus_sales
+FROM aged WHERE age > 1 GROUP BY id
+"""
+
 SPLIT_LOAD = " UNION ALL ".join(
     f"""
     SELECT '{table}' AS table_name, count(*) AS row_count, count(DISTINCT id) AS key_count,

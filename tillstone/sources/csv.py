@@ -189,8 +189,8 @@ def _split(records: DataFrame, header: str) -> DataFrame:
     """The data records, each with a struct of its fields as text."""
     text = F.col(RECORD_TEXT)
     names = [*(f"field{place}" for place in range(len(column_names(header)))), _MISSHAPEN]
-    # The parser ends a record at U+FFFF and would read the remainder into the next one.
-    is_safe = (text != "") & ~text.contains("\uffff")
+    # The parser would swallow a leading U+FEFF, and spill what follows U+FFFF into the next record.
+    is_safe = (text != "") & ~text.startswith("\ufeff") & ~text.contains("\uffff")
     fields = F.from_csv(
         F.when(is_safe, text),
         ", ".join(f"{name} string" for name in names),

@@ -15,7 +15,7 @@ import json
 import os
 from collections.abc import Mapping
 from dataclasses import dataclass, field
-from urllib.parse import unquote
+from urllib.parse import unquote, urlsplit
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -159,6 +159,9 @@ class Database:
         return self.commit(base, replace={name: base.table(name).hint("rebalance")})
 
     def _publish(self, base: Snapshot, schemas: dict, parts: dict, runs: dict) -> Snapshot:
+        for name, folders in parts.items():
+            if self.namespace and len({urlsplit(folder)[:2] for folder in folders}) > 1:
+                raise ValueError(f"{name} would span two file systems; compact it first")
         manifest = {
             "version": base.version + 1,
             "schemas": {**base.schemas, **schemas},

@@ -1,10 +1,10 @@
 """The streams' final results, stated in DuckDB SQL. The tests compare the two."""
 
-from tillstone.plans.catalog.sql import WITH_FILLED
+from tillstone.plans.catalog.sql import CLEAN
 from tillstone.plans.shop.sql import WITH_CHECKED
 from tillstone.plans.store.sql import WITH_SALES
 
-CATALOG_CLEAN = f"{WITH_FILLED} SELECT DISTINCT *, final_price AS total_amount FROM filled"
+CATALOG_CLEAN = CLEAN
 
 CUSTOMER_TOTALS = f"""{WITH_SALES}
 SELECT customer_id, line_count, total_sales, highest_sale
