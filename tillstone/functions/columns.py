@@ -69,7 +69,7 @@ def row_salt(names: Iterable[str]) -> Column:
     Unlike ``rand()`` it does not depend on the order of a task's rows, so a task that is
     computed again after the loss of an executor sends each row the same way.
     """
-    return F.xxhash64(F.spark_partition_id(), *map(column, names))
+    return F.hash(*map(column, names)).cast("bigint") + F.spark_partition_id()
 
 
 def tier(value: Column, low: float, high: float, labels: Sequence[str]) -> Column:

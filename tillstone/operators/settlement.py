@@ -17,6 +17,8 @@ passes stop paying.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import groupby
+from operator import itemgetter
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -106,23 +108,22 @@ def _replay(claims: DataFrame) -> DataFrame:
     """Try a bounded run of turns in order, in one task. No open turn may come before them."""
 
     def try_in_turn(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        turns: dict[int, list] = {}
-        for batch in batches:
-            for claim in batch.itertuples(index=False):
-                turns.setdefault(claim.turn, []).append(claim)
+        in_order = (row for batch in batches for row in batch.itertuples(index=False, name=None))
         taken: dict[tuple, int] = {}
         decided = []
-        for turn, own in sorted(turns.items()):
-            broken = [
-                (kind, resource)
-                for _, kind, resource, _, at_least, at_most in own
-                if not at_least <= taken.get((kind, resource), 0) <= at_most
-            ]
-            if not broken:
-                for _, kind, resource, amount, _, _ in own:
-                    taken[kind, resource] = taken.get((kind, resource), 0) + amount
-            decided.append((turn, not broken, *min(broken, default=(None, None))))
+        for turn, own in groupby(in_order, key=itemgetter(0)):
+            if_successful = {}
+            for _, kind, resource, amount, at_least, at_most in own:
+                before = taken.get((kind, resource), 0)
+                if not at_least <= before <= at_most:
+                    decided.append((turn, False, kind, resource))
+                    break
+                if_successful[kind, resource] = before + amount
+            else:
+                taken.update(if_successful)
+                decided.append((turn, True, None, None))
         yield pd.DataFrame(decided, columns=["turn", "succeeds", "kind", "resource"], dtype=object)
 
+    ordered = claims.select(*CLAIM_COLUMNS).repartition(1).sortWithinPartitions("turn", *_RESOURCE)
     schema = "turn bigint, succeeds boolean, kind string, resource bigint"
-    return claims.select(*CLAIM_COLUMNS).repartition(1).mapInPandas(try_in_turn, schema)
+    return ordered.mapInPandas(try_in_turn, schema)

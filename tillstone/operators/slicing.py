@@ -40,15 +40,18 @@ def slice_hot_groups(
 ) -> DataFrame:
     """Prepare a table for ``running_totals``: add ``SLICE``, which is null in small groups.
 
-    The slices stay valid when rows are removed later. ``sample_from`` is as in ``lookup``.
+    A table without a hot group is returned as it is. The slices stay valid when rows are removed
+    later. If ``df`` is expensive to compute, name a stored table with about the same keys in
+    ``sample_from``; ``df`` is then computed only once.
     """
     hot = hot_keys(df if sample_from is None else sample_from, keys)
     if hot is None:
         return df
     hot_groups = F.broadcast(hot.select(_group(keys).alias("_hot")))
     is_hot = _group(keys) == F.col("_hot")
-    sliced = in_slices(df.join(hot_groups, is_hot, "semi"), [*map(column, keys), *order_by])
-    return stack([sliced, df.join(hot_groups, is_hot, "anti")])
+    rows = df if sample_from is None else materialize(df)
+    sliced = in_slices(rows.join(hot_groups, is_hot, "semi"), [*map(column, keys), *order_by])
+    return stack([sliced, rows.join(hot_groups, is_hot, "anti")])
 
 
 def running_totals(

@@ -16,11 +16,11 @@ from tillstone.functions.text import distinct_words, folded
 from tillstone.operators.cleaning import fill_missing
 from tillstone.operators.joins import lookup
 from tillstone.session import run_concurrently
-from tillstone.sources.scratch import cached
+from tillstone.sources.scratch import cached, materialize
 
 LOWEST_RATING, HIGHEST_RATING = 1.0, 5.0
 
-# Added to a word's count of products, so that a rare word is trusted less than a common one.
+# Added to a word's count of listings, so that a rare word is trusted less than a common one.
 _WORD_DOUBT = 2
 _RATING_FEATURES = 1024
 # The ridge penalty, in listings: a feature seen this often keeps about half of its effect.
@@ -39,9 +39,9 @@ def predict_categories(raw: DataFrame, folds: int = 5) -> DataFrame:
     )
     # Every title holds the empty word, which thus points to the most common category.
     word = F.explode(F.array_append(distinct_words(F.col("text")), "")).alias("word")
-    titled = listings.where(F.col("title").isNotNull())
-    words = titled.select("product_id", "category", "fold", word)
-    pointers = _word_pointers(words.where(F.col("category").isNotNull()), folds)
+    titled = materialize(listings.drop("title").dropna(subset="text").distinct())
+    words = titled.select("category", "fold", word)
+    pointers = materialize(_word_pointers(words.dropna(subset="category"), folds))
     title_words = titled.select("fold", "text").distinct().select("*", word)
     best = F.max(F.struct("reliability", "category"))["category"]
     predictions = (
@@ -49,7 +49,8 @@ def predict_categories(raw: DataFrame, folds: int = 5) -> DataFrame:
         .groupBy("fold", "text")
         .agg(best.alias("predicted_category"))
     )
-    predicted = F.coalesce("predicted_category", _category_of_another_product(raw))
+    last_resort = F.when(F.col("title").isNotNull(), _category_of_another_product(titled))
+    predicted = F.coalesce("predicted_category", last_resort)
     return lookup(listings, predictions, ["fold", "text"], "left").select(
         "product_id", "title", "category", predicted.alias("predicted_category")
     )
@@ -90,25 +91,24 @@ def _word_pointers(labelled_words: DataFrame, folds: int) -> DataFrame:
     """Per word and fold, the word's commonest category in the other folds and its share there."""
     other_folds = F.array_remove(F.sequence(F.lit(0), F.lit(folds - 1)), F.col("fold"))
     return (
-        labelled_words.distinct()
-        .groupBy("word", "category", "fold")
+        labelled_words.groupBy("word", "category", "fold")
         .count()
         .withColumn("fold", F.explode(other_folds))
         .groupBy("word", "category", "fold")
-        .agg(F.sum("count").alias("products"))
+        .agg(F.sum("count").alias("listings"))
         .groupBy("word", "fold")
         .agg(
-            F.max(F.struct("products", "category"))["category"].alias("category"),
-            (F.max("products") / (F.sum("products") + _WORD_DOUBT)).alias("reliability"),
+            F.max(F.struct("listings", "category"))["category"].alias("category"),
+            (F.max("listings") / (F.sum("listings") + _WORD_DOUBT)).alias("reliability"),
         )
     )
 
 
-def _category_of_another_product(raw: DataFrame) -> Column:
+def _category_of_another_product(titled: DataFrame) -> Column:
     """The last resort for a listing whose own fold holds all the labelled products."""
     label = F.struct("product_id", "category")
     outermost = F.struct(F.min(label).alias("first"), F.max(label).alias("last"))
-    known = raw.dropna(subset=["title", "category"]).agg(outermost).scalar()
+    known = titled.dropna(subset="category").agg(outermost).scalar()
 
     def unless_own(other: Column) -> Column:
         return F.when(~other["product_id"].eqNullSafe(F.col("product_id")), other["category"])
