@@ -11,8 +11,8 @@ from hypothesis import HealthCheck, settings
 from pyspark.sql import SparkSession
 
 from tests import odd_tables
-from tillstone.operators import joins
-from tillstone.session import build_session, fallback_settings
+from tests.support import large_table_paths
+from tillstone.session import build_session
 
 settings.register_profile(
     "spark",
@@ -62,14 +62,6 @@ def empty_dir(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory) ->
 
 
 @pytest.fixture
-def as_if_large(spark: SparkSession, monkeypatch: pytest.MonkeyPatch) -> Iterator[None]:
-    """Make small tables take the paths of large ones: no broadcast, and a few rows are hot."""
-    monkeypatch.setattr(joins, "ROWS_PER_LANE", 2)
-    monkeypatch.setattr(joins, "SAMPLE_FRACTION", 1.0)
-    monkeypatch.setattr(joins, "NEGLIGIBLE_BYTES", 0)
-    unaided = {
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-        "spark.sql.adaptive.coalescePartitions.enabled": "false",
-    }
-    with fallback_settings(spark, unaided):
+def as_if_large(spark: SparkSession) -> Iterator[None]:
+    with large_table_paths(spark):
         yield

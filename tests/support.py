@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
@@ -13,9 +15,24 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from tillstone.operators import joins
+from tillstone.session import fallback_settings
+
 Rows = Iterable[Sequence | Mapping]
 
 
+@contextmanager
+def large_table_paths(spark: SparkSession) -> Iterator[None]:
+    """Make small tables take the paths of large ones: no broadcast, and a few rows are hot."""
+    thresholds = patch.multiple(joins, ROWS_PER_LANE=2, SAMPLE_FRACTION=1.0, NEGLIGIBLE_BYTES=0)
+    unaided = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    }
+    with thresholds, fallback_settings(spark, unaided):
+        yield
+
+
 def arrow_table(schema: str, rows: Rows) -> pa.Table:
     """Rows given as tuples, or as dicts in which absent columns are null."""
     fields = StructType.fromDDL(schema)

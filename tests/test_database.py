@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tests.support import bag, frame, write_parquet
-from tillstone.sources.database import ConcurrentChange, Database
+from tillstone.sources.database import ConcurrentChange, Database, Run
 from tillstone.sources.scratch import materialize, shared_folder, temporary_tables, unique_name
 
 
@@ -40,11 +40,12 @@ def test_rows_are_appended_by_position_and_visible_by_name(spark, database):
 
 
 def test_one_failing_write_leaves_every_table_as_it_was(spark, database):
+    run = Run("load", "july")
     failing = spark.range(1).select(F.raise_error("disk lost").cast("int"))
     with pytest.raises(PySparkException, match="disk lost"):
-        database.commit(database.snapshot(), {"a": spark.range(3)}, {"b": failing}, run_id="load")
+        database.commit(database.snapshot(), {"a": spark.range(3)}, {"b": failing}, run)
     assert database.table("a").isEmpty()
-    assert not database.snapshot().has_applied("load")
+    assert not database.snapshot().has_applied(run)
 
 
 def test_a_snapshot_is_not_affected_by_later_commits(spark, database):
@@ -62,10 +63,10 @@ def test_a_commit_on_a_stale_snapshot_is_refused(spark, database):
 
 
 def test_a_new_catalog_finds_the_tables_and_the_applied_runs(spark, database):
-    database.commit(database.snapshot(), {"a": spark.range(3)}, run_id="load", step=1)
+    database.commit(database.snapshot(), {"a": spark.range(3)}, run=Run("load", "july", step=1))
     reopened = Database.named(spark, unique_name("test"), database.location)
     assert by_name(reopened, "a").count() == 3
-    applied = [reopened.snapshot().has_applied("load", step) for step in range(3)]
+    applied = [reopened.snapshot().has_applied(Run("load", "july", step)) for step in range(3)]
     assert applied == [True, True, False]
 
 

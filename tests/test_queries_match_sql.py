@@ -1,34 +1,45 @@
-"""Every query with an exact result returns what the SQL of the same name returns in DuckDB."""
+"""Every query with an exact result returns what the SQL of the same name returns in DuckDB.
+
+Each is compared on the sample tables, on empty ones, and on odd ones with their hot keys split.
+"""
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import nullcontext
 from importlib import import_module
 
 import pytest
 
-from tests.support import assert_matches_sql
-
-PACKAGES = ("plans.catalog", "plans.shop", "plans.store", "streaming")
+from tests.support import assert_matches_sql, large_table_paths
 
 
-def _stated_queries():
-    for package in PACKAGES:
+def stated_queries():
+    for package in ("plans.catalog", "plans.shop", "plans.store", "streaming"):
         statements = vars(import_module(f"tillstone.{package}.sql"))
         for name, query in vars(import_module(f"tillstone.{package}.queries")).items():
             if callable(query) and not name.startswith("_") and name.upper() in statements:
-                yield pytest.param(query, statements[name.upper()], id=f"{package}.{name}")
+                yield f"{package}.{name}", (query, statements[name.upper()])
 
 
-pytestmark = pytest.mark.parametrize(("query", "sql"), list(_stated_queries()))
+QUERIES = dict(stated_queries())
 
 
-def test_on_sample_tables(spark, small_dir, query, sql):
-    assert_matches_sql(query(spark, small_dir), small_dir, sql)
+@pytest.fixture(scope="module", params=["small_dir", "empty_dir", "odd_dir"])
+def comparisons(spark, request):
+    """The finished comparisons of the selected tests, run side by side since each job is tiny."""
+    data_dir = request.getfixturevalue(request.param)
+    own = (test.callspec.params for test in request.session.items if test.module is request.module)
+    selected = [params["name"] for params in own if params["comparisons"] == request.param]
 
+    def compare(query, sql):
+        assert_matches_sql(query(spark, data_dir), data_dir, sql)
 
-def test_on_odd_tables_with_hot_keys_split(spark, odd_dir, as_if_large, query, sql):
-    assert_matches_sql(query(spark, odd_dir), odd_dir, sql)
+    paths = large_table_paths(spark) if request.param == "odd_dir" else nullcontext()
+    with paths, ThreadPoolExecutor(4) as pool:
+        return {name: pool.submit(compare, *QUERIES[name]) for name in selected}
 
 
-def test_on_empty_tables(spark, empty_dir, query, sql):
-    assert_matches_sql(query(spark, empty_dir), empty_dir, sql)
+@pytest.mark.parametrize("name", QUERIES)
+def test_query_matches_its_sql(comparisons, name):
+    comparisons[name].result()

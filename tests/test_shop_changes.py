@@ -21,7 +21,7 @@ from tillstone.plans.shop.schema import (
     read_log,
     read_stored,
 )
-from tillstone.sources.database import Database
+from tillstone.sources.database import Database, Run
 from tillstone.sources.scratch import unique_name
 
 NEW_CUSTOMER = {
@@ -128,6 +128,13 @@ def test_an_update_is_applied_once(database):
     assert stock_of(database) == {**before, 0: before[0] - 1}
 
 
+def test_different_jobs_can_share_a_run_id(spark, database):
+    order = {**NEW_ORDER, "customer_id": NEW_CUSTOMER["customer_id"]}
+    for spec, row in [(CUSTOMERS, NEW_CUSTOMER), (ORDERS, order)]:
+        log = loading.log_of(spark, spec, [row])
+        assert loading.append_batches(database, spec, log, "july").first().verdict == "appended"
+
+
 def test_an_update_that_breaks_a_rule_changes_no_product(database):
     before = stock_of(database)
     with pytest.raises(PySparkException, match="is no valid stock_qty for product"):
@@ -139,6 +146,7 @@ def test_merging_the_same_feed_again_changes_no_product(spark, odd_dir, database
     feed = read_log(spark, odd_dir, "products")
     first = bag(products.upsert_products(database, feed, "monday").drop("merge_action"))
     assert bag(products.upsert_products(database, feed, "tuesday").drop("merge_action")) == first
-    quarantine = database.snapshot().rows_of_run("products_quarantine", "monday")
+    monday = Run("upsert_products", "monday")
+    quarantine = database.snapshot().rows_of(monday, "products_quarantine")
     malformed = f"{sql.WITH_CHECKED} SELECT entry_no FROM new_products WHERE malformed"
     assert_matches_sql(quarantine.select("entry_no"), odd_dir, malformed)

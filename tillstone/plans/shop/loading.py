@@ -28,7 +28,7 @@ from tillstone.plans.shop.schema import (
     parents_in,
 )
 from tillstone.session import run_concurrently
-from tillstone.sources.database import Database, Snapshot, tagged
+from tillstone.sources.database import Database, Run, Snapshot
 from tillstone.sources.scratch import materialize
 from tillstone.sources.tables import by_position
 
@@ -41,12 +41,12 @@ def quarantine_of(spec: TableSpec) -> str:
 
 
 def sort_out(
-    rows: DataFrame, refusals: DataFrame, spec: TableSpec, run_id: str
+    rows: DataFrame, refusals: DataFrame, spec: TableSpec, run: Run
 ) -> dict[str, DataFrame]:
     """The appends that put refused rows into quarantine and all others into their table."""
     return {
         spec.name: in_stored_form(rows.join(refusals, ENTRY_NO, "anti"), spec),
-        quarantine_of(spec): tagged(rows.join(refusals, ENTRY_NO), run_id),
+        quarantine_of(spec): run.tag(rows.join(refusals, ENTRY_NO)),
     }
 
 
@@ -59,10 +59,11 @@ def load_database(database: Database, stored: Tables, logs: Tables, run_id: str)
     """
     snapshot = database.create_tables({name: spec.schema for name, spec in SPECS.items()})
     for step, specs in enumerate(_PARENTS_FIRST):
-        if not snapshot.has_applied(run_id, step):
-            appends = _admissions(snapshot, specs, stored, logs, run_id)
-            snapshot = database.commit(snapshot, appends, run_id=run_id, step=step)
-    return stack(_verdicts(snapshot, spec, logs[name], run_id) for name, spec in SPECS.items())
+        run = Run("load", run_id, step)
+        if not snapshot.has_applied(run):
+            appends = _admissions(snapshot, specs, stored, logs, run)
+            snapshot = database.commit(snapshot, appends, run=run)
+    return stack(_verdicts(snapshot, spec, logs[name], run) for name, spec in SPECS.items())
 
 
 def append_batches(database: Database, spec: TableSpec, log: DataFrame, run_id: str) -> DataFrame:
@@ -72,17 +73,18 @@ def append_batches(database: Database, spec: TableSpec, log: DataFrame, run_id:
     ``<table>_violations``.
     """
     verdicts = f"{spec.name}_batches"
+    run = Run(f"append_{spec.name}", run_id)
     snapshot = database.snapshot()
-    if not snapshot.has_applied(run_id):
+    if not snapshot.has_applied(run):
         rows = apply_defaults(log, spec)
         decision = decide_batches(rows, spec, snapshot.table(spec.name), parents_in(snapshot, spec))
         appends = {
             spec.name: in_stored_form(decision.accepted, spec),
-            verdicts: tagged(decision.verdicts, run_id),
-            f"{spec.name}_violations": tagged(decision.violations, run_id),
+            verdicts: run.tag(decision.verdicts),
+            f"{spec.name}_violations": run.tag(decision.violations),
         }
-        snapshot = database.commit(snapshot, appends, run_id=run_id)
-    return snapshot.rows_of_run(verdicts, run_id)
+        snapshot = database.commit(snapshot, appends, run=run)
+    return snapshot.rows_of(run, verdicts)
 
 
 def log_of(
@@ -115,7 +117,7 @@ def log_of(
 
 
 def _admissions(
-    snapshot: Snapshot, specs: Sequence[TableSpec], stored: Tables, logs: Tables, run_id: str
+    snapshot: Snapshot, specs: Sequence[TableSpec], stored: Tables, logs: Tables, run: Run
 ) -> dict[str, DataFrame]:
     """The appends that load some tables which do not depend on each other."""
 
@@ -124,7 +126,7 @@ def _admissions(
         held = stored[spec.name] if is_first_load else snapshot.table(spec.name)
         rows = apply_defaults(logs[spec.name], spec)
         refusals = materialize(refuse_rows(rows, spec, held, parents_in(snapshot, spec)))
-        appends = sort_out(rows, refusals, spec, run_id)
+        appends = sort_out(rows, refusals, spec, run)
         if is_first_load:
             appends[spec.name] = held.unionByName(appends[spec.name])
         return appends
@@ -133,8 +135,8 @@ def _admissions(
     return {name: rows for appends in per_table for name, rows in appends.items()}
 
 
-def _verdicts(snapshot: Snapshot, spec: TableSpec, log: DataFrame, run_id: str) -> DataFrame:
-    refused = snapshot.rows_of_run(quarantine_of(spec), run_id).select(ENTRY_NO, "verdict")
+def _verdicts(snapshot: Snapshot, spec: TableSpec, log: DataFrame, run: Run) -> DataFrame:
+    refused = snapshot.rows_of(run, quarantine_of(spec)).select(ENTRY_NO, "verdict")
     return log.join(refused, ENTRY_NO, "left").select(
         F.lit(spec.name).alias("table_name"),
         ENTRY_NO,

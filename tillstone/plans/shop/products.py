@@ -14,7 +14,7 @@ from tillstone.operators.changes import latest_per_key, update_where
 from tillstone.operators.constraints import ENTRY_NO, apply_defaults, is_malformed
 from tillstone.plans.shop.loading import quarantine_of
 from tillstone.plans.shop.schema import ORDER_ITEMS, PRODUCTS
-from tillstone.sources.database import Database, tagged
+from tillstone.sources.database import Database, Run
 from tillstone.sources.scratch import materialize
 
 STOCK_CHANGES = "stock_changes"
@@ -33,9 +33,10 @@ def reduce_stock(database: Database, item_log: DataFrame, run_id: str) -> DataFr
     Malformed items are ignored, and an item that was sent again counts once. A product whose
     stock does not cover all its orders is left as it is and marked ``is_refused``.
     """
+    run = Run("reduce_stock", run_id)
     snapshot = database.snapshot()
-    if snapshot.has_applied(run_id):
-        return snapshot.rows_of_run(STOCK_CHANGES, run_id)
+    if snapshot.has_applied(run):
+        return snapshot.rows_of(run, STOCK_CHANGES)
 
     items = (
         apply_defaults(item_log, ORDER_ITEMS)
@@ -56,11 +57,11 @@ def reduce_stock(database: Database, item_log: DataFrame, run_id: str) -> DataFr
     )
     committed = database.commit(
         snapshot,
-        append={STOCK_CHANGES: tagged(changes, run_id)},
+        append={STOCK_CHANGES: run.tag(changes)},
         replace={PRODUCTS.name: products.withColumn("stock_qty", left).drop("units_ordered")},
-        run_id=run_id,
+        run=run,
     )
-    return committed.rows_of_run(STOCK_CHANGES, run_id)
+    return committed.rows_of(run, STOCK_CHANGES)
 
 
 def update_products(
@@ -72,14 +73,15 @@ def update_products(
     """
     if PRODUCTS.primary_key.name in assignments:
         raise ValueError("a product's id cannot be changed, since items refer to it")
+    run = Run("update_products", run_id)
     snapshot = database.snapshot()
-    if not snapshot.has_applied(run_id):
+    if not snapshot.has_applied(run):
         is_picked = F.col("_is_picked")
         picked = snapshot.table(PRODUCTS.name).withColumn("_is_picked", condition)
         checked = {name: _unless_broken(name, is_picked) for name in assignments}
         updated = update_where(picked, is_picked, assignments).withColumns(checked)
         replace = {PRODUCTS.name: updated.drop("_is_picked")}
-        snapshot = database.commit(snapshot, replace=replace, run_id=run_id)
+        snapshot = database.commit(snapshot, replace=replace, run=run)
     return snapshot.table(PRODUCTS.name)
 
 
@@ -89,8 +91,9 @@ def upsert_products(database: Database, feed: DataFrame, run_id: str) -> DataFra
     A product's last well-formed row wins, and malformed rows go to quarantine. A row that leaves
     out the stock revises the other values and keeps the stock as it is.
     """
+    run = Run("upsert_products", run_id)
     snapshot = database.snapshot()
-    if not snapshot.has_applied(run_id):
+    if not snapshot.has_applied(run):
         keeps_stock = F.expr(PRODUCTS["stock_qty"].is_omitted)
         rows = apply_defaults(feed.withColumn("keeps_stock", keeps_stock), PRODUCTS)
         malformed = is_malformed(PRODUCTS)
@@ -100,13 +103,13 @@ def upsert_products(database: Database, feed: DataFrame, run_id: str) -> DataFra
         snapshot = database.commit(
             snapshot,
             append={
-                quarantine_of(PRODUCTS): tagged(refused, run_id),
-                PRODUCT_MERGES: tagged(actions, run_id),
+                quarantine_of(PRODUCTS): run.tag(refused),
+                PRODUCT_MERGES: run.tag(actions),
             },
             replace={PRODUCTS.name: merged.drop("merge_action")},
-            run_id=run_id,
+            run=run,
         )
-    actions = snapshot.rows_of_run(PRODUCT_MERGES, run_id)
+    actions = snapshot.rows_of(run, PRODUCT_MERGES)
     products = snapshot.table(PRODUCTS.name)
     return products.join(actions, "product_id", "left").fillna({"merge_action": "kept"})
 

@@ -7,7 +7,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillstone.operators.combining import stack
@@ -24,7 +24,7 @@ from tillstone.operators.joins import lookup
 from tillstone.operators.settlement import REPLAY_LIMIT, failed_turns
 from tillstone.plans.shop.products import with_units_ordered
 from tillstone.plans.shop.schema import ORDER_ITEMS, ORDERS, PRODUCTS, parents_in
-from tillstone.sources.database import Database, Snapshot, tagged
+from tillstone.sources.database import Database, Run, Snapshot
 from tillstone.sources.scratch import materialize
 
 TRANSACTIONS = "transactions"
@@ -117,9 +117,10 @@ def place_orders(
     keeps each outcome with the ``reason`` for a rollback, change in a single commit. Run again
     under the same ``run_id``, the job changes nothing and returns the same outcomes.
     """
+    run = Run("place_orders", run_id)
     snapshot = database.snapshot()
-    if snapshot.has_applied(run_id):
-        return snapshot.rows_of_run(TRANSACTIONS, run_id)
+    if snapshot.has_applied(run):
+        return snapshot.rows_of(run, TRANSACTIONS)
 
     offer = _Offer.of(snapshot, orders, items)
     rollbacks = _rollbacks(offer, replay_limit)
@@ -132,10 +133,10 @@ def place_orders(
     appends = {
         ORDERS.name: in_stored_form(placed.orders, ORDERS),
         ORDER_ITEMS.name: in_stored_form(placed.items, ORDER_ITEMS),
-        TRANSACTIONS: tagged(_outcomes(placed, rollbacks), run_id),
+        TRANSACTIONS: run.tag(_outcomes(placed, rollbacks)),
     }
-    committed = database.commit(snapshot, appends, {PRODUCTS.name: products}, run_id)
-    return committed.rows_of_run(TRANSACTIONS, run_id)
+    committed = database.commit(snapshot, appends, {PRODUCTS.name: products}, run)
+    return committed.rows_of(run, TRANSACTIONS)
 
 
 def _rollbacks(offer: _Offer, replay_limit: int) -> DataFrame:

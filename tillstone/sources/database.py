@@ -27,16 +27,28 @@ from tillstone.session import run_concurrently
 from tillstone.sources import files
 from tillstone.sources.tables import by_position
 
-RUN_ID = "run_id"
+_RUN = "run"
 
 
 class ConcurrentChange(RuntimeError):
     """Another job committed after this one read the database. Nothing was changed."""
 
 
-def tagged(df: DataFrame, run_id: str) -> DataFrame:
-    """Audit rows marked with the run that wrote them, for ``Snapshot.rows_of_run``."""
-    return df.withColumn(RUN_ID, F.lit(run_id))
+@dataclass(frozen=True)
+class Run:
+    """A change that must be applied only once: a job, its caller's id and perhaps a step."""
+
+    job: str
+    run_id: str
+    step: int = 0
+
+    @property
+    def name(self) -> str:
+        return f"{self.job}/{self.run_id}"
+
+    def tag(self, audit_rows: DataFrame) -> DataFrame:
+        """Mark rows as written by this run, for ``Snapshot.rows_of``."""
+        return audit_rows.withColumn(_RUN, F.lit(self.name))
 
 
 @dataclass(frozen=True)
@@ -62,13 +74,13 @@ class Snapshot:
         """All rows of a table."""
         return self.spark.read.schema(self.schema(name)).parquet(*self.parts[name])
 
-    def has_applied(self, run_id: str, step: int = 0) -> bool:
-        """Whether a run has committed this step or a later one."""
-        return self.runs.get(run_id, -1) >= step
+    def has_applied(self, run: Run) -> bool:
+        """Whether the run has committed this step or a later one."""
+        return self.runs.get(run.name, -1) >= run.step
 
-    def rows_of_run(self, name: str, run_id: str) -> DataFrame:
+    def rows_of(self, run: Run, name: str) -> DataFrame:
         """The rows that one run added to an audit table."""
-        return self.table(name).where(F.col(RUN_ID) == run_id).drop(RUN_ID)
+        return self.table(name).where(F.col(_RUN) == run.name).drop(_RUN)
 
 
 class Database:
@@ -129,8 +141,7 @@ class Database:
         base: Snapshot,
         append: Mapping[str, DataFrame] | None = None,
         replace: Mapping[str, DataFrame] | None = None,
-        run_id: str | None = None,
-        step: int = 0,
+        run: Run | None = None,
     ) -> Snapshot:
         """Append to some tables and replace others, all at once, on top of ``base``.
 
@@ -151,7 +162,7 @@ class Database:
 
         parts = dict(zip(changes, run_concurrently(self.spark, write, changes)))
         declared = {name: schema.jsonValue() for name, schema in schemas.items()}
-        return self._publish(base, declared, parts, {} if run_id is None else {run_id: step})
+        return self._publish(base, declared, parts, {run.name: run.step} if run else {})
 
     def compact(self, name: str) -> Snapshot:
         """Rewrite a table that many small appends have built into one folder of full files."""

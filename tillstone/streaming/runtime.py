@@ -13,7 +13,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from tillstone.functions.columns import fingerprint
 from tillstone.session import fallback_settings
 from tillstone.sources import files
-from tillstone.sources.database import Database, Snapshot
+from tillstone.sources.database import Database, Run, Snapshot
 from tillstone.sources.scratch import temporary_tables
 
 # Takes the ``append`` and ``replace`` arguments of ``Database.commit``.
@@ -86,9 +86,9 @@ def start_committing(
         with temporary_tables(database.spark) as keep:
             # Even a repeated increment is computed in full: that is what saves Spark's state.
             rows = keep(increment)
-            snapshot = database.snapshot()
-            if not snapshot.has_applied(name, number):
-                apply(rows, snapshot, partial(database.commit, snapshot, run_id=name, step=number))
+            snapshot, run = database.snapshot(), Run("stream", name, number)
+            if not snapshot.has_applied(run):
+                apply(rows, snapshot, partial(database.commit, snapshot, run=run))
 
     checkpoint = f"{database.location}/_streams/{name}"
     return start(database.spark, writer.foreachBatch(apply_once), checkpoint, every)

@@ -23,7 +23,7 @@ from tillstone.operators.joins import lookup
 from tillstone.plans.shop.loading import sort_out
 from tillstone.plans.shop.reports import order_totals
 from tillstone.plans.shop.schema import CUSTOMERS, ORDERS, PRODUCTS
-from tillstone.sources.database import Database, Snapshot
+from tillstone.sources.database import Database, Run, Snapshot
 from tillstone.sources.scratch import temporary_tables
 from tillstone.streaming.runtime import Commit, start_committing, start_upserting
 
@@ -74,7 +74,8 @@ def admit_orders(orders: DataFrame, database: Database, every: str | None = None
             verdicts = rows.join(refusals, ENTRY_NO, "left").select(
                 ENTRY_NO, "order_id", "customer_id", F.coalesce("verdict", F.lit("accepted"))
             )
-            commit({**sort_out(rows, refusals, ORDERS, INTAKE_VERDICTS), INTAKE_VERDICTS: verdicts})
+            appends = sort_out(rows, refusals, ORDERS, Run("stream", INTAKE_VERDICTS))
+            commit({**appends, INTAKE_VERDICTS: verdicts})
 
     database.create_tables({INTAKE_VERDICTS: StructType.fromDDL(_VERDICT_SCHEMA)})
     return start_committing(orders.writeStream, database, INTAKE_VERDICTS, admit, every)
