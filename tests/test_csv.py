@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql.types import StructType
 
 from tests.support import bag, frame
+from tillstone.session import fallback_settings
 from tillstone.sources import csv
 
 SIGNS = ["a", '"', ",", "\n", "\r", "\r\n", " ", "\\", "#", "é", "\t", "'", "\0"]
@@ -36,6 +37,15 @@ def test_files_of_another_writer_are_read_character_for_character(spark, tmp_pat
     assert bag(parsed) == bag((*row, None) for row in rows)
 
 
+def test_a_file_without_line_breaks_is_split_and_keeps_its_order(spark, tmp_path):
+    lines = ["n,t", *(f'{number},"a, b"' for number in range(3000))]
+    (tmp_path / "in.csv").write_text("\r\n".join(lines), encoding="utf-8-sig", newline="")
+    with fallback_settings(spark, {"spark.sql.files.maxPartitionBytes": "4000"}):
+        parsed = csv.read_csv(spark, str(tmp_path), multiline=False)
+    assert len(parsed.inputFiles()) > 5
+    assert [row.n for row in parsed.orderBy(csv.RECORD_NO).collect()] == list(range(3000))
+
+
 def test_written_text_comes_back_unchanged(spark, tmp_path):
     rows = [*awkward_rows(2000), (-1, None, "long " * 20_000)]
     written = csv.write_csv(frame(spark, "n int, a string, b string", rows), str(tmp_path / "out"))

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tests.support import bag, frame, write_parquet
+from tillstone.session import run_concurrently
 from tillstone.sources.database import ConcurrentChange, Database, Run
 from tillstone.sources.scratch import materialize, shared_folder, temporary_tables, unique_name
 
@@ -62,6 +63,13 @@ def test_a_commit_on_a_stale_snapshot_is_refused(spark, database):
     assert database.table("a").count() == 1
 
 
+def test_jobs_that_change_different_tables_do_not_hinder_each_other(spark, database):
+    start, names = database.snapshot(), "abcdef"
+    run_concurrently(spark, lambda name: database.commit(start, {name: spark.range(2)}), names)
+    assert [by_name(database, name).count() for name in names] == [2] * len(names)
+    assert [database.table(name).count() for name in names] == [2] * len(names)
+
+
 def test_a_new_catalog_finds_the_tables_and_the_applied_runs(spark, database):
     database.commit(database.snapshot(), {"a": spark.range(3)}, run=Run("load", "july", step=1))
     reopened = Database.named(spark, unique_name("test"), database.location)

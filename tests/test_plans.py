@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import bag, final_plan
+from tillstone.operators.changes import in_range_of
 from tillstone.plans.catalog import queries as catalog
 from tillstone.plans.shop import queries as shop
 from tillstone.plans.shop.lookups import LAYOUTS
@@ -47,6 +48,12 @@ def test_only_the_needed_columns_are_read(spark, small_dir, query, widest_scan):
     assert max(scan.count(":") for scan in scans) == widest_scan
 
 
+def test_history_outside_the_range_of_a_delivery_is_skipped_by_the_reader(spark, small_dir):
+    held = read_stored(spark, small_dir, "orders")
+    comparable = in_range_of(held, spark.range(7, 10).toDF("order_id"), "order_id")
+    assert "GreaterThanOrEqual(order_id,7),LessThanOrEqual(order_id,9)" in final_plan(comparable)
+
+
 def test_a_csv_record_is_parsed_once_and_without_a_shuffle(spark, small_dir):
     plan = final_plan(catalog.csv_scan(spark, small_dir).where("rating > 4 AND discount > 10"))
     assert plan.count("from_csv") == 1

@@ -76,6 +76,12 @@ def test_sorted_reports(spark, odd_dir, query, sorted_by, descending):
     assert len(values) > 1 and values == sorted(values, reverse=descending)
 
 
+def test_the_preview_shows_ten_rows_of_the_extract(spark, odd_dir):
+    shown = bag(queries.preview(spark, odd_dir))
+    assert shown.total() == 10
+    assert shown <= bag(read_table(spark, odd_dir, "store_raw").drop("loaded_at"))
+
+
 def test_a_csv_extract_with_spreadsheet_headings_is_recognised(spark, tmp_path):
     headings = [name.replace("_", " ").title() for name in extract.COLUMN_TYPES]
     header = ",".join(headings).replace("Sub Category", "Sub-Category").replace("Id", "ID")

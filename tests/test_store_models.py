@@ -86,6 +86,12 @@ def test_clusters_are_tight_and_numbered_by_spending(spark, request, folder):
     assert list(means[:, 2]) == sorted(means[:, 2])
 
 
+def test_clusters_do_not_depend_on_the_order_of_the_lines(spark, medium_dir):
+    lines = queries.split_orders(spark, medium_dir)
+    shuffled = lines.repartition(5, "product_id").sortWithinPartitions(F.desc("sales"))
+    assert bag(behaviour.customer_clusters(lines)) == bag(behaviour.customer_clusters(shuffled))
+
+
 def test_customers_who_are_all_alike_share_one_cluster(spark):
     line = {"order_id": "1", "order_date": date(2024, 1, 1), "sales": 0.1}
     lines = frame(spark, extract.EXTRACT_SCHEMA, [{**line, "customer_id": key} for key in "abc"])

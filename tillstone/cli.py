@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillstone.operators.profiling import null_counts, shape
-from tillstone.plans.catalog import export, listings
+from tillstone.plans.catalog import listings
+from tillstone.plans.catalog.export import export_clean_catalog
 from tillstone.plans.shop import checks, lookups, products, schema, transactions
 from tillstone.plans.shop import loading as shop_loading
 from tillstone.plans.shop import reports as shop_reports
@@ -52,6 +53,11 @@ _ARGUMENTS = {
     "--run-id": {"required": True, "help": "names this change; it is applied only once"},
     "--date-format": {"help": "Spark pattern of the extract's dates, such as M/d/yyyy"},
     "--quantity": {"type": int, "default": 1, "help": "the units that total_amount covers"},
+    "--single-line": {
+        "action": "store_false",
+        "dest": "multiline",
+        "help": "no field holds a line break, so that large files can be read in parallel",
+    },
     "--where": {"required": True, "help": "SQL condition that picks the rows"},
     "--set": {"required": True, "action": "append", "metavar": "COLUMN=SQL"},
     "--every": {"help": "keep running at this interval, such as '1 minute'; default: catch up"},
@@ -96,17 +102,18 @@ def _tally(result: DataFrame, *columns: str) -> DataFrame:
     return result.groupBy(*columns).count().orderBy(*columns)
 
 
-@_command("source")
+@_command("source", "--single-line")
 def csv_profile(spark: SparkSession, args: Namespace) -> DataFrame:
     """Show the columns, inferred types and missing values of any headed CSV files."""
-    rows = csv.readable_rows(csv.read_csv(spark, args.source))
+    rows = csv.readable_rows(csv.read_csv(spark, args.source, multiline=args.multiline))
     return null_counts(rows.drop(csv.FILE_NAME, csv.RECORD_NO))
 
 
-@_command("source", "output", "--quantity")
+@_command("source", "output", "--quantity", "--single-line")
 def catalog_clean(spark: SparkSession, args: Namespace) -> DataFrame:
     """Turn scraped CSV files into a cleaned CSV, a quarantine and a profile."""
-    return export.export_clean_catalog(spark, args.source, args.output, args.quantity).profile
+    written = export_clean_catalog(spark, args.source, args.output, args.quantity, args.multiline)
+    return written.profile
 
 
 @_command("input", *_CHANGE)

@@ -40,3 +40,15 @@ def rows_not_in(offered: DataFrame, held: DataFrame) -> DataFrame:
         for name in offered.columns
     )
     return offered.alias("offered").join(held.alias("held"), is_same, "anti")
+
+
+def in_range_of(held: DataFrame, offered: DataFrame, name: str) -> DataFrame:
+    """The held rows whose value of a column is null or within the range of the offered values.
+
+    The range becomes a constant filter. Where a table has grown in about that column's order, a
+    small delivery is then compared with recent files only instead of with all of history.
+    """
+    value = column(name)
+    ends = offered.agg(F.min(value).cast("string"), F.max(value).cast("string")).first()
+    lowest, highest = (F.lit(end).cast(offered.schema[name].dataType) for end in ends)
+    return held.where(value.isNull() | value.between(lowest, highest))

@@ -26,7 +26,7 @@ class CatalogExport(NamedTuple):
 
 
 def export_clean_catalog(
-    spark: SparkSession, source: str, output: str, quantity: int = 1
+    spark: SparkSession, source: str, output: str, quantity: int = 1, multiline: bool = True
 ) -> CatalogExport:
     """Clean the CSV files at ``source`` and replace three folders under ``output``.
 
@@ -34,7 +34,7 @@ def export_clean_catalog(
     with their file and text, and ``profile`` the shape and the missing values before and after.
     Nothing is replaced if the files lack a column that cleaning needs.
     """
-    records = csv.read_records(spark, source)
+    records = csv.read_records(spark, source, multiline)
     header = csv.read_header(records)
     schema = _schema_for(csv.column_names(header))
     parsed = materialize(csv.parse_records(records, schema, header, keep=[csv.FILE_NAME]))

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillstone.functions.money import exact, shown
+from tillstone.session import shuffle_partitions
 from tillstone.sources.scratch import materialize
 
 USUAL_CUT_OFF = date(2024, 7, 1)
@@ -37,7 +38,10 @@ def customer_clusters(lines: DataFrame, clusters: int = 4, seed: int = 0) -> Dat
         for value, mean, spread in zip(logs, means, spreads)
     ]
     points = customers.withColumn("features", array_to_vector(F.array(*scaled)))
-    model = KMeans(k=clusters, seed=seed, maxIter=50, tol=0.005).fit(points)
+    # The seed picks starting points by position, so the same data must come in the same order.
+    arranged = points.repartition(shuffle_partitions(lines.sparkSession), "customer_id")
+    k_means = KMeans(k=clusters, seed=seed, maxIter=50, tol=0.005)
+    model = k_means.fit(arranged.sortWithinPartitions("customer_id"))
     centres = model.clusterCenters()
     by_spending = sorted(range(len(centres)), key=lambda cluster: centres[cluster][-1])
     cluster_no = F.array_position(F.lit(by_spending), F.col("prediction")).cast("int")

@@ -83,10 +83,12 @@ def standardize(raw: DataFrame, date_format: str | None = None) -> DataFrame:
 
 
 def read_extract(spark: SparkSession, path: str, date_format: str | None = None) -> DataFrame:
-    """A standardized extract from headed CSV, if the path ends in ``.csv``, or else Parquet."""
+    """A standardized extract from Parquet, or from headed CSV if the path ends in ``.csv``.
+
+    CSV has one row per line of text, so that large files are read in parallel.
+    """
     if path.rstrip("/").lower().endswith(".csv"):
-        strict = {"mode": "FAILFAST", "enforceSchema": False}
-        raw = spark.read.csv(path, header=True, multiLine=True, escape='"', **strict)
+        raw = spark.read.csv(path, header=True, escape='"', mode="FAILFAST", enforceSchema=False)
     else:
         raw = spark.read.parquet(path)
     return standardize(raw, date_format)

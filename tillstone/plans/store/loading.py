@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillstone.operators.changes import latest_per_key, rows_not_in
+from tillstone.operators.changes import in_range_of, latest_per_key, rows_not_in
 from tillstone.operators.combining import stack
 from tillstone.operators.profiling import row_counts
 from tillstone.plans.store.extract import (
@@ -59,7 +59,7 @@ def add_delivery(database: Database, raw: DataFrame) -> DataFrame:
     )
     offered = dict(zip(TABLE_COLUMNS, distinct))
     held = {table: before.table(table) for table in TABLE_COLUMNS}
-    comparable = {**held, "orders": _within_dates_of(held["orders"], offered["orders"])}
+    comparable = {**held, "orders": in_range_of(held["orders"], offered["orders"], "order_date")}
     after = database.commit(
         before, {table: rows_not_in(offered[table], comparable[table]) for table in TABLE_COLUMNS}
     )
@@ -96,10 +96,3 @@ def merge_current_customers(database: Database, raw: DataFrame) -> DataFrame:
 
 def _with_tables(database: Database) -> Snapshot:
     return database.create_tables({table: table_schema(table) for table in TABLE_COLUMNS})
-
-
-def _within_dates_of(held: DataFrame, offered: DataFrame) -> DataFrame:
-    """The held lines that an offered one could equal, so that older history is not even read."""
-    day = F.col("order_date")
-    first, last = offered.agg(F.min(day).cast("string"), F.max(day).cast("string")).first()
-    return held.where(day.isNull() | day.between(F.to_date(F.lit(first)), F.to_date(F.lit(last))))

@@ -38,26 +38,29 @@ _FIELDS = "_fields"
 _MISSHAPEN = "_misshapen"
 
 
-def read_records(spark: SparkSession, path: str) -> DataFrame:
+def read_records(spark: SparkSession, path: str, multiline: bool = True) -> DataFrame:
     """The records of the CSV files at ``path``, headers included, with their text unchanged.
 
-    ``record_no`` ascends within each file. Quoted line breaks make a file unsplittable, so the
-    read is as parallel as the files are many; the records are then stored in splittable form.
+    ``record_no`` ascends within each file. A file that may hold quoted line breaks is cut by one
+    task; with ``multiline=False`` many tasks share it. Either way the records are then stored
+    in a form that later steps can split.
     """
-    # Spark hands back the original text of a record that has more fields than the schema.
-    cut = spark.read.options(**_DIALECT).csv(
-        path,
-        schema=f"only_field string, {RECORD_TEXT} string",
-        multiLine=True,
-        columnNameOfCorruptRecord=RECORD_TEXT,
-    )
-    return materialize(
-        cut.select(
-            F.monotonically_increasing_id().alias(RECORD_NO),
-            F.col("_metadata.file_path").alias(FILE_NAME),
-            F.coalesce(RECORD_TEXT, "only_field", F.lit("")).alias(RECORD_TEXT),
+    in_task_order = F.monotonically_increasing_id()
+    if multiline:
+        # Spark hands back the original text of a record that has more fields than the schema.
+        cut = spark.read.options(**_DIALECT).csv(
+            path,
+            schema="only_field string, whole string",
+            multiLine=True,
+            columnNameOfCorruptRecord="whole",
         )
-    )
+        number, text = in_task_order, F.coalesce("whole", "only_field", F.lit(""))
+    else:
+        cut = spark.read.text(path).where(F.col("value") != "")
+        split_start = F.col("_metadata.file_block_start").cast("decimal(18,0)")
+        number, text = split_start * 2**62 + in_task_order, F.col("value")
+    file_name = F.col("_metadata.file_path")
+    return materialize(cut.select(number, file_name, text).toDF(RECORD_NO, FILE_NAME, RECORD_TEXT))
 
 
 def read_header(records: DataFrame) -> str:
@@ -157,9 +160,11 @@ def infer_columns(records: DataFrame, header: str) -> DataFrame:
     return whole.agg(described.alias("columns")).select(F.inline("columns"))
 
 
-def read_csv(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
+def read_csv(
+    spark: SparkSession, path: str, schema: StructType | None = None, multiline: bool = True
+) -> DataFrame:
     """Read headed CSV files as ``parse_records`` does, inferring the types unless given."""
-    records = read_records(spark, path)
+    records = read_records(spark, path, multiline)
     header = read_header(records)
     if schema is None:
         columns = infer_columns(records, header).collect()

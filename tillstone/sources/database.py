@@ -31,7 +31,7 @@ _RUN = "run"
 
 
 class ConcurrentChange(RuntimeError):
-    """Another job committed after this one read the database. Nothing was changed."""
+    """Another job changed a table that this one was about to change. Nothing was committed."""
 
 
 @dataclass(frozen=True)
@@ -104,7 +104,8 @@ class Database:
         if location and files.qualified(spark, location) != files.qualified(spark, home):
             raise ValueError(f"namespace {namespace!r} already lies at {home}")
         database = cls(spark, home, namespace)
-        database._show_in_catalog(database.snapshot(), Snapshot(spark))
+        current = database.snapshot()
+        database._show_in_catalog(current, current.parts)
         return database
 
     def snapshot(self) -> Snapshot:
@@ -146,7 +147,8 @@ class Database:
         """Append to some tables and replace others, all at once, on top of ``base``.
 
         Columns are matched by position and cast to the table's types. A table that does not
-        exist yet takes the schema of its rows.
+        exist yet takes the schema of its rows. Other jobs may have committed since ``base``, as
+        long as they changed other tables.
         """
         append, replace = append or {}, replace or {}
         changes = {**append, **replace}
@@ -173,28 +175,28 @@ class Database:
         for name, folders in parts.items():
             if self.namespace and len({urlsplit(folder)[:2] for folder in folders}) > 1:
                 raise ValueError(f"{name} would span two file systems; compact it first")
-        manifest = {
-            "version": base.version + 1,
-            "schemas": {**base.schemas, **schemas},
-            "parts": {**base.parts, **parts},
-            "runs": {**base.runs, **runs},
-        }
-        path = f"{self.location}/_manifests/{manifest['version']:010d}.json"
-        try:
-            files.publish_text(self.spark, path, json.dumps(manifest))
-        except FileExistsError as taken:
-            raise ConcurrentChange(f"{self.location} changed; run the job again") from taken
-        committed = Snapshot(self.spark, **manifest)
-        self._show_in_catalog(committed, base)
-        return committed
-
-    def _show_in_catalog(self, current: Snapshot, shown: Snapshot) -> None:
-        """Point the namespace's external tables at the folders that changed since ``shown``."""
+        while True:
+            latest = self.snapshot()
+            for name in parts:
+                if latest.parts.get(name) != base.parts.get(name):
+                    raise ConcurrentChange(f"{name} changed meanwhile; run the job again")
+            manifest = {
+                "version": latest.version + 1,
+                "schemas": {**latest.schemas, **schemas},
+                "parts": {**latest.parts, **parts},
+                "runs": {**latest.runs, **runs},
+            }
+            path = f"{self.location}/_manifests/{manifest['version']:010d}.json"
+            if files.publish_text(self.spark, path, json.dumps(manifest)):
+                committed = Snapshot(self.spark, **manifest)
+                self._show_in_catalog(committed, parts)
+                return committed
+
+    def _show_in_catalog(self, current: Snapshot, changed: Mapping[str, list[str]]) -> None:
+        """Point the namespace's external tables at their new folders."""
         if self.namespace is None:
             return
-        for name, parts in current.parts.items():
-            if parts == shown.parts.get(name):
-                continue
+        for name, parts in changed.items():
             table = f"{quoted(self.namespace)}.{quoted(name)}"
             if self.spark.catalog.tableExists(table):
                 statement = f"ALTER TABLE {table} SET"

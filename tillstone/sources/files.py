@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+from threading import Lock
 from uuid import uuid4
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
+# Unlike HDFS, a local file system would rename over a file that another thread just published.
+_publishing = Lock()
+
 
 def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     """The Hadoop ``FileSystem`` and ``Path`` for a path."""
@@ -50,8 +54,8 @@ def read_text(spark: SparkSession, path: str) -> str:
         stream.close()
 
 
-def publish_text(spark: SparkSession, path: str, text: str) -> None:
-    """Make a new file appear complete or not at all; raise ``FileExistsError`` if it is taken."""
+def publish_text(spark: SparkSession, path: str, text: str) -> bool:
+    """Make a new file appear complete or not at all. False if the path is taken."""
     system, target = locate(spark, path)
     _, draft = locate(spark, f"{path}.{uuid4().hex}.draft")
     stream = system.create(draft, False)
@@ -59,5 +63,10 @@ def publish_text(spark: SparkSession, path: str, text: str) -> None:
         stream.write(bytearray(text.encode()))
     finally:
         stream.close()
-    if system.exists(target) or not system.rename(draft, target):
-        raise FileExistsError(path)
+    with _publishing:
+        if not system.exists(target) and system.rename(draft, target):
+            return True
+    system.delete(draft, False)
+    if not system.exists(target):
+        raise OSError(f"could not create {path}")
+    return False

@@ -10,6 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from tillstone.operators.admission import refuse_rows
+from tillstone.operators.changes import in_range_of
 from tillstone.operators.combining import stack
 from tillstone.operators.constraints import (
     BATCH_ID,
@@ -68,7 +69,7 @@ def admit_orders(orders: DataFrame, database: Database, every: str | None = None
 
         rows = apply_defaults(increment, ORDERS)
         customers = {CUSTOMERS.name: mentioned(CUSTOMERS.name, "customer_id")}
-        stored = mentioned(ORDERS.name, "order_id")
+        stored = in_range_of(mentioned(ORDERS.name, "order_id"), increment, "order_id")
         with temporary_tables(database.spark) as keep:
             refusals = refuse_rows(rows, ORDERS, stored, customers, keep)
             verdicts = rows.join(refusals, ENTRY_NO, "left").select(
@@ -108,8 +109,7 @@ def match_items(
         return lookup(lines, heads, keys).where(is_close)
 
     def match(new: DataFrame, snapshot: Snapshot, commit: Commit) -> None:
-        first, last = new.agg(F.min(BATCH_ID), F.max(BATCH_ID)).first()
-        old = snapshot.table(_ARRIVED).where(F.col(BATCH_ID).between(first, last))
+        old = in_range_of(snapshot.table(_ARRIVED), new, BATCH_ID)
         found = stack([pairs(stack([old, new]), new), pairs(new, old)])
         names = snapshot.table(PRODUCTS.name).select("product_id", "product_name")
         named = lookup(found, names, "product_id", "left", sample_from=stack([old, new]))
