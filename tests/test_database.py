@@ -83,6 +83,13 @@ def test_a_namespace_cannot_be_opened_at_another_location(spark, database, tmp_p
         Database.named(spark, database.namespace, str(tmp_path / "elsewhere"))
 
 
+def test_a_table_that_someone_else_put_in_the_namespace_is_left_alone(spark, database):
+    spark.range(2).write.saveAsTable(f"{database.namespace}.theirs")
+    with pytest.raises(ValueError, match="another table"):
+        database.commit(database.snapshot(), {"theirs": spark.range(5)})
+    assert by_name(database, "theirs").count() == 2
+
+
 def test_existing_data_is_read_in_place_and_never_changed(spark, database, tmp_path):
     source = write_parquet(tmp_path / "given.parquet", "n int", [(7,)])
     content = Path(source).read_bytes()

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from itertools import islice
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -35,6 +37,20 @@ def test_copies_that_make_up_a_third_of_the_rows_do_not_land_in_one_task(spark,
     assert max(load[1] for load in loads) < rows / 4
 
 
+def test_no_row_is_lost_or_repeated_when_shuffle_output_is_lost_half_way(spark, as_if_large):
+    ids = spark.range(3000, numPartitions=5).distinct()
+    facts = ids.select((F.col("id") % 3).alias("key"), (F.col("id") % 7).alias("size"))
+    dimension = spark.range(2).toDF("key")
+    outputs = spark._jvm.org.apache.spark.SparkEnv.get().mapOutputTracker()
+    host = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().blockManagerId().host()
+
+    one_partition_at_a_time = lookup(facts, dimension, "key", "left").toLocalIterator()
+    before_loss = list(islice(one_partition_at_a_time, 1200))
+    outputs.removeOutputsOnHost(host)
+
+    assert bag([*before_loss, *one_partition_at_a_time]) == bag(facts)
+
+
 def test_the_list_of_hot_keys_is_bounded_by_the_shuffle_partitions(spark, as_if_large):
     many_hot_keys = spark.range(2000).select((F.col("id") % 100).alias("key"))
     assert hot_keys(many_hot_keys, ["key"]).count() == 8

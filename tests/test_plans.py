@@ -78,11 +78,11 @@ def test_status_summary_is_sorted_by_revenue(spark, small_dir):
     assert revenues == sorted(revenues, reverse=True)
 
 
-def files_read(df):
+def scanned(df, metric="numFiles"):
     fresh = df.select("*")
     fresh.collect()
     scan = fresh._jdf.queryExecution().executedPlan().collectLeaves().head()
-    return scan.metrics().apply("numFiles").value()
+    return scan.metrics().apply(metric).value()
 
 
 def test_lookups_open_only_the_folders_that_can_match(spark, small_dir, tmp_path):
@@ -97,4 +97,14 @@ def test_lookups_open_only_the_folders_that_can_match(spark, small_dir, tmp_path
     assert bag(everything) == bag(orders)
     assert bag(by_status) == bag(orders.where("status = 'Shipped'"))
     assert bag(by_date) == bag(orders.where(F.col("order_date").between(since, until)))
-    assert max(files_read(by_status), files_read(by_date)) < files_read(everything) / 2
+    assert max(scanned(by_status), scanned(by_date)) < scanned(everything) / 2
+
+
+def test_a_lookup_by_city_skips_row_groups_although_no_folder_names_it(spark, medium_dir, tmp_path):
+    layout, folder = LAYOUTS["customers"], str(tmp_path)
+    customers = read_stored(spark, medium_dir, "customers")
+    layout.write(customers, folder)
+    city = customers.first().city
+    found = layout.read(spark, folder, city=city)
+    assert bag(found) == bag(customers.where(F.col("city") == city))
+    assert scanned(found, "numOutputRows") < customers.count() / 2

@@ -49,6 +49,7 @@ _ARGUMENTS = {
     "output": {"help": "the folder to write to"},
     "namespace": {"help": "the name of the database"},
     "table": {"help": "the name of a table in the database"},
+    "shop_table": {"choices": list(schema.SPECS)},
     "--location": {"help": "the database's folder, if not in the Spark warehouse"},
     "--run-id": {"required": True, "help": "names this change; it is applied only once"},
     "--date-format": {"help": "Spark pattern of the extract's dates, such as M/d/yyyy"},
@@ -133,10 +134,10 @@ def shop_audit(spark: SparkSession, args: Namespace) -> DataFrame:
     return checks.audit(logs, {name: snapshot.table(name) for name in logs}, args.output)
 
 
-@_command(*_CHANGE, "table", "log")
+@_command(*_CHANGE, "shop_table", "log")
 def shop_append(spark: SparkSession, args: Namespace) -> DataFrame:
     """Append batches of rows to a table, each whole or not at all."""
-    spec, log = schema.SPECS[args.table], _log(spark, args.log, args.table)
+    spec, log = schema.SPECS[args.shop_table], _log(spark, args.log, args.shop_table)
     verdicts = shop_loading.append_batches(_database(spark, args), spec, log, args.run_id)
     return _tally(verdicts, "verdict")
 

@@ -29,14 +29,13 @@ from tillstone.plans.shop.schema import (
 )
 from tillstone.session import run_concurrently
 from tillstone.sources.database import Database, Run, Snapshot
-from tillstone.sources.scratch import materialize
 from tillstone.sources.tables import by_position
 
 _PARENTS_FIRST = ((CUSTOMERS, PRODUCTS), (ORDERS,), (ORDER_ITEMS,))
 
 
 def quarantine_of(spec: TableSpec) -> str:
-    """The table that keeps refused rows as they were offered, with their verdict."""
+    """The table that keeps refused log rows, defaults applied, with their verdict."""
     return f"{spec.name}_quarantine"
 
 
@@ -125,7 +124,7 @@ def _admissions(
         is_first_load = not snapshot.parts[spec.name]
         held = stored[spec.name] if is_first_load else snapshot.table(spec.name)
         rows = apply_defaults(logs[spec.name], spec)
-        refusals = materialize(refuse_rows(rows, spec, held, parents_in(snapshot, spec)))
+        refusals = refuse_rows(rows, spec, held, parents_in(snapshot, spec))
         appends = sort_out(rows, refusals, spec, run)
         if is_first_load:
             appends[spec.name] = held.unionByName(appends[spec.name])

@@ -72,7 +72,10 @@ class Snapshot:
 
     def table(self, name: str) -> DataFrame:
         """All rows of a table."""
-        return self.spark.read.schema(self.schema(name)).parquet(*self.parts[name])
+        schema = self.schema(name)
+        if not self.parts[name]:
+            return self.spark.range(1).select().limit(0).to(schema)
+        return self.spark.read.schema(schema).parquet(*self.parts[name])
 
     def has_applied(self, run: Run) -> bool:
         """Whether the run has committed this step or a later one."""
@@ -127,7 +130,7 @@ class Database:
         read in place and never copied or changed.
         """
         base = self.snapshot()
-        new = {name: schema.jsonValue() for name, schema in schemas.items() if name not in base}
+        new = {name: schemas[name].toNullable().jsonValue() for name in schemas if name not in base}
         if not new:
             return base
         paths = existing or {}
@@ -172,9 +175,7 @@ class Database:
         return self.commit(base, replace={name: base.table(name).hint("rebalance")})
 
     def _publish(self, base: Snapshot, schemas: dict, parts: dict, runs: dict) -> Snapshot:
-        for name, folders in parts.items():
-            if self.namespace and len({urlsplit(folder)[:2] for folder in folders}) > 1:
-                raise ValueError(f"{name} would span two file systems; compact it first")
+        self._check_catalog_can_show(base, parts)
         while True:
             latest = self.snapshot()
             for name in parts:
@@ -192,12 +193,24 @@ class Database:
                 self._show_in_catalog(committed, parts)
                 return committed
 
+    def _catalog_name(self, name: str) -> str:
+        return f"{quoted(self.namespace)}.{quoted(name)}"
+
+    def _check_catalog_can_show(self, base: Snapshot, changed: Mapping[str, list[str]]) -> None:
+        if self.namespace is None:
+            return
+        for name, parts in changed.items():
+            if name not in base and self.spark.catalog.tableExists(self._catalog_name(name)):
+                raise ValueError(f"{self.namespace} already has another table named {name}")
+            if len({urlsplit(part)[:2] for part in parts}) > 1:
+                raise ValueError(f"{name} would span two file systems; compact it first")
+
     def _show_in_catalog(self, current: Snapshot, changed: Mapping[str, list[str]]) -> None:
         """Point the namespace's external tables at their new folders."""
         if self.namespace is None:
             return
         for name, parts in changed.items():
-            table = f"{quoted(self.namespace)}.{quoted(name)}"
+            table = self._catalog_name(name)
             if self.spark.catalog.tableExists(table):
                 statement = f"ALTER TABLE {table} SET"
             else:

@@ -103,6 +103,6 @@ def start_upserting(
         unchanged = snapshot.table(table).join(changed, list(keys), "anti")
         commit(replace={table: changed.unionByName(unchanged)})
 
-    database.create_tables({table: aggregate.schema.toNullable()})
+    database.create_tables({table: aggregate.schema})
     writer = aggregate.writeStream.outputMode("update")
     return start_committing(writer, database, table, upsert, every)
