@@ -11,6 +11,7 @@ from pyspark.sql.types import StructType
 from tests.support import bag, frame
 from tillstone.session import fallback_settings
 from tillstone.sources import csv
+from tillstone.sources.csv_records import FILE_NAME, RECORD_NO
 
 SIGNS = ["a", '"', ",", "\n", "\r", "\r\n", " ", "\\", "#", "é", "\t", "'", "\0"]
 
@@ -24,7 +25,7 @@ def awkward_rows(count):
 
 
 def values(parsed):
-    return parsed.drop(csv.FILE_NAME, csv.RECORD_NO)
+    return parsed.drop(FILE_NAME, RECORD_NO)
 
 
 @pytest.mark.parametrize("quoting", [plain_csv.QUOTE_MINIMAL, plain_csv.QUOTE_ALL])
@@ -43,7 +44,7 @@ def test_a_file_without_line_breaks_is_split_and_keeps_its_order(spark, tmp_path
     with fallback_settings(spark, {"spark.sql.files.maxPartitionBytes": "4000"}):
         parsed = csv.read_csv(spark, str(tmp_path), multiline=False)
     assert len(parsed.inputFiles()) > 5
-    assert [row.n for row in parsed.orderBy(csv.RECORD_NO).collect()] == list(range(3000))
+    assert [row.n for row in parsed.orderBy(RECORD_NO).collect()] == list(range(3000))
 
 
 def test_written_text_comes_back_unchanged(spark, tmp_path):

@@ -22,6 +22,7 @@ from tillstone.plans.store import loading as store_loading
 from tillstone.plans.store import reports as store_reports
 from tillstone.session import build_session
 from tillstone.sources import csv
+from tillstone.sources.csv_records import FILE_NAME, RECORD_NO
 from tillstone.sources.database import Database
 from tillstone.streaming import catalog as catalog_stream
 from tillstone.streaming import shop as shop_stream
@@ -57,7 +58,7 @@ _ARGUMENTS = {
     "--single-line": {
         "action": "store_false",
         "dest": "multiline",
-        "help": "no field holds a line break, so that large files can be read in parallel",
+        "help": "no field holds a line break, which makes large files cheaper to read",
     },
     "--where": {"required": True, "help": "SQL condition that picks the rows"},
     "--set": {"required": True, "action": "append", "metavar": "COLUMN=SQL"},
@@ -107,7 +108,7 @@ def _tally(result: DataFrame, *columns: str) -> DataFrame:
 def csv_profile(spark: SparkSession, args: Namespace) -> DataFrame:
     """Show the columns, inferred types and missing values of any headed CSV files."""
     rows = csv.readable_rows(csv.read_csv(spark, args.source, multiline=args.multiline))
-    return null_counts(rows.drop(csv.FILE_NAME, csv.RECORD_NO))
+    return null_counts(rows.drop(FILE_NAME, RECORD_NO))
 
 
 @_command("source", "output", "--quantity", "--single-line")

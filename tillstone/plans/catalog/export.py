@@ -13,6 +13,7 @@ from tillstone.operators.combining import stack
 from tillstone.operators.profiling import null_counts
 from tillstone.plans.catalog.listings import DROPPED, FILLS, LISTING_SCHEMA, cleaned
 from tillstone.sources import csv
+from tillstone.sources.csv_records import FILE_NAME, read_records
 from tillstone.sources.scratch import materialize
 from tillstone.sources.tables import overwrite
 
@@ -34,14 +35,14 @@ def export_clean_catalog(
     with their file and text, and ``profile`` the shape and the missing values before and after.
     Nothing is replaced if the files lack a column that cleaning needs.
     """
-    records = csv.read_records(spark, source, multiline)
+    records = read_records(spark, source, multiline)
     header = csv.read_header(records)
     schema = _schema_for(csv.column_names(header))
-    parsed = materialize(csv.parse_records(records, schema, header, keep=[csv.FILE_NAME]))
+    parsed = materialize(csv.parse_records(records, schema, header, keep=[FILE_NAME]))
 
-    rejected = parsed.select(csv.FILE_NAME, csv.REJECTED_TEXT).dropna(subset=csv.REJECTED_TEXT)
+    rejected = parsed.select(FILE_NAME, csv.REJECTED_TEXT).dropna(subset=csv.REJECTED_TEXT)
     quarantine = overwrite(rejected, f"{output}/quarantine")
-    raw = csv.readable_rows(parsed).drop(csv.FILE_NAME)
+    raw = csv.readable_rows(parsed).drop(FILE_NAME)
     listings = csv.write_csv(cleaned(raw, quantity), f"{output}/listings")
     profile = stack(
         null_counts(table).withColumn("stage", F.lit(stage))

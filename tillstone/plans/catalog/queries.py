@@ -11,6 +11,7 @@ from pyspark.sql.types import StructType
 from tillstone.operators.profiling import distinct_profile
 from tillstone.plans.catalog import learning, listings
 from tillstone.sources import csv
+from tillstone.sources.csv_records import RECORD_NO
 from tillstone.sources.tables import read_table
 
 
@@ -39,7 +40,7 @@ def infer_schema(spark: SparkSession, data_dir: str) -> DataFrame:
 def head_tail(spark: SparkSession, data_dir: str, n: int = 5) -> DataFrame:
     """The first five and the last five readable CSV records."""
     ends = csv.readable_ends(_records(spark, data_dir), _schema(), n)
-    return listings.head_and_tail(ends, [csv.RECORD_NO], n)
+    return listings.head_and_tail(ends, [RECORD_NO], n)
 
 
 def clean(spark: SparkSession, data_dir: str) -> DataFrame:

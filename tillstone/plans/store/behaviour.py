@@ -11,12 +11,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillstone.functions.money import exact, shown
-from tillstone.session import shuffle_partitions
 from tillstone.sources.scratch import materialize
 
 USUAL_CUT_OFF = date(2024, 7, 1)
 
 _MEASURES = ("recency_days", "order_count", "total_sales")
+_POINTS_PER_TASK = 200_000
 
 
 def customer_clusters(lines: DataFrame, clusters: int = 4, seed: int = 0) -> DataFrame:
@@ -39,7 +39,7 @@ def customer_clusters(lines: DataFrame, clusters: int = 4, seed: int = 0) -> Dat
     ]
     points = customers.withColumn("features", array_to_vector(F.array(*scaled)))
     # The seed picks starting points by position, so the same data must come in the same order.
-    arranged = points.repartition(shuffle_partitions(lines.sparkSession), "customer_id")
+    arranged = points.repartition(count // _POINTS_PER_TASK + 1, "customer_id")
     k_means = KMeans(k=clusters, seed=seed, maxIter=50, tol=0.005)
     model = k_means.fit(arranged.sortWithinPartitions("customer_id"))
     centres = model.clusterCenters()

@@ -2,8 +2,8 @@
 
 Commas separate fields. A quoted field may hold commas, line breaks and doubled quotes; a
 backslash is an ordinary character and spaces are kept. Reading has two steps, so that a record
-which cannot be typed is still there to be reported: files are cut into *records*
-(``record_no``, ``file_name``, ``record_text``), and each record is then parsed on its own.
+which cannot be typed is still there to be reported: ``csv_records`` cuts the files into records,
+and this module parses each record on its own.
 """
 
 from __future__ import annotations
@@ -16,11 +16,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from tillstone.functions.columns import all_of, column, computed_once, is_floating, quoted
+from tillstone.sources.csv_records import DIALECT, FILE_NAME, RECORD_NO, RECORD_TEXT, read_records
 from tillstone.sources.scratch import materialize
 
-RECORD_NO = "record_no"
-FILE_NAME = "file_name"
-RECORD_TEXT = "record_text"
 REJECTED_TEXT = "rejected_text"
 
 # The spellings of "no value" that spreadsheet and data frame exports use, besides the empty field.
@@ -32,37 +30,11 @@ MISSING_MARKS = (
 # Narrowest type first. Spark's casts alone would also take "1e3", "+4" and " 7 ".
 _PLAIN_NUMBERS = {"bigint": r"\A-?[0-9]+\z", "double": r"\A-?[0-9]+(\.[0-9]+)?\z"}
 
-_DIALECT = {"escape": '"', "charToEscapeQuoteEscaping": '"'}
 _SPARE_RECORDS = 200
 _FIELDS = "_fields"
 _MISSHAPEN = "_misshapen"
 
 
-def read_records(spark: SparkSession, path: str, multiline: bool = True) -> DataFrame:
-    """The records of the CSV files at ``path``, headers included, with their text unchanged.
-
-    ``record_no`` ascends within each file. A file that may hold quoted line breaks is cut by one
-    task; with ``multiline=False`` many tasks share it. Either way the records are then stored
-    in a form that later steps can split.
-    """
-    in_task_order = F.monotonically_increasing_id()
-    if multiline:
-        # Spark hands back the original text of a record that has more fields than the schema.
-        cut = spark.read.options(**_DIALECT).csv(
-            path,
-            schema="only_field string, whole string",
-            multiLine=True,
-            columnNameOfCorruptRecord="whole",
-        )
-        number, text = in_task_order, F.coalesce("whole", "only_field", F.lit(""))
-    else:
-        cut = spark.read.text(path).where(F.col("value") != "")
-        split_start = F.col("_metadata.file_block_start").cast("decimal(18,0)")
-        number, text = split_start * 2**62 + in_task_order, F.col("value")
-    file_name = F.col("_metadata.file_path")
-    return materialize(cut.select(number, file_name, text).toDF(RECORD_NO, FILE_NAME, RECORD_TEXT))
-
-
 def read_header(records: DataFrame) -> str:
     """The header that every file starts with; an error if there is none or they differ."""
     firsts = records.groupBy(FILE_NAME).agg(F.min_by(RECORD_TEXT, RECORD_NO).alias(RECORD_TEXT))
@@ -179,14 +151,14 @@ def read_csv(
 def write_csv(df: DataFrame, folder: str) -> DataFrame:
     """Write headed CSV files in place of the folder's earlier content and read them back."""
     plain = df.select(*(_without_exponent(field).alias(field.name) for field in df.schema))
-    plain.write.options(**_DIALECT).csv(
+    plain.write.options(**DIALECT).csv(
         folder,
         mode="overwrite",
         header=True,
         ignoreLeadingWhiteSpace=False,
         ignoreTrailingWhiteSpace=False,
     )
-    reader = df.sparkSession.read.options(**_DIALECT)
+    reader = df.sparkSession.read.options(**DIALECT)
     return reader.csv(folder, schema=df.schema, header=True, multiLine=True)
 
 
@@ -199,7 +171,7 @@ def _split(records: DataFrame, header: str) -> DataFrame:
     fields = F.from_csv(
         F.when(is_safe, text),
         ", ".join(f"{name} string" for name in names),
-        {**_DIALECT, "columnNameOfCorruptRecord": _MISSHAPEN},
+        {**DIALECT, "columnNameOfCorruptRecord": _MISSHAPEN},
     )
     return records.where(text != header).withColumn(_FIELDS, computed_once(fields))
 
