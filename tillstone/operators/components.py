@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillstone.operators.joins import lookup
-from tillstone.sources.scratch import materialize
+from tillstone.sources.scratch import materialize, release
 
 
 def component_roots(edges: DataFrame) -> DataFrame:
@@ -23,7 +23,8 @@ def component_roots(edges: DataFrame) -> DataFrame:
     downward = edges.select(F.greatest(one, other).alias("high"), F.least(one, other).alias("low"))
     links = materialize(downward.where(F.col("high") != F.col("low")).distinct())
     while not _is_all_stars(links):
-        links = materialize(_small_star(_large_star(links), sample_from=links))
+        earlier, links = links, materialize(_small_star(_large_star(links), sample_from=links))
+        release(earlier)
     return links.toDF("node", "root")
 
 

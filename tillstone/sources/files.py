@@ -8,6 +8,7 @@ from uuid import uuid4
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
+_PARQUET_MAGIC = b"PAR1"
 # Unlike HDFS, a local file system would rename over a file that another thread just published.
 _publishing = Lock()
 
@@ -37,11 +38,17 @@ def make_folder(spark: SparkSession, path: str) -> str:
     return path
 
 
+def matches(spark: SparkSession, pattern: str) -> list[str]:
+    """The paths that match a glob pattern."""
+    system, location = locate(spark, pattern)
+    return [status.getPath().toString() for status in system.globStatus(location) or []]
+
+
 def last_match(spark: SparkSession, pattern: str) -> str | None:
     """The last path, in name order, that matches a glob pattern."""
     system, location = locate(spark, pattern)
-    matches = system.globStatus(location)
-    return matches[len(matches) - 1].getPath().toString() if matches else None
+    found = system.globStatus(location)
+    return found[len(found) - 1].getPath().toString() if found else None
 
 
 def read_text(spark: SparkSession, path: str) -> str:
@@ -54,15 +61,41 @@ def read_text(spark: SparkSession, path: str) -> str:
         stream.close()
 
 
-def publish_text(spark: SparkSession, path: str, text: str) -> bool:
-    """Make a new file appear complete or not at all. False if the path is taken."""
-    system, target = locate(spark, path)
-    _, draft = locate(spark, f"{path}.{uuid4().hex}.draft")
-    stream = system.create(draft, False)
+def holds_parquet(spark: SparkSession, path: str) -> bool:
+    """Whether the data at or under a path is Parquet, going by the first bytes of one file."""
+    listed = spark.read.load(path, "binaryFile", recursiveFileLookup=True).select("path").first()
+    if listed is None:
+        raise FileNotFoundError(f"no data at {path}")
+    system, location = locate(spark, listed.path)
+    stream = system.open(location)
     try:
-        stream.write(bytearray(text.encode()))
+        return bytes(stream.readNBytes(len(_PARQUET_MAGIC))) == _PARQUET_MAGIC
     finally:
         stream.close()
+
+
+def size_of(spark: SparkSession, path: str) -> int:
+    """The bytes of a file, or of all files under a folder."""
+    system, location = locate(spark, path)
+    return system.getContentSummary(location).getLength()
+
+
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Create a small file; an error if the path is taken."""
+    system, location = locate(spark, path)
+    stream = system.create(location, False)
+    try:
+        stream.write(bytearray(content))
+    finally:
+        stream.close()
+
+
+def publish_text(spark: SparkSession, path: str, text: str) -> bool:
+    """Make a new file appear complete or not at all. False if the path is taken."""
+    system, target = locate(spark, path)
+    draft_path = f"{path}.{uuid4().hex}.draft"
+    write_bytes(spark, draft_path, text.encode())
+    _, draft = locate(spark, draft_path)
     with _publishing:
         if not system.exists(target) and system.rename(draft, target):
             return True

@@ -7,11 +7,15 @@ import tempfile
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from uuid import uuid4
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillstone.sources import files
 
+# The folder that ``materialize`` wrote for each table that it returned.
+_folders: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder in ``spark.checkpoint.dir``. Only a local session may leave that unset."""
@@ -46,7 +50,16 @@ def materialize(df: DataFrame) -> DataFrame:
     df.write.parquet(folder)
     system, written = files.locate(spark, folder)
     system.deleteOnExit(written)
-    return spark.read.schema(df.schema).parquet(folder)
+    table = spark.read.schema(df.schema).parquet(folder)
+    _folders[table] = folder
+    return table
+
+
+def release(table: DataFrame) -> None:
+    """Remove now a table that ``materialize`` returned. Nothing may read it afterwards."""
+    system, written = files.locate(table.sparkSession, _folders.pop(table))
+    system.cancelDeleteOnExit(written)
+    system.delete(written, True)
 
 
 @contextmanager
