@@ -21,10 +21,11 @@ from pyspark.sql import functions as F
 
 from tillstone.llm.arrays import bounds_of, byte_strings, flat_bytes, reduce_groups, run_bounds
 from tillstone.llm.decontamination.phrases import Matches, Phrases, PostingLists, find_windows
-from tillstone.llm.tasks import share, ship_code, text_portions
+from tillstone.llm.tasks import share, text_portions
 from tillstone.llm.words import split_words
 from tillstone.operators.combining import stack
 from tillstone.sources.scratch import materialize
+from tillstone.sources.shipping import ship_code
 
 SEGMENT_BYTES = 8 << 20
 TEST_BLOCK_BYTES = 8 << 20

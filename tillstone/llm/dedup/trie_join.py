@@ -17,11 +17,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillstone.llm.dedup.subtrees import BITS, Subtree, close_keys, spanning_links
-from tillstone.llm.tasks import ship_code
 from tillstone.operators.combining import stack
 from tillstone.operators.joins import lookup
 from tillstone.session import shuffle_partitions
 from tillstone.sources.scratch import materialize
+from tillstone.sources.shipping import ship_code
 
 SUBTREE_SIZE = 32_768
 _BITS_PER_PASS = 4

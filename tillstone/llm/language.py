@@ -21,7 +21,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillstone.llm.arrays import bounds_of, list_array, ranges
-from tillstone.llm.tasks import per_text, ship_code, text_portions
+from tillstone.llm.tasks import per_text, text_portions
+from tillstone.sources.shipping import ship_code
 
 UNDETERMINED = "und"
 LONGEST_GRAM = 4

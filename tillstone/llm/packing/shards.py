@@ -18,7 +18,8 @@ from pyspark.sql import functions as F
 
 from tillstone.llm.arrays import bounds_of, bucket_of, reduce_groups
 from tillstone.llm.packing.bm25 import TERM_BUCKETS, Statistics, Terms
-from tillstone.llm.tasks import per_text, ship_code, text_portions, text_sizes
+from tillstone.llm.tasks import per_text, text_portions, text_sizes
+from tillstone.sources.shipping import ship_code
 
 # What a document weighs beyond its text, which bounds the number of short ones in a shard.
 _DOCUMENT_BYTES = 512

@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 
 from tillstone.llm.arrays import bounds_of, owners, ranges
 from tillstone.llm.search.impact_index import ImpactIndex
-from tillstone.llm.tasks import ship_code
 from tillstone.session import shuffle_partitions
 from tillstone.sources.scratch import materialize
+from tillstone.sources.shipping import ship_code
 
 SHARD_SIZE = 8192
 BLOCK_SIZE = 1024

@@ -2,53 +2,24 @@
 
 from __future__ import annotations
 
-import io
-import zipfile
 from collections.abc import Callable, Iterator
-from pathlib import Path
 from typing import TypeVar
-from weakref import WeakSet
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import Broadcast, SparkContext
+from pyspark import Broadcast
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from tillstone.llm.arrays import portions
-from tillstone.sources import files
-from tillstone.sources.scratch import new_folder
+from tillstone.sources.shipping import ship_code
 
 Value = TypeVar("Value")
 
 # Working arrays take tens of bytes per byte of text, so batches are worked through in portions.
 PORTION_BYTES = 2 << 20
 
-_PACKAGE = Path(__file__).resolve().parents[1]
-_supplied: WeakSet[SparkContext] = WeakSet()
-
-
-def ship_code(spark: SparkSession) -> None:
-    """Let executors import this library even where only the submitting machine has it."""
-    context = spark.sparkContext
-    if context in _supplied or not _PACKAGE.is_dir():
-        return
-    packed = io.BytesIO()
-    with zipfile.ZipFile(packed, "w", zipfile.ZIP_DEFLATED) as archive:
-        for source in sorted(_PACKAGE.rglob("*.py")):
-            archive.writestr(source.relative_to(_PACKAGE.parent).as_posix(), source.read_bytes())
-    path = files.qualified(spark, f"{new_folder(spark, _PACKAGE.name)}.zip")
-    system, location = files.locate(spark, path)
-    stream = system.create(location, False)
-    try:
-        stream.write(bytearray(packed.getvalue()))
-    finally:
-        stream.close()
-    system.deleteOnExit(location)
-    context.addPyFile(path)
-    _supplied.add(context)
-
 
 def share(spark: SparkSession, value: Value) -> Broadcast[Value]:
     """Send a value of bounded size, such as a model, to every executor once."""

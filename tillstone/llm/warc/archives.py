@@ -20,7 +20,7 @@ from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from tillstone.llm.tasks import ship_code, text_portions
+from tillstone.llm.tasks import text_portions
 from tillstone.llm.warc.records import (
     CONTENT_LENGTH,
     RECORD_ID,
@@ -31,6 +31,7 @@ from tillstone.llm.warc.records import (
 )
 from tillstone.sources import files
 from tillstone.sources.scratch import materialize
+from tillstone.sources.shipping import ship_code
 
 CHUNK_BYTES = 64 << 10
 ARCHIVE_BYTES = 1 << 30
