@@ -8,7 +8,9 @@ from random import Random
 import pytest
 from pyspark.sql.types import StructType
 
+from tests.odd_tables import CSV_HEADER
 from tests.support import bag, frame
+from tillstone.plans.catalog.export import export_clean_catalog
 from tillstone.session import fallback_settings
 from tillstone.sources import csv
 from tillstone.sources.csv_records import FILE_NAME, RECORD_NO
@@ -93,3 +95,25 @@ def test_files_with_different_headers_are_refused(spark, tmp_path):
     (tmp_path / "two.csv").write_text("b,a\n1,2\n")
     with pytest.raises(ValueError, match="same header"):
         csv.read_csv(spark, str(tmp_path))
+
+
+def test_the_export_quarantines_odd_records_unchanged_and_keeps_odd_characters(spark, tmp_path):
+    broken = [",".join(["x"] * 21_000), '"stray, text"', '""', "1,fine" + "," * 13 + '"open']
+    titles = ["Mug \uffff 2", "\ufeffCup"]
+    listings = [f"{number},{title},,,,,,,10,,,,," for number, title in enumerate(titles)]
+    (tmp_path / "in.csv").write_text("\n".join([CSV_HEADER, *broken, *listings]), encoding="utf-8")
+    written = export_clean_catalog(spark, str(tmp_path / "in.csv"), str(tmp_path / "out"))
+    assert bag(written.quarantine.select(csv.REJECTED_TEXT)) == bag(zip(broken))
+    assert bag(written.listings.select("product_id", "title")) == bag(enumerate(titles))
+
+
+@pytest.mark.parametrize(
+    ("texts", "header"),
+    [
+        (["1,kite,red", "NA,kite,red,big", 'sku,"Long Name",colour', "stray, text"], 2),
+        (["1,kite,red", "stray", "kite,kite"], None),
+    ],
+)
+def test_the_header_is_found_in_the_content(spark, texts, header):
+    records = frame(spark, "file_name string, record_text string", (("a", text) for text in texts))
+    assert csv.find_header(records) == (header and texts[header])

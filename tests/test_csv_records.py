@@ -1,15 +1,21 @@
-"""A large file cut by many tasks gives the records that one task would find."""
+"""Files are cut into the same records by any number of tasks. Broken ones are made up on purpose."""
 
 from __future__ import annotations
 
+import gzip
 from random import Random
 
 import pytest
+from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
 
 from tillstone.session import fallback_settings
-from tillstone.sources.csv_records import FILE_NAME, RECORD_NO, read_records
+from tillstone.sources.csv_records import FILE_NAME, RECORD_NO, CsvFiles
 
-BLOCK_BYTES = 1000
+SMALL_BLOCKS = {
+    "spark.sql.files.maxPartitionBytes": "1000",
+    "spark.sql.execution.arrow.maxRecordsPerBatch": "50",
+}
 
 
 def awkward_records(count):
@@ -19,32 +25,70 @@ def awkward_records(count):
     return [f'{number},"{text}",x' for number, text in enumerate(quoted)]
 
 
-def cut(spark, folder, texts, line_end="\n"):
+def cut(spark, folder, texts, line_end="\n", settings=SMALL_BLOCKS, **options):
     """The rows of a large file with these records, read beside a small one."""
     (folder / "large.csv").write_text(line_end.join(texts), encoding="utf-8-sig", newline="")
-    (folder / "small.csv").write_text('1,"a\nb",x\n')
-    with fallback_settings(spark, {"spark.sql.files.maxPartitionBytes": str(BLOCK_BYTES)}):
-        records = read_records(spark, str(folder), large_file_bytes=BLOCK_BYTES)
-    *large, small = records.orderBy(FILE_NAME, RECORD_NO).collect()
+    (folder / "small.csv.gz").write_bytes(gzip.compress(b'\r\n1,"a\nb",x\n'))
+    with fallback_settings(spark, settings):
+        files = CsvFiles(spark, str(folder), **options)
+        records = files.records(lambda rows, _: rows.withColumn("task", F.spark_partition_id()))
+    *large, small = sorted(records.collect(), key=lambda row: (row[FILE_NAME], row[RECORD_NO]))
     assert small.record_text == '1,"a\nb",x'
+    assert small.record_text in files.first_records
+    assert len({row[RECORD_NO] for row in large}) == len(large)
     return large
 
 
+def texts_of(rows):
+    return [row.record_text for row in rows]
+
+
 @pytest.mark.parametrize("line_end", ["\n", "\r\n", "\n\n"])
 def test_records_that_run_across_blocks_are_joined(spark, tmp_path, line_end):
     texts = awkward_records(2000)
     rows = cut(spark, tmp_path, texts, line_end)
-    assert [row.record_text for row in rows] == texts
-    assert len({row.record_no // BLOCK_BYTES for row in rows}) > 20
+    assert texts_of(rows) == texts
+    assert len({row.task for row in rows}) > 20
 
 
-# The first two records are corrupted on purpose for the test.
-@pytest.mark.parametrize(
-    "irregular",
-    ['7,a 31" strap,x', '7,"closed" early",x', '7,"' + "longer than a block\n" * 200 + '",x'],
-    ids=["stray quote", "text after a quote", "very long"],
-)
-def test_an_irregular_record_does_not_disturb_the_others(spark, tmp_path, irregular):
+@pytest.mark.parametrize("settings", [SMALL_BLOCKS, {}], ids=["many tasks", "one task"])
+def test_irregular_records_do_not_disturb_the_others(spark, tmp_path, settings):
     texts = awkward_records(400)
-    texts.insert(100, irregular)
-    assert [row.record_text for row in cut(spark, tmp_path, texts)] == texts
+    irregular = [
+        ['7,a 31" strap,x'],
+        ['7,"closed" early",x'],
+        ['"stray, text"', '""'],
+        ['7,"' + "longer than a block\n" * 200 + '",x'],
+        ['7,"two\nlines",31" strap'],
+        ['7,"never closed,x', *["8,plain,x"] * 300, '9,"sound\nagain",x'],
+    ]
+    for place, some in enumerate(irregular):
+        texts[350 - 50 * place : 350 - 50 * place] = some
+    assert texts_of(cut(spark, tmp_path, texts, settings=settings)) == texts
+
+
+def test_a_quote_that_is_open_to_the_end_builds_no_large_row(spark, tmp_path):
+    texts = ["n,t", '0,"never closed', *(f"{number},plain" for number in range(1, 1000))]
+    assert texts_of(cut(spark, tmp_path, texts)) == texts
+
+
+@pytest.mark.parametrize("limit", [40, 10**6])
+def test_any_jumble_is_cut_alike_in_one_block_and_in_many(spark, tmp_path, limit):
+    jumble = "".join(Random(1).choices(['"', '"', ",", ",", "\n", "\r\n", "abc"], k=6000))
+    many, one = (
+        texts_of(cut(spark, tmp_path, [jumble], settings=settings, max_record_bytes=limit))
+        for settings in (SMALL_BLOCKS, {})
+    )
+    assert many == one
+    assert "".join("".join(many).split()) == "".join(jumble.split())
+    assert max(len(text) for text in many if "\n" in text) < limit
+
+
+def test_a_first_record_may_span_lines_and_changed_blocks_are_refused(spark, tmp_path):
+    header = 'n,"two\r\nlines",x'
+    (tmp_path / "in.csv").write_text("\r\n".join([header, *awkward_records(200)]), newline="")
+    with fallback_settings(spark, SMALL_BLOCKS):
+        files = CsvFiles(spark, str(tmp_path))
+    assert files.first_records == {header}
+    with pytest.raises(PySparkException, match="no longer split into the blocks"):
+        files.records()

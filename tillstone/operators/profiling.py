@@ -69,6 +69,22 @@ def row_counts(tables: Mapping[str, DataFrame], label: str) -> DataFrame:
     return stack([zeros, *ones]).groupBy(label).agg(F.sum("n").alias("row_count"))
 
 
+def counts_and_id_sums(ids: Mapping[str, DataFrame], label: str) -> DataFrame:
+    """For each table of one id column, its ``row_count`` and the exact ``id_sum``; 0 if empty.
+
+    The two make a cheap checksum by which results can be compared between runs.
+    """
+    measured = (
+        df.toDF("id").agg(
+            F.lit(name).alias(label),
+            F.count("*").alias("row_count"),
+            F.zeroifnull(F.sum(F.col("id").cast("decimal(38,0)"))).alias("id_sum"),
+        )
+        for name, df in ids.items()
+    )
+    return stack(measured)
+
+
 def head(df: DataFrame, order_by: Sequence[str], n: int = 5) -> DataFrame:
     """The first ``n`` rows in the given order. Each task passes on only its own first ``n``."""
     return df.orderBy(*map(column, order_by)).limit(n)

@@ -2,22 +2,44 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from tillstone.functions.columns import column
 from tillstone.operators.cleaning import require_columns
 from tillstone.operators.combining import stack
 from tillstone.operators.profiling import null_counts
 from tillstone.plans.catalog.listings import DROPPED, FILLS, LISTING_SCHEMA, cleaned
 from tillstone.sources import csv
-from tillstone.sources.csv_records import FILE_NAME, read_records
-from tillstone.sources.scratch import materialize
+from tillstone.sources.csv_records import FILE_NAME, CsvFiles
 from tillstone.sources.tables import overwrite
 
 
+class ScrapedFiles(NamedTuple):
+    """The header of some CSV files, and their records, parsed and stored."""
+
+    header: str
+    parsed: DataFrame
+
+    @classmethod
+    def read(
+        cls, spark: SparkSession, source: str, multiline: bool = True, keep: Sequence[str] = ()
+    ) -> ScrapedFiles:
+        """Read the files; an error if they lack a column that cleaning needs."""
+        files = CsvFiles(spark, source, multiline)
+        header = csv.read_header(files)
+        schema = _schema_for(csv.column_names(header))
+        return cls(header, csv.parse_files(files, schema, [FILE_NAME, *keep]))
+
+    def listings(self) -> DataFrame:
+        """The typed values of the readable records, repeats included."""
+        return csv.readable_rows(self.parsed).select(*map(column, csv.column_names(self.header)))
+
+
 class CatalogExport(NamedTuple):
     """The three outputs of the job, as read back from their folders."""
 
@@ -35,14 +57,13 @@ def export_clean_catalog(
     with their file and text, and ``profile`` the shape and the missing values before and after.
     Nothing is replaced if the files lack a column that cleaning needs.
     """
-    records = read_records(spark, source, multiline)
-    header = csv.read_header(records)
-    schema = _schema_for(csv.column_names(header))
-    parsed = materialize(csv.parse_records(records, schema, header, keep=[FILE_NAME]))
-
-    rejected = parsed.select(FILE_NAME, csv.REJECTED_TEXT).dropna(subset=csv.REJECTED_TEXT)
-    quarantine = overwrite(rejected, f"{output}/quarantine")
-    raw = csv.readable_rows(parsed).drop(FILE_NAME)
+    return write_cleaned(ScrapedFiles.read(spark, source, multiline), output, quantity)
+
+
+def write_cleaned(scraped: ScrapedFiles, output: str, quantity: int = 1) -> CatalogExport:
+    """Write the three folders of ``export_clean_catalog`` for files that have been read."""
+    quarantine = overwrite(csv.rejected_records(scraped.parsed), f"{output}/quarantine")
+    raw = scraped.listings()
     listings = csv.write_csv(cleaned(raw, quantity), f"{output}/listings")
     profile = stack(
         null_counts(table).withColumn("stage", F.lit(stage))

@@ -33,8 +33,12 @@ def csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def infer_schema(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The CSV's columns, each with the type that its content suggests and its missing fields."""
-    return csv.infer_columns(_records(spark, data_dir), ",".join(_schema().names))
+    """The CSV's columns, each with the name and type found in its content and its missing fields.
+
+    Only records without any header are taken to have the usual columns.
+    """
+    records = _records(spark, data_dir)
+    return csv.infer_columns(records, csv.find_header(records) or ",".join(_schema().names))
 
 
 def head_tail(spark: SparkSession, data_dir: str, n: int = 5) -> DataFrame:

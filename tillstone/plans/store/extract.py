@@ -3,15 +3,21 @@
 from __future__ import annotations
 
 import re
+from collections.abc import Iterable
+from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tillstone.functions.columns import column
+from tillstone.functions.columns import column, quoted
 from tillstone.functions.money import exact, shown
 from tillstone.operators.cleaning import require_columns
 from tillstone.operators.combining import stack
+from tillstone.sources import csv, files
+from tillstone.sources.csv_records import FILE_NAME, CsvFiles
+from tillstone.sources.tables import overwrite
 
 LOADED_AT = "loaded_at"
 
@@ -53,10 +59,24 @@ TABLE_COLUMNS = {
     "products": ("product_id", "product_name", "category", "sub_category"),
 }
 _RENAMED = {"row_id": "id"}
+_KNOWN_TYPES = {**COLUMN_TYPES, LOADED_AT: "timestamp_ntz"}
+# How numbers and dates may be written in CSV. Spark's casts alone would take much else.
+_CSV_FORMS = {
+    "int": r"-?[0-9]+",
+    "double": r"-?[0-9]+(\.[0-9]+)?([eE][-+]?[0-9]+)?",
+    "date": r"[0-9]{4}-[0-9]{2}-[0-9]{2}",
+}
 
 EXTRACT_SCHEMA = ", ".join(f"{name} {data_type}" for name, data_type in COLUMN_TYPES.items())
 
 
+class CsvLoad(NamedTuple):
+    """The two outputs of loading CSV files, as read back from their folders."""
+
+    extract: DataFrame
+    quarantine: DataFrame
+
+
 def standardize(raw: DataFrame, date_format: str | None = None) -> DataFrame:
     """The extract's columns under their own names and types, and ``loaded_at`` if it is there.
 
@@ -64,34 +84,52 @@ def standardize(raw: DataFrame, date_format: str | None = None) -> DataFrame:
     pattern of dates held as text other than yyyy-MM-dd. A value that cannot be converted is an
     error rather than a null.
     """
-    wanted = {**COLUMN_TYPES, LOADED_AT: "timestamp_ntz"}
-    by_letters = {_letters(name): name for name in wanted}
-    headings: dict[str, str] = {}
-    for heading in raw.columns:
-        name = by_letters.get(_letters(heading))
-        if name and headings.setdefault(name, heading) != heading:
-            raise ValueError(f"both {headings[name]!r} and {heading!r} could be {name}")
-    require_columns(headings, COLUMN_TYPES)
+    headings = _recognise(raw.columns)
 
     def converted(name: str) -> Column:
-        value = column(headings[name])
-        if date_format and wanted[name] == "date":
+        value, data_type = column(headings[name]), _KNOWN_TYPES[name]
+        if date_format and data_type == "date":
             return F.to_date(value, date_format).alias(name)
-        return value.cast(wanted[name]).alias(name)
+        return value.cast(data_type).alias(name)
+
+    return raw.select(*(converted(name) for name in _KNOWN_TYPES if name in headings))
 
-    return raw.select(*(converted(name) for name in wanted if name in headings))
+
+def with_load_time(extract: DataFrame) -> DataFrame:
+    """The extract with its ``loaded_at``, which is null if it came without one."""
+    if LOADED_AT in extract.columns:
+        return extract
+    return extract.withColumn(LOADED_AT, F.lit(None).cast(_KNOWN_TYPES[LOADED_AT]))
 
 
 def read_extract(spark: SparkSession, path: str, date_format: str | None = None) -> DataFrame:
-    """A standardized extract from Parquet, or from headed CSV if the path ends in ``.csv``.
+    """A standardized extract from a file or folder of Parquet or of headed CSV, whatever its name.
 
-    CSV has one row per line of text, so that large files are read in parallel.
+    An unreadable CSV record is an error here, since a report would silently lack it.
+    ``load_csv_extract`` sets such records aside instead.
+    """
+    if files.holds_parquet(spark, path):
+        return standardize(spark.read.parquet(path), date_format)
+    parsed = _parse_csv(spark, path, date_format)
+    if unreadable := csv.rejected_records(parsed).first():
+        raise ValueError("unreadable record in {}: {!r:.200}".format(*unreadable))
+    return standardize(parsed)
+
+
+def load_csv_extract(
+    spark: SparkSession, source: str, output: str, date_format: str | None = None
+) -> CsvLoad:
+    """Load headed CSV files into the typed table ``output/extract``, replacing earlier output.
+
+    Missing marks become null, and quoted fields may hold line breaks. A record with the wrong
+    number of fields, or with a number or date that is neither missing nor valid, goes to
+    ``output/quarantine`` with its file and its unchanged text.
     """
-    if path.rstrip("/").lower().endswith(".csv"):
-        raw = spark.read.csv(path, header=True, escape='"', mode="FAILFAST", enforceSchema=False)
-    else:
-        raw = spark.read.parquet(path)
-    return standardize(raw, date_format)
+    parsed = _parse_csv(spark, source, date_format)
+    return CsvLoad(
+        overwrite(standardize(csv.readable_rows(parsed)), f"{output}/extract"),
+        overwrite(csv.rejected_records(parsed), f"{output}/quarantine"),
+    )
 
 
 def table_schema(table: str) -> StructType:
@@ -161,5 +199,36 @@ def corrected_lines(extract: DataFrame) -> DataFrame:
     return per_line.where(F.col("versions") > 1)
 
 
+def _parse_csv(spark: SparkSession, path: str, date_format: str | None) -> DataFrame:
+    """The result of ``parse_files``, with the extract's columns under their own names."""
+
+    def convert(text: Column, data_type: str) -> Column:
+        if date_format and data_type == "date":
+            return F.try_to_date(text, date_format)
+        value = F.when(text.rlike(rf"\A{_CSV_FORMS[data_type]}\z"), text.try_cast(data_type))
+        return F.when(F.abs(value) < float("inf"), value) if data_type == "double" else value
+
+    found = CsvFiles(spark, path)
+    headings = csv.column_names(csv.read_header(found))
+    known = {heading: name for name, heading in _recognise(headings).items()}
+    names = [known.get(heading, f"other {place}") for place, heading in enumerate(headings)]
+    columns = ", ".join(f"{quoted(name)} {_KNOWN_TYPES.get(name, 'string')}" for name in names)
+    conversions = {data_type: partial(convert, data_type=data_type) for data_type in _CSV_FORMS}
+    return csv.parse_files(found, StructType.fromDDL(columns), [FILE_NAME], conversions)
+
+
+def _recognise(headings: Iterable[str]) -> dict[str, str]:
+    """The heading of each known column; an error if one is missing or has two."""
+    by_letters = {_letters(name): name for name in _KNOWN_TYPES}
+    found: dict[str, str] = {}
+    for heading in headings:
+        if (name := by_letters.get(_letters(heading))) in found:
+            raise ValueError(f"both {found[name]!r} and {heading!r} could be {name}")
+        if name:
+            found[name] = heading
+    require_columns(found, COLUMN_TYPES)
+    return found
+
+
 def _letters(heading: str) -> str:
     return re.sub(r"[\W_]+", "", heading.lower())

@@ -9,14 +9,14 @@ and this module parses each record on its own.
 from __future__ import annotations
 
 import csv
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from tillstone.functions.columns import all_of, column, computed_once, is_floating, quoted
-from tillstone.sources.csv_records import DIALECT, FILE_NAME, RECORD_NO, RECORD_TEXT, read_records
+from tillstone.sources.csv_records import FILE_NAME, RECORD_NO, RECORD_TEXT, CsvFiles
 from tillstone.sources.scratch import materialize
 
 REJECTED_TEXT = "rejected_text"
@@ -30,44 +30,76 @@ MISSING_MARKS = (
 # Narrowest type first. Spark's casts alone would also take "1e3", "+4" and " 7 ".
 _PLAIN_NUMBERS = {"bigint": r"\A-?[0-9]+\z", "double": r"\A-?[0-9]+(\.[0-9]+)?\z"}
 
+_DIALECT = {"escape": '"', "charToEscapeQuoteEscaping": '"'}
+# A field and its comma, right after the previous one. A badly quoted field ends the matches.
+_NEXT_FIELD = r'\G("(?:[^"]++|"")*+"|(?!")[^,]*+),'
+_HEADING = r'"?[\p{L}_][\p{L}\p{N}_ ./-]*+"?'
+
 _SPARE_RECORDS = 200
 _FIELDS = "_fields"
-_MISSHAPEN = "_misshapen"
+_IS_WHOLE = "_is_whole"
+
+# Gives the value that a field's text stands for, or null if it stands for none.
+Conversion = Callable[[Column], Column]
 
 
-def read_header(records: DataFrame) -> str:
+def read_header(files: CsvFiles) -> str:
     """The header that every file starts with; an error if there is none or they differ."""
-    firsts = records.groupBy(FILE_NAME).agg(F.min_by(RECORD_TEXT, RECORD_NO).alias(RECORD_TEXT))
-    headers = [row[RECORD_TEXT] for row in firsts.select(RECORD_TEXT).distinct().take(2)]
+    headers = sorted(files.first_records)[:2]
     if len(headers) != 1:
         raise ValueError(f"the CSV files must start with one and the same header, found {headers}")
     return headers[0]
 
 
+def find_header(records: DataFrame) -> str | None:
+    """The header among records that are in no particular order, or None if there is none.
+
+    A header is two or more different names, none of them a number or a missing mark. Of several
+    such records the widest counts, and then the one that most files have.
+    """
+    text = F.col(RECORD_TEXT)
+    names = F.split(F.replace(text, F.lit('"')), ",")
+    are_names = F.size(F.array_except(names, F.lit(list(MISSING_MARKS)))) == F.size(names)
+    candidates = records.where(text.rlike(rf"\A{_HEADING}(?:,{_HEADING})++\z") & are_names)
+    counted = candidates.select(text, FILE_NAME).distinct().groupBy(text).count()
+    best = counted.orderBy(F.size(names).desc(), F.desc("count"), text).first()
+    return best and best[RECORD_TEXT]
+
+
 def column_names(header: str) -> list[str]:
     """The names in a header record."""
     return next(csv.reader([header]))
 
 
 def parse_records(
-    records: DataFrame, schema: StructType, header: str | None = None, keep: Sequence[str] = ()
+    records: DataFrame,
+    schema: StructType,
+    header: str | None = None,
+    keep: Sequence[str] = (),
+    conversions: Mapping[str, Conversion] | None = None,
 ) -> DataFrame:
     """One row per data record: the ``keep`` columns, its typed values and ``rejected_text``.
 
-    A record with the wrong number of fields, or with a field that is not of its type, has only
-    nulls and its text in ``rejected_text``. Headers are skipped wherever they stand.
+    A record with the wrong number of fields, a badly quoted one or one that is not of its type has
+    only nulls and its text in ``rejected_text``. Headers are skipped wherever they stand.
+    ``conversions`` replaces the way in which the fields of some types are read.
     """
+
+    def convert(text: Column, data_type: str) -> Column:
+        own = (conversions or {}).get(data_type)
+        return own(text) if own else _typed(text, data_type)
+
     split = _split(records, header or ",".join(schema.names))
     texts = [_field(place) for place in range(len(schema))]
     typed = split.select(
         "*",
         *(
-            _typed(text, field.dataType.simpleString()).alias(f"_value{place}")
+            convert(text, field.dataType.simpleString()).alias(f"_value{place}")
             for place, (text, field) in enumerate(zip(texts, schema))
         ),
     )
     values = [F.col(f"_value{place}") for place in range(len(schema))]
-    is_readable = _has_all_fields() & all_of(
+    is_readable = F.col(_IS_WHOLE) & all_of(
         value.isNotNull() | text.isNull()
         for text, value, field in zip(texts, values, schema)
         if not isinstance(field.dataType, StringType)
@@ -80,11 +112,29 @@ def parse_records(
     )
 
 
+def parse_files(
+    files: CsvFiles,
+    schema: StructType,
+    keep: Sequence[str] = (FILE_NAME, RECORD_NO),
+    conversions: Mapping[str, Conversion] | None = None,
+) -> DataFrame:
+    """``parse_records`` for all records of headed files. Only the result is stored."""
+    header = read_header(files)
+    return files.records(
+        lambda records, more: parse_records(records, schema, header, [*keep, *more], conversions)
+    )
+
+
 def readable_rows(parsed: DataFrame) -> DataFrame:
     """The parsed records that were not rejected."""
     return parsed.where(F.col(REJECTED_TEXT).isNull()).drop(REJECTED_TEXT)
 
 
+def rejected_records(parsed: DataFrame) -> DataFrame:
+    """The ``file_name`` and the unchanged ``rejected_text`` of the other parsed records."""
+    return parsed.select(FILE_NAME, REJECTED_TEXT).dropna(subset=REJECTED_TEXT)
+
+
 def readable_ends(records: DataFrame, schema: StructType, n: int) -> DataFrame:
     """Readable rows, with ``record_no``, that include the first ``n`` and the last ``n``.
 
@@ -128,7 +178,7 @@ def infer_columns(records: DataFrame, header: str) -> DataFrame:
         )
 
     described = F.array(*(describe(*entry) for entry in enumerate(column_names(header))))
-    whole = _split(records, header).where(_has_all_fields())
+    whole = _split(records, header).where(_IS_WHOLE)
     return whole.agg(described.alias("columns")).select(F.inline("columns"))
 
 
@@ -136,55 +186,48 @@ def read_csv(
     spark: SparkSession, path: str, schema: StructType | None = None, multiline: bool = True
 ) -> DataFrame:
     """Read headed CSV files as ``parse_records`` does, inferring the types unless given."""
-    records = read_records(spark, path, multiline)
-    header = read_header(records)
+    files = CsvFiles(spark, path, multiline)
+    header = read_header(files)
     if schema is None:
+        records = files.records()
         columns = infer_columns(records, header).collect()
-        schema = StructType.fromDDL(
-            ", ".join(f"{quoted(found.column_name)} {found.data_type}" for found in columns)
-        )
-    elif schema.names != column_names(header):
+        inferred = ", ".join(f"{quoted(found.column_name)} {found.data_type}" for found in columns)
+        return parse_records(records, StructType.fromDDL(inferred), header, (FILE_NAME, RECORD_NO))
+    if schema.names != column_names(header):
         raise ValueError(f"the header {header!r} does not name the columns {schema.names}")
-    return parse_records(records, schema, header, keep=(FILE_NAME, RECORD_NO))
+    return parse_files(files, schema)
 
 
 def write_csv(df: DataFrame, folder: str) -> DataFrame:
     """Write headed CSV files in place of the folder's earlier content and read them back."""
     plain = df.select(*(_without_exponent(field).alias(field.name) for field in df.schema))
-    plain.write.options(**DIALECT).csv(
+    plain.write.options(**_DIALECT).csv(
         folder,
         mode="overwrite",
         header=True,
         ignoreLeadingWhiteSpace=False,
         ignoreTrailingWhiteSpace=False,
     )
-    reader = df.sparkSession.read.options(**DIALECT)
+    reader = df.sparkSession.read.options(**_DIALECT)
     return reader.csv(folder, schema=df.schema, header=True, multiLine=True)
 
 
 def _split(records: DataFrame, header: str) -> DataFrame:
-    """The data records, each with a struct of its fields as text."""
-    text = F.col(RECORD_TEXT)
-    names = [*(f"field{place}" for place in range(len(column_names(header)))), _MISSHAPEN]
-    # The parser would swallow a leading U+FEFF, and spill what follows U+FFFF into the next record.
-    is_safe = (text != "") & ~text.startswith("\ufeff") & ~text.contains("\uffff")
-    fields = F.from_csv(
-        F.when(is_safe, text),
-        ", ".join(f"{name} string" for name in names),
-        {**DIALECT, "columnNameOfCorruptRecord": _MISSHAPEN},
-    )
-    return records.where(text != header).withColumn(_FIELDS, computed_once(fields))
-
-
-def _has_all_fields() -> Column:
-    return F.col(_FIELDS).isNotNull() & F.col(_FIELDS)[_MISSHAPEN].isNull()
+    """The data records, each with its fields as written and whether they are all that it needs."""
+    text, fields = F.col(RECORD_TEXT), F.col(_FIELDS)
+    matches = F.regexp_extract_all(F.concat(text, F.lit(",")), F.lit(_NEXT_FIELD))
+    covers_all = F.octet_length(F.concat_ws(",", fields)) == F.octet_length(text)
+    split = records.where(text != header).withColumn(_FIELDS, computed_once(matches))
+    return split.withColumn(_IS_WHOLE, (F.size(fields) == len(column_names(header))) & covers_all)
 
 
 def _field(place: int) -> Column:
-    """A field's text, or null if it is empty or a missing mark."""
-    text = f"{_FIELDS}.field{place}"
-    marks = ", ".join(f"'{mark}'" for mark in ("", *MISSING_MARKS))
-    return F.expr(f"CASE WHEN {text} NOT IN ({marks}) THEN {text} END")
+    """A field's text without its quoting, or null if it is empty or a missing mark."""
+    written = f"get({_FIELDS}, {place})"
+    marks = ", ".join(f"""'{mark}', '"{mark}"'""" for mark in ("", *MISSING_MARKS))
+    unquoted = f"""replace(substring({written}, 2, length({written}) - 2), '""', '"')"""
+    text = f"""if(startswith({written}, '"'), {unquoted}, {written})"""
+    return F.expr(f"CASE WHEN {written} NOT IN ({marks}) THEN {text} END")
 
 
 def _typed(text: Column, data_type: str) -> Column:

@@ -1,103 +1,258 @@
 """Cutting CSV files into records: ``record_no``, ``file_name`` and unchanged ``record_text``.
 
-A line break inside quotes does not end a record, so Spark reads such a file in one task. That is
-the cheapest way for files of ordinary size. A very large file is instead read as lines by many
-tasks, and the lines are joined wherever an odd number of quotes comes before the break.
+A line break inside quotes does not end a record, which is why Spark reads such a file in one task.
+Here every file is read as lines, one block per task. A first pass finds how each block would end
+if it began outside or inside a quoted field, and that tells how each block does begin. Tasks then
+assemble their records on the spot, and only the lines of records that cross a border are shuffled.
+
+A quote opens a field only at the field's start; elsewhere it is a character like any other. If a
+field that runs over a line break is never properly closed, its lines stay records of their own.
+Broken quoting so costs the record that has it, and never the rest of a file.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from collections.abc import Callable, Iterator, Mapping
+from dataclasses import dataclass
+from functools import partial
+from itertools import groupby, pairwise
+from operator import attrgetter
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
+from tillstone.operators.joins import lookup
+from tillstone.session import fallback_settings
 from tillstone.sources.scratch import materialize
+from tillstone.sources.shipping import ship_code
 
 RECORD_NO = "record_no"
 FILE_NAME = "file_name"
 RECORD_TEXT = "record_text"
 
-DIALECT = {"escape": '"', "charToEscapeQuoteEscaping": '"'}
-# Joining lines is about ten times the work, so it pays only where one task would need many minutes.
-LARGE_FILE_BYTES = 16 << 30
+MAX_RECORD_BYTES = 16 << 20
 
-_FIELD = r'(?:(?:"[^"]*+")++|[^",\r\n]*+)'
-_REGULAR_RECORD = rf"\A{_FIELD}(?:,{_FIELD})*+\z"
+_UNCLOSED = '(?:[^"]|"")*'
+_FIELD = f'(?:"{_UNCLOSED}")?(?:[^",][^,]*)?'
+_LEFT_OPEN = f'(?:{_FIELD},)*"{_UNCLOSED}$'
+# Stands for the number of a record that began in an earlier block.
+_INHERITED = -1
+_SUMMARY = pa.schema(
+    {
+        FILE_NAME: pa.string(),
+        "start": pa.int64(),
+        "length": pa.int64(),
+        "open_if_outside": pa.int64(),
+        "open_if_inside": pa.int64(),
+        "first_record": pa.string(),
+    }
+)
+_PIECES = f"{RECORD_NO} long, {FILE_NAME} string, text binary, part_of long, closes boolean"
+_FRAGMENT = "_fragment"
 
+# A file, and the offset and the length of a stretch of it.
+Block = tuple[str, int, int]
+# Makes rows of records, and passes on the columns that it is told to keep.
+Converter = Callable[[DataFrame, list[str]], DataFrame]
 
-def read_records(
-    spark: SparkSession, path: str, multiline: bool = True, large_file_bytes: int = LARGE_FILE_BYTES
-) -> DataFrame:
-    """The records of the CSV files at ``path``, headers included, stored for repeated reading.
 
-    ``record_no`` ascends within each file. If no field holds a line break, ``multiline=False``
-    reads files of any size in parallel without a shuffle.
+class CsvFiles:
+    """The CSV files at or under a path. Making this reads them once, and finds ``first_records``.
+
+    Lines end in LF or CR LF, and empty ones between records are skipped. Lines are joined only up
+    to ``max_record_bytes``, beyond which a field counts as never closed, and with
+    ``multiline=False`` not at all.
     """
-    if not multiline:
-        return materialize(_one_per_line(spark.read.text(path)))
-    # Spark hands back the original text of a record that has more fields than the schema.
-    rows = spark.read.options(**DIALECT).csv(
-        path, "only_field string, whole string", multiLine=True, columnNameOfCorruptRecord="whole"
-    )
-    is_large = F.col("_metadata.file_size") > large_file_bytes
-    lines = spark.read.text(path, lineSep="\n").where(is_large)
-    if not lines.isEmpty():
-        joined = materialize(_joined_at_open_quotes(lines))
-        # A stray quote throws the count off, and then leaves a record that is not regular.
-        if joined.where(~F.col(RECORD_TEXT).rlike(_REGULAR_RECORD)).isEmpty():
-            return joined.union(materialize(_one_per_row(rows.where(~is_large))))
-    return materialize(_one_per_row(rows))
-
-
-def _one_per_row(rows: DataFrame) -> DataFrame:
-    return rows.select(
-        F.monotonically_increasing_id().alias(RECORD_NO),
-        F.col("_metadata.file_path").alias(FILE_NAME),
-        F.coalesce("whole", "only_field", F.lit("")).alias(RECORD_TEXT),
-    )
 
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        multiline: bool = True,
+        max_record_bytes: int = MAX_RECORD_BYTES,
+    ) -> None:
+        ship_code(spark)
+        self._limit = max_record_bytes if multiline else 0
+        self._lines = spark.read.text(path, lineSep="\n", recursiveFileLookup=True).select(
+            F.col("_metadata.file_path").alias(FILE_NAME),
+            F.col("_metadata.file_block_start").alias("start"),
+            F.col("_metadata.file_block_length").alias("length"),
+            F.col("value").cast("binary").alias("text"),
+        )
+        # Spark sizes blocks by the number of cores, which may change between the two passes.
+        cores = str(spark.sparkContext.defaultParallelism)
+        self._same_blocks = {"spark.sql.files.minPartitionNum": cores}
+        summarise = partial(_summaries, limit=self._limit)
+        with fallback_settings(spark, self._same_blocks):
+            # One short row per block: no more than Spark itself holds to plan the scan.
+            blocks = self._lines.mapInArrow(summarise, from_arrow_schema(_SUMMARY)).collect()
+        self.first_records = {block.first_record for block in blocks if block.first_record}
+        self._open_at_start = _chain(sorted(blocks))
 
-def _one_per_line(lines: DataFrame) -> DataFrame:
-    block = F.col("_metadata.file_block_start").cast("decimal(18,0)")
-    return lines.where(F.col("value") != "").select(
-        (block * 2**62 + F.monotonically_increasing_id()).alias(RECORD_NO),
-        F.col("_metadata.file_path").alias(FILE_NAME),
-        F.col("value").alias(RECORD_TEXT),
-    )
+    def records(self, convert: Converter = lambda records, keep: records) -> DataFrame:
+        """The records, headers included, stored for repeated reading.
+
+        ``record_no`` ascends within each file. With ``convert``, only what that makes of the
+        records is stored.
+        """
+        spark = self._lines.sparkSession
+        starts, limit = spark.sparkContext.broadcast(self._open_at_start), self._limit
+        pieces = self._lines.mapInArrow(lambda lines: _cut(lines, starts.value, limit), _PIECES)
+        crosses = F.col("part_of").isNotNull()
+        marked = pieces.withColumn(_FRAGMENT, F.when(crosses, F.struct(*pieces.columns)))
+        # A line of a record that crosses a border travels on a record that stands in for it.
+        carriers = marked.withColumn("text", F.when(crosses, F.lit(b'"')).otherwise(F.col("text")))
+        with fallback_settings(spark, self._same_blocks):
+            stored = materialize(convert(_as_records(carriers, [_FRAGMENT]), [_FRAGMENT]))
+        fragments = stored.where(F.col(_FRAGMENT).isNotNull()).select(f"{_FRAGMENT}.*")
+        stitched = materialize(convert(_as_records(_stitch(fragments, limit), []), []))
+        return stored.where(F.col(_FRAGMENT).isNull()).drop(_FRAGMENT).union(stitched)
 
 
-def _joined_at_open_quotes(lines: DataFrame) -> DataFrame:
-    """Records from lines, one block of a file at a time.
+@dataclass(frozen=True)
+class _Lines:
+    """Consecutive lines of one block, and what each does to the state of quoting.
 
-    A record is numbered by its block's offset plus its place in the block. The lines that a block
-    leaves open take the offset of the next, and so meet the lines that close them.
+    A line ``opens`` a field if it starts outside quotes and ends inside, and it ``stays`` if it
+    starts and ends inside. It ``breaks`` if it cannot be the rest of a quoted field at all.
     """
-    placed = lines.select(
-        F.col("_metadata.file_path").alias(FILE_NAME),
-        F.col("_metadata.file_block_start").alias("block"),
-        F.col("_metadata.file_block_length").alias("block_length"),
-        F.monotonically_increasing_id().alias("line_no"),
-        "value",
-        F.expr("""octet_length(value) - octet_length(replace(value, '"'))""").alias("quotes"),
-    )
-    in_file = Window.partitionBy(FILE_NAME).orderBy("block")
-    blocks = (
-        placed.groupBy(FILE_NAME, "block")
-        .agg(F.sum("quotes").alias("own"))
-        .select(FILE_NAME, "block", (F.sum("own").over(in_file) - F.col("own")).alias("before"))
+
+    block: Block
+    first_number: int
+    texts: pa.Array
+    opens: np.ndarray
+    stays: np.ndarray
+    breaks: np.ndarray
+
+    @classmethod
+    def of(cls, block: Block, first_number: int, texts: pa.Array) -> _Lines:
+        def begins_with(pattern: str) -> np.ndarray:
+            return pc.match_substring_regex(texts, f"^{pattern}").to_numpy(zero_copy_only=False)
+
+        opens = begins_with(_LEFT_OPEN)
+        breaks = begins_with(f'{_UNCLOSED}"(?:[^",\r]|\r.)')
+        stays = np.where(breaks, opens, begins_with(f'{_UNCLOSED}(?:$|",{_LEFT_OPEN})'))
+        return cls(block, first_number, texts, opens, stays, breaks)
+
+    def follow(self, open_record: int | None) -> tuple[np.ndarray, np.ndarray, int | None]:
+        """Each line's record, whether the line closes it, and the record left open at the end."""
+        places = np.arange(len(self.texts))
+        is_settled = np.append(True, self.opens == self.stays)
+        flipped = np.logical_xor.accumulate(np.append(False, self.opens & ~self.stays))
+        since = np.maximum.accumulate(np.arange(len(is_settled)) * is_settled)
+        inside = (np.append(open_record is not None, self.opens) ^ flipped)[since] ^ flipped
+        starts = np.where(~inside[:-1] | self.breaks, self.first_number + places, open_record or 0)
+        records = np.maximum.accumulate(starts)
+        return records, ~inside[1:], int(records[-1]) if inside[-1] else None
+
+
+def _by_block(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[Block, Iterator[_Lines]]]:
+    """A task's lines by block. They are numbered from the block's offset, which none outruns."""
+
+    def runs() -> Iterator[_Lines]:
+        block, number = None, 0
+        for batch in batches:
+            names, offsets = batch[FILE_NAME], batch["start"].to_numpy()
+            renamed = pc.not_equal(names[1:], names[:-1]).to_numpy(zero_copy_only=False)
+            cuts = np.flatnonzero(renamed | (np.diff(offsets) != 0)) + 1
+            for start, end in pairwise([0, *cuts.tolist(), len(batch)]):
+                current = (names[start].as_py(), int(offsets[start]), batch["length"][start].as_py())
+                if current != block:
+                    block, number = current, current[1] + (current[1] > 0)
+                yield _Lines.of(block, number, batch["text"][start:end])
+                number += end - start
+
+    return groupby(runs(), attrgetter("block"))
+
+
+def _summaries(batches: Iterator[pa.RecordBatch], limit: int) -> Iterator[pa.RecordBatch]:
+    """The record that each block would leave open in either case, and each file's first record."""
+    for block, runs in _by_block(batches):
+        if_outside, if_inside = None, _INHERITED
+        first, is_first_open = bytearray(), block[1] == 0
+        for lines in runs:
+            _, closes, if_outside = lines.follow(if_outside)
+            _, _, if_inside = lines.follow(if_inside)
+            for text, is_closed in zip(lines.texts, closes):
+                if not is_first_open:
+                    break
+                if first or text.as_py() not in (b"", b"\r"):
+                    first += text.as_py() + b"\n"
+                    is_first_open = not is_closed and len(first) < limit
+        first_record = first[:-1].removesuffix(b"\r").decode(errors="replace")
+        yield pa.record_batch([*zip((*block, if_outside, if_inside, first_record))], _SUMMARY)
+
+
+def _chain(blocks: list[Row]) -> dict[Block, int | None]:
+    """The record that is open as each block begins, from the blocks' summaries in order."""
+    open_at_start, open_in_file = {}, {}
+    for file_name, start, length, if_outside, if_inside, _ in blocks:
+        record = open_at_start[file_name, start, length] = open_in_file.get(file_name)
+        if record is None:
+            open_in_file[file_name] = if_outside
+        elif if_inside != _INHERITED:
+            open_in_file[file_name] = if_inside
+    return open_at_start
+
+
+def _cut(
+    batches: Iterator[pa.RecordBatch], open_at_start: Mapping[Block, int | None], limit: int
+) -> Iterator[pa.RecordBatch]:
+    """Whole records, and the single lines of those that reach beyond their block or batch."""
+    for block, runs in _by_block(batches):
+        if block not in open_at_start:
+            raise RuntimeError(f"{block[0]} is no longer split into the blocks that were examined")
+        open_record = open_at_start[block]
+        for lines in runs:
+            records, closes, left_open = lines.follow(open_record)
+            unfinished = [record for record in (open_record, left_open) if record is not None]
+            yield _pieces(lines, records, closes, np.isin(records, unfinished) & (limit > 0), limit)
+            open_record = left_open
+
+
+def _pieces(
+    lines: _Lines, records: np.ndarray, closes: np.ndarray, crosses: np.ndarray, limit: int
+) -> pa.RecordBatch:
+    """Join the lines of each finished record. Those of any other record stay pieces each."""
+    is_start = np.append(True, np.diff(records) != 0)
+    group = np.cumsum(is_start) - 1
+    sizes = np.bincount(group, pc.binary_length(lines.texts).to_numpy() + 1)
+    is_whole = ((np.bincount(group, closes) > 0) & (sizes <= limit))[group] & ~crosses
+    starts = np.flatnonzero(is_start | ~is_whole)
+    grouped = pa.LargeListArray.from_arrays(np.append(starts, len(records)), lines.texts)
+    return pa.record_batch(
+        {
+            RECORD_NO: lines.first_number + starts,
+            FILE_NAME: pa.repeat(lines.block[0], len(starts)),
+            "text": pc.binary_join(grouped, pa.scalar(b"\n", lines.texts.type)),
+            "part_of": pa.array(records[starts], mask=~crosses[starts]),
+            "closes": closes[starts],
+        }
     )
-    in_block = Window.partitionBy(FILE_NAME, "block").orderBy("line_no")
-    so_far = in_block.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    whole_block = in_block.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    is_end = (F.col("before") + F.sum("quotes").over(so_far)) % 2 == 0
-    place = F.sum("ends").over(so_far) - F.col("ends")
-    is_left_open = place == F.sum("ends").over(whole_block)
-    number = F.col("block") + F.when(is_left_open, F.col("block_length")).otherwise(place)
-    in_order = F.sort_array(F.collect_list(F.struct("block", "line_no", "value")))["value"]
+
+
+def _stitch(pieces: DataFrame, limit: int) -> DataFrame:
+    """Apply the rule of ``_pieces`` to the records that cross a border."""
+    record = [FILE_NAME, "part_of"]
+    is_whole = F.bool_or("closes") & (F.sum(F.octet_length("text") + 1) <= limit)
+    whole = pieces.groupBy(record).agg(is_whole.alias("is_whole")).where("is_whole")
+    number = F.when(F.col("is_whole"), F.col("part_of")).otherwise(F.col(RECORD_NO))
+    parts = F.collect_list(F.struct(RECORD_NO, F.col("text").cast("string").alias("line")))
     return (
-        placed.join(blocks, [FILE_NAME, "block"])
-        .withColumn("ends", is_end.cast("int"))
-        .withColumn(RECORD_NO, number)
-        .groupBy(RECORD_NO, FILE_NAME)
-        .agg(F.rtrim(F.array_join(in_order, "\n"), F.lit("\r")).alias(RECORD_TEXT))
-        .where(F.col(RECORD_TEXT) != "")
+        lookup(pieces, whole, record, "left")
+        .groupBy(FILE_NAME, number.alias("number"))
+        .agg(F.array_join(F.sort_array(parts)["line"], "\n").cast("binary").alias("text"))
+        .withColumnRenamed("number", RECORD_NO)
     )
+
+
+def _as_records(pieces: DataFrame, keep: list[str]) -> DataFrame:
+    text = F.col("text")
+    without_return = F.substring(text, 1, F.octet_length(text) - 1)
+    bare = F.when(F.endswith(text, F.lit(b"\r")), without_return).otherwise(text)
+    filled = pieces.where(~text.isin(b"", b"\r"))
+    return filled.select(RECORD_NO, FILE_NAME, bare.cast("string").alias(RECORD_TEXT), *keep)
