@@ -14,7 +14,13 @@ from pyspark.sql.types import StructType
 from tests.support import bag, frame, write_parquet
 from tillstone.session import run_concurrently
 from tillstone.sources.database import ConcurrentChange, Database, Run
-from tillstone.sources.scratch import materialize, shared_folder, temporary_tables, unique_name
+from tillstone.sources.scratch import (
+    materialize,
+    release,
+    shared_folder,
+    temporary_tables,
+    unique_name,
+)
 
 
 @pytest.fixture
@@ -123,3 +129,25 @@ def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_folder(SimpleNamespace(conf={}, sparkContext=context))
+
+
+def test_reclaiming_spares_recent_folders_and_those_of_other_runs(spark, database):
+    def replace_through(writer: Database) -> str:
+        return writer.commit(writer.snapshot(), replace={"a": spark.range(1)}).parts["a"][0]
+
+    foreign = replace_through(Database(spark, database.location))
+    _, recent, _ = (replace_through(database) for _ in range(3))
+    database.reclaim(retained_commits=1)
+    assert database.unused_folders("a") == sorted([foreign, recent])
+    database.reclaim()
+    assert database.unused_folders("a") == [foreign]
+    assert database.table("a").count() == 1
+
+
+def test_only_a_materialized_table_can_be_released(spark):
+    table = materialize(spark.range(3))
+    folder = Path(urlparse(table.inputFiles()[0]).path).parent
+    with pytest.raises(KeyError):
+        release(spark.read.parquet(str(folder)))
+    release(table)
+    assert not folder.exists()

@@ -1,4 +1,4 @@
-"""Copies of the shop tables arranged for lookups by place, category, status and date."""
+"""Lookups by place, category, status and date: on the working tables, and on arranged copies."""
 
 from __future__ import annotations
 
@@ -6,8 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillstone.operators.combining import stack
+from tillstone.operators.profiling import counts_and_id_sums
+from tillstone.plans.shop import reports
 from tillstone.plans.shop.schema import CUSTOMERS, ORDERS, PRODUCTS, Tables
 from tillstone.session import run_concurrently
+from tillstone.sources.database import Snapshot
 from tillstone.sources.layout import Layout
 
 LAYOUTS = {
@@ -17,6 +20,29 @@ LAYOUTS = {
 }
 
 
+def live_lookups(
+    snapshot: Snapshot, city: str | None, given: reports.ReportParameters = reports.USUAL
+) -> DataFrame:
+    """The rows, and the sum of their ids, that each of six lookups finds in the working tables.
+
+    Every write to those tables is sorted by the columns asked for here, so the lookups skip most
+    of the data after a load, an append and a compaction alike.
+    """
+    customers, products, orders = map(snapshot.table, LAYOUTS)
+    found = {
+        "city_customers": reports.city_customers(customers, city),
+        "shop_state_cohort": reports.state_cohort(customers, given.state, given.year),
+        "shop_costly_products": reports.costly_products(
+            products, given.category, given.price_above
+        ),
+        "shop_delivered_orders": reports.orders_in_status(orders, given.status),
+        "shop_live_orders": reports.live_orders(orders, given.start, given.end),
+        "shop_orders_since": reports.orders_since(orders, given.start),
+    }
+    ids = {name: rows.select(rows.columns[0]) for name, rows in found.items()}
+    return counts_and_id_sums(ids, "lookup")
+
+
 def write_lookup_tables(spark: SparkSession, tables: Tables, output: str) -> DataFrame:
     """Write each table to ``output/<name>``; return the written rows per lookup value.
 

@@ -45,6 +45,11 @@ def customer_names(customers: DataFrame) -> DataFrame:
     return customers.select("first_name", "last_name", "city")
 
 
+def city_customers(customers: DataFrame, city: str | None) -> DataFrame:
+    """The customers of one city."""
+    return customers.where(F.col("city") == F.lit(city))
+
+
 def joined_in_year(customers: DataFrame, year: int = USUAL.year) -> DataFrame:
     """The customers who joined in a calendar year."""
     return customers.where(in_year(F.col("join_date"), year))

@@ -76,6 +76,23 @@ ORDER_ITEMS = TableSpec(
 
 SPECS = {spec.name: spec for spec in (CUSTOMERS, PRODUCTS, ORDERS, ORDER_ITEMS)}
 
+# How each write is sorted, so that lookups by these columns skip most of it. The id comes last to
+# spread a frequent value over many tasks and files.
+SORT_ORDERS = {
+    CUSTOMERS.name: ("state", "city", "customer_id"),
+    PRODUCTS.name: ("category", "product_id"),
+    ORDERS.name: ("status", "order_date", "order_id"),
+}
+
+
+def declare_tables(
+    database: Database, names: Iterable[str] = SPECS, existing: Mapping[str, str] | None = None
+) -> Snapshot:
+    """Create those of the shop's tables that are not there yet, with their sort orders."""
+    schemas = {name: SPECS[name].schema for name in names}
+    orders = {name: order for name, order in SORT_ORDERS.items() if name in schemas}
+    return database.create_tables(schemas, existing, orders)
+
 
 def parents_in(snapshot: Snapshot, spec: TableSpec) -> dict[str, DataFrame]:
     """The tables that a table's foreign keys point to."""
@@ -105,5 +122,5 @@ def read_log(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def attach_stored(database: Database, data_dir: str, names: Iterable[str] = SPECS) -> Database:
     """Start a database on a data folder's stored tables, which are neither copied nor changed."""
     paths = {name: stored_path(data_dir, name) for name in names}
-    database.create_tables({name: SPECS[name].schema for name in paths}, paths)
+    declare_tables(database, paths, paths)
     return database

@@ -13,7 +13,7 @@ from __future__ import annotations
 
 import json
 import os
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
 from urllib.parse import unquote, urlsplit
 from uuid import uuid4
@@ -60,6 +60,7 @@ class Snapshot:
     schemas: Mapping[str, dict] = field(default_factory=dict)
     parts: Mapping[str, list[str]] = field(default_factory=dict)
     runs: Mapping[str, int] = field(default_factory=dict)
+    sort_orders: Mapping[str, list[str]] = field(default_factory=dict)
 
     def __contains__(self, name: str) -> bool:
         return name in self.schemas
@@ -93,6 +94,8 @@ class Database:
         self.spark = spark
         self.location = files.qualified(spark, location)
         self.namespace = namespace
+        self._written: set[str] = set()
+        self._superseded_at: dict[str, int] = {}
 
     @classmethod
     def named(cls, spark: SparkSession, namespace: str, location: str | None = None) -> Database:
@@ -122,23 +125,28 @@ class Database:
         return self.snapshot().table(name)
 
     def create_tables(
-        self, schemas: Mapping[str, StructType], existing: Mapping[str, str] | None = None
+        self,
+        schemas: Mapping[str, StructType],
+        existing: Mapping[str, str] | None = None,
+        sort_orders: Mapping[str, Sequence[str]] | None = None,
     ) -> Snapshot:
         """Declare those typed tables that are not there yet.
 
         A table starts empty, or with the Parquet data at its path in ``existing``, which is
-        read in place and never copied or changed.
+        read in place and never copied or changed. Whatever is written to a table with a sort order
+        is sorted by it across all its files, so that filters on those columns skip most of them.
         """
         base = self.snapshot()
         new = {name: schemas[name].toNullable().jsonValue() for name in schemas if name not in base}
-        if not new:
+        orders = {name: list(order) for name, order in (sort_orders or {}).items()}
+        if not new and orders.items() <= base.sort_orders.items():
             return base
         paths = existing or {}
         parts = {
             name: [files.qualified(self.spark, paths[name])] if name in paths else []
             for name in new
         }
-        return self._publish(base, new, parts, {})
+        return self._publish(base, parts, schemas=new, sort_orders=orders)
 
     def commit(
         self,
@@ -161,35 +169,78 @@ class Database:
         }
 
         def write(name: str) -> list[str]:
-            folder = f"{self.location}/{name}/{uuid4().hex}"
-            by_position(changes[name], schemas[name]).write.parquet(folder)
+            folder = self._write(base, name, by_position(changes[name], schemas[name]))
             return [folder] if name in replace else [*base.parts.get(name, []), folder]
 
         parts = dict(zip(changes, run_concurrently(self.spark, write, changes)))
         declared = {name: schema.jsonValue() for name, schema in schemas.items()}
-        return self._publish(base, declared, parts, {run.name: run.step} if run else {})
+        runs = {run.name: run.step} if run else {}
+        return self._publish(base, parts, schemas=declared, runs=runs)
+
+    def compact(
+        self,
+        name: str,
+        newest: int | None = None,
+        merge: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+    ) -> Snapshot:
+        """Rewrite the folders that appends have built, or the ``newest`` of them, into one.
 
-    def compact(self, name: str) -> Snapshot:
-        """Rewrite a table that many small appends have built into one folder of full files."""
+        ``merge`` may leave out rows that others in those folders have replaced.
+        """
         base = self.snapshot()
-        return self.commit(base, replace={name: base.table(name).hint("rebalance")})
+        schema, parts = base.schema(name), base.parts[name]
+        if not parts:
+            return base
+        kept = parts[:-newest] if newest else []
+        rows = merge(self.spark.read.schema(schema).parquet(*parts[len(kept) :]))
+        folder = self._write(base, name, rows if name in base.sort_orders else rows.hint("rebalance"))
+        return self._publish(base, {name: [*kept, folder]})
 
-    def _publish(self, base: Snapshot, schemas: dict, parts: dict, runs: dict) -> Snapshot:
+    def reclaim(self, retained_commits: int = 0) -> None:
+        """Delete the folders that this object wrote and superseded ``retained_commits`` ago or more.
+
+        Older snapshots can no longer be read afterwards. What other runs wrote is never deleted;
+        ``unused_folders`` lists it.
+        """
+        horizon = self.snapshot().version - retained_commits
+        for folder in [old for old, at in self._superseded_at.items() if at <= horizon]:
+            system, path = files.locate(self.spark, folder)
+            system.delete(path, True)
+            self._written.discard(folder)
+            self._superseded_at.pop(folder, None)
+
+    def unused_folders(self, name: str) -> list[str]:
+        """A table's folders that the latest commit does not use: superseded, or not committed.
+
+        They are safe to remove while no job writes to the table or reads an older snapshot.
+        """
+        written = files.matches(self.spark, f"{self.location}/{name}/{'[0-9a-f]' * 32}")
+        return sorted(set(written) - set(self.snapshot().parts[name]))
+
+    def _write(self, base: Snapshot, name: str, rows: DataFrame) -> str:
+        if order := base.sort_orders.get(name):
+            rows = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+        folder = f"{self.location}/{name}/{uuid4().hex}"
+        rows.write.parquet(folder)
+        self._written.add(folder)
+        return folder
+
+    def _publish(self, base: Snapshot, parts: dict, **entries: dict) -> Snapshot:
         self._check_catalog_can_show(base, parts)
         while True:
             latest = self.snapshot()
             for name in parts:
                 if latest.parts.get(name) != base.parts.get(name):
                     raise ConcurrentChange(f"{name} changed meanwhile; run the job again")
-            manifest = {
-                "version": latest.version + 1,
-                "schemas": {**latest.schemas, **schemas},
-                "parts": {**latest.parts, **parts},
-                "runs": {**latest.runs, **runs},
-            }
+            manifest = {"version": latest.version + 1, "parts": {**latest.parts, **parts}}
+            for section in ("schemas", "runs", "sort_orders"):
+                manifest[section] = {**getattr(latest, section), **entries.get(section, {})}
             path = f"{self.location}/_manifests/{manifest['version']:010d}.json"
             if files.publish_text(self.spark, path, json.dumps(manifest)):
                 committed = Snapshot(self.spark, **manifest)
+                dropped = {old for name in parts for old in base.parts.get(name, [])}
+                dropped.difference_update(*parts.values())
+                self._superseded_at |= dict.fromkeys(self._written & dropped, committed.version)
                 self._show_in_catalog(committed, parts)
                 return committed
 
