@@ -24,7 +24,9 @@ Rows = Iterable[Sequence | Mapping]
 @contextmanager
 def large_table_paths(spark: SparkSession) -> Iterator[None]:
     """Make small tables take the paths of large ones: no broadcast, and a few rows are hot."""
-    thresholds = patch.multiple(joins, ROWS_PER_LANE=2, SAMPLE_FRACTION=1.0, NEGLIGIBLE_BYTES=0)
+    thresholds = patch.multiple(
+        joins, ROWS_PER_LANE=2, ROWS_PER_SIDE=1, SAMPLE_FRACTION=1.0, NEGLIGIBLE_BYTES=0
+    )
     unaided = {
         "spark.sql.autoBroadcastJoinThreshold": "-1",
         "spark.sql.adaptive.coalescePartitions.enabled": "false",

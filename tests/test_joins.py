@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import bag, final_plan, frame
-from tillstone.operators.joins import hot_keys, lookup
+from tillstone.operators.joins import hot_keys, join_many, lookup
 from tillstone.session import fallback_settings
 
 
@@ -51,6 +51,16 @@ def test_no_row_is_lost_or_repeated_when_shuffle_output_is_lost_half_way(spark,
     assert bag([*before_loss, *one_partition_at_a_time]) == bag(facts)
 
 
+@pytest.mark.parametrize(("lefts", "rights"), [(40, 1), (1, 40), (12, 12)])
+def test_a_key_that_is_hot_on_either_side_is_spread(spark, as_if_large, lefts, rights):
+    left = frame(spark, "a int, key int", enumerate([1] * lefts + [2, 3, None, None]))
+    right = frame(spark, "b int, key int", enumerate([1] * rights + [2, 4, None, None]))
+    joined, plain = join_many(left, right, ["key"]), left.join(right, "key")
+    assert joined.columns == plain.columns
+    assert bag(joined) == bag(plain)
+    assert joined.where("key = 1").select(F.spark_partition_id()).distinct().count() > 4
+
+
 def test_the_list_of_hot_keys_is_bounded_by_the_shuffle_partitions(spark, as_if_large):
     many_hot_keys = spark.range(2000).select((F.col("id") % 100).alias("key"))
     assert hot_keys(many_hot_keys, ["key"]).count() == 8

@@ -2,8 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Hashable, Sequence
+from dataclasses import dataclass, field
+from functools import lru_cache
+from threading import Lock
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -12,6 +16,8 @@ from tillstone.operators.combining import stack
 from tillstone.session import shuffle_partitions
 
 ROWS_PER_LANE = 20_000
+# Where both sides repeat a key, a task compares so many rows of each with one another.
+ROWS_PER_SIDE = 3_000
 SAMPLE_FRACTION = 0.001
 # A table this small is quick for one task, so its keys are not worth sampling.
 NEGLIGIBLE_BYTES = 1 << 20
@@ -24,6 +30,14 @@ _KEEPS_DIMENSION = {"right": "inner", "full": "left"}
 _JOIN_TYPES = ("inner", "left", "semi", "anti", *_KEEPS_DIMENSION)
 
 
+@dataclass
+class _Sample:
+    """The hot keys of one table, once some thread has fetched them."""
+
+    rows: pa.Table | None = None
+    lock: Lock = field(default_factory=Lock)
+
+
 def lookup(
     facts: DataFrame,
     dimension: DataFrame,
@@ -58,11 +72,45 @@ def lookup(
     return joined.select(*map(column, plain.columns))
 
 
+def join_many(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """``left.join(right, keys)`` where a key may be frequent on either side, or on both.
+
+    The work of a key is the product of its rows on the two sides. For the keys with the largest
+    products, one per shuffle partition at most, it is cut into a grid: each side deals its rows
+    over its own lanes, and copies them to every lane of the other.
+    """
+    plain = left.join(right, list(keys))
+    if _is_negligible(left) and _is_negligible(right):
+        return plain
+    spark = left.sparkSession
+    partitions = shuffle_partitions(spark)
+    sides = {"_left": left, "_right": right}
+    tagged = stack(df.select(*map(column, keys), F.lit(1).alias(side)) for side, df in sides.items())
+    needed = {side: F.floor(F.count(side) / (SAMPLE_FRACTION * ROWS_PER_SIDE)) for side in sides}
+    most = F.lit(partitions * _LANES_PER_PARTITION)
+    lanes = (F.least(F.greatest(count, F.lit(1)), most).alias(side) for side, count in needed.items())
+    sampled = tagged.sample(SAMPLE_FRACTION, seed=0).groupBy(*map(column, keys)).agg(*lanes)
+    cells = F.col("_left") * F.col("_right")
+    fetched = sampled.where(cells > 1).orderBy(cells.desc()).limit(partitions).toArrow()
+    if fetched.num_rows == 0:
+        return plain
+    hot = F.broadcast(spark.createDataFrame(fetched, sampled.schema))
+
+    def in_grid(own: str, other: str) -> DataFrame:
+        with_lanes = sides[own].join(hot, list(keys), "left").fillna(1, list(sides))
+        dealt = with_lanes.withColumn(own, F.pmod(row_salt(sides[own].columns), own))
+        return dealt.withColumn(other, F.explode(F.sequence(F.lit(0), F.col(other) - 1)))
+
+    joined = in_grid("_left", "_right").join(in_grid("_right", "_left"), [*keys, *sides])
+    return joined.select(*map(column, plain.columns))
+
+
 def hot_keys(df: DataFrame, keys: Sequence[str]) -> DataFrame | None:
     """The keys with too many rows for one lane and their numbers of lanes, or None.
 
     There is at most one row per shuffle partition, since any further key holds less than an
-    average partition. The rows are fetched once, so that both sides of a join see the same list.
+    average partition. The rows are fetched once, so that both sides of a join see the same list,
+    and remembered for further joins on the same keys of the same table.
     """
     if _is_negligible(df):
         return None
@@ -72,13 +120,28 @@ def hot_keys(df: DataFrame, keys: Sequence[str]) -> DataFrame | None:
     sampled = df.select(*key_columns).sample(SAMPLE_FRACTION, seed=0).groupBy(*key_columns)
     needed = F.floor(F.count("*") / (SAMPLE_FRACTION * ROWS_PER_LANE))
     largest = sampled.agg(needed.alias(_LANES)).where(F.col(_LANES) > 1).orderBy(F.desc(_LANES))
-    fetched = largest.limit(partitions).toArrow()
+    fetched = _fetch_once(largest.limit(partitions), _estimated_bytes(df))
     if fetched.num_rows == 0:
         return None
     capped = F.least(F.col(_LANES), F.lit(partitions * _LANES_PER_PARTITION))
     return spark.createDataFrame(fetched, largest.schema).withColumn(_LANES, capped)
 
 
+def _fetch_once(query: DataFrame, input_bytes: int) -> pa.Table:
+    """Run a sampling query unless it has run lately. A stale sample costs balance, never rows."""
+    application = query.sparkSession.sparkContext.applicationId
+    sample = _remembered((application, query.semanticHash(), query.schema.json(), input_bytes))
+    with sample.lock:
+        if sample.rows is None:
+            sample.rows = query.toArrow()
+        return sample.rows
+
+
+@lru_cache(maxsize=64)
+def _remembered(query: Hashable) -> _Sample:
+    return _Sample()
+
+
 def _estimated_bytes(df: DataFrame) -> int:
     return int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
