@@ -9,9 +9,10 @@ must have been created before.
 What is taken before a turn is at least the amount of the earlier turns known to succeed, and at
 most that plus the amount of those still open. Each pass computes both bounds for all claims and
 decides every turn for which the difference no longer matters; that always includes the earliest.
-Long chains, in which each turn waits for the one before, would need a pass per link. So the
-earliest open turns are replayed in order, a bounded number at a time, once few are left or the
-passes stop paying.
+Long chains, in which each turn waits for the one before, would need a pass per link. So when the
+passes stop paying, the open turns are grouped into the components that contested resources
+connect, and the components are replayed side by side. One that is too large for a task has only
+its earliest turns replayed, and goes back to the passes.
 """
 
 from __future__ import annotations
@@ -20,47 +21,65 @@ from collections.abc import Iterator
 from itertools import groupby
 from operator import itemgetter
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillstone.operators.combining import stack
+from tillstone.operators.components import component_roots
 from tillstone.operators.joins import lookup
-from tillstone.operators.slicing import running_totals, slice_hot_groups
-from tillstone.sources.scratch import materialize
+from tillstone.operators.slicing import SLICE, running_totals, slice_hot_groups
+from tillstone.session import shuffle_partitions
+from tillstone.sources.scratch import materialize, release
+from tillstone.sources.shipping import ship_code
 
 CLAIM_COLUMNS = ("turn", "kind", "resource", "amount", "at_least", "at_most")
-REPLAY_LIMIT = 500_000
+REPLAY_LIMIT = 200_000
 
 _RESOURCE = ["kind", "resource"]
+_MUST_HOLD = "at_least <= 0 AND pending <= at_most"
+_CANNOT_HOLD = "at_most < 0 OR pending < at_least"
+_OUTCOMES = pa.schema({"turn": pa.int64(), "succeeds": pa.bool_()})
+_OUTCOMES_AT_ONCE = 10_000
 
 
-def failed_turns(claims: DataFrame, replay_limit: int = REPLAY_LIMIT) -> DataFrame:
-    """``(turn, kind, resource)`` for each turn that fails, naming one claim that does not hold.
+def broken_claims(claims: DataFrame, replay_limit: int = REPLAY_LIMIT) -> DataFrame:
+    """Every claim that does not hold when its turn comes. The turns that have one are rolled back.
 
-    ``replay_limit`` is the most claims that one task replays. It affects only the running time.
+    ``replay_limit`` is the most claims of one component that are replayed in one go. Outcomes are
+    settled first, and the claims are then held against what the successful turns took. So the
+    result does not depend on the limit, or on how any turn came to be decided.
     """
     claims = materialize(claims)
-    contested = slice_hot_groups(_contested(claims), _RESOURCE, [F.col("turn")], claims)
-    open_claims = _with_bounds(contested.withColumn("succeeds", F.lit(False)))
+    contested = slice_hot_groups(materialize(_contested(claims)), _RESOURCE, [F.col("turn")])
+    settled = lookup(contested, _failed_turns(contested, replay_limit), "turn", "left")
+    taken = {"taken": F.when(F.col("succeeds").isNull(), F.col("amount"))}
+    at_turn = running_totals(settled, _RESOURCE, [F.col("turn")], taken)
+    return at_turn.where("taken NOT BETWEEN at_least AND at_most").select(*CLAIM_COLUMNS)
+
+
+def _failed_turns(claims: DataFrame, replay_limit: int) -> DataFrame:
+    open_claims = _with_bounds(claims.withColumn("succeeds", F.lit(False)))
     remaining = open_claims.count()
     decisions = []
     replays = False
     while True:
         if replays:
-            decided = materialize(_replay(_earliest(open_claims, remaining, replay_limit)))
+            decided = materialize(_replay(_in_groups(open_claims, remaining, replay_limit)))
         else:
             decided = materialize(_decide_by_bounds(open_claims))
         decisions.append(decided)
         if replays and remaining <= replay_limit:
             break
-        outcomes = lookup(open_claims, decided.select("turn", "succeeds"), "turn", "left")
-        open_claims = _with_bounds(outcomes.where("succeeds IS NOT FALSE"))
+        outcomes = lookup(open_claims, decided, "turn", "left", sample_from=claims)
+        superseded, open_claims = open_claims, _with_bounds(outcomes.where("succeeds IS NOT FALSE"))
+        release(superseded)
         before, remaining = remaining, open_claims.count()
         if remaining == 0:
             break
-        replays = not replays and min(remaining, before - remaining) <= replay_limit
-    return stack(decisions).where(~F.col("succeeds")).drop("succeeds")
+        replays = not replays and (remaining <= replay_limit or 2 * remaining > before)
+    release(open_claims)
+    return stack(decisions).where(~F.col("succeeds"))
 
 
 def _contested(claims: DataFrame) -> DataFrame:
@@ -83,47 +102,63 @@ def _with_bounds(claims: DataFrame) -> DataFrame:
 
 def _decide_by_bounds(open_claims: DataFrame) -> DataFrame:
     """The turns whose outcome is the same whichever of the open turns before them succeed."""
-    must_hold = F.expr("at_least <= 0 AND pending <= at_most")
-    cannot_hold = F.expr("at_most < 0 OR pending < at_least")
-    return (
-        open_claims.groupBy("turn")
-        .agg(
-            F.bool_and(must_hold).alias("succeeds"),
-            F.min(F.when(cannot_hold, F.struct(*_RESOURCE))).alias("cause"),
-        )
-        .where("succeeds OR cause IS NOT NULL")
-        .select("turn", "succeeds", "cause.*")
+    certainties = open_claims.groupBy("turn").agg(
+        F.bool_and(F.expr(_MUST_HOLD)).alias("succeeds"),
+        F.bool_or(F.expr(_CANNOT_HOLD)).alias("fails"),
     )
+    return certainties.where("succeeds OR fails").drop("fails")
 
 
-def _earliest(open_claims: DataFrame, count: int, limit: int) -> DataFrame:
-    """The claims of the first open turns, whole turns only and at most ``limit`` claims."""
+def _in_groups(open_claims: DataFrame, count: int, limit: int) -> DataFrame:
+    """Whole turns in groups of at most ``limit`` claims, none of which depends on another's."""
     if count <= limit:
-        return open_claims
-    quantile = F.percentile_approx("turn", 0.8 * limit / count, 10 * count // limit)
-    return open_claims.where(F.col("turn") < open_claims.agg(quantile).first()[0])
+        # So few take less time to replay than their components would take to find.
+        return open_claims.withColumn("group", F.lit(0))
+    grouped = materialize(_with_components(open_claims.drop(SLICE)))
+    large = grouped.groupBy("group").count().where(F.col("count") > limit)
+    of_large = materialize(lookup(grouped.select("group", "turn"), large, "group", "semi"))
+    in_order = slice_hot_groups(of_large, ["group"], [F.col("turn")])
+    placed = running_totals(in_order, ["group"], [F.col("turn")], {"place": F.lit(1)})
+    cuts = placed.where(F.col("place") == limit).select("group", F.col("turn").alias("cut"))
+    return lookup(grouped, cuts, "group", "left").where("cut IS NULL OR turn < cut")
+
+
+def _with_components(open_claims: DataFrame) -> DataFrame:
+    """Add as ``group`` the first turn that a claim's turn is linked to by resources in doubt."""
+    in_doubt = (
+        open_claims.groupBy(*_RESOURCE)
+        .agg(F.min("turn").alias("first_turn"), F.bool_and(F.expr(_MUST_HOLD)).alias("suffices"))
+        .where("NOT suffices")
+    )
+    links = lookup(open_claims, in_doubt, _RESOURCE).select("turn", "first_turn")
+    rooted = lookup(open_claims, component_roots(links).toDF("turn", "group"), "turn", "left")
+    return rooted.withColumn("group", F.coalesce("group", "turn"))
 
 
 def _replay(claims: DataFrame) -> DataFrame:
-    """Try a bounded run of turns in order, in one task. No open turn may come before them."""
+    spark = claims.sparkSession
+    ship_code(spark)
+    dealt = claims.select("group", *CLAIM_COLUMNS).repartition(shuffle_partitions(spark), "group")
+    in_order = dealt.sortWithinPartitions("group", "turn")
+    return in_order.mapInArrow(_try_in_turn, "turn bigint, succeeds boolean")
 
-    def try_in_turn(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        in_order = (row for batch in batches for row in batch.itertuples(index=False, name=None))
+
+def _try_in_turn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    rows = (row for batch in batches for row in zip(*batch.to_pydict().values()))
+    turns, outcomes = [], []
+    for _, group in groupby(rows, key=itemgetter(0)):
         taken: dict[tuple, int] = {}
-        decided = []
-        for turn, own in groupby(in_order, key=itemgetter(0)):
-            if_successful = {}
-            for _, kind, resource, amount, at_least, at_most in own:
+        for turn, own in groupby(group, key=itemgetter(1)):
+            succeeds, if_successful = True, {}
+            for _, _, kind, resource, amount, at_least, at_most in own:
                 before = taken.get((kind, resource), 0)
-                if not at_least <= before <= at_most:
-                    decided.append((turn, False, kind, resource))
-                    break
+                succeeds &= at_least <= before <= at_most
                 if_successful[kind, resource] = before + amount
-            else:
+            if succeeds:
                 taken.update(if_successful)
-                decided.append((turn, True, None, None))
-        yield pd.DataFrame(decided, columns=["turn", "succeeds", "kind", "resource"], dtype=object)
-
-    ordered = claims.select(*CLAIM_COLUMNS).repartition(1).sortWithinPartitions("turn", *_RESOURCE)
-    schema = "turn bigint, succeeds boolean, kind string, resource bigint"
-    return ordered.mapInPandas(try_in_turn, schema)
+            turns.append(turn)
+            outcomes.append(succeeds)
+        if len(turns) >= _OUTCOMES_AT_ONCE:
+            yield pa.record_batch([turns, outcomes], _OUTCOMES)
+            turns, outcomes = [], []
+    yield pa.record_batch([turns, outcomes], _OUTCOMES)

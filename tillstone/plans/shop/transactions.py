@@ -7,7 +7,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillstone.operators.combining import stack
@@ -21,13 +21,15 @@ from tillstone.operators.constraints import (
     is_malformed,
 )
 from tillstone.operators.joins import lookup
-from tillstone.operators.settlement import REPLAY_LIMIT, failed_turns
+from tillstone.operators.settlement import REPLAY_LIMIT, broken_claims
 from tillstone.plans.shop.products import with_units_ordered
 from tillstone.plans.shop.schema import ORDER_ITEMS, ORDERS, PRODUCTS, parents_in
 from tillstone.sources.database import Database, Run, Snapshot
 from tillstone.sources.scratch import materialize
 
 TRANSACTIONS = "transactions"
+# Why a transaction is rolled back. Of several reasons that apply, the first counts.
+REASONS = ("malformed", "orphan", "duplicate", "out_of_stock")
 
 
 @dataclass(frozen=True)
@@ -114,8 +116,9 @@ def place_orders(
 
     A transaction that breaks a rule or finds too little stock is rolled back, and leaves its ids
     and the stock to later ones. Orders, items, products and the ``transactions`` table, which
-    keeps each outcome with the ``reason`` for a rollback, change in a single commit. Run again
-    under the same ``run_id``, the job changes nothing and returns the same outcomes.
+    keeps each outcome, change in a single commit. A rollback has the first of the ``REASONS`` that
+    applies to the tables as they are at its turn, and a ``detail``. Run again under the same
+    ``run_id``, the job changes nothing and returns the same outcomes.
     """
     run = Run("place_orders", run_id)
     snapshot = database.snapshot()
@@ -139,24 +142,64 @@ def place_orders(
     return committed.rows_of(run, TRANSACTIONS)
 
 
+def count_rollbacks(outcomes: DataFrame, orders: DataFrame, items: DataFrame) -> DataFrame:
+    """For each of the ``REASONS``, the transactions rolled back for it and their incoming rows."""
+    rows = stack(
+        [
+            orders.select(BATCH_ID, F.lit(1).alias("order_rows")),
+            items.select(BATCH_ID, F.lit(1).alias("item_rows")),
+        ]
+    )
+    sums = [F.zeroifnull(F.sum(name)).alias(name) for name in ("order_rows", "item_rows")]
+    rolled_back = outcomes.where(~F.col("is_committed")).select(BATCH_ID, "reason")
+    sized = rolled_back.join(rows.groupBy(BATCH_ID).agg(*sums), BATCH_ID)
+    each_reason = orders.sparkSession.range(1).select(F.explode(F.lit([*REASONS])).alias("reason"))
+    return (
+        stack([sized, each_reason])
+        .groupBy("reason", _precedence().alias("precedence"))
+        .agg(F.count(BATCH_ID).alias("transaction_count"), *sums)
+    )
+
+
+def _precedence() -> Column:
+    return F.array_position(F.lit([*REASONS]), F.col("reason")).cast("int")
+
+
 def _rollbacks(offer: _Offer, replay_limit: int) -> DataFrame:
-    """``(batch_id, reason)`` of the transactions that fail by themselves or in their turn."""
-    broken_rule = F.format_string("%s rule on %s.%s", "rule_kind", "table_name", "column_name")
-    invalid = materialize(
-        offer.own_violations().groupBy(BATCH_ID).agg(F.min(broken_rule).alias("reason"))
+    """``batch_id``, ``reason`` and ``detail`` of the transactions that do not commit."""
+    rule = F.col("rule_kind")
+    own_faults = offer.own_violations().select(
+        BATCH_ID,
+        F.when(rule == "foreign_key", "orphan")
+        .when(rule == "primary_key", "duplicate")
+        .otherwise("malformed")
+        .alias("reason"),
+        F.format_string("%s rule on %s.%s", rule, "table_name", "column_name").alias("detail"),
     )
-    failed = failed_turns(_claims(offer.without(invalid)), replay_limit)
-    wording = (
-        F.when(F.col("kind") == "product_id", "too little stock of product %d")
-        .when(F.col("kind") == "item_id", "item %d exists already")
-        .otherwise("order %d exists already, or is missing for an item")
+    invalid = materialize(_first_reasons(own_faults))
+    broken = broken_claims(_claims(offer, offer.without(invalid)), replay_limit)
+    faults_in_turn = broken.select(
+        F.col("turn").alias(BATCH_ID),
+        F.when(F.col("at_least") > 0, "orphan")
+        .when(F.col("kind") == "product_id", "out_of_stock")
+        .otherwise("duplicate")
+        .alias("reason"),
+        F.format_string("%s %d", "kind", "resource").alias("detail"),
     )
-    reason = F.printf(wording, "resource").alias("reason")
-    return stack([invalid, failed.select(F.col("turn").alias(BATCH_ID), reason)])
+    return materialize(_first_reasons(stack([invalid, faults_in_turn])))
+
 
+def _first_reasons(faults: DataFrame) -> DataFrame:
+    first = F.min(F.struct(_precedence(), "reason", "detail")).alias("first")
+    return faults.groupBy(BATCH_ID).agg(first).select(BATCH_ID, "first.reason", "first.detail")
 
-def _claims(offer: _Offer) -> DataFrame:
-    """What each transaction needs to find unused, present or in stock when its turn comes."""
+
+def _claims(offer: _Offer, valid: _Offer) -> DataFrame:
+    """What each transaction needs to find unused, present or in stock when its turn comes.
+
+    Only the valid ones can take anything. The others still await their orders, which costs no one
+    anything and tells whether they are orphans too.
+    """
 
     def claim(rows: DataFrame, key: str, **limits: int | str) -> DataFrame:
         return rows.selectExpr(
@@ -169,10 +212,10 @@ def _claims(offer: _Offer) -> DataFrame:
     spare = "stock_qty - units"
     return stack(
         [
-            claim(offer.orders, "order_id", amount=1, at_least=0, at_most=0),
-            claim(offer.items, "item_id", amount=1, at_least=0, at_most=0),
+            claim(valid.orders, "order_id", amount=1, at_least=0, at_most=0),
+            claim(valid.items, "item_id", amount=1, at_least=0, at_most=0),
             claim(offer.awaited_orders(), "order_id", amount=0, at_least=1, at_most=1),
-            claim(offer.demand(), "product_id", amount="units", at_least=0, at_most=spare),
+            claim(valid.demand(), "product_id", amount="units", at_least=0, at_most=spare),
         ]
     )
 
@@ -195,4 +238,5 @@ def _outcomes(placed: _Offer, rollbacks: DataFrame) -> DataFrame:
         F.col("reason").isNull().alias("is_committed"),
         *(F.zeroifnull(name).alias(name) for name in sizes),
         "reason",
+        "detail",
     )
