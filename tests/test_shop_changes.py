@@ -84,7 +84,7 @@ def test_one_order_with_its_items_is_dated_and_takes_stock(spark, database):
 
     outcome = transactions.place_orders(database, orders, items, "order")
 
-    assert bag(outcome) == bag([(0, True, 1, 3, 6, None)])
+    assert bag(outcome) == bag([(0, True, 1, 3, 6, None, None)])
     assert stock_of(database) == {**before, 0: before[0] - 4, 1: before[1] - 2}
     placed = database.table("orders").where("order_id = 500")
     assert bag(placed) == bag([(500, 1, date(2025, 7, 4), "Pending", Decimal(20))])
@@ -113,6 +113,39 @@ def test_a_load_that_stopped_half_way_resumes_without_repeating_a_row(spark, odd
         assert bag(quarantine) == bag(row for row in own if row[2] != "accepted")
 
 
+def offer_a_kite_then_load(spark, data_dir, database, product_id, price):
+    database.create_tables({"products": PRODUCTS.schema})
+    kite = {**NEW_PRODUCT, "product_id": product_id, "unit_price": price}
+    loading.append_batches(database, PRODUCTS, loading.log_of(spark, PRODUCTS, [kite]), "kite")
+    stored = {name: read_stored(spark, data_dir, name) for name in SPECS}
+    logs = {name: read_log(spark, data_dir, name) for name in SPECS}
+    return loading.load_database(database, stored, logs, "opening")
+
+
+@pytest.mark.parametrize("price", [-50, 50], ids=["refused", "accepted"])
+def test_an_earlier_insert_costs_no_stored_row(spark, small_dir, tmp_path, price):
+    database = Database(spark, str(tmp_path))
+    expected = sql_rows(small_dir, sql.DATABASE_LOAD)
+    ids = [row["product_id"] for row in records(small_dir, "shop_products")] + [-7] * (price > 0)
+    ids += [key for table, _, key, verdict in expected if (table, verdict) == ("products", "accepted")]
+    for _ in range(2):
+        assert bag(offer_a_kite_then_load(spark, small_dir, database, -7, price)) == bag(expected)
+        assert bag(database.table("products").select("product_id")) == bag(zip(ids))
+
+
+def test_a_stored_row_whose_id_was_taken_stops_the_load(spark, small_dir, tmp_path):
+    database = Database(spark, str(tmp_path))
+    taken = records(small_dir, "shop_products")[0]["product_id"]
+    with pytest.raises(ValueError, match=f"another row with product_id {taken}"):
+        offer_a_kite_then_load(spark, small_dir, database, taken, 50)
+    assert (database.table("products").count(), database.table("customers").count()) == (1, 0)
+
+
+def test_stored_rows_that_are_attached_already_are_not_loaded_again(spark, odd_dir, database):
+    stored = read_stored(spark, odd_dir, "customers")
+    assert bag(loading.load_stored(database, {"customers": stored}).table("customers")) == bag(stored)
+
+
 def test_stock_is_reduced_once(spark, odd_dir, database):
     for _ in range(2):
         changes = products.reduce_stock(database, read_log(spark, odd_dir, "order_items"), "july")
@@ -142,6 +175,19 @@ def test_an_update_that_breaks_a_rule_changes_no_product(database):
     assert stock_of(database) == before
 
 
+@pytest.mark.parametrize("price", ["0.004", "4e-3", "'0.004'", "1e9", "NULL"])
+def test_a_price_is_checked_as_it_would_be_stored(database, price):
+    before = bag(database.table("products"))
+    with pytest.raises(PySparkException, match="is no valid unit_price for product"):
+        products.update_products(database, F.lit(True), {"unit_price": F.expr(price)}, "x")
+    assert bag(database.table("products")) == before
+
+
+def test_a_price_that_rounds_up_to_a_cent_is_valid(database):
+    updated = products.update_products(database, F.lit(True), {"unit_price": F.expr("0.005")}, "x")
+    assert {row.unit_price for row in updated.collect()} == {Decimal("0.01")}
+
+
 def test_merging_the_same_feed_again_changes_no_product(spark, odd_dir, database):
     feed = read_log(spark, odd_dir, "products")
     first = bag(products.upsert_products(database, feed, "monday").drop("merge_action"))

@@ -22,6 +22,8 @@ from tillstone.operators.constraints import (
 from tillstone.operators.joins import lookup
 from tillstone.sources.scratch import materialize
 
+ACCEPTED = "accepted"
+
 
 class BatchDecision(NamedTuple):
     """``verdicts`` has one row per batch, and ``accepted`` the log rows of the appended ones."""
@@ -31,18 +33,18 @@ class BatchDecision(NamedTuple):
     violations: DataFrame
 
 
-def refuse_rows(
+def decide_rows(
     rows: DataFrame,
     spec: TableSpec,
     stored: DataFrame,
     parents: Mapping[str, DataFrame],
     keep: Callable[[DataFrame], DataFrame] = materialize,
 ) -> DataFrame:
-    """``(entry_no, verdict)`` of the rows that cannot be admitted, each taken singly.
+    """Every row with its ``verdict``, each taken singly. The result is stored through ``keep``.
 
-    The verdict is the first that applies: ``malformed``, ``orphan``, or ``duplicate`` if a key
-    is stored or belongs to an earlier row that is neither. So a faulty row never blocks its own
-    later correction. Only keys are shuffled, and the findings are stored through ``keep``.
+    The verdict is the first that applies: ``malformed``, ``orphan``, ``duplicate`` if a key is
+    stored or belongs to an earlier row that is neither, or else ``accepted``. So a faulty row
+    never blocks its own later correction. The checks shuffle only keys.
     """
     malformed = rows.where(is_malformed(spec)).select(ENTRY_NO, F.lit(True).alias("is_malformed"))
     lost = (orphans(rows, key, parents[key.parent]).select(ENTRY_NO) for key in spec.foreign_keys)
@@ -55,7 +57,8 @@ def refuse_rows(
         shared_keys(candidates, key, stored, rows).where(is_taken).select(ENTRY_NO)
         for key in spec.keys
     )
-    return stack([faulty, keep(late.distinct()).withColumn("verdict", F.lit("duplicate"))])
+    refusals = stack([faulty, late.distinct().withColumn("verdict", F.lit("duplicate"))])
+    return keep(rows.join(refusals, ENTRY_NO, "left").fillna({"verdict": ACCEPTED}))
 
 
 def decide_batches(

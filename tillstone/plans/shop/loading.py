@@ -14,7 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tillstone.operators.admission import decide_batches, refuse_rows
+from tillstone.operators.admission import ACCEPTED, decide_batches, decide_rows
+from tillstone.operators.changes import rows_not_in
 from tillstone.operators.cleaning import require_columns
 from tillstone.operators.combining import stack
 from tillstone.operators.constraints import ENTRY_NO, TableSpec, apply_defaults, in_stored_form
@@ -25,12 +26,16 @@ from tillstone.plans.shop.schema import (
     PRODUCTS,
     SPECS,
     Tables,
+    declare_tables,
     parents_in,
 )
 from tillstone.session import run_concurrently
 from tillstone.sources.database import Database, Run, Snapshot
+from tillstone.sources.scratch import materialize
 from tillstone.sources.tables import by_position
 
+LOAD_VERDICTS = "load_verdicts"
+
 _PARENTS_FIRST = ((CUSTOMERS, PRODUCTS), (ORDERS,), (ORDER_ITEMS,))
 
 
@@ -39,30 +44,48 @@ def quarantine_of(spec: TableSpec) -> str:
     return f"{spec.name}_quarantine"
 
 
-def sort_out(
-    rows: DataFrame, refusals: DataFrame, spec: TableSpec, run: Run
-) -> dict[str, DataFrame]:
-    """The appends that put refused rows into quarantine and all others into their table."""
+def sort_out(decided: DataFrame, spec: TableSpec, run: Run) -> dict[str, DataFrame]:
+    """The appends that put accepted rows into their table and all others into quarantine."""
+    is_accepted = F.col("verdict") == ACCEPTED
     return {
-        spec.name: in_stored_form(rows.join(refusals, ENTRY_NO, "anti"), spec),
-        quarantine_of(spec): run.tag(rows.join(refusals, ENTRY_NO)),
+        spec.name: in_stored_form(decided.where(is_accepted), spec),
+        quarantine_of(spec): run.tag(decided.where(~is_accepted)),
     }
 
 
 def load_database(database: Database, stored: Tables, logs: Tables, run_id: str) -> DataFrame:
-    """Create the four tables and load them parents first; return a verdict per incoming row.
+    """Create the tables and load stored, then incoming rows; return a verdict per incoming row."""
+    load_stored(database, stored)
+    return load_incoming(database, logs, run_id)
+
 
-    Stored rows are taken as they are, by a table that holds nothing yet. Incoming rows are
-    checked singly against what is already loaded, so a refusal passes down from a customer to
-    their orders and on to the items.
+def load_stored(database: Database, stored: Tables) -> Snapshot:
+    """Create the tables and give them their stored rows, unchanged and only once.
+
+    The commit records this step, so it does not matter what was appended or refused before. If a
+    table already holds another row under the id of a stored one, nothing is loaded.
     """
-    snapshot = database.create_tables({name: spec.schema for name, spec in SPECS.items()})
-    for step, specs in enumerate(_PARENTS_FIRST):
+    snapshot = declare_tables(database, stored)
+    run = Run("load_stored", ",".join(sorted(stored)))
+    if snapshot.has_applied(run):
+        return snapshot
+    appends = {name: _not_yet_held(snapshot, SPECS[name], rows) for name, rows in stored.items()}
+    return database.commit(snapshot, appends, run=run)
+
+
+def load_incoming(database: Database, logs: Tables, run_id: str) -> DataFrame:
+    """Admit or quarantine each row of some logs, parents first; return a verdict per row.
+
+    Rows are checked singly against what is already loaded, so a refusal passes down from a
+    customer to their orders and on to the items. The verdicts are kept in ``load_verdicts``.
+    """
+    snapshot = database.snapshot()
+    for step, generation in enumerate(_PARENTS_FIRST):
         run = Run("load", run_id, step)
-        if not snapshot.has_applied(run):
-            appends = _admissions(snapshot, specs, stored, logs, run)
-            snapshot = database.commit(snapshot, appends, run=run)
-    return stack(_verdicts(snapshot, spec, logs[name], run) for name, spec in SPECS.items())
+        specs = [spec for spec in generation if spec.name in logs]
+        if specs and not snapshot.has_applied(run):
+            snapshot = database.commit(snapshot, _admissions(snapshot, specs, logs, run), run=run)
+    return snapshot.rows_of(run, LOAD_VERDICTS)
 
 
 def append_batches(database: Database, spec: TableSpec, log: DataFrame, run_id: str) -> DataFrame:
@@ -115,30 +138,29 @@ def log_of(
     return by_position(spark.createDataFrame(pa.table(cells, schema.names)), schema)
 
 
+def _not_yet_held(snapshot: Snapshot, spec: TableSpec, stored: DataFrame) -> DataFrame:
+    if not snapshot.parts[spec.name]:
+        return stored
+    held, key = snapshot.table(spec.name), spec.primary_key.name
+    lacking = materialize(rows_not_in(stored, held))
+    if clash := lacking.join(held, key, "semi").first():
+        raise ValueError(f"{spec.name} already holds another row with {key} {clash[key]}")
+    return lacking
+
+
 def _admissions(
-    snapshot: Snapshot, specs: Sequence[TableSpec], stored: Tables, logs: Tables, run: Run
+    snapshot: Snapshot, specs: Sequence[TableSpec], logs: Tables, run: Run
 ) -> dict[str, DataFrame]:
     """The appends that load some tables which do not depend on each other."""
 
-    def admit(spec: TableSpec) -> dict[str, DataFrame]:
-        is_first_load = not snapshot.parts[spec.name]
-        held = stored[spec.name] if is_first_load else snapshot.table(spec.name)
+    def decide(spec: TableSpec) -> DataFrame:
         rows = apply_defaults(logs[spec.name], spec)
-        refusals = refuse_rows(rows, spec, held, parents_in(snapshot, spec))
-        appends = sort_out(rows, refusals, spec, run)
-        if is_first_load:
-            appends[spec.name] = held.unionByName(appends[spec.name])
-        return appends
-
-    per_table = run_concurrently(snapshot.spark, admit, specs)
-    return {name: rows for appends in per_table for name, rows in appends.items()}
-
-
-def _verdicts(snapshot: Snapshot, spec: TableSpec, log: DataFrame, run: Run) -> DataFrame:
-    refused = snapshot.rows_of(run, quarantine_of(spec)).select(ENTRY_NO, "verdict")
-    return log.join(refused, ENTRY_NO, "left").select(
-        F.lit(spec.name).alias("table_name"),
-        ENTRY_NO,
-        F.col(spec.primary_key.name).alias("row_key"),
-        F.coalesce("verdict", F.lit("accepted")).alias("verdict"),
-    )
+        return decide_rows(rows, spec, snapshot.table(spec.name), parents_in(snapshot, spec))
+
+    appends, verdicts = {}, []
+    for spec, decided in zip(specs, run_concurrently(snapshot.spark, decide, specs)):
+        appends |= sort_out(decided, spec, run)
+        row_key = F.col(spec.primary_key.name).alias("row_key")
+        table_name = F.lit(spec.name).alias("table_name")
+        verdicts.append(decided.select(table_name, ENTRY_NO, row_key, "verdict"))
+    return {**appends, LOAD_VERDICTS: run.tag(stack(verdicts))}

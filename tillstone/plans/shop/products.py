@@ -69,7 +69,8 @@ def update_products(
 ) -> DataFrame:
     """Assign new values to the products that meet a condition; return the product table.
 
-    If a new value breaks a rule of its column, the job fails and no product changes.
+    If a new value does not fit its column, or breaks a rule once it has the column's type, the job
+    fails and no product changes.
     """
     if PRODUCTS.primary_key.name in assignments:
         raise ValueError("a product's id cannot be changed, since items refer to it")
@@ -78,8 +79,11 @@ def update_products(
     if not snapshot.has_applied(run):
         is_picked = F.col("_is_picked")
         picked = snapshot.table(PRODUCTS.name).withColumn("_is_picked", condition)
-        checked = {name: _unless_broken(name, is_picked) for name in assignments}
-        updated = update_where(picked, is_picked, assignments).withColumns(checked)
+        updated = (
+            update_where(picked, is_picked, assignments)
+            .withColumns({name: _as_stored(name, is_picked) for name in assignments})
+            .withColumns({name: _unless_broken(name, is_picked) for name in assignments})
+        )
         replace = {PRODUCTS.name: updated.drop("_is_picked")}
         snapshot = database.commit(snapshot, replace=replace, run=run)
     return snapshot.table(PRODUCTS.name)
@@ -133,6 +137,11 @@ def _merged(stored: DataFrame, well_formed: DataFrame) -> DataFrame:
     )
 
 
+def _as_stored(name: str, is_new: Column) -> Column:
+    """The column in its declared type, which may round a value into one that breaks a rule."""
+    return _unless_broken(name, is_new).try_cast(PRODUCTS[name].data_type)
+
+
 def _unless_broken(name: str, is_new: Column) -> Column:
     """The column's value; computing it raises an error if it is new and breaks a rule."""
     message = F.format_string(f"%s is no valid {name} for product %d", name, "product_id")
