@@ -2,16 +2,19 @@
 
 from __future__ import annotations
 
+from datetime import datetime, timedelta
 from random import Random
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from tests.odd_tables import SCHEMAS
 from tests.support import assert_matches_sql, bag, records, write_parquet
 from tillstone.plans.shop.queries import trial_database
 from tillstone.sources.database import Database
 from tillstone.streaming import catalog, shop, sql, store
+from tillstone.streaming.current import Upkeep
 from tillstone.streaming.runtime import read_arrivals
 
 DELIVERIES = 3
@@ -70,16 +73,56 @@ def test_each_cleaned_listing_is_appended_once(spark, odd_dir, tmp_path):
     assert_matches_sql(spark.read.parquet(f"{tmp_path}/out/listings"), odd_dir, sql.CATALOG_CLEAN)
 
 
+def test_cleaning_resumes_from_the_middle_of_an_increment(spark, odd_dir, tmp_path):
+    cleaned = catalog.cleaned_stream
+
+    def failing_in_one_task(*args):
+        stop = F.when(F.spark_partition_id() == 7, F.raise_error("stopped"))
+        return cleaned(*args).where(stop.isNull())
+
+    inbox = Inbox(spark, odd_dir, "catalog_raw", tmp_path)
+    for part in range(DELIVERIES):
+        inbox.deliver(part)
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(catalog, "cleaned_stream", failing_in_one_task)
+        with pytest.raises(StreamingQueryException, match="stopped"):
+            catalog.clean_listings(inbox.stream, f"{tmp_path}/out").awaitTermination()
+    catalog.clean_listings(inbox.stream, f"{tmp_path}/out").awaitTermination()
+    assert_matches_sql(spark.read.parquet(f"{tmp_path}/out/listings"), odd_dir, sql.CATALOG_CLEAN)
+
+
+def test_small_increments_leave_the_bulk_of_the_totals_alone(spark, tmp_path):
+    schema, inbox = SCHEMAS["store_raw"], tmp_path / "inbox"
+    everyone = [{"row_id": n, "customer_id": f"c{n}", "sales": 1.0} for n in range(3000)]
+    write_parquet(inbox / "all.parquet", schema, everyone)
+    arrivals = read_arrivals(spark, str(inbox), schema, files_per_increment=1)
+    database, changes = Database(spark, str(tmp_path / "base")), store.CUSTOMER_TOTALS.changes
+    upkeep = Upkeep(max_folders=2, retained_commits=0)
+    store.track_customer_totals(arrivals, database, upkeep=upkeep).awaitTermination()
+    (bulk,) = database.snapshot().parts[changes]
+
+    for number in (-1, -2, -3):
+        line = {"row_id": number, "customer_id": "c7", "sales": 2.5}
+        write_parquet(inbox / f"{number}.parquet", schema, [line])
+    store.track_customer_totals(arrivals, database, upkeep=upkeep).awaitTermination()
+
+    untouched, merged = database.snapshot().parts[changes]
+    assert (untouched, spark.read.parquet(merged).count()) == (bulk, 1)
+    assert database.unused_folders(changes) == []
+    others = [(f"c{n}", 1, 1.0, 1.0) for n in range(3000) if n != 7]
+    assert bag(store.CUSTOMER_TOTALS.read(database)) == bag([*others, ("c7", 4, 8.5, 2.5)])
+
+
 def test_customer_totals_count_each_line_once(spark, odd_dir, tmp_path, database):
     inbox = Inbox(spark, odd_dir, "store_raw", tmp_path)
     run_with_stops(lambda: store.track_customer_totals(inbox.stream, database), inbox)
-    assert_matches_sql(database.table(store.CUSTOMER_TOTALS), odd_dir, sql.CUSTOMER_TOTALS)
+    assert_matches_sql(store.CUSTOMER_TOTALS.read(database), odd_dir, sql.CUSTOMER_TOTALS)
 
 
 def test_late_orders_count_for_their_own_day(spark, odd_dir, tmp_path, database):
     inbox = Inbox(spark, odd_dir, "incoming_orders", tmp_path)
     run_with_stops(lambda: shop.track_daily_status(inbox.stream, database), inbox)
-    assert_matches_sql(database.table(shop.DAILY_STATUS), odd_dir, sql.STATUS_SUMMARY)
+    assert_matches_sql(shop.DAILY_STATUS.read(database), odd_dir, sql.STATUS_SUMMARY)
 
 
 def test_every_order_is_either_appended_or_quarantined(spark, odd_dir, tmp_path, database):
@@ -100,3 +143,26 @@ def test_orders_and_items_pair_up_whichever_comes_first(spark, odd_dir, tmp_path
     items = Inbox(spark, odd_dir, "incoming_order_items", tmp_path)
     run_with_stops(lambda: shop.match_items(orders.stream, items.stream, database), orders, items)
     assert_matches_sql(database.table(shop.ORDER_ITEM_PAIRS), odd_dir, sql.ORDER_ITEM_MATCH)
+
+
+def test_an_id_that_recurs_on_both_sides_pairs_only_within_the_span(
+    spark, tmp_path, database, as_if_large
+):
+    moments = [datetime(1969, 12, 27) + timedelta(hours=8 * step) for step in range(30)] * 2
+    moments.append(moments[3] + timedelta(microseconds=1))
+    rows = [
+        {"entry_no": number, "batch_id": 1, "order_id": 1, "received_at": moment}
+        for number, moment in enumerate(moments)
+    ]
+    streams = [
+        read_arrivals(spark, write_parquet(tmp_path / table, SCHEMAS[table], rows), SCHEMAS[table])
+        for table in ("incoming_orders", "incoming_order_items")
+    ]
+    shop.match_items(*streams, database).awaitTermination()
+    pairs = database.table(shop.ORDER_ITEM_PAIRS).select("order_entry_no", "item_entry_no")
+    assert bag(pairs) == bag(
+        (order, item)
+        for order, ordered in enumerate(moments)
+        for item, received in enumerate(moments)
+        if abs(ordered - received) <= timedelta(hours=24)
+    )

@@ -35,14 +35,14 @@ def customer_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     arrivals = read_arrivals(spark, table_path(data_dir, "store_raw"), EXTRACT_SCHEMA)
     database = Database(spark, new_folder(spark, "store"))
     store.track_customer_totals(arrivals, database).awaitTermination()
-    return database.table(store.CUSTOMER_TOTALS)
+    return store.CUSTOMER_TOTALS.read(database)
 
 
 def status_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number and value of well-formed orders per day received and status."""
     database = Database(spark, new_folder(spark, "shop"))
     shop.track_daily_status(_log(spark, data_dir, "orders"), database).awaitTermination()
-    return database.table(shop.DAILY_STATUS)
+    return shop.DAILY_STATUS.read(database)
 
 
 def order_intake(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -92,17 +92,3 @@ def start_committing(
 
     checkpoint = f"{database.location}/_streams/{name}"
     return start(database.spark, writer.foreachBatch(apply_once), checkpoint, every)
-
-
-def start_upserting(
-    aggregate: DataFrame, keys: Sequence[str], database: Database, table: str, every: str | None
-) -> StreamingQuery:
-    """Keep a table at one current row per key of a streaming aggregate."""
-
-    def upsert(changed: DataFrame, snapshot: Snapshot, commit: Commit) -> None:
-        unchanged = snapshot.table(table).join(changed, list(keys), "anti")
-        commit(replace={table: changed.unionByName(unchanged)})
-
-    database.create_tables({table: aggregate.schema})
-    writer = aggregate.writeStream.outputMode("update")
-    return start_committing(writer, database, table, upsert, every)

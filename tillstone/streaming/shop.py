@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from tillstone.operators.admission import refuse_rows
+from tillstone.operators.admission import decide_rows
 from tillstone.operators.changes import in_range_of
 from tillstone.operators.combining import stack
 from tillstone.operators.constraints import (
@@ -20,15 +20,16 @@ from tillstone.operators.constraints import (
     in_stored_form,
     is_malformed,
 )
-from tillstone.operators.joins import lookup
+from tillstone.operators.joins import join_many, lookup
 from tillstone.plans.shop.loading import sort_out
 from tillstone.plans.shop.reports import order_totals
 from tillstone.plans.shop.schema import CUSTOMERS, ORDERS, PRODUCTS
 from tillstone.sources.database import Database, Run, Snapshot
 from tillstone.sources.scratch import temporary_tables
-from tillstone.streaming.runtime import Commit, start_committing, start_upserting
+from tillstone.streaming.current import CurrentTable, Upkeep
+from tillstone.streaming.runtime import Commit, start_committing
 
-DAILY_STATUS = "daily_status"
+DAILY_STATUS = CurrentTable("daily_status", ("received_day", "status"))
 INTAKE_VERDICTS = "intake_verdicts"
 ORDER_ITEM_PAIRS = "order_item_pairs"
 
@@ -41,18 +42,17 @@ _ARRIVED = "order_item_arrivals"
 
 
 def track_daily_status(
-    orders: DataFrame, database: Database, every: str | None = None
+    orders: DataFrame, database: Database, every: str | None = None, upkeep: Upkeep = Upkeep()
 ) -> StreamingQuery:
     """Keep the number and value of well-formed orders per day received and status current.
 
     This measures intake, so an order that is sent again counts again. The state is one row per
     day and status, small enough to keep without a watermark.
     """
-    keys = ["received_day", "status"]
     well_formed = apply_defaults(orders, ORDERS).where(~is_malformed(ORDERS))
     dated = well_formed.withColumn("received_day", F.col(RECEIVED_AT).cast("date"))
-    summary = order_totals(in_stored_form(dated, ORDERS, keep=["received_day"]), *keys)
-    return start_upserting(summary, keys, database, DAILY_STATUS, every)
+    summary = order_totals(in_stored_form(dated, ORDERS, keep=["received_day"]), *DAILY_STATUS.keys)
+    return DAILY_STATUS.follow(summary, database, every, upkeep)
 
 
 def admit_orders(orders: DataFrame, database: Database, every: str | None = None) -> StreamingQuery:
@@ -71,11 +71,9 @@ def admit_orders(orders: DataFrame, database: Database, every: str | None = None
         customers = {CUSTOMERS.name: mentioned(CUSTOMERS.name, "customer_id")}
         stored = in_range_of(mentioned(ORDERS.name, "order_id"), increment, "order_id")
         with temporary_tables(database.spark) as keep:
-            refusals = refuse_rows(rows, ORDERS, stored, customers, keep)
-            verdicts = rows.join(refusals, ENTRY_NO, "left").select(
-                ENTRY_NO, "order_id", "customer_id", F.coalesce("verdict", F.lit("accepted"))
-            )
-            appends = sort_out(rows, refusals, ORDERS, Run("stream", INTAKE_VERDICTS))
+            decided = decide_rows(rows, ORDERS, stored, customers, keep)
+            verdicts = decided.select(ENTRY_NO, "order_id", "customer_id", "verdict")
+            appends = sort_out(decided, ORDERS, Run("stream", INTAKE_VERDICTS))
             commit({**appends, INTAKE_VERDICTS: verdicts})
 
     database.create_tables({INTAKE_VERDICTS: StructType.fromDDL(_VERDICT_SCHEMA)})
@@ -98,19 +96,9 @@ def match_items(
     """
     schema = StructType.fromDDL(_PAIR_SCHEMA)
 
-    def pairs(order_rows: DataFrame, item_rows: DataFrame) -> DataFrame:
-        keys = [BATCH_ID, "order_id"]
-        heads = order_rows.dropna(subset="order_entry_no").select(
-            *keys, "order_entry_no", F.col(RECEIVED_AT).alias("ordered_at")
-        )
-        lines = item_rows.dropna(subset="item_entry_no").drop("order_entry_no")
-        ordered_at = F.col("ordered_at")
-        is_close = F.col(RECEIVED_AT).between(ordered_at - within, ordered_at + within)
-        return lookup(lines, heads, keys).where(is_close)
-
     def match(new: DataFrame, snapshot: Snapshot, commit: Commit) -> None:
         old = in_range_of(snapshot.table(_ARRIVED), new, BATCH_ID)
-        found = stack([pairs(stack([old, new]), new), pairs(new, old)])
+        found = stack([_pairs(stack([old, new]), new, within), _pairs(new, old, within)])
         names = snapshot.table(PRODUCTS.name).select("product_id", "product_name")
         named = lookup(found, names, "product_id", "left", sample_from=stack([old, new]))
         commit({_ARRIVED: new, ORDER_ITEM_PAIRS: named.select(schema.names)})
@@ -125,3 +113,25 @@ def match_items(
     ).dropna(subset="order_id")
     database.create_tables({_ARRIVED: arrivals.schema, ORDER_ITEM_PAIRS: schema})
     return start_committing(arrivals.writeStream, database, ORDER_ITEM_PAIRS, match, every)
+
+
+def _pairs(order_rows: DataFrame, item_rows: DataFrame, within: timedelta) -> DataFrame:
+    """The orders among some arrivals, paired with their items among others.
+
+    Time is cut into periods as long as the span, and the period is part of the join key. An order
+    so meets only the items of its own period and of the two beside it, however often its id recurs.
+    """
+    received, ordered = F.col(RECEIVED_AT), F.col("ordered_at")
+    epoch = F.lit("1970-01-01").cast("timestamp_ntz")
+    length = F.lit(max(within // timedelta(microseconds=1), 1))
+    period = F.call_function("div", F.timestamp_diff("microsecond", epoch, received), length)
+    heads = order_rows.dropna(subset="order_entry_no").select(
+        BATCH_ID,
+        "order_id",
+        F.explode(F.sequence(period - 1, period + 1)).alias("period"),
+        "order_entry_no",
+        received.alias("ordered_at"),
+    )
+    lines = item_rows.dropna(subset="item_entry_no").drop("order_entry_no")
+    met = join_many(lines.withColumn("period", period), heads, [BATCH_ID, "order_id", "period"])
+    return met.where(received.between(ordered - within, ordered + within))

@@ -10,13 +10,14 @@ from tillstone.functions.money import exact, shown
 from tillstone.plans.store.extract import project
 from tillstone.plans.store.sales import known_sales
 from tillstone.sources.database import Database
-from tillstone.streaming.runtime import first_arrivals, start_upserting
+from tillstone.streaming.current import CurrentTable, Upkeep
+from tillstone.streaming.runtime import first_arrivals
 
-CUSTOMER_TOTALS = "customer_totals"
+CUSTOMER_TOTALS = CurrentTable("customer_totals", ("customer_id",))
 
 
 def track_customer_totals(
-    arrivals: DataFrame, database: Database, every: str | None = None
+    arrivals: DataFrame, database: Database, every: str | None = None, upkeep: Upkeep = Upkeep()
 ) -> StreamingQuery:
     """Keep each customer's line count, total and highest sale current in ``customer_totals``.
 
@@ -32,4 +33,4 @@ def track_customer_totals(
             F.max(known_sales()).alias("highest_sale"),
         )
     )
-    return start_upserting(totals, ["customer_id"], database, CUSTOMER_TOTALS, every)
+    return CUSTOMER_TOTALS.follow(totals, database, every, upkeep)
