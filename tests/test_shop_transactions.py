@@ -2,15 +2,18 @@
 
 from __future__ import annotations
 
+import re
 from collections import Counter, defaultdict
+from datetime import date
 from random import Random
 
 import pytest
+from pyspark.sql import functions as F
 
-from tests.support import bag, frame, records, run_sql
-from tillstone.operators.settlement import failed_turns
-from tillstone.plans.shop import sql, transactions
-from tillstone.plans.shop.queries import trial_database
+from tests.support import bag, frame, records
+from tillstone.operators import settlement
+from tillstone.plans.shop import transactions
+from tillstone.plans.shop.queries import rollback_reasons, trial_database
 from tillstone.plans.shop.schema import read_log
 from tillstone.sources import files
 
@@ -19,49 +22,87 @@ CLAIM_SCHEMA = """
 """
 
 
+def is_day(text):
+    try:
+        return bool(re.fullmatch(r"[1-9]\d{3}-\d\d-\d\d", text, re.ASCII) and date.fromisoformat(text))
+    except ValueError:
+        return False
+
+
+# What each column must hold, and the columns that a default fills when they are left out.
+ORDER_RULES = {
+    "order_id": lambda _: True,
+    "customer_id": lambda _: True,
+    "order_date": is_day,
+    "status": lambda status: status in ("Pending", "Shipped", "Delivered", "Cancelled"),
+    "total_amount": lambda amount: 0 <= amount < 10**10,
+}
+ITEM_RULES = {
+    "item_id": lambda _: True,
+    "order_id": lambda _: True,
+    "product_id": lambda _: True,
+    "quantity": lambda units: 0 < units < 2**31,
+    "unit_price": lambda price: 0 < price < 10**8,
+    "discount_pct": lambda percent: 0 <= percent <= 100,
+}
+DEFAULTED = {"order_date", "status"}
+
+
+def is_well_formed(row, rules):
+    may_be_null = {"discount_pct"} | DEFAULTED.intersection(row["omitted"])
+    return all(n in may_be_null if row[n] is None else holds(row[n]) for n, holds in rules.items())
+
+
+def transactions_in(data_dir):
+    batches = defaultdict(lambda: ([], []))
+    for side, table in enumerate(["incoming_orders", "incoming_order_items"]):
+        for row in records(data_dir, table):
+            batches[row["batch_id"]][side].append(row)
+    return dict(sorted(batches.items()))
+
+
 def place_one_by_one(data_dir):
-    """The outcomes, then the order ids, item ids and stock that are left at the end."""
+    """The outcomes with their reasons, then the order ids, item ids and stock left at the end."""
     customers = {row["customer_id"] for row in records(data_dir, "shop_customers")}
     order_ids = {row["order_id"] for row in records(data_dir, "shop_orders")}
     item_ids = {row["item_id"] for row in records(data_dir, "shop_order_items")}
     stock = {row["product_id"]: row["stock_qty"] for row in records(data_dir, "shop_products")}
-    batches = defaultdict(lambda: ([], []))
-    for side, table in enumerate(["new_orders", "new_order_items"]):
-        for row in run_sql(data_dir, f"{sql.WITH_CHECKED} FROM {table}").to_pylist():
-            batches[row["batch_id"]][side].append(row)
 
     outcomes = []
-    for batch_id, (orders, items) in sorted(batches.items()):
+    for batch_id, (orders, items) in transactions_in(data_dir).items():
         new_orders = {row["order_id"] for row in orders} - order_ids
         new_items = {row["item_id"] for row in items} - item_ids
         demand = Counter()
         for row in items:
             demand[row["product_id"]] += row["quantity"] or 0
-        if (
-            not any(row["malformed"] for row in orders + items)
-            and (len(new_orders), len(new_items)) == (len(orders), len(items))
-            and all(row["customer_id"] in customers for row in orders)
+        is_free_of = {
+            "malformed": all(is_well_formed(row, ORDER_RULES) for row in orders)
+            and all(is_well_formed(row, ITEM_RULES) for row in items),
+            "orphan": all(row["customer_id"] in customers for row in orders)
             and all(row["order_id"] in new_orders or row["order_id"] in order_ids for row in items)
-            and all(units <= stock.get(product, 0) for product, units in demand.items())
-        ):
+            and demand.keys() <= stock.keys(),
+            "duplicate": (len(new_orders), len(new_items)) == (len(orders), len(items)),
+            "out_of_stock": all(units <= stock.get(wanted, 0) for wanted, units in demand.items()),
+        }
+        if reasons := [reason for reason, is_free in is_free_of.items() if not is_free]:
+            outcomes.append((batch_id, False, 0, 0, 0, reasons[0]))
+        else:
             order_ids |= new_orders
             item_ids |= new_items
             stock.update({product: stock[product] - units for product, units in demand.items()})
-            outcomes.append((batch_id, True, len(orders), len(items), demand.total()))
-        else:
-            outcomes.append((batch_id, False, 0, 0, 0))
+            outcomes.append((batch_id, True, len(orders), len(items), demand.total(), None))
     return outcomes, order_ids, item_ids, stock
 
 
-def place(database, data_dir):
+def place(database, data_dir, **options):
     logs = (read_log(database.spark, data_dir, name) for name in ("orders", "order_items"))
-    return transactions.place_orders(database, *logs, "july")
+    return transactions.place_orders(database, *logs, "july", **options)
 
 
 def assert_placed_one_by_one(database, placed, data_dir):
     outcomes, order_ids, item_ids, stock = place_one_by_one(data_dir)
-    assert bag(placed.drop("reason")) == bag(outcomes)
-    assert all(row.is_committed == (row.reason is None) for row in placed.collect())
+    assert bag(placed.drop("detail")) == bag(outcomes)
+    assert all(row.is_committed == (row.detail is None) for row in placed.collect())
     assert bag(database.table("orders").select("order_id")) == bag(zip(order_ids))
     assert bag(database.table("order_items").select("item_id")) == bag(zip(item_ids))
     assert bag(database.table("products").select("product_id", "stock_qty")) == bag(stock.items())
@@ -79,6 +120,28 @@ def test_odd_transactions_with_hot_keys_split(spark, odd_dir, as_if_large):
     assert_placed_one_by_one(database, place(database, odd_dir), odd_dir)
 
 
+def test_reasons_and_details_do_not_depend_on_the_replay_limit(spark, odd_dir):
+    results = []
+    for limit in (6, 40, 500_000):
+        database = trial_database(spark, odd_dir)
+        placed = place(database, odd_dir, replay_limit=limit)
+        assert_placed_one_by_one(database, placed, odd_dir)
+        results.append(bag(placed))
+    assert results[0] == results[1] == results[2]
+
+
+@pytest.mark.parametrize("folder", ["odd_dir", "empty_dir"])
+def test_rollbacks_are_counted_under_their_first_reason(spark, request, folder):
+    data_dir = request.getfixturevalue(folder)
+    batches, (outcomes, *_) = transactions_in(data_dir), place_one_by_one(data_dir)
+    expected = []
+    for precedence, reason in enumerate(["malformed", "orphan", "duplicate", "out_of_stock"], 1):
+        own = [batches[outcome[0]] for outcome in outcomes if outcome[-1] == reason]
+        rows = (sum(len(batch[side]) for batch in own) for side in (0, 1))
+        expected.append((reason, precedence, len(own), *rows))
+    assert bag(rollback_reasons(spark, data_dir)) == bag(expected)
+
+
 def test_a_stop_changes_nothing_and_restarts_apply_each_transaction_once(spark, odd_dir):
     def stop(*_):
         raise OSError("stopped")
@@ -93,15 +156,15 @@ def test_a_stop_changes_nothing_and_restarts_apply_each_transaction_once(spark,
     assert_placed_one_by_one(database, place(database, odd_dir), odd_dir)
 
 
-def failing_one_by_one(claims):
-    taken, failed = Counter(), []
+def broken_one_by_one(claims):
+    taken, broken = Counter(), []
     for turn in sorted({claim[0] for claim in claims}):
-        own = [claim[1:] for claim in claims if claim[0] == turn]
-        if all(low <= taken[kind, what] <= high for kind, what, _, low, high in own):
-            taken.update({(kind, what): amount for kind, what, amount, _, _ in own})
-        else:
-            failed.append(turn)
-    return failed
+        own = [claim for claim in claims if claim[0] == turn]
+        failing = [claim for claim in own if not claim[4] <= taken[claim[1:3]] <= claim[5]]
+        broken += failing
+        if not failing:
+            taken.update({claim[1:3]: claim[3] for claim in own})
+    return broken
 
 
 def scarce_stock():
@@ -126,7 +189,25 @@ def chain_of_keys():
     [(scarce_stock(), 12), (scarce_stock(), 1000), (chain_of_keys(), 60), (chain_of_keys()[:8], 1)],
     ids=["mostly by bounds", "mostly replayed", "long chain", "no turn fits a replay"],
 )
-def test_the_replay_limit_does_not_affect_which_turns_fail(spark, claims, replay_limit):
-    failed = failed_turns(frame(spark, CLAIM_SCHEMA, claims), replay_limit).collect()
-    assert sorted(row.turn for row in failed) == failing_one_by_one(claims)
-    assert {tuple(row) for row in failed} <= {claim[:3] for claim in claims}
+def test_the_replay_limit_does_not_affect_which_claims_break(spark, claims, replay_limit):
+    broken = settlement.broken_claims(frame(spark, CLAIM_SCHEMA, claims), replay_limit)
+    assert bag(broken) == bag(broken_one_by_one(claims))
+
+
+def test_independent_chains_are_settled_side_by_side(spark, monkeypatch):
+    replay, tasks = settlement._replay, []
+
+    def counting_tasks(claims):
+        outcomes = replay(claims)
+        tasks.append(outcomes.select(F.spark_partition_id()).distinct().count())
+        return outcomes
+
+    monkeypatch.setattr(settlement, "_replay", counting_tasks)
+    claims = [
+        (12 * turn + chain, f"chain {chain}", *rest)
+        for chain in range(12)
+        for turn, _, *rest in chain_of_keys()[:16]
+    ]
+    broken = settlement.broken_claims(frame(spark, CLAIM_SCHEMA, claims), replay_limit=16)
+    assert bag(broken) == bag(broken_one_by_one(claims))
+    assert len(tasks) == 1 and tasks[0] > 3

@@ -11,8 +11,9 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillstone.operators.combining import stack
 from tillstone.operators.constraints import ENTRY_NO, apply_defaults, in_stored_form
-from tillstone.plans.shop import checks, loading, lookups, products, reports, transactions
+from tillstone.plans.shop import checks, loading, lookups, mart, products, reports, transactions
 from tillstone.plans.shop.schema import (
     CUSTOMERS,
     ORDER_ITEMS,
@@ -25,7 +26,7 @@ from tillstone.plans.shop.schema import (
     read_stored,
 )
 from tillstone.sources.database import Database
-from tillstone.sources.scratch import new_folder, unique_name
+from tillstone.sources.scratch import materialize, new_folder, unique_name
 
 _RUN_ID = "incoming"
 _CELL = ("table_name", ENTRY_NO, "column_name", "row_key")
@@ -177,6 +178,34 @@ def lookup_layout(spark: SparkSession, data_dir: str) -> DataFrame:
     return lookups.write_lookup_tables(spark, stored, new_folder(spark, "lookups"))
 
 
+def live_table_lookups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What six lookups find in the working tables once loaded, appended to and compacted.
+
+    The city looked up is that of the customer with the lowest id.
+    """
+    database = Database(spark, new_folder(spark, "shop"))
+    stored = _stored(spark, data_dir, lookups.LAYOUTS)
+    city = stored["customers"].agg(F.min_by("city", "customer_id")).first()[0]
+
+    def answers(stage: str) -> DataFrame:
+        found = lookups.live_lookups(database.snapshot(), city)
+        return materialize(found.select(F.lit(stage).alias("stage"), "*"))
+
+    loading.load_stored(database, stored)
+    loaded = answers("loaded")
+    loading.load_incoming(database, _logs(spark, data_dir, stored), _RUN_ID)
+    appended = answers("appended")
+    for name in stored:
+        database.compact(name)
+    database.reclaim()
+    return stack([loaded, appended, answers("compacted")])
+
+
+def sales_mart(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the flat sales table; its summary by month, state, category and status."""
+    return mart.write_sales_mart(trial_database(spark, data_dir), new_folder(spark, "mart"))
+
+
 # Checks
 
 
@@ -277,7 +306,14 @@ def place_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply the order transactions in turn; the outcome of each."""
     database = trial_database(spark, data_dir)
     logs = _logs(spark, data_dir, ["orders", "order_items"])
-    return transactions.place_orders(database, *logs.values(), _RUN_ID).drop("reason")
+    return transactions.place_orders(database, *logs.values(), _RUN_ID).drop("reason", "detail")
+
+
+def rollback_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Apply the order transactions in turn; the rolled-back ones and their rows per reason."""
+    logs = _logs(spark, data_dir, ["orders", "order_items"]).values()
+    outcomes = transactions.place_orders(trial_database(spark, data_dir), *logs, _RUN_ID)
+    return transactions.count_rollbacks(outcomes, *logs)
 
 
 def reduce_stock(spark: SparkSession, data_dir: str) -> DataFrame:

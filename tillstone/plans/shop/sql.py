@@ -416,6 +416,44 @@ DATABASE_LOAD = f"""{WITH_CHECKED}, {", ".join(map(_loaded, _IDS))}
 {" UNION ALL ".join(f"FROM sorted_{table}" for table in _IDS)}
 """
 
+_LOOKUPS = {
+    "city_customers": ("customers", "city = (SELECT arg_min(city, customer_id) FROM shop_customers)"),
+    "shop_state_cohort": ("customers", "state = 'Maharashtra' AND join_date::VARCHAR LIKE '2024-%'"),
+    "shop_costly_products": ("products", "category = 'Electronics' AND unit_price > 2000"),
+    "shop_delivered_orders": ("orders", "status = 'Delivered'"),
+    "shop_live_orders": (
+        "orders",
+        "order_date BETWEEN '2024-08-10' AND '2024-08-25' AND status <> 'Cancelled'",
+    ),
+    "shop_orders_since": ("orders", "order_date >= '2024-08-10'"),
+}
+
+LIVE_TABLE_LOOKUPS = f"{WITH_CHECKED}, {', '.join(map(_loaded, _IDS))}" + " UNION ALL ".join(
+    f"""
+    SELECT '{stage}' AS stage, '{name}' AS lookup, count(*) AS row_count,
+        coalesce(sum(id), 0)::DECIMAL(38, 0) AS id_sum
+    FROM (
+        SELECT {_IDS[table]} AS id FROM shop_{table} WHERE {condition}
+        UNION ALL
+        SELECT {_IDS[table]} FROM new_{table} JOIN sorted_{table} USING (entry_no)
+        WHERE verdict = 'accepted' AND '{stage}' <> 'loaded' AND {condition})
+    """
+    for stage in ("loaded", "appended", "compacted")
+    for name, (table, condition) in _LOOKUPS.items()
+)
+
+SALES_MART = """
+SELECT date_trunc('month', order_date)::DATE AS order_month, state, category, status,
+    count(*) AS item_count, count(DISTINCT order_id) AS order_count, sum(quantity)::BIGINT AS units,
+    sum(gross)::DECIMAL(38, 2) AS gross_amount,
+    sum(round(gross * (100 - coalesce(discount_pct, 0)) * 0.01, 2))::DECIMAL(38, 2) AS net_amount
+FROM (SELECT *, quantity * unit_price::DECIMAL(24, 2) AS gross FROM shop_order_items)
+    LEFT JOIN shop_orders USING (order_id)
+    LEFT JOIN shop_customers USING (customer_id)
+    LEFT JOIN shop_products USING (product_id)
+GROUP BY ALL
+"""
+
 APPEND_CUSTOMERS = _batch_verdicts("customers")
 
 APPEND_ORDERS = _batch_verdicts("orders")
