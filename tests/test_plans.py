@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 from datetime import date
+from unittest.mock import patch
 
 import pytest
 from pyspark.sql import functions as F
@@ -11,11 +12,14 @@ from pyspark.sql import functions as F
 from tests.support import bag, final_plan
 from tillstone.operators.changes import in_range_of
 from tillstone.plans.catalog import queries as catalog
+from tillstone.plans.shop import loading, reports
 from tillstone.plans.shop import queries as shop
 from tillstone.plans.shop.lookups import LAYOUTS
-from tillstone.plans.shop.schema import read_stored
+from tillstone.plans.shop.schema import read_log, read_stored
 from tillstone.plans.store import queries as store
+from tillstone.plans.store import sales
 from tillstone.session import fallback_settings
+from tillstone.sources.database import Database
 
 
 @pytest.fixture(autouse=True)
@@ -56,7 +60,7 @@ def test_history_outside_the_range_of_a_delivery_is_skipped_by_the_reader(spark,
 
 def test_a_csv_record_is_parsed_once_and_without_a_shuffle(spark, small_dir):
     plan = final_plan(catalog.csv_scan(spark, small_dir).where("rating > 4 AND discount > 10"))
-    assert plan.count("from_csv") == 1
+    assert plan.count("regexp_extract_all") == 1
     assert "Exchange" not in plan
 
 
@@ -73,6 +77,33 @@ def test_only_each_tasks_leaders_are_brought_together(spark, small_dir):
     assert re.search("WindowGroupLimit.*Partial", final_plan(store.top_products(spark, small_dir)))
 
 
+def test_totals_read_the_extract_twice_and_are_not_salted(spark, small_dir, as_if_large):
+    plan = final_plan(store.customer_totals(spark, small_dir))
+    assert plan.count("FileScan") == 2
+    assert "_lane" not in plan
+
+
+def test_only_the_winning_lines_are_deduplicated(spark, small_dir, as_if_large):
+    plan = final_plan(store.highest_line(spark, small_dir))
+    after_joins, before_joins = re.split(r"\w+Join", plan, maxsplit=1)
+    on_whole_lines = r"Aggregate\(keys?=\[[^]]*ship_mode"
+    assert re.search(on_whole_lines, after_joins)
+    assert not re.search(on_whole_lines, before_joins)
+
+
+@pytest.mark.parametrize(("job", "rankings"), [(store.report_run, 1), (shop.database_load, 0)])
+def test_no_job_samples_the_same_keys_or_ranks_twice(spark, small_dir, as_if_large, job, rankings):
+    frames = type(spark.range(0))
+    with (
+        patch.object(frames, "toArrow", autospec=True, side_effect=frames.toArrow) as fetches,
+        patch.object(sales, "global_rank", wraps=sales.global_rank) as ranks,
+    ):
+        job(spark, small_dir)
+    samples = [call.args[0].semanticHash() for call in fetches.call_args_list]
+    assert len(samples) == len(set(samples)) <= 8
+    assert ranks.call_count == rankings
+
+
 def test_status_summary_is_sorted_by_revenue(spark, small_dir):
     revenues = [row.total_revenue for row in shop.status_summary(spark, small_dir).collect()]
     assert revenues == sorted(revenues, reverse=True)
@@ -108,3 +139,30 @@ def test_a_lookup_by_city_skips_row_groups_although_no_folder_names_it(spark, me
     found = layout.read(spark, folder, city=city)
     assert bag(found) == bag(customers.where(F.col("city") == city))
     assert scanned(found, "numOutputRows") < customers.count() / 2
+
+
+def test_reports_skip_data_of_the_working_tables_at_every_stage(spark, medium_dir, tmp_path):
+    database = Database(spark, str(tmp_path))
+    stored = {name: read_stored(spark, medium_dir, name) for name in LAYOUTS}
+    logs = {name: read_log(spark, medium_dir, name) for name in LAYOUTS}
+    city = stored["customers"].first().city
+    stages = [
+        lambda: loading.load_stored(database, stored),
+        lambda: loading.load_incoming(database, logs, "july"),
+        lambda: [database.compact(name) for name in LAYOUTS],
+    ]
+    for stage in stages:
+        with fallback_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+            stage()
+        customers, products, orders = map(database.table, LAYOUTS)
+        for table, found in [
+            (customers, reports.city_customers(customers, city)),
+            (customers, reports.state_cohort(customers)),
+            (products, reports.costly_products(products)),
+            (orders, reports.orders_in_status(orders, "Cancelled")),
+            (orders, reports.live_orders(orders)),
+            (orders, reports.orders_since(orders, date(2025, 7, 20))),
+        ]:
+            assert scanned(found, "numOutputRows") < 0.7 * table.count()
+    database.reclaim()
+    assert not any(map(database.unused_folders, LAYOUTS))

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import assert_matches_sql, bag, frame
-from tillstone.plans.store import extract, loading, queries, reports, sql
+from tillstone.plans.store import extract, history, loading, queries, reports, sql
 from tillstone.plans.store.sales import Sales
 from tillstone.sources.database import Database
 from tillstone.sources.tables import read_table
@@ -93,6 +93,50 @@ def test_a_csv_extract_with_spreadsheet_headings_is_recognised(spark, tmp_path):
     assert tuple(row) == (7, date(2024, 3, 9), 1234, "Green")
 
 
+def test_a_folder_of_csv_files_with_missing_marks_and_line_breaks(spark, tmp_path):
+    header = ",".join(["Note", *extract.COLUMN_TYPES])
+    line = 'x,7,o1,2024-03-09,NA,Air,c1,#N/A,Home,X,Y,Z,,E,p1,Tea,Green,"Tin,\n1"" ",1.5E7,1,0,-1'
+    source = tmp_path / "delivery"
+    source.mkdir()
+    (source / "a.txt").write_text(f"{header}\n{line}\n{line}\n")
+    columns = ["ship_date", "customer_name", "postal_code", "product_name", "sales"]
+    expected = bag([(None, None, None, 'Tin,\n1" ', 15e6)] * 2)
+    assert bag(extract.read_extract(spark, str(source)).select(columns)) == expected
+
+    # These records are corrupted on purpose for the test.
+    faults = [("2024-03-09", "2024-02-30"), ("2024-03-09", "2024"), (",1,0,", ",1.5,0,"), ("x,", "")]
+    broken = [line.replace(*fault) for fault in faults]
+    (source / "b.txt").write_text("\n".join([header, *broken]))
+    with pytest.raises(ValueError, match="unreadable record in .*b.txt"):
+        extract.read_extract(spark, str(source))
+    for _ in range(2):
+        loaded = extract.load_csv_extract(spark, str(source), str(tmp_path / "out"))
+    assert bag(loaded.quarantine.select("rejected_text")) == bag(zip(broken))
+    assert bag(extract.read_extract(spark, f"{tmp_path}/out/extract").select(columns)) == expected
+
+
+def test_a_late_order_splits_a_version_and_a_replay_changes_nothing(spark, tmp_path):
+    def delivery(*lines):
+        rows = [
+            {"row_id": number, "customer_id": "c", "order_date": date(2024, 1, day), "city": city}
+            for number, day, city in lines
+        ]
+        return frame(spark, extract.EXTRACT_SCHEMA, rows)
+
+    database = Database(spark, str(tmp_path))
+    first, late = delivery((1, 1, "A"), (2, 9, "A"), (3, 5, "A")), delivery((4, 5, None), (1, 1, "A"))
+    assert history.merge_history(database, first).count() == 1
+    for rows in (late, first):
+        versions = history.merge_history(database, rows)
+        assert bag(versions.select("version_no", "city", "valid_to", "line_count")) == bag(
+            [(1, "A", date(2024, 1, 5), 1), (2, None, date(2024, 1, 9), 2), (3, "A", None, 1)]
+        )
+    days = [("c", date(2024, 1, day)) for day in (1, 4, 5, 5, 30)] + [("c", None), ("d", date.max)]
+    lines = frame(spark, "customer_id string, order_date date", days)
+    found = history.with_details_at_order(lines, versions).select(*lines.columns, "version_no")
+    assert bag(found) == bag((*day, n) for day, n in zip(days, [1, 1, 2, 2, 3, None, None]))
+
+
 def test_missing_and_ambiguous_headings_are_errors(spark, odd_dir):
     raw = read_table(spark, odd_dir, "store_raw")
     with pytest.raises(ValueError, match="profit"):

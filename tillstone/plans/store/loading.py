@@ -14,6 +14,7 @@ from tillstone.plans.store.extract import (
     split,
     standardize,
     table_schema,
+    with_load_time,
 )
 from tillstone.session import run_concurrently
 from tillstone.sources.database import Database, Snapshot
@@ -82,9 +83,7 @@ def merge_current_customers(database: Database, raw: DataFrame) -> DataFrame:
     The latest row wins: by order date, then load time, then line number. The table keeps those
     three, so deliveries can come in any order and a late old order never overwrites a newer one.
     """
-    delivery = standardize(raw).withColumnRenamed("order_date", "last_order_date")
-    if LOADED_AT not in delivery.columns:
-        delivery = delivery.withColumn(LOADED_AT, F.lit(None).cast("timestamp_ntz"))
+    delivery = with_load_time(standardize(raw)).withColumnRenamed("order_date", "last_order_date")
     rows = delivery.dropna(subset="customer_id").select(*TABLE_COLUMNS["customers"], *_RECENCY)
     snapshot = database.snapshot()
     if CURRENT_CUSTOMERS in snapshot:

@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillstone.plans.store import behaviour, estimates, extract, identity, loading, reports
+from tillstone.plans.store import behaviour, estimates, extract, history, identity, loading, reports
 from tillstone.plans.store.sales import Sales
 from tillstone.sources.database import Database
 from tillstone.sources.scratch import new_folder, unique_name
@@ -89,6 +89,16 @@ def current_customers(
     return loading.merge_current_customers(database, second)
 
 
+def customer_history(
+    spark: SparkSession, data_dir: str, second_from: str = SECOND_DELIVERY_FROM
+) -> DataFrame:
+    """Merge the earlier and then the later rows; each id's names and addresses as dated versions."""
+    first, second = _two_deliveries(_raw(spark, data_dir), second_from)
+    database = Database(spark, new_folder(spark, "store"))
+    history.merge_history(database, first)
+    return history.merge_history(database, second)
+
+
 # Reports
 
 

@@ -16,7 +16,7 @@ from tillstone.functions.money import exact, shown, to_cents
 from tillstone.operators.averages import Mean
 from tillstone.operators.joins import lookup
 from tillstone.operators.profiling import row_counts
-from tillstone.operators.ranking import global_rank, number_rows, rows_at_group_max, top_ranks
+from tillstone.operators.ranking import number_rows, rows_at_group_max, top_ranks
 from tillstone.plans.store.loading import load_extract
 from tillstone.plans.store.sales import CUSTOMER, Sales, known_sales
 from tillstone.sources.database import Database
@@ -32,11 +32,14 @@ def lines_above_average(sales: Sales) -> DataFrame:
 
 
 def highest_line(sales: Sales) -> DataFrame:
-    """Each customer's largest line, with all that tie for it, by customer id."""
-    priced = sales.lines.select("id", "customer_id", "order_id", known_sales().alias("sales"))
-    highest = rows_at_group_max(priced, ["customer_id"], "sales", sales.line_rows)
-    named = sales.name_each(highest).withColumnRenamed("sales", "highest_sale")
-    return named.orderBy(*CUSTOMER, "id").select(*CUSTOMER, "order_id", "highest_sale")
+    """Each customer's largest line, with all that tie for it, by customer id.
+
+    Repeats cannot change a maximum, so only the lines that reach it are deduplicated.
+    """
+    maxima = sales.line_rows.groupBy("customer_id").agg(F.max(known_sales()).alias("sales"))
+    winners = lookup(sales.line_rows, sales.with_names(maxima), ["customer_id", "sales"]).distinct()
+    highest_sale = F.col("sales").alias("highest_sale")
+    return winners.orderBy(*CUSTOMER, "id").select(*CUSTOMER, "order_id", highest_sale)
 
 
 def line_numbers(sales: Sales) -> DataFrame:
@@ -105,13 +108,13 @@ def above_average_customers(sales: Sales) -> DataFrame:
 
 def customer_rank(sales: Sales) -> DataFrame:
     """Every customer's rank by total; those without a total share the last one."""
-    return _ranked(sales).select(*CUSTOMER, _total_sales(), "sales_rank")
+    return sales.ranking().select(*CUSTOMER, _total_sales(), "sales_rank")
 
 
 def leaderboard(sales: Sales) -> DataFrame:
     """All customer names in rank order, with their unrounded totals."""
     total = F.col("total").cast("double").alias("total_sales")
-    in_order = _ranked(sales).orderBy("sales_rank", *CUSTOMER)
+    in_order = sales.ranking().orderBy("sales_rank", *CUSTOMER)
     return in_order.select("customer_name", total, "sales_rank")
 
 
@@ -190,13 +193,14 @@ REPORTS: dict[str, Callable[[Sales], DataFrame]] = {
 def run_reports(raw: DataFrame, output: str) -> DataFrame:
     """Split an extract into ``output/tables`` and write every report to ``output/reports``.
 
-    The lines are summed once for all reports. Returns the row count of each.
+    Lines are summed and customers ranked once for all reports. Returns the row count of each.
     """
     spark = raw.sparkSession
     tables = load_extract(Database(spark, f"{output}/tables"), raw)
     sales = Sales(tables.table("orders"), tables.table("customers"))
     sales.accounts(keep=True)
     sales.customers(keep=True)
+    sales.ranking(keep=True)
     builders = {name: partial(report, sales) for name, report in REPORTS.items()}
     return row_counts(write_reports(spark, builders, f"{output}/reports"), "report")
 
@@ -214,10 +218,6 @@ def _orders(lines: DataFrame) -> DataFrame:
     )
 
 
-def _ranked(sales: Sales) -> DataFrame:
-    return global_rank(sales.customers().select(*CUSTOMER, "total"), "total", "sales_rank")
-
-
 def _is_above_mean_account(sales: Sales) -> Column:
     """The mean counts each id once, and the lines without a customer as one more account."""
     total = F.col("total")

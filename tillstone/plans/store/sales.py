@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from tillstone.functions.money import exact
 from tillstone.operators.joins import lookup
-from tillstone.plans.store.extract import split
+from tillstone.operators.ranking import global_rank
+from tillstone.plans.store.extract import project, split
 from tillstone.sources.scratch import materialize
 
 CUSTOMER = ("customer_id", "customer_name")
@@ -48,18 +49,18 @@ class Sales:
     def __init__(
         self, lines: DataFrame, customer_rows: DataFrame, line_rows: DataFrame | None = None
     ) -> None:
-        """Take the split tables. If ``lines`` is derived, ``line_rows`` is what it comes from."""
+        """Take the split tables. ``line_rows`` are the lines before repeats were removed."""
         self.lines = lines
         self.line_rows = lines if line_rows is None else line_rows
-        self._customer_rows = customer_rows
         self._names = customer_rows.select(*CUSTOMER).dropna(subset="customer_id").distinct()
         self._kept_accounts: DataFrame | None = None
         self._kept_customers: DataFrame | None = None
+        self._kept_ranking: DataFrame | None = None
 
     @classmethod
     def from_extract(cls, extract: DataFrame) -> Sales:
         """Sales as found in the flat extract, where a line may have been delivered many times."""
-        return cls(split(extract, "orders"), extract, extract)
+        return cls(split(extract, "orders"), extract, project(extract, "orders"))
 
     def accounts(self, keep: bool = False) -> DataFrame:
         """The ``account_totals`` of the lines.
@@ -82,9 +83,21 @@ class Sales:
             customers = self._kept_customers = materialize(customers)
         return customers
 
+    def ranking(self, keep: bool = False) -> DataFrame:
+        """Each customer's ``total`` and ``sales_rank``; ``keep`` is as in ``accounts``."""
+        if self._kept_ranking is not None:
+            return self._kept_ranking
+        ranking = global_rank(self.customers().select(*CUSTOMER, "total"), "total", "sales_rank")
+        if keep:
+            ranking = self._kept_ranking = materialize(ranking)
+        return ranking
+
     def with_names(self, per_id: DataFrame) -> DataFrame:
-        """A table with one row per id, repeated for each of the id's names."""
-        return lookup(self._names, per_id, "customer_id", sample_from=self._customer_rows)
+        """A table with one row per id, repeated for each of the id's names.
+
+        Both sides are aggregated, so an id with very many lines is no hot key here.
+        """
+        return self._names.join(per_id, "customer_id")
 
     def name_each(self, rows: DataFrame) -> DataFrame:
         """Lines or orders, of which one id may have very many, repeated for each of its names."""

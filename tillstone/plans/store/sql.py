@@ -94,6 +94,30 @@ QUALIFY row_number() OVER (
         country DESC, city DESC, state DESC, postal_code DESC, region DESC) = 1
 """
 
+CUSTOMER_HISTORY = f"""
+WITH days AS (
+    SELECT {_TABLE_COLUMNS["customers"]}, order_date AS valid_from,
+        row({_TABLE_COLUMNS["customers"]}) AS details
+    FROM store_raw
+    WHERE customer_id IS NOT NULL AND order_date IS NOT NULL
+    QUALIFY row_number() OVER (
+        PARTITION BY customer_id, order_date
+        ORDER BY loaded_at DESC, row_id DESC, customer_name DESC, segment DESC, country DESC,
+            city DESC, state DESC, postal_code DESC, region DESC) = 1),
+changes AS (
+    FROM days
+    QUALIFY details IS DISTINCT FROM lag(details) OVER (
+        PARTITION BY customer_id ORDER BY valid_from)),
+versions AS (
+    SELECT customer_id, row_number() OVER in_order AS version_no, * EXCLUDE (customer_id, details),
+        lead(valid_from) OVER in_order AS valid_to
+    FROM changes WINDOW in_order AS (PARTITION BY customer_id ORDER BY valid_from))
+SELECT versions.*, count(*) AS line_count
+FROM versions JOIN ({SPLIT_ORDERS}) USING (customer_id)
+WHERE order_date >= valid_from AND (order_date >= valid_to) IS NOT TRUE
+GROUP BY ALL
+"""
+
 LINES_ABOVE_AVERAGE = f"""{WITH_SALES}
 SELECT lines.* EXCLUDE (amount, known_sales), (SELECT avg_sales FROM mean_line) AS avg_sales
 FROM lines
