@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
 
 from tests.odd_tables import CSV_HEADER
@@ -24,6 +26,20 @@ def test_catalog_commands(spark, tmp_path, capsys):
     assert spark.read.csv(f"{tmp_path}/out/listings", header=True).first().total_amount == "30.0"
 
 
+def test_head_and_tail_follow_the_order_of_files_and_records(spark, tmp_path, capsys):
+    source = tmp_path / "scraped"
+    source.mkdir()
+    for name, titles in {"b": ["Jug", "Pot"], "a": ["Mug", "Cup"]}.items():
+        listings = (f"1,{title},,mugs,4.5,3,10,,10,,,,," for title in titles)
+        (source / name).write_text("\n".join([CSV_HEADER, *listings, "stray"]))
+    run("csv-ends", source, "--rows", 1)
+    shown = re.findall(r"(head|tail).*(Mug|Cup|Jug|Pot)", capsys.readouterr().out)
+    assert shown == [("head", "Mug"), ("tail", "Pot")]
+    run("catalog-report", source, tmp_path / "out", "--rows", 1, "--rating-above", 4.5)
+    assert spark.read.parquet(f"{tmp_path}/out/catalog_tail").first().title == "Pot"
+    assert spark.read.parquet(f"{tmp_path}/out/catalog_high_rating").isEmpty()
+
+
 def test_shop_commands_share_one_database(spark, small_dir, odd_dir, tmp_path):
     shop = unique_name("shop")
     customers, feed, orders, items = (
@@ -42,6 +58,9 @@ def test_shop_commands_share_one_database(spark, small_dir, odd_dir, tmp_path):
     run("stream-daily-status", orders, shop)
     run("stream-match-items", orders, items, shop)
     run("compact", shop, "orders")
+    run("unused-folders", shop, "orders")
+    run("shop-find", shop, "--city", "Aville")
+    run("shop-sales-mart", shop, tmp_path / "mart")
     run("shop-lookups", shop, tmp_path / "lookups")
     run("shop-report", shop, tmp_path / "reports", "--category", "Kites", "--price-above", "0")
 
@@ -57,12 +76,14 @@ def test_store_commands(spark, small_dir, tmp_path):
     database = (store, "--location", tmp_path / "base")
     for command in ("store-load", "store-add-delivery", "store-current-customers"):
         run(command, extract, *database)
+    run("store-customer-history", extract, *database)
     run("stream-customer-totals", extract, *database)
     run("store-insights", extract, tmp_path)
     run("store-report", extract, tmp_path / "run")
 
     written = {
         store_sql.SPLIT_ORDERS: spark.table(f"{store}.orders"),
+        store_sql.CUSTOMER_HISTORY: spark.table(f"{store}.customer_history"),
         stream_sql.CUSTOMER_TOTALS: spark.table(f"{store}.customer_totals"),
         store_sql.CUSTOMER_INSIGHTS: spark.read.parquet(f"{tmp_path}/customer_insights"),
         store_sql.LEADERBOARD: spark.read.parquet(f"{tmp_path}/run/reports/store_leaderboard"),

@@ -4,46 +4,63 @@ from __future__ import annotations
 
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
-from dataclasses import asdict
+from dataclasses import asdict, replace
 from datetime import date
+from typing import TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tillstone.operators.profiling import null_counts, shape
-from tillstone.plans.catalog import listings
+from tillstone.operators.profiling import null_counts, row_counts, shape
+from tillstone.plans.catalog import exploration, listings
 from tillstone.plans.catalog.export import export_clean_catalog
-from tillstone.plans.shop import checks, lookups, products, schema, transactions
+from tillstone.plans.shop import checks, lookups, mart, products, schema, transactions
 from tillstone.plans.shop import loading as shop_loading
 from tillstone.plans.shop import reports as shop_reports
-from tillstone.plans.store import extract
+from tillstone.plans.store import extract, history
 from tillstone.plans.store import loading as store_loading
 from tillstone.plans.store import reports as store_reports
 from tillstone.session import build_session
 from tillstone.sources import csv
 from tillstone.sources.csv_records import FILE_NAME, RECORD_NO
 from tillstone.sources.database import Database
+from tillstone.sources.scratch import materialize
 from tillstone.streaming import catalog as catalog_stream
 from tillstone.streaming import shop as shop_stream
 from tillstone.streaming import store as store_stream
+from tillstone.streaming.current import Upkeep
 from tillstone.streaming.runtime import read_arrivals
 
 Job = Callable[[SparkSession, Namespace], DataFrame | StreamingQuery]
-
-_REPORT_OPTIONS = {
-    "--" + name.replace("_", "-"): {
-        "type": date.fromisoformat if isinstance(usual, date) else type(usual),
-        "default": usual,
-        "help": f"default: {usual}",
+Parameters = TypeVar("Parameters")
+
+
+def _options(usual: Parameters) -> dict[str, dict]:
+    """One option for each field of a dataclass of parameters."""
+    return {
+        "--" + name.replace("_", "-"): {
+            "type": date.fromisoformat if isinstance(value, date) else type(value),
+            "default": value,
+            "help": f"default: {value}",
+        }
+        for name, value in asdict(usual).items()
     }
-    for name, usual in asdict(shop_reports.USUAL).items()
-}
+
+
+def _given(usual: Parameters, args: Namespace) -> Parameters:
+    return replace(usual, **{name: getattr(args, name) for name in asdict(usual)})
+
+
+_REPORT_OPTIONS = _options(shop_reports.USUAL)
+_EXPLORATION_OPTIONS = _options(exploration.USUAL)
 
 _ARGUMENTS = {
+    **_REPORT_OPTIONS,
+    **_EXPLORATION_OPTIONS,
     "source": {"help": "the file or folder to read"},
     "input": {"help": "folder of shop_<table>.parquet and incoming_<table>.parquet"},
-    "extract": {"help": "the sales extract: Parquet, or headed CSV if the path ends in .csv"},
+    "extract": {"help": "the sales extract: a file or folder of Parquet or headed CSV"},
     "orders": {"help": "Parquet log of incoming orders"},
     "items": {"help": "Parquet log of incoming order items"},
     "log": {"help": "Parquet log of incoming rows"},
@@ -58,13 +75,18 @@ _ARGUMENTS = {
     "--single-line": {
         "action": "store_false",
         "dest": "multiline",
-        "help": "no field holds a line break, which makes large files cheaper to read",
+        "help": "take every line as a record, whatever its quotes",
     },
     "--where": {"required": True, "help": "SQL condition that picks the rows"},
     "--set": {"required": True, "action": "append", "metavar": "COLUMN=SQL"},
     "--every": {"help": "keep running at this interval, such as '1 minute'; default: catch up"},
     "--files-per-increment": {"type": int, "help": "take at most this many new files at a time"},
-    **_REPORT_OPTIONS,
+    "--retained-commits": {
+        "type": int,
+        "default": Upkeep.retained_commits,
+        "help": "keep merged folders for readers during so many further commits",
+    },
+    "--city": {"required": True, "help": "the city whose customers to look up"},
 }
 _DATABASE = ("namespace", "--location")
 _CHANGE = (*_DATABASE, "--run-id")
@@ -111,6 +133,20 @@ def csv_profile(spark: SparkSession, args: Namespace) -> DataFrame:
     return null_counts(rows.drop(FILE_NAME, RECORD_NO))
 
 
+@_command("source", "--rows", "--single-line")
+def csv_ends(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Show the head and the tail of any headed CSV files, taken in the order of their names."""
+    rows = csv.readable_rows(csv.read_csv(spark, args.source, multiline=args.multiline))
+    ends = listings.head_and_tail(materialize(rows), [FILE_NAME, RECORD_NO], args.rows)
+    return ends.drop(FILE_NAME, RECORD_NO)
+
+
+@_command("source", "output", *_EXPLORATION_OPTIONS)
+def catalog_report(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Write all catalog reports and the cleaned CSV from one folder of CSV files."""
+    return exploration.run_reports(spark, args.source, args.output, _given(exploration.USUAL, args))
+
+
 @_command("source", "output", "--quantity", "--single-line")
 def catalog_clean(spark: SparkSession, args: Namespace) -> DataFrame:
     """Turn scraped CSV files into a cleaned CSV, a quarantine and a profile."""
@@ -148,7 +184,7 @@ def shop_place_orders(spark: SparkSession, args: Namespace) -> DataFrame:
     """Apply order transactions in turn: add orders and items and reduce stock."""
     orders, items = _log(spark, args.orders, "orders"), _log(spark, args.items, "order_items")
     outcomes = transactions.place_orders(_database(spark, args), orders, items, args.run_id)
-    return _tally(outcomes, "is_committed")
+    return _tally(outcomes, "is_committed", "reason")
 
 
 @_command(*_CHANGE, "items")
@@ -178,11 +214,23 @@ def shop_update_products(spark: SparkSession, args: Namespace) -> DataFrame:
 @_command(*_DATABASE, "output", *_REPORT_OPTIONS)
 def shop_report(spark: SparkSession, args: Namespace) -> DataFrame:
     """Write all shop reports from one state of the database."""
-    given = {name: getattr(args, name) for name in asdict(shop_reports.USUAL)}
-    parameters = shop_reports.ReportParameters(**given)
+    parameters = _given(shop_reports.USUAL, args)
     return shop_reports.run_reports(_database(spark, args), args.output, parameters)
 
 
+@_command(*_DATABASE, "output")
+def shop_sales_mart(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Write one flat sales table and its monthly summary from one state of the database."""
+    return shape(mart.write_sales_mart(_database(spark, args), args.output))
+
+
+@_command(*_DATABASE, "--city", *_REPORT_OPTIONS)
+def shop_find(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Count what lookups by city, state, category, status and date find in the working tables."""
+    snapshot = _database(spark, args).snapshot()
+    return lookups.live_lookups(snapshot, args.city, _given(shop_reports.USUAL, args))
+
+
 @_command(*_DATABASE, "output")
 def shop_lookups(spark: SparkSession, args: Namespace) -> DataFrame:
     """Write copies of the tables arranged for lookups by place, category, status and date."""
@@ -192,6 +240,13 @@ def shop_lookups(spark: SparkSession, args: Namespace) -> DataFrame:
     return _tally(values, "table_name", "column_name")
 
 
+@_command("source", "output", "--date-format")
+def store_csv_load(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Load CSV files of the sales extract into a typed table, setting unreadable records aside."""
+    loaded = extract.load_csv_extract(spark, args.source, args.output, args.date_format)
+    return row_counts(loaded._asdict(), "folder")
+
+
 @_command(*_EXTRACT, *_DATABASE)
 def store_load(spark: SparkSession, args: Namespace) -> DataFrame:
     """Split a whole sales extract into customer, order-line and product tables."""
@@ -212,6 +267,12 @@ def store_current_customers(spark: SparkSession, args: Namespace) -> DataFrame:
     return shape(store_loading.merge_current_customers(database, _extract(spark, args)))
 
 
+@_command(*_EXTRACT, *_DATABASE)
+def store_customer_history(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Merge a delivery into the dated versions of each customer's name and address."""
+    return shape(history.merge_history(_database(spark, args), _extract(spark, args)))
+
+
 @_command(*_EXTRACT, "output")
 def store_report(spark: SparkSession, args: Namespace) -> DataFrame:
     """Split a sales extract and write all customer reports."""
@@ -231,18 +292,20 @@ def stream_catalog_clean(spark: SparkSession, args: Namespace) -> StreamingQuery
     return catalog_stream.clean_listings(arrivals, args.output, args.quantity, args.every)
 
 
-@_command("source", *_DATABASE, *_STREAM)
+@_command("source", *_DATABASE, *_STREAM, "--retained-commits")
 def stream_customer_totals(spark: SparkSession, args: Namespace) -> StreamingQuery:
     """Keep customer totals current as Parquet files of the sales extract arrive."""
     arrivals = read_arrivals(spark, args.source, extract.EXTRACT_SCHEMA, args.files_per_increment)
-    return store_stream.track_customer_totals(arrivals, _database(spark, args), args.every)
+    upkeep = Upkeep(retained_commits=args.retained_commits)
+    return store_stream.track_customer_totals(arrivals, _database(spark, args), args.every, upkeep)
 
 
-@_command("orders", *_DATABASE, *_STREAM)
+@_command("orders", *_DATABASE, *_STREAM, "--retained-commits")
 def stream_daily_status(spark: SparkSession, args: Namespace) -> StreamingQuery:
     """Keep the number and value of arriving orders per day and status current."""
     orders = _log_stream(spark, args, args.orders, "orders")
-    return shop_stream.track_daily_status(orders, _database(spark, args), args.every)
+    upkeep = Upkeep(retained_commits=args.retained_commits)
+    return shop_stream.track_daily_status(orders, _database(spark, args), args.every, upkeep)
 
 
 @_command("orders", *_DATABASE, *_STREAM)
@@ -266,6 +329,13 @@ def compact(spark: SparkSession, args: Namespace) -> DataFrame:
     return shape(_database(spark, args).compact(args.table).table(args.table))
 
 
+@_command(*_DATABASE, "table")
+def unused_folders(spark: SparkSession, args: Namespace) -> DataFrame:
+    """List the folders of a table that its latest commit does not use; delete nothing."""
+    folders = _database(spark, args).unused_folders(args.table)
+    return spark.createDataFrame(zip(folders), "folder string")
+
+
 def build_parser() -> ArgumentParser:
     """The parser of all commands."""
     parser = ArgumentParser(prog="tillstone", description="Retail data jobs on Apache Spark.")
