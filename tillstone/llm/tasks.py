@@ -47,8 +47,12 @@ def per_text(
     shared = share(spark, compute)
 
     def in_portions(*arrays: pa.Array) -> pa.Array:
-        parts = text_portions(arrays[0])
-        return pa.concat_arrays([shared.value(*(a[part] for a in arrays)) for part in parts])
+        results = []
+        for part in text_portions(arrays[0]):
+            results.append(shared.value(*(array[part] for array in arrays)))
+            # Arrow would otherwise hold on to a hundred megabytes in every worker.
+            pa.default_memory_pool().release_unused()
+        return pa.concat_arrays(results)
 
     # The mark keeps Spark from copying the call into a later filter and so making it twice.
     return F.arrow_udf(in_portions, result_type).asNondeterministic()(*columns)

@@ -14,9 +14,12 @@ from pyspark.sql import functions as F
 
 from tillstone.llm.encoding import Encoder
 from tillstone.llm.tasks import per_text
-from tillstone.operators.slicing import in_slices, running_totals
+from tillstone.operators.slicing import SLICE, running_totals
 from tillstone.sources.scratch import materialize
 
+# Sums run within slices of so many lengths, and the slices then pass on their totals.
+_SLICE_WIDTH = 1024
+
 
 def count_tokens(docs: DataFrame, encoder: Encoder, output: str = "n_tokens") -> DataFrame:
     """Add the encoded length of the whole ``text``, replacing any column of that name.
@@ -91,8 +94,8 @@ def _with_suffix_sums(counts: DataFrame) -> DataFrame:
     length, documents = F.col("length"), F.col("documents")
     amounts = {"longer_documents": documents, "longer_tokens": documents * length}
     all_documents, all_tokens = map(_long, counts.agg(*map(F.sum, amounts.values())).first())
-    longest_first = [length.desc()]
-    summed = running_totals(in_slices(counts, longest_first), [], longest_first, amounts)
+    sliced = counts.withColumn(SLICE, -F.floor(length / _SLICE_WIDTH))
+    summed = running_totals(sliced, [], [length.desc()], amounts)
     longer_documents, longer_tokens = map(F.col, amounts)
     return summed.select(
         "length",
