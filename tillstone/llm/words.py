@@ -7,7 +7,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 
-from tillstone.llm.arrays import byte_strings, flat_bytes, scramble
+from tillstone.llm.arrays import byte_strings, flat_bytes, ranges, scramble
 
 # Maps A-Z to a-z, and to zero every ASCII byte that is neither a letter nor a digit.
 _FOLD = bytes(byte if byte > 0x7F or chr(byte).isalnum() else 0 for byte in range(256)).lower()
@@ -69,11 +69,9 @@ def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.nd
     blocks = eight_bytes_from(data)
     sizes = ends - starts
     hashes = scramble(blocks[starts] & _LOW_BYTES[np.minimum(sizes, 8)])
-    done = 8
-    longer = np.flatnonzero(sizes > done)
-    while len(longer):
-        left = sizes[longer] - done
-        block = blocks[starts[longer] + done] & _LOW_BYTES[np.minimum(left, 8)]
-        hashes[longer] = scramble(hashes[longer] ^ block)
-        longer, done = longer[left > 8], done + 8
+    longer = np.flatnonzero(sizes > 8)
+    counts = (sizes[longer] - 1) // 8
+    spans, offsets = np.repeat(longer, counts), 8 * ranges(1, counts)
+    later = blocks[starts[spans] + offsets] & _LOW_BYTES[np.minimum(sizes[spans] - offsets, 8)]
+    np.add.at(hashes, spans, scramble(later ^ scramble(offsets)))
     return hashes
