@@ -21,8 +21,8 @@ ODD_TEXTS = [
     "!!! ... 42",
     "one",
     "Two WORDS",
-    "NUL\x00inside \x1f and odd spaces \u0085 here",
-    "ÉCOLE école İstanbul straße 東京 😀 é",
+    "NUL\x00inside \x1f and\u00a0odd\u2003spaces \u0085 here",
+    "ÉCOLE école İstanbul straße 東京 😀 e\u0301",
 ]
 
 

@@ -32,7 +32,8 @@ def passages_by_trial(text: str | None, item: str | None, size: int, slop: int)
         for start in range(len(words)):
             for end in range(start + len(window), min(start + len(window) + slop, len(words)) + 1):
                 span = words[start:end]
-                if holds(span, window) and not (holds(span[1:], window) or holds(span[:-1], window)):
+                is_loose = holds(span[1:], window) or holds(span[:-1], window)
+                if holds(span, window) and not is_loose:
                     hit.update(range(start, end))
     starts = sorted(place for place in hit if place - 1 not in hit)
     return list(zip(starts, sorted(place + 1 for place in hit if place + 1 not in hit)))
@@ -40,8 +41,8 @@ def passages_by_trial(text: str | None, item: str | None, size: int, slop: int)
 
 @pytest.fixture(scope="module")
 def crowded(spark, tmp_path_factory):
-    random = Random(0)
-    texts = [prose(random, ["a", "a", "B", "b,", "c", "dé"], random.randint(0, 30)) for _ in range(40)]
+    random, words = Random(0), ["a", "a", "B", "b,", "c", "dé"]
+    texts = [prose(random, words, random.randint(0, 30)) for _ in range(40)]
     rows, folder = with_odd_rows(texts), str(tmp_path_factory.mktemp("index") / "postings")
     PositionalIndex.build(documents(spark, rows), folder, segment_bytes=300)
     return rows, PositionalIndex.open(spark, folder)
@@ -50,8 +51,8 @@ def crowded(spark, tmp_path_factory):
 @pytest.mark.parametrize(("window", "slop"), [(1, 0), (4, 0), (13, 0), (3, 1), (5, 3)])
 def test_phrase_and_proximity_matches_are_exact(spark, crowded, window, slop):
     rows, index = crowded
-    random = Random(window)
-    texts = [prose(random, ["a", "b", "c", "DÉ", "dé"], length) for length in (1, 2, 3, 4, 6, 9, 20)]
+    random, words = Random(window), ["a", "b", "c", "DÉ", "dé"]
+    texts = [prose(random, words, length) for length in (1, 2, 3, 4, 6, 9, 20)]
     items = list(enumerate([*texts, rows[3][1], "a a a", "two words", "absent", "", None]))
     expected = [
         (doc_id, str(item_id), *passage)

@@ -18,7 +18,7 @@ PAGES = "page_id bigint, url string, html string"
 
 SPACING = {
     "  one \n two<b> three </b> <i>fo</i>ur ": "one two three four",
-    "<h1>Head</h1><p>one</p><p></p><p>two</p><div>a</div><div>b</div>": "Head\n\none\n\ntwo\n\na\nb",
+    "<h1>Top</h1><p>one</p><p></p><p>two</p><div>a</div><div>b</div>": "Top\n\none\n\ntwo\n\na\nb",
     "a<br>b<br><br>c<br><hr>d": "a\nb\n\nc\n\nd",
     "x<pre>\n a  b\n\n  c\n</pre>y": "x\n\n a  b\n\n  c\n\ny",
     '<span style="white-space: pre">a  b</span>': "a  b",
@@ -52,7 +52,9 @@ VISIBILITY = {
     "<style>@media print{.x{display:none}} /* .x{display:none} */</style><i class=x>a": "a",
 }
 LISTS = {
-    "<ul><li>a<li>b<ol><li>c<li>d<br>e</ol><li>f</ul>g": "- a\n- b\n  1. c\n  2. d\n     e\n- f\n\ng",
+    "<ul><li>a<li>b<ol><li>c<li>d<br>e</ol><li>f</ul>g": (
+        "- a\n- b\n  1. c\n  2. d\n     e\n- f\n\ng"
+    ),
     "<ol start=9><li>a<li hidden>x<li>b<li value=20>c<li>d": "9. a\n10. b\n20. c\n21. d",
     "<ol reversed><li>a<li>b</ol>": "2. a\n1. b",
     "<ul><li><li><ul><li><p>a</ul></ul>b": "- - a\n\nb",
@@ -63,16 +65,18 @@ TABLES = {
     "<table><td colspan=2>wide cell<td>z<tr><td>a<td>b<td>c": "wide cell  z\na  b       c",
     "<table><td rowspan=2>tall<td>a<tr><td>b<tr><td>c<td>d": "tall  a\n      b\nc     d",
     "<table><td>a<br>bbb<td>c<tr><td><td>d": "a    c\nbbb\n     d",
-    "<table><td>東京<td>a<tr><td>é<td>b": "東京  a\né     b",
+    "<table><td>東京<td>a<tr><td>e\u0301<td>b": "東京  a\ne\u0301     b",
     "<table><tfoot><td>f<tbody><td>b<thead><td>h</thead><caption>c</table>": "c\nh\nb\nf",
     "<table>stray<tr hidden><td>x<tr><td hidden>y<td>a</table>": "stray\n\na",
     "<table><td><table><td>a<td>b<tr><td>cc<td>d</table><td>e</table>": "a   b  e\ncc  d",
 }
+CASES = SPACING | REPAIRS | VISIBILITY | LISTS | TABLES
 TAGS = "p div b a li ul ol dd table tr td tbody caption h1 pre br svg option button span".split()
+NESTING = ["<div>", "<ul><li>", "<b></i>", "<table><td colspan=999 rowspan=999>"]
 MARKUP = st.sampled_from([form.format(tag) for tag in TAGS for form in ("<{}>", "</{}>")])
 
 
-@pytest.mark.parametrize(("html", "text"), (SPACING | REPAIRS | VISIBILITY | LISTS | TABLES).items())
+@pytest.mark.parametrize(("html", "text"), CASES.items())
 def test_rendering(html, text):
     assert render(parse(html)) == text
 
@@ -84,10 +88,7 @@ def test_no_jumble_of_tags_loses_or_repeats_a_word(parts):
     assert sorted(re.findall(r"w\d+", render(parse(html)))) == sorted(re.findall(r"w\d+", html))
 
 
-@pytest.mark.parametrize(
-    "unit",
-    ["<div>", "<ul><li>", "<b></i>", "<table><td colspan=999 rowspan=999>", "<td>", "&#" + "9" * 200],
-)
+@pytest.mark.parametrize("unit", [*NESTING, "<td>", "&#" + "9" * 200])
 def test_huge_and_deep_pages_stay_whole_and_in_proportion(unit):
     count = 300 if "table" in unit else 20_000
     html = "<table><td>" + f"{unit} word " * count

@@ -51,7 +51,8 @@ def test_a_text_in_one_language_gets_no_second(model, language, length):
 
 
 @pytest.mark.parametrize(
-    "lengths", [{"aa": 700, "bb": 300}, {"cc": 500, "aa": 300, "bb": 200}, {"bb": 20_000, "cc": 400}]
+    "lengths",
+    [{"aa": 700, "bb": 300}, {"cc": 500, "aa": 300, "bb": 200}, {"bb": 20_000, "cc": 400}],
 )
 def test_proportions_are_recovered_largest_first(model, lengths):
     parts = {language: speak(language, length, 101) for language, length in lengths.items()}
@@ -71,7 +72,7 @@ def test_equally_likely_languages_go_by_name(spark):
 
 
 def test_only_texts_without_a_letter_are_undetermined(spark, model):
-    rows = with_odd_rows([speak("bb", 30, 104), "́", "²½"])
+    rows = with_odd_rows([speak("bb", 30, 104), "\u0301", "²½"])
     found = identify_languages(documents(spark, rows), model)
     assert bag(found.select("doc_id", "text")) == bag(rows)
     for text, language in found.select("text", "language").collect():

@@ -87,7 +87,8 @@ def test_pieces_add_up_to_their_documents_and_fill_their_sequences(spark, encode
 
 def test_neighbours_come_in_the_order_of_their_scores(spark, encoder, ids_of):
     texts = [*topical_texts(80), "loner", "twin text", "twin text", "twin text"]
-    pieces = pack_documents(documents(spark, enumerate(texts)), encoder, PackingSettings(window=128))
+    docs = documents(spark, enumerate(texts))
+    pieces = pack_documents(docs, encoder, PackingSettings(window=128))
     openings = pieces.where("start = 0").orderBy("sequence_id", "offset").collect()
     expected = greedy_order(texts, [len(ids_of(text)) for text in texts], 128)
     assert [piece.doc_id for piece in openings] == expected
@@ -95,8 +96,8 @@ def test_neighbours_come_in_the_order_of_their_scores(spark, encoder, ids_of):
 
 def test_the_packing_does_not_depend_on_partitioning(spark, encoder):
     docs = documents(spark, with_odd_rows(topical_texts(200)))
-    scattered = docs.repartition(7, F.hash("text"))
-    assert bag(pack_documents(docs, encoder, SMALL)) == bag(pack_documents(scattered, encoder, SMALL))
+    from_scattered = pack_documents(docs.repartition(7, F.hash("text")), encoder, SMALL)
+    assert bag(pack_documents(docs, encoder, SMALL)) == bag(from_scattered)
 
 
 def test_a_large_group_of_copies_is_spread_over_shards(spark):

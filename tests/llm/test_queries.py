@@ -27,11 +27,12 @@ def awkward_dir(spark, tmp_path_factory) -> str:
     folder = tmp_path_factory.mktemp("awkward")
     texts = list(enumerate(ODD_TEXTS * 2))
     vectors = [[0.5, 0.25], None, [None, 1.0], [float("nan"), 1.0], [0.5, 0.25], [-0.001, 0.0]]
+    numbered = zip(range(0, 600, 50), vectors * 2)
     tables = {
         "documents": ("doc_id bigint, text string", texts),
         "benchmark": ("item_id bigint, text string", texts),
         "pages": ("page_id bigint, html string, url string", texts),
-        "embeddings": ("vec_id bigint, embedding array<float>", zip(range(0, 600, 50), vectors * 2)),
+        "embeddings": ("vec_id bigint, embedding array<float>", numbered),
     }
     for name, (schema, rows) in tables.items():
         write_parquet(folder / f"{name}.parquet", schema, rows)
@@ -42,7 +43,8 @@ def awkward_dir(spark, tmp_path_factory) -> str:
 @pytest.mark.parametrize("name", STATED)
 def test_query_matches_its_sql(spark, request, folder, name):
     data_dir = request.getfixturevalue(folder)
-    assert_matches_sql(getattr(queries, name)(spark, data_dir), data_dir, getattr(sql, name.upper()))
+    query, statement = getattr(queries, name), getattr(sql, name.upper())
+    assert_matches_sql(query(spark, data_dir), data_dir, statement)
 
 
 def test_toxicity_of_held_out_documents(spark, medium_dir):

@@ -23,7 +23,7 @@ from tillstone.llm.secret_scan.scanning import find_secrets, fit_secret_tagger,
 WORDS = lexicon(Random(0), 2000)
 HEX = "0123456789abcdef" * 2
 ACCESS = "AKIA" + "MADEUP00" * 2
-FRAGMENTS = ["Token", "api_key", "paſſword", "é", "=", ":", " ", '"', "AKIA", "ABCD1234", "c0ffee00"]
+FRAGMENTS = ["Token", "api_key", "paſſword", *'é=: "', "AKIA", "ABCD1234", "c0ffee00"]
 
 
 def passages(seed: int, count: int) -> list[str]:
@@ -77,8 +77,12 @@ def test_gradients_equal_those_of_a_sum_over_all_paths():
 @settings(max_examples=600)
 @given(st.lists(st.sampled_from([*FRAGMENTS, "token=", HEX[:23], ACCESS[:19]])).map("".join))
 def test_patterns_match_first_and_drop_short_matches_afterwards(text):
-    assign = r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
-    rules = [("assign", assign, 2, 6), ("access", "AKIA[A-Z0-9]+", 0, 20), ("hex", "[0-9a-f]+", 0, 24)]
+    names = "(?ai)(password|passwd|secret|token|api_?key)"
+    rules = [
+        ("assign", names + r"""["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)""", 2, 6),
+        ("access", "AKIA[A-Z0-9]+", 0, 20),
+        ("hex", "[0-9a-f]+", 0, 24),
+    ]
     expected = [
         (kind, *match.span(group))
         for kind, pattern, group, least in rules

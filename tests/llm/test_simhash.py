@@ -83,7 +83,8 @@ def test_a_subtree_joined_with_itself_gives_each_close_pair_once(seed, budget):
     keys = sorted({key % 2**60 for key in clustered_keys(seed, 120, range(60))})
     tree = Subtree(np.array(keys, np.int64))
     found = [pair for sides in close_keys(tree, tree, 4, 0, budget) for pair in zip(*sides)]
-    close = [p for p in combinations(range(len(keys)), 2) if distance(*map(keys.__getitem__, p)) <= budget]
+    pairs = combinations(range(len(keys)), 2)
+    close = [(one, other) for one, other in pairs if distance(keys[one], keys[other]) <= budget]
     assert sorted(found) == close
     forest = list(zip(*spanning_links(close_keys(tree, tree, 4, 0, budget), len(keys))))
     assert len(forest) < len(keys)

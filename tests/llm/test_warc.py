@@ -114,7 +114,8 @@ def test_a_url_cannot_add_a_header(spark, tmp_path):
     pages = frame(spark, PAGES, [(1, "http://example.com/\r\nWARC-Type: revisit", "x")])
     write_archives(page_chunks(pages), str(tmp_path))
     page = archived_pages(read_archives(spark, str(tmp_path))).first()
-    assert (page.record_type, page.url) == ("response", "http://example.com/%0D%0AWARC-Type: revisit")
+    assert page.record_type == "response"
+    assert page.url == "http://example.com/%0D%0AWARC-Type: revisit"
 
 
 def test_damage_is_reported_and_drafts_are_not_read(spark, tmp_path):

@@ -97,7 +97,7 @@ class _Memory:
         return numbers.take(pieces.indices.to_numpy()), np.searchsorted(cuts, text_bounds)
 
     def _learn(self, pieces: pa.Array) -> None:
-        """Encode new pieces. Long strings encode faster, so they are rejoined where that is safe."""
+        """Encode new pieces. Long strings encode faster, so they are rejoined where safe."""
         data, edges = flat_bytes(pieces)
         if self._may_cut:
             is_apart = ~_certain_boundaries(data)[edges]

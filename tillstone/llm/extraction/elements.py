@@ -1,4 +1,4 @@
-"""Classes of HTML elements, as the parsing and rendering chapters of the HTML Standard list them."""
+"""Classes of HTML elements, as the HTML Standard lists them for parsing and rendering."""
 
 from __future__ import annotations
 

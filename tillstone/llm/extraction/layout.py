@@ -111,7 +111,7 @@ def table_lines(rows: Sequence[Sequence[Cell]]) -> Iterator[str]:
 
 
 def display_width(text: str) -> int:
-    """The columns that text takes in a fixed-width font: two for wide characters, none for marks."""
+    """The width of text in a fixed-width font: two for wide characters, none for marks."""
     if text.isascii():
         return len(text)
     spacing = (character for character in text if not unicodedata.combining(character))

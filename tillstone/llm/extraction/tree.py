@@ -61,8 +61,8 @@ class Page:
 
 def parse(html: str) -> Page:
     """Read a page. Comments are dropped and character references resolved."""
-    html = html.removeprefix("﻿").replace("\r\n", "\n").replace("\r", "\n").replace("\0", "")
-    html = _OVERLONG_REFERENCE.sub("�", html)
+    html = html.removeprefix("\ufeff").replace("\r\n", "\n").replace("\r", "\n").replace("\0", "")
+    html = _OVERLONG_REFERENCE.sub("\ufffd", html)
     builder, position = _Builder(), 0
     while markup := _MARKUP.search(html, position):
         builder.add_text(unescape(html[position : markup.start()]))

@@ -60,7 +60,7 @@ def language_mixtures(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def contamination(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many words of each document lie in 13-word windows of the benchmark, and of which items."""
+    """How many words of each document lie in 13-word windows of which benchmark items."""
     index = PositionalIndex.build(read_table(spark, data_dir, "documents"))
     return benchmark_overlap(index, read_table(spark, data_dir, "benchmark")).select(
         "doc_id",
