@@ -1,4 +1,4 @@
-"""Files are cut into the same records by any number of tasks. Broken ones are made up on purpose."""
+"""Any number of tasks cuts a file alike. The broken records are made up for the tests."""
 
 from __future__ import annotations
 

@@ -127,7 +127,7 @@ def test_an_earlier_insert_costs_no_stored_row(spark, small_dir, tmp_path, price
     database = Database(spark, str(tmp_path))
     expected = sql_rows(small_dir, sql.DATABASE_LOAD)
     ids = [row["product_id"] for row in records(small_dir, "shop_products")] + [-7] * (price > 0)
-    ids += [key for table, _, key, verdict in expected if (table, verdict) == ("products", "accepted")]
+    ids += [row[2] for row in expected if (row[0], row[3]) == ("products", "accepted")]
     for _ in range(2):
         assert bag(offer_a_kite_then_load(spark, small_dir, database, -7, price)) == bag(expected)
         assert bag(database.table("products").select("product_id")) == bag(zip(ids))
@@ -143,7 +143,8 @@ def test_a_stored_row_whose_id_was_taken_stops_the_load(spark, small_dir, tmp_pa
 
 def test_stored_rows_that_are_attached_already_are_not_loaded_again(spark, odd_dir, database):
     stored = read_stored(spark, odd_dir, "customers")
-    assert bag(loading.load_stored(database, {"customers": stored}).table("customers")) == bag(stored)
+    loaded = loading.load_stored(database, {"customers": stored})
+    assert bag(loaded.table("customers")) == bag(stored)
 
 
 def test_stock_is_reduced_once(spark, odd_dir, database):

@@ -24,7 +24,7 @@ CLAIM_SCHEMA = """
 
 def is_day(text):
     try:
-        return bool(re.fullmatch(r"[1-9]\d{3}-\d\d-\d\d", text, re.ASCII) and date.fromisoformat(text))
+        return re.fullmatch(r"[1-9]\d{3}-\d\d-\d\d", text, re.ASCII) and date.fromisoformat(text)
     except ValueError:
         return False
 

@@ -104,7 +104,7 @@ def test_a_folder_of_csv_files_with_missing_marks_and_line_breaks(spark, tmp_pat
     assert bag(extract.read_extract(spark, str(source)).select(columns)) == expected
 
     # These records are corrupted on purpose for the test.
-    faults = [("2024-03-09", "2024-02-30"), ("2024-03-09", "2024"), (",1,0,", ",1.5,0,"), ("x,", "")]
+    faults = [("-03-09", "-02-30"), ("-03-09", ""), (",1,0,", ",1.5,0,"), ("x,", "")]
     broken = [line.replace(*fault) for fault in faults]
     (source / "b.txt").write_text("\n".join([header, *broken]))
     with pytest.raises(ValueError, match="unreadable record in .*b.txt"):
@@ -124,7 +124,8 @@ def test_a_late_order_splits_a_version_and_a_replay_changes_nothing(spark, tmp_p
         return frame(spark, extract.EXTRACT_SCHEMA, rows)
 
     database = Database(spark, str(tmp_path))
-    first, late = delivery((1, 1, "A"), (2, 9, "A"), (3, 5, "A")), delivery((4, 5, None), (1, 1, "A"))
+    first = delivery((1, 1, "A"), (2, 9, "A"), (3, 5, "A"))
+    late = delivery((4, 5, None), (1, 1, "A"))
     assert history.merge_history(database, first).count() == 1
     for rows in (late, first):
         versions = history.merge_history(database, rows)

@@ -79,7 +79,11 @@ EXTRACT = [
 AUGUST = date(2024, 8, 1)
 EXPECTED = {
     shop.all_customers: [ADA, BO, CY],
-    shop.customer_names: [("Ada", "Oak", "Aville"), ("Bo", "Elm", "Aville"), ("Cy", "Ash", "Beeton")],
+    shop.customer_names: [
+        ("Ada", "Oak", "Aville"),
+        ("Bo", "Elm", "Aville"),
+        ("Cy", "Ash", "Beeton"),
+    ],
     shop.joined_in_year: [ADA, BO],
     shop.state_cohort: [ADA],
     shop.categories: [("Electronics",), ("Toys",)],

@@ -8,7 +8,7 @@ from functools import lru_cache
 from threading import Lock
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillstone.functions.columns import any_of, column, row_salt
@@ -85,11 +85,14 @@ def join_many(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFra
     spark = left.sparkSession
     partitions = shuffle_partitions(spark)
     sides = {"_left": left, "_right": right}
-    tagged = stack(df.select(*map(column, keys), F.lit(1).alias(side)) for side, df in sides.items())
-    needed = {side: F.floor(F.count(side) / (SAMPLE_FRACTION * ROWS_PER_SIDE)) for side in sides}
-    most = F.lit(partitions * _LANES_PER_PARTITION)
-    lanes = (F.least(F.greatest(count, F.lit(1)), most).alias(side) for side, count in needed.items())
-    sampled = tagged.sample(SAMPLE_FRACTION, seed=0).groupBy(*map(column, keys)).agg(*lanes)
+    key_columns = [column(key) for key in keys]
+
+    def lanes(side: str) -> Column:
+        needed = F.greatest(F.floor(F.count(side) / (SAMPLE_FRACTION * ROWS_PER_SIDE)), F.lit(1))
+        return F.least(needed, F.lit(partitions * _LANES_PER_PARTITION)).alias(side)
+
+    tagged = stack(df.select(*key_columns, F.lit(1).alias(side)) for side, df in sides.items())
+    sampled = tagged.sample(SAMPLE_FRACTION, seed=0).groupBy(key_columns).agg(*map(lanes, sides))
     cells = F.col("_left") * F.col("_right")
     fetched = sampled.where(cells > 1).orderBy(cells.desc()).limit(partitions).toArrow()
     if fetched.num_rows == 0:

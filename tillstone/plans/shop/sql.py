@@ -417,8 +417,11 @@ DATABASE_LOAD = f"""{WITH_CHECKED}, {", ".join(map(_loaded, _IDS))}
 """
 
 _LOOKUPS = {
-    "city_customers": ("customers", "city = (SELECT arg_min(city, customer_id) FROM shop_customers)"),
-    "shop_state_cohort": ("customers", "state = 'Maharashtra' AND join_date::VARCHAR LIKE '2024-%'"),
+    "city_customers": (
+        "customers",
+        "city = (SELECT arg_min(city, customer_id) FROM shop_customers)",
+    ),
+    "shop_state_cohort": ("customers", "state = 'Maharashtra' AND join_date::TEXT LIKE '2024-%'"),
     "shop_costly_products": ("products", "category = 'Electronics' AND unit_price > 2000"),
     "shop_delivered_orders": ("orders", "status = 'Delivered'"),
     "shop_live_orders": (

@@ -92,7 +92,7 @@ def current_customers(
 def customer_history(
     spark: SparkSession, data_dir: str, second_from: str = SECOND_DELIVERY_FROM
 ) -> DataFrame:
-    """Merge the earlier and then the later rows; each id's names and addresses as dated versions."""
+    """Merge the earlier and then the later rows; each id's details as dated versions."""
     first, second = _two_deliveries(_raw(spark, data_dir), second_from)
     database = Database(spark, new_folder(spark, "store"))
     history.merge_history(database, first)

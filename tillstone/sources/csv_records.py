@@ -160,7 +160,7 @@ def _by_block(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[Block, Iterat
             renamed = pc.not_equal(names[1:], names[:-1]).to_numpy(zero_copy_only=False)
             cuts = np.flatnonzero(renamed | (np.diff(offsets) != 0)) + 1
             for start, end in pairwise([0, *cuts.tolist(), len(batch)]):
-                current = (names[start].as_py(), int(offsets[start]), batch["length"][start].as_py())
+                current = tuple(column[start].as_py() for column in batch.columns[:3])
                 if current != block:
                     block, number = current, current[1] + (current[1] > 0)
                 yield _Lines.of(block, number, batch["text"][start:end])

@@ -193,11 +193,12 @@ class Database:
             return base
         kept = parts[:-newest] if newest else []
         rows = merge(self.spark.read.schema(schema).parquet(*parts[len(kept) :]))
-        folder = self._write(base, name, rows if name in base.sort_orders else rows.hint("rebalance"))
-        return self._publish(base, {name: [*kept, folder]})
+        if name not in base.sort_orders:
+            rows = rows.hint("rebalance")
+        return self._publish(base, {name: [*kept, self._write(base, name, rows)]})
 
     def reclaim(self, retained_commits: int = 0) -> None:
-        """Delete the folders that this object wrote and superseded ``retained_commits`` ago or more.
+        """Delete what this object wrote and then superseded, ``retained_commits`` or more ago.
 
         Older snapshots can no longer be read afterwards. What other runs wrote is never deleted;
         ``unused_folders`` lists it.

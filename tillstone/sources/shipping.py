@@ -4,10 +4,13 @@ from __future__ import annotations
 
 import io
 import zipfile
+from collections.abc import Iterator
+from importlib.util import find_spec
 from pathlib import Path
 from threading import Lock
 from weakref import WeakSet
 
+import pyarrow as pa
 from pyspark import SparkContext
 from pyspark.sql import SparkSession
 
@@ -20,22 +23,27 @@ _shipping = Lock()
 
 
 def ship_code(spark: SparkSession) -> None:
-    """Let executors import this library even where only the submitting machine has it.
-
-    A library that was itself submitted as an archive has reached them already.
-    """
+    """Send this library to the executors, unless they can import it already."""
     context = spark.sparkContext
     with _shipping:
-        if context in _supplied or not _PACKAGE.is_dir():
-            return
-        path = files.qualified(spark, f"{new_folder(spark, _PACKAGE.name)}.zip")
-        files.write_bytes(spark, path, _zipped_sources())
-        system, location = files.locate(spark, path)
-        system.deleteOnExit(location)
-        context.addPyFile(location.toUri().toString())
+        if context not in _supplied and not _is_installed(spark):
+            path = files.qualified(spark, f"{new_folder(spark, _PACKAGE.name)}.zip")
+            files.write_bytes(spark, path, _zipped_sources())
+            system, location = files.locate(spark, path)
+            system.deleteOnExit(location)
+            context.addPyFile(location.toUri().toString())
         _supplied.add(context)
 
 
+def _is_installed(spark: SparkSession) -> bool:
+    package = _PACKAGE.name
+
+    def pass_on_if_found(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from (batch for batch in batches if find_spec(package))
+
+    return not spark.range(1, numPartitions=1).mapInArrow(pass_on_if_found, "id long").isEmpty()
+
+
 def _zipped_sources() -> bytes:
     packed = io.BytesIO()
     with zipfile.ZipFile(packed, "w", zipfile.ZIP_DEFLATED) as archive:

@@ -24,7 +24,7 @@ _INCREMENT = "increment"
 
 @dataclass(frozen=True)
 class Upkeep:
-    """How many folders of changes may add up, and for how many commits merged ones stay readable."""
+    """How many folders of changes may add up, and for how many commits merged ones are kept."""
 
     max_folders: int = 16
     retained_commits: int = 60
