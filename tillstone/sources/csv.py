@@ -213,21 +213,28 @@ def write_csv(df: DataFrame, folder: str) -> DataFrame:
 
 
 def _split(records: DataFrame, header: str) -> DataFrame:
-    """The data records, each with its fields as written and whether they are all that it needs."""
-    text, fields = F.col(RECORD_TEXT), F.col(_FIELDS)
+    """The data records, each with its fields and whether they are all that it needs.
+
+    A field is without its quoting, and null if it is empty or a missing mark.
+    """
+    marks = ", ".join(f"""'{mark}', '"{mark}"'""" for mark in ("", *MISSING_MARKS))
+    unquoted = f"""transform(_written, field -> CASE
+        WHEN field IN ({marks}) THEN NULL
+        WHEN startswith(field, '"') THEN replace(substring(field, 2, length(field) - 2), '""', '"')
+        ELSE field END)"""
+    text, written = F.col(RECORD_TEXT), F.col("_written")
     matches = F.regexp_extract_all(F.concat(text, F.lit(",")), F.lit(_NEXT_FIELD))
-    covers_all = F.octet_length(F.concat_ws(",", fields)) == F.octet_length(text)
-    split = records.where(text != header).withColumn(_FIELDS, computed_once(matches))
-    return split.withColumn(_IS_WHOLE, (F.size(fields) == len(column_names(header))) & covers_all)
+    covers_all = F.octet_length(F.concat_ws(",", written)) == F.octet_length(text)
+    return (
+        records.where(text != header)
+        .withColumn("_written", computed_once(matches))
+        .withColumn(_IS_WHOLE, (F.size(written) == len(column_names(header))) & covers_all)
+        .withColumn(_FIELDS, computed_once(F.expr(unquoted)))
+    )
 
 
 def _field(place: int) -> Column:
-    """A field's text without its quoting, or null if it is empty or a missing mark."""
-    written = f"get({_FIELDS}, {place})"
-    marks = ", ".join(f"""'{mark}', '"{mark}"'""" for mark in ("", *MISSING_MARKS))
-    unquoted = f"""replace(substring({written}, 2, length({written}) - 2), '""', '"')"""
-    text = f"""if(startswith({written}, '"'), {unquoted}, {written})"""
-    return F.expr(f"CASE WHEN {written} NOT IN ({marks}) THEN {text} END")
+    return F.expr(f"get({_FIELDS}, {place})")
 
 
 def _typed(text: Column, data_type: str) -> Column:

@@ -109,8 +109,10 @@ class CsvFiles:
         with fallback_settings(spark, self._same_blocks):
             stored = materialize(convert(_as_records(carriers, [_FRAGMENT]), [_FRAGMENT]))
         fragments = stored.where(F.col(_FRAGMENT).isNotNull()).select(f"{_FRAGMENT}.*")
-        stitched = materialize(convert(_as_records(_stitch(fragments, limit), []), []))
-        return stored.where(F.col(_FRAGMENT).isNull()).drop(_FRAGMENT).union(stitched)
+        whole = stored.where(F.col(_FRAGMENT).isNull()).drop(_FRAGMENT)
+        if fragments.isEmpty():
+            return whole
+        return whole.union(materialize(convert(_as_records(_stitch(fragments, limit), []), [])))
 
 
 @dataclass(frozen=True)

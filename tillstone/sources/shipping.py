@@ -41,7 +41,9 @@ def _is_installed(spark: SparkSession) -> bool:
     def pass_on_if_found(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield from (batch for batch in batches if find_spec(package))
 
-    return not spark.range(1, numPartitions=1).mapInArrow(pass_on_if_found, "id long").isEmpty()
+    cores = spark.sparkContext.defaultParallelism
+    one_each = spark.range(cores, numPartitions=cores)
+    return one_each.mapInArrow(pass_on_if_found, "id long").count() == cores
 
 
 def _zipped_sources() -> bytes:
