@@ -53,14 +53,10 @@ def near_duplicate_groups(
 
     Only distinct fingerprints are joined, so exact copies add no work beyond their own rows.
     """
-    rows = materialize(with_fingerprint(docs.select("doc_id", "text"), shingle_words).drop("text"))
-    classes = materialize(rows.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")))
-    roots = component_roots(close_pairs(classes, max_distance, spanning=True))
-    linked = classes.join(roots.toDF("fingerprint", "root"), "fingerprint", "left")
-    rooted = materialize(linked.withColumn("root", F.coalesce("root", "fingerprint")))
-    smallest = rooted.groupBy("root").agg(F.min("first_id").alias("component_id"))
-    grouped = lookup(rows, lookup(rooted, smallest, "root"), "fingerprint")
-    return grouped.select("doc_id", "fingerprint", "component_id")
+    rows = _fingerprinted(docs, shingle_words)
+    rooted, roots = _with_roots(rows, max_distance)
+    named = lookup(rooted, _component_ids(rooted), "root", sample_from=roots)
+    return lookup(rows, named, "fingerprint").select("doc_id", "fingerprint", "component_id")
 
 
 def drop_near_duplicates(
@@ -72,9 +68,26 @@ def drop_near_duplicates(
     the same text, any one stays.
     """
     keyed, texts, key = with_identity(docs)
-    groups = near_duplicate_groups(texts, shingle_words, max_distance)
-    kept = materialize(groups.select(F.col("component_id").alias(key)).distinct())
-    return keyed.dropDuplicates([key]).join(kept, key).drop(key)
+    rooted, _ = _with_roots(_fingerprinted(texts, shingle_words), max_distance)
+    kept = _component_ids(rooted).select(F.col("component_id").alias(key))
+    return keyed.dropDuplicates([key]).join(kept, key, "semi").drop(key)
+
+
+def _fingerprinted(docs: DataFrame, shingle_words: int) -> DataFrame:
+    return materialize(with_fingerprint(docs.select("doc_id", "text"), shingle_words).drop("text"))
+
+
+def _with_roots(rows: DataFrame, max_distance: int) -> tuple[DataFrame, DataFrame]:
+    """Each fingerprint with its ``first_id`` and its component's ``root``; and the stored roots."""
+    classes = materialize(rows.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")))
+    links = close_pairs(classes, max_distance, spanning=True)
+    roots = component_roots(links).toDF("fingerprint", "root")
+    linked = classes.join(roots, "fingerprint", "left")
+    return linked.withColumn("root", F.coalesce("root", "fingerprint")), roots
+
+
+def _component_ids(rooted: DataFrame) -> DataFrame:
+    return rooted.groupBy("root").agg(F.min("first_id").alias("component_id"))
 
 
 def _fingerprints(texts: pa.Array, shingle_words: int) -> pa.Array:

@@ -50,7 +50,7 @@ def close_pairs(
     for depth in range(_BITS_PER_PASS, BITS + 1, _BITS_PER_PASS):
         keys = keys.withColumn("node", F.shiftrightunsigned("fingerprint", BITS - depth))
         nodes = keys.groupBy("node").agg((F.count("*") <= subtree_size).alias("is_small"))
-        pairs = materialize(_child_pairs(unfinished, materialize(nodes), max_distance))
+        pairs = materialize(_child_pairs(unfinished, nodes, max_distance))
         ready, unfinished = pairs.where("is_ready"), pairs.where(~F.col("is_ready"))
         is_done = unfinished.isEmpty()
         if is_done or not ready.isEmpty():
@@ -89,7 +89,7 @@ def _below(keys: DataFrame, pairs: DataFrame) -> DataFrame:
 def _walk_subtrees(
     pairs: DataFrame, keys: DataFrame, depth: int, max_distance: int, spanning: bool
 ) -> DataFrame:
-    subtrees = materialize(keys.groupBy("node").agg(F.collect_list("fingerprint").alias("keys")))
+    subtrees = keys.groupBy("node").agg(F.collect_list("fingerprint").alias("keys"))
     for side in _SIDES:
         pairs = pairs.join(subtrees.toDF(side, f"{side}_keys"), side)
 
