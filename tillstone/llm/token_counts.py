@@ -18,7 +18,7 @@ from tillstone.operators.slicing import SLICE, running_totals
 from tillstone.sources.scratch import materialize
 
 # Sums run within slices of so many lengths, and the slices then pass on their totals.
-_SLICE_WIDTH = 1024
+_SLICE_WIDTH = 256
 
 
 def count_tokens(docs: DataFrame, encoder: Encoder, output: str = "n_tokens") -> DataFrame:
