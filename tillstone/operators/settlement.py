@@ -65,7 +65,7 @@ def _failed_turns(claims: DataFrame, replay_limit: int) -> DataFrame:
     replays = False
     while True:
         if replays:
-            decided = materialize(_replay(_in_groups(open_claims, remaining, replay_limit)))
+            decided = _decide_by_replay(open_claims, remaining, replay_limit)
         else:
             decided = materialize(_decide_by_bounds(open_claims))
         decisions.append(decided)
@@ -109,22 +109,26 @@ def _decide_by_bounds(open_claims: DataFrame) -> DataFrame:
     return certainties.where("succeeds OR fails").drop("fails")
 
 
-def _in_groups(open_claims: DataFrame, count: int, limit: int) -> DataFrame:
-    """Whole turns in groups of at most ``limit`` claims, none of which depends on another's."""
+def _decide_by_replay(open_claims: DataFrame, count: int, limit: int) -> DataFrame:
+    """The stored outcomes of each component's first turns, up to ``limit`` claims of each."""
     if count <= limit:
         # So few take less time to replay than their components would take to find.
-        return open_claims.withColumn("group", F.lit(0))
-    grouped = materialize(_with_components(open_claims.drop(SLICE)))
+        return materialize(_replay(open_claims.withColumn("group", F.lit(0))))
+    grouped = _with_components(open_claims.drop(SLICE))
     large = grouped.groupBy("group").count().where(F.col("count") > limit)
     of_large = materialize(lookup(grouped.select("group", "turn"), large, "group", "semi"))
     in_order = slice_hot_groups(of_large, ["group"], [F.col("turn")])
     placed = running_totals(in_order, ["group"], [F.col("turn")], {"place": F.lit(1)})
     cuts = placed.where(F.col("place") == limit).select("group", F.col("turn").alias("cut"))
-    return lookup(grouped, cuts, "group", "left").where("cut IS NULL OR turn < cut")
+    earliest = lookup(grouped, cuts, "group", "left").where("cut IS NULL OR turn < cut")
+    decided = materialize(_replay(earliest))
+    release(grouped)
+    release(of_large)
+    return decided
 
 
 def _with_components(open_claims: DataFrame) -> DataFrame:
-    """Add as ``group`` the first turn that a claim's turn is linked to by resources in doubt."""
+    """The claims, stored with their ``group``: the first turn linked by resources in doubt."""
     in_doubt = (
         open_claims.groupBy(*_RESOURCE)
         .agg(F.min("turn").alias("first_turn"), F.bool_and(F.expr(_MUST_HOLD)).alias("suffices"))
@@ -132,7 +136,7 @@ def _with_components(open_claims: DataFrame) -> DataFrame:
     )
     links = lookup(open_claims, in_doubt, _RESOURCE).select("turn", "first_turn")
     rooted = lookup(open_claims, component_roots(links).toDF("turn", "group"), "turn", "left")
-    return rooted.withColumn("group", F.coalesce("group", "turn"))
+    return materialize(rooted.withColumn("group", F.coalesce("group", "turn")))
 
 
 def _replay(claims: DataFrame) -> DataFrame:
