@@ -92,6 +92,11 @@ def test_characters_give_away_a_word_that_was_never_seen(model):
     assert (scores(model, [f"{WORDS[0]} {word}s {WORDS[1]}" for word in ABUSE]) >= 0.7).all()
 
 
+def test_case_and_typographic_signs_make_no_difference(model):
+    plain, dressed = scores(model, [f"école {ABUSE[1]} ja", f"ÉCOLE—“{ABUSE[1].title()}”… ja"])
+    assert plain == pytest.approx(dressed) and plain >= 0.7
+
+
 def test_every_row_gets_the_score_of_its_own_text(spark, model):
     rows = with_odd_rows([text(Random(4), True), text(Random(5), False)])
     scored = scoring.score_toxicity(documents(spark, rows), model)

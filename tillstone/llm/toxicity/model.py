@@ -6,6 +6,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 from tillstone.llm.arrays import (
     bounds_of,
@@ -22,6 +23,8 @@ from tillstone.llm.words import eight_bytes_from, separated_bytes, span_hashes,
 # A word is spelled as its overlapping groups of this many bytes, with a mark at either end.
 GRAM_BYTES = 5
 GRAM_BUCKETS = 1 << 18
+# Curly quotes, dashes and the like, which end a word as ASCII punctuation does.
+_OTHER_SIGNS = r"[^\x00-\x7F\pL\pN\pM\p{So}]"
 _WINDOWS_AT_ONCE = 256
 _WORDS_AT_ONCE = 8192
 
@@ -44,7 +47,7 @@ class Windows:
     @classmethod
     def over(cls, texts: pa.Array, width: int, stride: int) -> Windows:
         """A window every ``stride`` words; the last of a text ends where the text does."""
-        split = split_words(texts)
+        split = split_words(pc.replace_substring_regex(pc.utf8_lower(texts), _OTHER_SIGNS, " "))
         words, spellings = split.distinct()
         slack = np.maximum(np.diff(split.bounds) - width, 0)
         counts = np.where(np.diff(split.bounds) > 0, 1 - (-slack // stride), 0)

@@ -37,7 +37,8 @@ def fit_toxicity(
 
     drawn = {draw: toxic for toxic in (False, True) for draw in _draw(candidates, toxic, settings)}
     chosen = spark.createDataFrame(pa.table({"draw": pa.array(list(drawn), pa.int64())}))
-    fetched = texts.join(F.broadcast(chosen), "draw").groupBy("draw").agg(F.min("text"))
+    one_copy = F.make_valid_utf8(F.min("text"))
+    fetched = texts.join(F.broadcast(chosen), "draw").groupBy("draw").agg(one_copy)
     draws, sample = fetched.toArrow().sort_by("draw").columns
     return train(sample.combine_chunks(), [drawn[draw] for draw in draws.to_pylist()], settings)
 
@@ -58,7 +59,7 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHO
 
 
 def _score(docs: DataFrame, model: ToxicityModel) -> Column:
-    return per_text(docs.sparkSession, model.scores, "double", F.col("text"))
+    return per_text(docs.sparkSession, model.scores, "double", F.make_valid_utf8("text"))
 
 
 def _draw(candidates: DataFrame, toxic: bool, settings: ToxicitySettings) -> list[int]:
