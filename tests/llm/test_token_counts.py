@@ -19,7 +19,8 @@ from tests.support import bag
 from tillstone.llm import encoding, token_counts
 from tillstone.llm.encoding import Encoder
 
-FRAGMENTS = [*" \n\t.,'aZ7é東😀\u00a0\u0085\u2003\x1c", "  ", "'s", "'ll", " the", "<|endoftext|>"]
+CHARACTERS = " \n\t.,'aZ7é東😀\u00a0\u0085\u2003\x1c京、。「"
+FRAGMENTS = [*CHARACTERS, "東。", "  ", "'s", "'ll", " the", "<|endoftext|>"]
 TEXTS = st.lists(st.none() | st.lists(st.sampled_from(FRAGMENTS)).map("".join) | st.text())
 
 

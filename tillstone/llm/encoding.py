@@ -165,8 +165,8 @@ def _token_bytes(settings: dict) -> np.ndarray:
 def _certain_boundaries(data: np.ndarray) -> np.ndarray:
     """For each position up to the end, whether the byte-level pattern always splits before it.
 
-    It does between a visible character and a space or line feed, and between an ASCII letter and
-    a full stop or comma.
+    It does between a visible character and a space or line feed, and between an ASCII letter or
+    an ideograph and a full stop or comma.
     """
     is_cut = np.zeros(len(data) + 1, bool)
     ends_visible = (data > ord(" ")) & (data <= ord("~"))
@@ -176,4 +176,9 @@ def _certain_boundaries(data: np.ndarray) -> np.ndarray:
     is_letter = (lowered >= ord("a")) & (lowered <= ord("z"))
     is_cut[1:-1] = ends_visible[:-1] & ((following == ord(" ")) | (following == ord("\n")))
     is_cut[1:-1] |= is_letter & ((following == ord(".")) | (following == ord(",")))
+    # U+5000 to U+8FFF begin with E5 to E8. Their comma and full stop are E3 80 81 and E3 80 82.
+    signs = np.flatnonzero(data[3:-2] == 0xE3) + 3
+    follows_ideograph = (data[signs - 3] >= 0xE5) & (data[signs - 3] <= 0xE8)
+    is_stop = (data[signs + 1] == 0x80) & np.isin(data[signs + 2], (0x81, 0x82))
+    is_cut[signs[follows_ideograph & is_stop]] = True
     return is_cut
