@@ -15,7 +15,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.corpus import with_clashing
-from tests.support import bag, frame
+from tests.support import bag, frame, write_parquet
 from tillstone.llm.warc.archives import in_record_order, read_archives, write_archives
 from tillstone.llm.warc.pages import archived_pages, page_chunks, restore_pages
 from tillstone.llm.warc.records import Chunk, DamagedRecord, read_records, write_record
@@ -71,6 +71,14 @@ def test_pages_come_back_unchanged(spark, folder, as_if_large):
     assert bag(restored) == bag((page_id, url, html or "") for page_id, url, html in ROWS)
 
 
+def test_a_huge_page_is_not_copied_once_per_chunk(spark, tmp_path):
+    html = "é東😀 " * 2_400_000
+    pages = spark.read.parquet(write_parquet(tmp_path / "pages", PAGES, [(1, None, html)]))
+    write_archives(page_chunks(pages, chunk_bytes=4096), str(tmp_path / "archives"))
+    restored = restore_pages(read_archives(spark, str(tmp_path / "archives"), chunk_bytes=4096))
+    assert bag(restored.select(F.sha1("html"))) == bag([(sha1(html.encode()).hexdigest(),)])
+
+
 def test_each_chunk_carries_the_digest_so_far(spark, folder):
     chunks = read_archives(spark, folder, chunk_bytes=50_000).where("running_bytes >= 50000")
     columns = chunks.select("chunk_number", "running_bytes", "running_digest", "is_last")

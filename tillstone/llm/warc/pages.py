@@ -58,14 +58,16 @@ def page_chunks(
             "payload": F.when(is_revisit, F.lit(b"")).otherwise(F.col("payload")),
         }
     )
-    starts = F.sequence(F.lit(1), F.greatest(size, F.lit(1)), F.lit(chunk_bytes))
+    # Whatever is read after the explosion is copied to every chunk, so the payload must not be.
+    headed = records.withColumn("headers", _headers(captured_at or datetime.now(UTC)))
+    chunk = F.posexplode(_cut(F.col("payload"), chunk_bytes)).alias("chunk_number", "data")
     is_first = F.col("chunk_number") == 0
-    return records.select("*", F.posexplode(starts).alias("chunk_number", "start")).select(
+    return headed.select("record_id", "headers", "http_head", chunk).select(
         "record_id",
         F.col("chunk_number").cast("long"),
-        F.when(is_first, _headers(captured_at or datetime.now(UTC))).alias("headers"),
+        F.when(is_first, F.col("headers")).alias("headers"),
         F.when(is_first, F.col("http_head")).alias("http_head"),
-        F.substring("payload", F.col("start"), chunk_bytes).alias("data"),
+        "data",
     )
 
 
@@ -120,13 +122,25 @@ def restore_pages(chunks: DataFrame) -> DataFrame:
     """
     stored = materialize(chunks)
     parts = F.sort_array(F.collect_set(F.struct("chunk_number", "data")))["data"]
-    html = F.reduce(parts, F.lit(b""), lambda so_far, more: F.concat(so_far, more)).cast("string")
+    html = F.array_join(parts.cast("array<string>"), "")
     payloads = stored.groupBy(F.col("record_id").alias("payload_record")).agg(html.alias("html"))
     pages = lookup(materialize(archived_pages(stored)), payloads, "payload_record", "left")
     is_whole = F.col("payload_digest").isNotNull()
     return pages.select("page_id", "url", F.when(is_whole, F.col("html")).alias("html"))
 
 
+def _cut(payload: Column, chunk_bytes: int) -> Column:
+    """The payload as an array of chunks; an empty payload is one empty chunk."""
+
+    def chunks_of(whole: Column) -> Column:
+        last = F.greatest(F.octet_length(whole), F.lit(1))
+        starts = F.sequence(F.lit(1), last, F.lit(chunk_bytes))
+        return F.transform(starts, lambda start: F.substring(whole, start, chunk_bytes))
+
+    # Spark copies a binary column each time it is read, but not the argument of a lambda.
+    return F.transform(F.array(payload), chunks_of)[0]
+
+
 def _headers(captured_at: datetime) -> Column:
     is_revisit = F.col("original").isNotNull()
     fields = {
