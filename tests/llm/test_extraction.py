@@ -11,7 +11,7 @@ from hypothesis import strategies as st
 from tests.llm.corpus import with_clashing
 from tests.support import bag, frame
 from tillstone.llm.extraction.pages import extract_text, pages_as_documents
-from tillstone.llm.extraction.rendering import render
+from tillstone.llm.extraction.rendering import MAX_ALIGNED_DEPTH, render
 from tillstone.llm.extraction.tree import parse
 
 PAGES = "page_id bigint, url string, html string"
@@ -57,6 +57,8 @@ LISTS = {
     ),
     "<ol start=9><li>a<li hidden>x<li>b<li value=20>c<li>d": "9. a\n10. b\n20. c\n21. d",
     "<ol reversed><li>a<li>b</ol>": "2. a\n1. b",
+    "<ol type=a start=26><li>x<li>y<li type=A>z<li value=0>w": "z. x\naa. y\nAB. z\n0. w",
+    "<ol type=I start=4><li>x<li value=1994>y<li value=4000>z": "IV. x\nMCMXCIV. y\n4000. z",
     "<ul><li><li><ul><li><p>a</ul></ul>b": "- - a\n\nb",
     "<dl><dt>term<dd>meaning<dt>next</dl>": "term\n  meaning\nnext",
 }
@@ -90,13 +92,19 @@ def test_no_jumble_of_tags_loses_or_repeats_a_word(parts):
 
 @pytest.mark.parametrize("unit", [*NESTING, "<td>", "&#" + "9" * 200])
 def test_huge_and_deep_pages_stay_whole_and_in_proportion(unit):
-    count = 300 if "table" in unit else 20_000
+    count = 20_000
     html = "<table><td>" + f"{unit} word " * count
     text = render(parse(html))
     assert text.count("word") == count
     assert len(text) < 10 * len(html)
 
 
+def test_cells_of_the_deepest_tables_take_a_line_each():
+    innermost = "<table><td>a<td>b<tr><td hidden>x<td>c"
+    assert render(parse("<table><td>" * (MAX_ALIGNED_DEPTH - 1) + innermost)) == "a  b\nc"
+    assert render(parse("<table><td>" * MAX_ALIGNED_DEPTH + innermost)) == "a\nb\nc"
+
+
 def test_every_row_is_rendered(spark):
     page = (1, "http://Shop.Example.com/a", "<title> A &amp;\nB </title><p>hello")
     pages = with_clashing(frame(spark, PAGES, [page, page, (2, None, None), (None, "?", "")]))

@@ -6,6 +6,7 @@ import re
 import unicodedata
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from string import ascii_lowercase
 
 # Padding is bounded, so that no page can blow up. Text beyond these widths is kept, but unaligned.
 MAX_INDENT = 40
@@ -13,6 +14,11 @@ MAX_CELL_WIDTH = 60
 MAX_ALIGNED_COLUMNS = 32
 _COLUMN_GAP = 2
 _COLLAPSIBLE = re.compile(r"[ \t\n\f]{2,}|[\t\n\f]")
+# The values and signs of Roman numerals.
+_ROMAN = {
+    1000: "m", 900: "cm", 500: "d", 400: "cd", 100: "c", 90: "xc", 50: "l", 40: "xl",
+    10: "x", 9: "ix", 5: "v", 4: "iv", 1: "i",
+}
 
 
 class Canvas:
@@ -110,6 +116,20 @@ def table_lines(rows: Sequence[Sequence[Cell]]) -> Iterator[str]:
             number += 1
 
 
+def numeral(number: int, kind: str) -> str:
+    """A list number in letters (``a``, ``A``) or Roman (``i``, ``I``) if possible, else digits."""
+    signs = ""
+    if kind in ("a", "A"):
+        while number > 0:
+            number, letter = divmod(number - 1, len(ascii_lowercase))
+            signs = ascii_lowercase[letter] + signs
+    elif kind in ("i", "I") and 0 < number < 4000:
+        for value, sign in _ROMAN.items():
+            times, number = divmod(number, value)
+            signs += sign * times
+    return (signs.upper() if kind.isupper() else signs) or str(number)
+
+
 def display_width(text: str) -> int:
     """The width of text in a fixed-width font: two for wide characters, none for marks."""
     if text.isascii():

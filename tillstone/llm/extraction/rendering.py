@@ -9,7 +9,7 @@ from itertools import count, repeat
 from typing import NamedTuple
 
 from tillstone.llm.extraction import elements
-from tillstone.llm.extraction.layout import Canvas, Cell, table_lines
+from tillstone.llm.extraction.layout import Canvas, Cell, numeral, table_lines
 from tillstone.llm.extraction.tree import Element, Page
 from tillstone.llm.extraction.visibility import Styles
 
@@ -19,6 +19,8 @@ _BLOCK_DISPLAYS = ("block", "flex", "grid", "list-item", "table", "table-row", "
 _SHOWN_INPUTS = ("", "text", "search", "button", "submit", "reset")
 _ROW_GROUP_ORDER = {"caption": 0, "thead": 1, "tbody": 2, "tfoot": 3}
 _INTEGER = re.compile(r"\s*+(-?[0-9]{1,9})")
+# Every aligned table copies the lines within it. In deeper ones, each cell takes its own lines.
+MAX_ALIGNED_DEPTH = 16
 
 
 class _List:
@@ -29,12 +31,13 @@ class _List:
         items = sum(getattr(child, "tag", "") == "li" for child in element.children)
         first = _number(element, "start", items if self._step < 0 else 1)
         self._numbers = count(first, self._step) if element.tag == "ol" else repeat(None)
+        self._kind = element.attributes.get("type", "1")
 
     def marker(self, item: Element) -> str:
         if (number := next(self._numbers)) is None:
             return _BULLET
         self._numbers = count(_number(item, "value", number), self._step)
-        return f"{next(self._numbers)}. "
+        return numeral(next(self._numbers), item.attributes.get("type", self._kind)) + ". "
 
 
 class _Context(NamedTuple):
@@ -44,6 +47,7 @@ class _Context(NamedTuple):
     is_visible: bool = True
     is_verbatim: bool = False
     within: _List | None = None
+    table_depth: int = 0
 
 
 # Rendering an element yields the children to be rendered next, instead of calling itself.
@@ -128,8 +132,13 @@ def _table(table: Element, context: _Context, styles: Styles) -> _Steps:
             continue
         for row, in_row in _shown_parts(part, in_part, styles):
             rows.append([])
+            in_cell = in_row._replace(within=None, table_depth=context.table_depth + 1)
             for cell, _ in _shown_parts(row, in_row, styles):
-                yield cell, in_row._replace(canvas=(canvas := Canvas()), within=None)
+                if in_cell.table_depth > MAX_ALIGNED_DEPTH:
+                    context.canvas.block_edge(has_margin=False)
+                    yield cell, in_cell
+                    continue
+                yield cell, in_cell._replace(canvas=(canvas := Canvas()))
                 spans = (max(_number(cell, name, 1), 1) for name in ("colspan", "rowspan"))
                 rows[-1].append(Cell(canvas.finish(), *spans))
     context.canvas.write_verbatim("\n".join(table_lines(rows)))
