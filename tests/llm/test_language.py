@@ -62,6 +62,16 @@ def test_proportions_are_recovered_largest_first(model, lengths):
     assert found == pytest.approx({k: len(part) / len(text) for k, part in parts.items()}, abs=0.02)
 
 
+def test_texts_whose_sets_stop_growing_at_different_sizes_do_not_affect_each_other(model):
+    sets = [["cc", "aa"], ["bb"], ["aa", "bb", "cc"], ["cc"], ["bb", "aa"]]
+    texts = [" ".join(speak(language, 300, 105) for language in own) for own in sets]
+    together = model.identify(pa.array(texts)).field("mixture").to_pylist()
+    for own, text, parts in zip(sets, texts, together):
+        found = {part["lang"]: part["share"] for part in parts}
+        assert set(found) == set(own)
+        assert found == pytest.approx(mixture(model, text))
+
+
 def test_one_foreign_word_does_not_pay_the_penalty(model):
     assert list(mixture(model, f"{speak('aa', 200, 102)} жaщeñi {speak('aa', 200, 103)}")) == ["aa"]
 

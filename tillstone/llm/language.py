@@ -34,6 +34,8 @@ _SPREAD = np.uint32(0x9E3779B1)
 _UNSEEN = 0.01
 # No span speaks more strongly than this against a language, so a foreign name weighs little.
 _LEAST_RATIO = 1e-4
+# So many log-probabilities are looked up in one go, few enough to stay in the processor's cache.
+_CELLS_AT_ONCE = 1 << 18
 _RESULT = "struct<lang: string, share: double, mixture: array<struct<lang: string, share: double>>>"
 
 
@@ -41,6 +43,7 @@ _RESULT = "struct<lang: string, share: double, mixture: array<struct<lang: strin
 class LanguageModel:
     """The log-probability of each hashed n-gram in each language, and how mixtures are inferred.
 
+    ``log_probabilities`` has a column per language, a row per bucket and a last row of zeros.
     ``span`` is in characters. A further language must raise the log-likelihood by ``penalty``
     plus half the logarithm of the number of spans.
     """
@@ -68,38 +71,50 @@ class LanguageModel:
         """Each span's likelihood per language, relative to its best, and the spans per text."""
         spans = -(-np.diff(bounds) // self.span)
         starts = np.repeat(bounds[:-1], spans) + ranges(0, spans) * self.span
+        ends = np.repeat(bounds[1:], spans)
+        offsets = np.arange(self.span)[:, None]
+        step = max(1, _CELLS_AT_ONCE // (self.span * len(self.languages)))
         scores = np.zeros((len(self.languages), len(starts)))
         for buckets in _gram_buckets(codes):
-            for score, table in zip(scores, self.log_probabilities):
-                score += np.add.reduceat(table.take(buckets), starts)
+            for first in range(0, len(starts), step):
+                part = slice(first, first + step)
+                places = starts[part] + offsets
+                rows = np.where(places < ends[part], buckets.take(places, mode="clip"), _BUCKETS)
+                scores[:, part] += self.log_probabilities.take(rows, axis=0).sum(0).T
+        scores -= scores.max(0)
         # Each character is read once per n-gram length, but is only one piece of evidence.
-        return np.maximum(np.exp((scores - scores.max(0)) / LONGEST_GRAM), _LEAST_RATIO), spans
+        scores /= LONGEST_GRAM
+        return np.maximum(np.exp(scores, out=scores), _LEAST_RATIO, out=scores), spans
 
     def _select(self, likelihoods: np.ndarray, spans: np.ndarray) -> np.ndarray:
         """The proportions within the set of languages that the penalised likelihood chooses."""
-        shape = (len(self.languages), len(spans))
-        unrestricted, _ = self._estimate(likelihoods, spans, np.ones(shape, bool))
-        allowed, best_shares = np.zeros(shape, bool), np.zeros(shape)
+        unrestricted, _ = self._estimate(likelihoods, spans)
+        order = np.argsort(-unrestricted, axis=0, kind="stable")
+        best_shares = np.zeros_like(unrestricted)
         best_fit, is_growing = np.full(len(spans), -np.inf), np.ones(len(spans), bool)
-        for candidate in np.argsort(-unrestricted, axis=0, kind="stable"):
-            allowed[candidate, np.arange(len(spans))] = True
-            shares, fit = self._estimate(likelihoods, spans, allowed)
-            is_growing &= fit - best_fit > self.penalty + np.log(spans) / 2
-            if not is_growing.any():
+        for size in range(1, len(self.languages) + 1):
+            texts = np.flatnonzero(is_growing)
+            if not len(texts):
                 break
-            best_shares[:, is_growing], best_fit = shares[:, is_growing], fit
+            chosen, counts = order[:size, texts], spans[texts]
+            columns = np.flatnonzero(np.repeat(is_growing, spans))
+            shares, fit = self._estimate(likelihoods[chosen.repeat(counts, 1), columns], counts)
+            gains = fit - best_fit[texts] > self.penalty + np.log(counts) / 2
+            best_shares[chosen[:, gains], texts[gains]] = shares[:, gains]
+            best_fit[texts], is_growing[texts] = fit, gains
         return best_shares
 
     def _estimate(
-        self, likelihoods: np.ndarray, spans: np.ndarray, allowed: np.ndarray
+        self, likelihoods: np.ndarray, spans: np.ndarray
     ) -> tuple[np.ndarray, np.ndarray]:
-        """Expectation-maximisation over the allowed languages: proportions and log-likelihoods."""
+        """Expectation-maximisation over the given languages: proportions and log-likelihoods."""
         firsts = bounds_of(spans)[:-1]
-        shares = allowed / allowed.sum(0)
-        joint = likelihoods * np.repeat(shares, spans, axis=1)
+        shares = np.full((len(likelihoods), len(spans)), 1 / len(likelihoods))
+        joint = likelihoods / len(likelihoods)
         for _ in range(self.iterations):
-            shares = np.add.reduceat(joint / joint.sum(0), firsts, axis=1) / spans
-            joint = likelihoods * np.repeat(shares, spans, axis=1)
+            joint /= joint.sum(0)
+            shares = np.add.reduceat(joint, firsts, axis=1) / spans
+            np.multiply(likelihoods, shares.repeat(spans, 1), out=joint)
         return shares, np.add.reduceat(np.log(joint.sum(0)), firsts)
 
 
@@ -124,7 +139,9 @@ def fit_languages(docs: DataFrame, max_languages: int = 200) -> LanguageModel:
     counts = np.zeros((len(languages), _BUCKETS), np.float32)
     counts[rows, counted["bucket"].to_numpy()] = counted["count"].to_numpy()
     chances = (1 - _UNSEEN) * counts / counts.sum(1, keepdims=True) + _UNSEEN / _BUCKETS
-    return LanguageModel(languages.to_pylist(), np.log(chances))
+    table = np.zeros((_BUCKETS + 1, len(languages)), np.float32)
+    table[:_BUCKETS] = np.log(chances).T
+    return LanguageModel(languages.to_pylist(), table)
 
 
 def identify_languages(
