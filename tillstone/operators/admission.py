@@ -15,6 +15,7 @@ from tillstone.operators.constraints import (
     TableSpec,
     as_violations,
     batch_violations,
+    first_holders,
     is_malformed,
     orphans,
     shared_keys,
@@ -52,13 +53,10 @@ def decide_rows(
     faulty = keep(stack([malformed, *lost]).groupBy(ENTRY_NO).agg(verdict.alias("verdict")))
 
     candidates = rows.join(faulty, ENTRY_NO, "anti")
-    is_taken = (F.col("stored_copies") > 0) | (F.col(ENTRY_NO) > F.col("first_entry"))
-    late = stack(
-        shared_keys(candidates, key, stored, rows).where(is_taken).select(ENTRY_NO)
-        for key in spec.keys
-    )
-    refusals = stack([faulty, late.distinct().withColumn("verdict", F.lit("duplicate"))])
-    return keep(rows.join(refusals, ENTRY_NO, "left").fillna({"verdict": ACCEPTED}))
+    held = stack(first_holders(candidates, key, stored) for key in spec.keys)
+    holds_all = held.groupBy(ENTRY_NO).count().where(F.col("count") >= len(spec.keys))
+    verdicts = stack([faulty, holds_all.select(ENTRY_NO, F.lit(ACCEPTED).alias("verdict"))])
+    return keep(rows.join(verdicts, ENTRY_NO, "left").fillna({"verdict": "duplicate"}))
 
 
 def decide_batches(

@@ -205,6 +205,18 @@ def shared_keys(
     return lookup(keyed, usage, _KEY, sample_from=sampled).drop(_KEY)
 
 
+def first_holders(rows: DataFrame, key: ColumnSpec, stored: DataFrame) -> DataFrame:
+    """The ``entry_no`` of each row whose key is null, or neither stored nor on an earlier row.
+
+    This is one aggregate and no join, so a frequent key needs neither sampling nor salting.
+    """
+    alone = f"if({key.name} IS NULL, {ENTRY_NO}, NULL) AS _alone"
+    offered = rows.selectExpr(f"{key.unique_by or key.name} AS {_KEY}", ENTRY_NO, alone)
+    holders = stack([offered, _keyed(stored, key).select(_KEY)]).groupBy(_KEY, "_alone")
+    is_free = F.bool_and(F.col(ENTRY_NO).isNotNull()).alias("is_free")
+    return holders.agg(F.min(ENTRY_NO).alias(ENTRY_NO), is_free).where("is_free").select(ENTRY_NO)
+
+
 def batch_violations(
     rows: DataFrame, spec: TableSpec, stored: DataFrame, parents: Mapping[str, DataFrame]
 ) -> DataFrame:

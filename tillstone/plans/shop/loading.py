@@ -6,7 +6,7 @@ what it has not committed yet and returns the same answer.
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import UTC, datetime
 
 import pyarrow as pa
@@ -31,7 +31,7 @@ from tillstone.plans.shop.schema import (
 )
 from tillstone.session import run_concurrently
 from tillstone.sources.database import Database, Run, Snapshot
-from tillstone.sources.scratch import materialize
+from tillstone.sources.scratch import materialize, temporary_tables
 from tillstone.sources.tables import by_position
 
 LOAD_VERDICTS = "load_verdicts"
@@ -84,7 +84,9 @@ def load_incoming(database: Database, logs: Tables, run_id: str) -> DataFrame:
         run = Run("load", run_id, step)
         specs = [spec for spec in generation if spec.name in logs]
         if specs and not snapshot.has_applied(run):
-            snapshot = database.commit(snapshot, _admissions(snapshot, specs, logs, run), run=run)
+            with temporary_tables(database.spark) as keep:
+                appends = _admissions(snapshot, specs, logs, run, keep)
+                snapshot = database.commit(snapshot, appends, run=run)
     return snapshot.rows_of(run, LOAD_VERDICTS)
 
 
@@ -149,13 +151,17 @@ def _not_yet_held(snapshot: Snapshot, spec: TableSpec, stored: DataFrame) -> Dat
 
 
 def _admissions(
-    snapshot: Snapshot, specs: Sequence[TableSpec], logs: Tables, run: Run
+    snapshot: Snapshot,
+    specs: Sequence[TableSpec],
+    logs: Tables,
+    run: Run,
+    keep: Callable[[DataFrame], DataFrame],
 ) -> dict[str, DataFrame]:
     """The appends that load some tables which do not depend on each other."""
 
     def decide(spec: TableSpec) -> DataFrame:
         rows = apply_defaults(logs[spec.name], spec)
-        return decide_rows(rows, spec, snapshot.table(spec.name), parents_in(snapshot, spec))
+        return decide_rows(rows, spec, snapshot.table(spec.name), parents_in(snapshot, spec), keep)
 
     appends, verdicts = {}, []
     for spec, decided in zip(specs, run_concurrently(snapshot.spark, decide, specs)):
