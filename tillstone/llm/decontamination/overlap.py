@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tillstone.llm.decontamination.index import PositionalIndex
 from tillstone.llm.identity import with_identity
-from tillstone.sources.scratch import materialize
+from tillstone.sources.scratch import materialize, release
 
 WINDOW = 13
 MIN_PERCENT = 5
@@ -64,6 +64,9 @@ def drop_contaminated(
     Each row is judged by its own text, whether or not its ``doc_id`` is null or repeated.
     """
     keyed, texts, key = with_identity(docs)
-    overlap = benchmark_overlap(PositionalIndex.build(texts), benchmark, window, slop, min_percent)
-    rejected = overlap.where("contaminated").select(F.col("doc_id").alias(key)).distinct()
-    return keyed.join(materialize(rejected), key, "anti").drop(key)
+    index = PositionalIndex.build(texts)
+    overlap = benchmark_overlap(index, benchmark, window, slop, min_percent)
+    contaminated = overlap.where("contaminated").select(F.col("doc_id").alias(key))
+    rejected = materialize(contaminated.distinct())
+    release(index.rows)
+    return keyed.join(rejected, key, "anti").drop(key)
