@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 from collections import Counter, defaultdict
+from collections.abc import Callable
 from random import Random
 
 import numpy as np
@@ -14,6 +15,7 @@ from tokenizers import Tokenizer
 from tests.llm.corpus import documents, lexicon, prose, with_odd_rows
 from tests.support import bag
 from tillstone.llm.encoding import Encoder
+from tillstone.llm.packing import chains
 from tillstone.llm.packing.sequences import PackingSettings, assemble_sequences, pack_documents
 from tillstone.llm.packing.shards import deal_into_shards
 from tillstone.session import fallback_settings
@@ -38,7 +40,7 @@ def topical_texts(count: int) -> list[str]:
     return [prose(random, topics[n % 5] + ["the"], random.randint(3, 40)) for n in range(count)]
 
 
-def greedy_order(texts: list[str], lengths: list[int], window: int) -> list[int]:
+def plain_bm25(texts: list[str]) -> Callable[[int, int], float]:
     counts = [Counter(text.split()) for text in texts]
     holding = Counter(term for count in counts for term in count)
     mean = sum(count.total() for count in counts) / len(texts)
@@ -51,6 +53,11 @@ def greedy_order(texts: list[str], lengths: list[int], window: int) -> list[int]
             for term in counts[seed]
         )
 
+    return bm25
+
+
+def greedy_order(texts: list[str], lengths: list[int], window: int) -> list[int]:
+    bm25 = plain_bm25(texts)
     unused, order, seed, filled = list(range(len(texts))), [], None, 0
     while unused:
         related = [other for other in unused if seed is not None and bm25(seed, other) > 0]
@@ -94,6 +101,45 @@ def test_neighbours_come_in_the_order_of_their_scores(spark, encoder, ids_of):
     assert [piece.doc_id for piece in openings] == expected
 
 
+def test_a_seed_gets_its_best_neighbours_from_all_shards(spark, encoder):
+    texts = [f"{text} shared" for text in topical_texts(120)]
+    settings = PackingSettings(window=20_000, shard_bytes=5_000)
+    pieces = pack_documents(documents(spark, enumerate(texts)), encoder, settings)
+    seed, *following = pieces.orderBy("sequence_id", "offset").collect()
+    bm25 = plain_bm25(texts)
+    scores = [bm25(seed.doc_id, other) for other in range(len(texts)) if other != seed.doc_id]
+    found = [bm25(seed.doc_id, piece.doc_id) for piece in following]
+    assert all(scores) and found == pytest.approx(sorted(scores, reverse=True))
+
+
+def test_competing_chains_each_take_the_best_that_is_left(spark, encoder, ids_of, monkeypatch):
+    random, choices, run = Random(1), [], chains._Filling.run
+    words = lexicon(random, 900)
+    texts = [" ".join(random.sample(words, random.randint(3, 30))) for _ in range(90)]
+    texts += ["the same text"] * 40 + [f"loner{number}" for number in range(10)] + [""] * 10
+
+    def recording(filling):
+        choices.extend(run(filling))
+        return iter(choices)
+
+    monkeypatch.setattr(chains._Filling, "run", recording)
+    monkeypatch.setattr(chains, "_SEQUENCES_PER_CHAIN", 4)
+    monkeypatch.setattr(chains, "_FIRST_DEPTH", 2)
+    pieces = pack_documents(documents(spark, enumerate(texts)), encoder, SMALL)
+    openings = {(row.sequence_id, row.offset): row for row in pieces.where("start = 0").collect()}
+    bm25, unused, seeds = plain_bm25(texts), set(range(len(texts))), {}
+    for _, chain, position, _ in choices:
+        piece, seed = openings[(chain << 32) + position // 128, position % 128], seeds.get(chain)
+        best = 0 if seed is None else max(bm25(seed, other) for other in unused)
+        assert piece.score == pytest.approx(best)
+        assert not best or bm25(seed, piece.doc_id) == pytest.approx(best)
+        unused.remove(piece.doc_id)
+        end = piece.offset + len(ids_of(texts[piece.doc_id]))
+        if end >= 128 or not best:
+            seeds[chain] = piece.doc_id if end % 128 else None
+    assert not unused and len(seeds) > 3
+
+
 def test_the_packing_does_not_depend_on_partitioning(spark, encoder):
     docs = documents(spark, with_odd_rows(topical_texts(200)))
     from_scattered = pack_documents(docs.repartition(7, F.hash("text")), encoder, SMALL)

@@ -1,15 +1,24 @@
-"""BM25 retrieval within one shard of a corpus, weighted by statistics of the whole corpus."""
+"""BM25 scores from each shard of a corpus, comparable through statistics of the whole corpus."""
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 
-from tillstone.llm.arrays import bounds_of, bucket_of, owners, ranges, run_bounds
+from tillstone.llm.arrays import (
+    bounds_of,
+    bucket_of,
+    owners,
+    places_in,
+    portions,
+    ranges,
+    reduce_groups,
+    run_bounds,
+)
 from tillstone.llm.words import split_words
 
 # Statistics are kept per bucket of terms, so that their size is fixed whatever the vocabulary.
@@ -18,6 +27,9 @@ TERM_BUCKETS = 1 << 20
 K1 = 1.2
 B = 0.75
 _TEXT_BITS = 22
+# So many of a block's commonest terms are scored by a matrix product, the rest through their lists.
+_COMMON_TERMS = 384
+_SUMS_AT_ONCE = 1 << 16
 
 
 class Terms(NamedTuple):
@@ -57,33 +69,103 @@ class Statistics:
         return cls(rarity.astype(np.float32), max(words, 1) / max(documents, 1))
 
 
+class Queries:
+    """The distinct terms of a block of seeds, as places in the block's sorted ``vocabulary``."""
+
+    def __init__(self, terms: Terms) -> None:
+        self.vocabulary, words, holding = np.unique(
+            terms.hashes, return_inverse=True, return_counts=True
+        )
+        self.common = np.argsort(-holding, kind="stable")[:_COMMON_TERMS]
+        columns = np.full(len(holding), -1, np.int32)
+        columns[self.common] = np.arange(len(self.common))
+        seeds, is_common = owners(terms.bounds), columns[words] >= 0
+        self.has_common = np.zeros((len(terms.bounds) - 1, len(self.common)), bool)
+        self.has_common[seeds[is_common], columns[words[is_common]]] = True
+        self.rare = words[~is_common].astype(np.int32)
+        self.rare_bounds = bounds_of(~is_common)[terms.bounds]
+
+
 class ShardIndex:
     """The inverted index of one shard, whose documents are numbered in the order given."""
 
     def __init__(self, texts: pa.Array, statistics: Statistics) -> None:
         words = Terms.of(texts)
-        terms, self._documents, frequencies = words.postings()
-        damping = K1 * (1 - B + B * np.diff(words.bounds) / statistics.mean_length)
-        saturated = frequencies * (K1 + 1) / (frequencies + damping[self._documents])
-        self._weights = statistics.rarity[bucket_of(terms, TERM_BUCKETS)] * saturated
-
-        self._list_bounds = run_bounds(terms)
-        self._list_sizes = np.diff(self._list_bounds)
-        lists = owners(self._list_bounds)
-        # A term that only one document holds finds no neighbour, so queries leave it out.
-        shared = np.flatnonzero(self._list_sizes[lists] > 1)
-        self._queries = np.sort(self._documents[shared] << 32 | lists[shared]) & 0xFFFFFFFF
-        self._query_bounds = bounds_of(np.bincount(self._documents[shared], minlength=len(texts)))
-
-    def neighbours(self, seed: int, unused: np.ndarray) -> Iterator[tuple[int, float]]:
-        """Each ``unused`` document that shares a term with the seed and its score, best first.
-
-        The query is all distinct terms of the seed. Ties go by number.
+        terms, documents, frequencies = words.postings()
+        bounds = run_bounds(terms)
+        self._terms, self._list_sizes = terms[bounds[:-1]], _narrowed(np.diff(bounds))
+        self._documents, self._frequencies = _narrowed(documents), _narrowed(frequencies)
+        self._rarity = statistics.rarity[bucket_of(self._terms, TERM_BUCKETS)]
+        self._damping = K1 * (1 - B + B * np.diff(words.bounds) / statistics.mean_length)
+
+    def __len__(self) -> int:
+        return len(self._damping)
+
+    def terms_of(self, documents: np.ndarray) -> Terms:
+        """The distinct terms of some documents, which are given in ascending order."""
+        is_wanted = np.zeros(len(self), bool)
+        is_wanted[documents] = True
+        postings = np.flatnonzero(is_wanted.take(self._documents))
+        lists = np.searchsorted(bounds_of(self._list_sizes), postings, "right") - 1
+        holders = self._documents[postings]
+        sizes = np.bincount(holders, minlength=len(self))[documents]
+        return Terms(self._terms[lists[np.argsort(holders, kind="stable")]], bounds_of(sizes))
+
+    def scores(self, queries: Queries, unused: np.ndarray) -> Iterator[tuple[slice, np.ndarray]]:
+        """Some seeds at a time, with a row each of their scores for all ``unused`` documents."""
+        absent, width = len(queries.vocabulary), int(unused.sum())
+        places = places_in(queries.vocabulary, self._terms)
+        lists, documents, weights = self._postings(places < absent, unused)
+        columns = (np.cumsum(unused) - 1).take(documents)
+        sizes = np.bincount(places.take(lists), minlength=absent)
+        starts = bounds_of(sizes)
+
+        common = np.zeros((len(queries.common), width))
+        hits = ranges(starts[queries.common], sizes[queries.common])
+        common[owners(bounds_of(sizes[queries.common])), columns[hits]] = weights[hits]
+        rare_sizes, bounds = sizes.take(queries.rare), queries.rare_bounds
+        work = reduce_groups(np.add, rare_sizes, bounds)
+        for seeds in portions(np.full(len(work), width + len(common)), 8 * _SUMS_AT_ONCE):
+            totals = queries.has_common[seeds].astype(np.float64) @ common
+            for rows in portions(work[seeds] + width, _SUMS_AT_ONCE):
+                terms = slice(bounds[seeds.start + rows.start], bounds[seeds.start + rows.stop])
+                hits = ranges(starts.take(queries.rare[terms]), rare_sizes[terms])
+                cells = np.repeat(np.arange(rows.start, rows.stop) * width, work[seeds][rows])
+                cells += columns.take(hits)
+                np.add.at(totals.reshape(-1), cells, weights.take(hits))
+            yield seeds, totals
+
+    def searcher(self) -> Callable[[int, np.ndarray], Iterator[tuple[int, float]]]:
+        """A search for the unused documents that share a term with one of this shard's own.
+
+        The query is all distinct terms of the seed. The best come first, and ties go by number.
         """
-        lists = self._queries[self._query_bounds[seed] : self._query_bounds[seed + 1]]
-        hits = ranges(self._list_bounds[lists], self._list_sizes[lists])
-        totals = np.bincount(self._documents.take(hits), self._weights.take(hits), len(unused))
-        scores = totals * unused
-        while scores[best := int(scores.argmax())] > 0:
-            yield best, float(scores[best])
-            scores[best] = 0
+        # A term that only one document holds finds no neighbour, so queries leave it out.
+        lists, documents, weights = self._postings(self._list_sizes > 1, np.ones(len(self), bool))
+        sizes = np.bincount(lists)
+        starts = bounds_of(sizes)
+        queries = lists[np.argsort(documents, kind="stable")]
+        bounds = bounds_of(np.bincount(documents, minlength=len(self)))
+
+        def neighbours(seed: int, unused: np.ndarray) -> Iterator[tuple[int, float]]:
+            own = queries[bounds[seed] : bounds[seed + 1]]
+            hits = ranges(starts[own], sizes[own])
+            scores = np.bincount(documents.take(hits), weights.take(hits), len(unused)) * unused
+            while scores[best := int(scores.argmax())] > 0:
+                yield best, float(scores[best])
+                scores[best] = 0
+
+        return neighbours
+
+    def _postings(self, is_asked: np.ndarray, unused: np.ndarray) -> tuple[np.ndarray, ...]:
+        """The list, document and weight of each posting of the asked lists and unused documents."""
+        lists = owners(bounds_of(self._list_sizes))
+        kept = np.flatnonzero(is_asked.take(lists) & unused.take(self._documents))
+        lists, documents = lists.take(kept), self._documents.take(kept).astype(np.int64)
+        frequencies = self._frequencies.take(kept).astype(np.float64)
+        saturated = frequencies * (K1 + 1) / (frequencies + self._damping.take(documents))
+        return lists, documents, self._rarity.take(lists) * saturated
+
+
+def _narrowed(counts: np.ndarray) -> np.ndarray:
+    return counts.astype(np.min_scalar_type(counts.max(initial=0)))

@@ -1,12 +1,13 @@
 """Filling fixed-length training sequences with documents that BM25 finds related.
 
 The idea is that of Zhao et al., "Analysing the Impact of Sequence Composition on Language Model
-Pre-Training" (ACL 2024). Whether a document is still unused is state that each choice changes, so
-every shard is searched and filled on its own, and shards are packed side by side.
+Pre-Training" (ACL 2024). The corpus is indexed in shards, every shard is searched for every seed,
+and the documents are cut into pieces once each has its place.
 """
 
 from __future__ import annotations
 
+import pickle
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -15,12 +16,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillstone.llm.arrays import bounds_of, byte_strings
+from tillstone.llm.arrays import bounds_of, byte_strings, owners, ranges
 from tillstone.llm.encoding import Encoder
 from tillstone.llm.packing.bm25 import ShardIndex, Statistics
+from tillstone.llm.packing.chains import place_documents
 from tillstone.llm.packing.shards import deal_into_shards
-from tillstone.llm.tasks import share
+from tillstone.llm.tasks import share, text_portions
+from tillstone.sources.scratch import materialize
 
+_INDEXED = "text string, part long, slot long, lengths binary, index binary"
 _PIECE = (
     "start long, length long, doc_tokens long, sequence_id long, offset long, score double, "
     "token_ids binary"
@@ -29,10 +33,10 @@ _PIECE = (
 
 @dataclass(frozen=True)
 class PackingSettings:
-    """The length of a sequence, the id that ends a document, and how far retrieval looks.
+    """The length of a sequence, the id that ends a document, and the size of a shard.
 
-    ``shard_bytes`` is about the text that one index covers. Larger shards offer closer neighbours,
-    and each query costs that much more.
+    ``shard_bytes`` is about the text that one index covers. It bounds the memory of a task, and
+    not the search, which covers all shards.
     """
 
     window: int = 2048
@@ -50,9 +54,9 @@ def pack_documents(
     """Cut ``docs`` (``doc_id``, ``text``) into the pieces that make up the sequences.
 
     A document is its ids followed by ``end_id``. A seed opens a sequence and its best unused
-    neighbours follow until that is full. What is left of the last one seeds the next sequence, so
-    only the final sequence of a shard can fall short. A seed without neighbours is followed by
-    the unused document of lowest id, and ties go by id as well.
+    neighbours in the whole corpus follow until that is full. What is left of the last one seeds
+    the next sequence, so only the final sequence of such a chain can fall short. A seed without
+    neighbours is followed by the first unused document by shard and id, and ties go that way too.
 
     A piece is ``length`` ids from ``start`` of a document of ``doc_tokens``, at ``offset`` of
     ``sequence_id``. ``token_ids`` holds them as little-endian unsigned 32-bit integers, and
@@ -62,17 +66,22 @@ def pack_documents(
     sharded, statistics = deal_into_shards(docs, settings.shard_bytes)
     shared = share(docs.sparkSession, _Packer(encoder, statistics, settings))
 
-    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         # A shard is one batch, unless a great many rows are alike even in their id.
-        done = 0
+        for number, batch in enumerate(batches):
+            yield shared.value.index(batch, batch["shard"][0].as_py() << 32 | number)
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            first = batch["shard"][0].as_py() << 32
-            pieces = shared.value.pack(batch, first + done)
-            done = pieces["sequence_id"][-1].as_py() + 1 - first
-            yield pieces
+            for some in text_portions(batch["text"]):
+                yield shared.value.cut(batch[some])
 
+    doc_id = f"doc_id {sharded.dtypes[0][1]}"
     shards = sharded.withColumn("text", F.make_valid_utf8("text")).groupBy("shard")
-    return shards.applyInArrow(pack, f"doc_id {sharded.dtypes[0][1]}, {_PIECE}")
+    parts = materialize(shards.applyInArrow(index, f"{doc_id}, {_INDEXED}"))
+    places = place_documents(parts, settings.window)
+    placed = parts.drop("lengths", "index").join(places, ["part", "slot"])
+    return placed.mapInArrow(cut, f"{doc_id}, {_PIECE}")
 
 
 def assemble_sequences(pieces: DataFrame) -> DataFrame:
@@ -96,46 +105,42 @@ class _Packer:
     statistics: Statistics
     settings: PackingSettings
 
-    def pack(self, shard: pa.RecordBatch, first_sequence: int) -> pa.RecordBatch:
+    def index(self, shard: pa.RecordBatch, part: int) -> pa.RecordBatch:
+        """The numbered documents. The first row also holds the lengths and the index of all."""
         shard = shard.sort_by([("doc_id", "ascending"), ("text", "ascending")])
-        ids, bounds = self.encoder.encode(shard["text"])
-        lengths = np.diff(bounds) + 1
-        chosen = self._choose(ShardIndex(shard["text"], self.statistics), lengths.tolist())
-        order, scores = map(np.array, zip(*chosen))
-
-        end = np.array([self.settings.end_id], ids.dtype)
-        encoded = (ids[bounds[number] : bounds[number + 1]] for number in order)
-        stream = np.concatenate([part for document in encoded for part in (document, end)])
-        edges = bounds_of(lengths[order])
-        cuts = np.union1d(edges, np.arange(0, len(stream), self.settings.window))
-        turns = np.searchsorted(edges, cuts[:-1], "right") - 1
-        sequences, offsets = np.divmod(cuts[:-1], self.settings.window)
+        lengths = (self.encoder.lengths(shard["text"]).to_numpy() + 1).astype("<u4")
+        index = pickle.dumps(ShardIndex(shard["text"], self.statistics))
+        others = [None] * (len(shard) - 1)
         return pa.record_batch(
             {
-                "doc_id": shard["doc_id"].take(order[turns]),
-                "start": cuts[:-1] - edges[turns],
-                "length": np.diff(cuts),
-                "doc_tokens": lengths[order[turns]],
-                "sequence_id": first_sequence + sequences,
-                "offset": offsets,
-                "score": scores[turns],
-                "token_ids": byte_strings(stream, cuts).cast(pa.binary()),
+                "doc_id": shard["doc_id"],
+                "text": shard["text"],
+                "part": np.full(len(shard), part),
+                "slot": np.arange(len(shard)),
+                "lengths": pa.array([lengths.tobytes(), *others], pa.binary()),
+                "index": pa.array([index, *others], pa.binary()),
             }
         )
 
-    def _choose(self, index: ShardIndex, lengths: list[int]) -> Iterator[tuple[int, float]]:
-        """Every document once with its score, in the order in which they fill the sequences."""
+    def cut(self, placed: pa.RecordBatch) -> pa.RecordBatch:
+        """The pieces of documents that have their ``position`` in a ``chain``."""
         window = self.settings.window
-        unused = np.ones(len(lengths), bool)
-        filled = 0
-        for first in range(len(lengths)):
-            offers = iter([(first, 0.0)] if unused[first] else [])
-            while offer := next(offers, None):
-                yield offer
-                document, _ = offer
-                unused[document] = False
-                closed, filled = divmod(filled + lengths[document], window)
-                if not filled:
-                    break
-                if closed or document == first:
-                    offers = index.neighbours(document, unused)
+        ids, bounds = self.encoder.encode(placed["text"])
+        stream = np.insert(ids, bounds[1:], self.settings.end_id)
+        lengths, positions = np.diff(bounds) + 1, placed["position"].to_numpy()
+        counts = (positions + lengths - 1) // window - positions // window + 1
+        rows, sequences = owners(bounds_of(counts)), ranges(positions // window, counts)
+        starts = np.maximum(positions[rows], sequences * window)
+        sizes = np.minimum((positions + lengths)[rows], (sequences + 1) * window) - starts
+        return pa.record_batch(
+            {
+                "doc_id": placed["doc_id"].take(rows),
+                "start": starts - positions[rows],
+                "length": sizes,
+                "doc_tokens": lengths[rows],
+                "sequence_id": (placed["chain"].to_numpy()[rows] << 32) + sequences,
+                "offset": starts % window,
+                "score": placed["score"].take(rows),
+                "token_ids": byte_strings(stream, bounds_of(sizes)).cast(pa.binary()),
+            }
+        )
