@@ -99,6 +99,22 @@ def test_huge_and_deep_pages_stay_whole_and_in_proportion(unit):
     assert len(text) < 10 * len(html)
 
 
+def test_a_wide_cell_wraps_within_its_column():
+    twelve = " ".join(["word"] * 12)
+    text = render(parse(f"<table><td>{twelve} and more<td>x<tr><td>a<td>y"))
+    assert text.split("\n") == [f"{twelve}  x", "and more", "a".ljust(len(twelve)) + "  y"]
+
+
+def test_a_row_goes_on_below_a_word_too_wide_for_its_column():
+    text = render(parse(f"<table><td>{'w' * 90}<td>x<tr><td>a<td>y"))
+    assert text.split("\n") == ["w" * 90, " " * 62 + "x", "a".ljust(62) + "y"]
+
+
+def test_all_columns_of_a_wide_table_are_aligned():
+    text = render(parse("<table>" + "<td>aaa" * 100 + "<tr>" + "<td>b" * 100))
+    assert text.split("\n") == ["  ".join(["aaa"] * 100), "    ".join("b" * 100)]
+
+
 def test_cells_of_the_deepest_tables_take_a_line_each():
     innermost = "<table><td>a<td>b<tr><td hidden>x<td>c"
     assert render(parse("<table><td>" * (MAX_ALIGNED_DEPTH - 1) + innermost)) == "a  b\nc"

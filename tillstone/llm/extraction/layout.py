@@ -8,10 +8,12 @@ from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from string import ascii_lowercase
 
-# Padding is bounded, so that no page can blow up. Text beyond these widths is kept, but unaligned.
+# Padding is bounded, so that no page can blow up. Wider cells are wrapped. Further columns are
+# aligned while the table's lines have at most so many places per cell; text beyond is kept.
 MAX_INDENT = 40
 MAX_CELL_WIDTH = 60
 MAX_ALIGNED_COLUMNS = 32
+_PLACES_PER_CELL = 8
 _COLUMN_GAP = 2
 _COLLAPSIBLE = re.compile(r"[ \t\n\f]{2,}|[\t\n\f]")
 # The values and signs of Roman numerals.
@@ -101,14 +103,25 @@ class Cell:
 
 def table_lines(rows: Sequence[Sequence[Cell]]) -> Iterator[str]:
     """The lines of a table, with the cells of each column starting at the same place."""
-    _assign_columns(rows)
-    starts = _column_starts([cell for row in rows for cell in row])
+    for row in rows:
+        for cell in [cell for cell in row if cell.lines][:-1]:
+            cell.lines = [part for line in cell.lines for part in _wrapped(line)]
+    cells = [cell for row in rows for cell in row]
+    height = sum(max([1, *(len(cell.lines) for cell in row)]) for row in rows)
+    aligned = max(MAX_ALIGNED_COLUMNS, _PLACES_PER_CELL * len(cells) // max(height, 1))
+    _assign_columns(rows, aligned)
+    starts = _column_starts(cells, aligned)
     for row in rows:
         number = 0
         while row := [cell for cell in row if number < len(cell.lines)]:
             parts, width = [], 0
             for cell in row:
                 if text := cell.lines[number]:
+                    is_covered = width + _COLUMN_GAP > starts[cell.column]
+                    if parts and is_covered and cell.column < aligned:
+                        # Text that cannot be wrapped is in the way, so the row goes on below it.
+                        yield "".join(parts)
+                        parts, width = [], 0
                     padding = max(starts[cell.column] - width, _COLUMN_GAP * bool(parts))
                     parts.append(" " * padding + text)
                     width += padding + display_width(text)
@@ -138,27 +151,46 @@ def display_width(text: str) -> int:
     return sum(1 + (unicodedata.east_asian_width(character) in "WF") for character in spacing)
 
 
-def _assign_columns(rows: Sequence[Sequence[Cell]]) -> None:
+def _wrapped(line: str) -> Iterator[str]:
+    """Break a cell's line at spaces. Words stay whole, as do lines that are spaced into columns."""
+    text = line.lstrip(" ")
+    if display_width(line) <= MAX_CELL_WIDTH or "  " in text or len(line) - len(text) > MAX_INDENT:
+        yield line
+        return
+    indent = line[: len(line) - len(text)]
+    words, width = [], len(indent)
+    for word in text.split(" "):
+        size = display_width(word)
+        if words and width + size > MAX_CELL_WIDTH:
+            yield indent + " ".join(words)
+            words, width = [], len(indent)
+        words.append(word)
+        width += size + 1
+    yield indent + " ".join(words)
+
+
+def _assign_columns(rows: Sequence[Sequence[Cell]], aligned: int) -> None:
     """Put each cell in the first column that no cell of an earlier row still covers."""
-    free_from = [0] * (MAX_ALIGNED_COLUMNS + 1)
+    free_from = [0] * (aligned + 1)
     for number, row in enumerate(rows):
         column = 0
         for cell in row:
             while free_from[column] > number:
                 column += 1
-            cell.column, column = column, min(column + cell.columns, MAX_ALIGNED_COLUMNS)
+            cell.column, column = column, min(column + cell.columns, aligned)
             free_from[cell.column : column] = [number + cell.rows] * (column - cell.column)
 
 
-def _column_starts(cells: list[Cell]) -> list[int]:
+def _column_starts(cells: list[Cell], aligned: int) -> list[int]:
     """Start each column just after all cells that end before it."""
     widths: dict[tuple[int, int], int] = {}
     for cell in cells:
-        span = (min(cell.column + cell.columns, MAX_ALIGNED_COLUMNS), cell.column)
-        if cell.lines and cell.column < MAX_ALIGNED_COLUMNS:
+        span = (min(cell.column + cell.columns, aligned), cell.column)
+        if cell.lines and cell.column < aligned:
             width = min(max(map(display_width, cell.lines)), MAX_CELL_WIDTH)
             widths[span] = max(widths.get(span, 0), width + _COLUMN_GAP)
-    starts = [0] * (MAX_ALIGNED_COLUMNS + 1)
+    starts = [0]
     for (end, first), width in sorted(widths.items()):
-        starts[end:] = [max(starts[end], starts[first] + width)] * (len(starts) - end)
-    return starts
+        starts += starts[-1:] * (end + 1 - len(starts))
+        starts[end] = max(starts[end], starts[first] + width)
+    return starts + starts[-1:] * (aligned + 1 - len(starts))
