@@ -194,7 +194,8 @@ def test_the_replay_limit_does_not_affect_which_claims_break(spark, claims, repl
     assert bag(broken) == bag(broken_one_by_one(claims))
 
 
-def test_independent_chains_are_settled_side_by_side(spark, monkeypatch):
+@pytest.mark.parametrize("replay_limit", [16, settlement.REPLAY_LIMIT])
+def test_independent_chains_are_settled_side_by_side(spark, monkeypatch, replay_limit):
     replay, tasks = settlement._replay, []
 
     def counting_tasks(claims):
@@ -208,6 +209,6 @@ def test_independent_chains_are_settled_side_by_side(spark, monkeypatch):
         for chain in range(12)
         for turn, _, *rest in chain_of_keys()[:16]
     ]
-    broken = settlement.broken_claims(frame(spark, CLAIM_SCHEMA, claims), replay_limit=16)
+    broken = settlement.broken_claims(frame(spark, CLAIM_SCHEMA, claims), replay_limit)
     assert bag(broken) == bag(broken_one_by_one(claims))
     assert len(tasks) == 1 and tasks[0] > 3

@@ -111,10 +111,12 @@ def _decide_by_bounds(open_claims: DataFrame) -> DataFrame:
 
 def _decide_by_replay(open_claims: DataFrame, count: int, limit: int) -> DataFrame:
     """The stored outcomes of each component's first turns, up to ``limit`` claims of each."""
-    if count <= limit:
-        # So few take less time to replay than their components would take to find.
-        return materialize(_replay(open_claims.withColumn("group", F.lit(0))))
     grouped = _with_components(open_claims.drop(SLICE))
+    if count <= limit:
+        # No component can be too large, so none has to be cut.
+        decided = materialize(_replay(grouped))
+        release(grouped)
+        return decided
     large = grouped.groupBy("group").count().where(F.col("count") > limit)
     of_large = materialize(lookup(grouped.select("group", "turn"), large, "group", "semi"))
     in_order = slice_hot_groups(of_large, ["group"], [F.col("turn")])
