@@ -88,6 +88,18 @@ def test_secret_counts_and_digests_describe_the_listed_spans(spark, medium_dir):
         assert row[1:4] == tuple(map(base.count, ["assign", "access", "hex"]))
 
 
+def test_token_totals_answer_every_context_limit(spark, tmp_path):
+    texts, lengths = ["one two", "one two", "one two three four five"], [2, 2, 5]
+    write_parquet(tmp_path / "documents.parquet", "doc_id bigint, text string", enumerate(texts))
+    rows = queries.token_histogram(spark, str(tmp_path)).orderBy("length").collect()
+    assert [row.length for row in rows] == list(range(6))
+    for limit, row in enumerate(rows):
+        kept = sum(min(length, limit) for length in lengths)
+        assert (row.context_limit, row.documents) == (limit, lengths.count(limit))
+        assert (row.kept_tokens, row.lost_tokens, row.total_tokens) == (kept, 9 - kept, 9)
+        assert row.quantile == sum(length <= limit for length in lengths) / 3
+
+
 def test_checksums_and_token_totals_agree_with_the_tokenizer(spark, small_dir):
     tokenizer = Tokenizer.from_str(Encoder.from_file().definition)
     texts = by_id(small_dir, "documents", "text")

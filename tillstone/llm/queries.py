@@ -20,7 +20,7 @@ from tillstone.llm.packing.sequences import pack_documents
 from tillstone.llm.search.top_k import quantize, top_k
 from tillstone.llm.secret_scan.patterns import PATTERN_KINDS
 from tillstone.llm.secret_scan.scanning import find_secrets, fit_secret_tagger
-from tillstone.llm.token_counts import length_histogram
+from tillstone.llm.token_counts import length_histogram, with_context_limits
 from tillstone.llm.toxicity.model import ToxicityModel
 from tillstone.llm.toxicity.scoring import THRESHOLD, fit_toxicity, score_toxicity
 from tillstone.llm.warc.archives import read_archives, write_archives
@@ -85,8 +85,9 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def token_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Documents per encoded length, with the totals, quantile and truncated total at each."""
-    return length_histogram(read_table(spark, data_dir, "documents"), Encoder.from_file())
+    """For every limit from 0 to the longest length: documents, totals, quantile and tokens kept."""
+    docs = read_table(spark, data_dir, "documents")
+    return with_context_limits(length_histogram(docs, Encoder.from_file()))
 
 
 def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:

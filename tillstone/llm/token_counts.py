@@ -70,6 +70,15 @@ def truncated_totals(histogram: DataFrame, limits: Sequence[int] | None = None)
 
     Without ``limits``, every limit from 0 to the longest length is answered.
     """
+    answers = with_context_limits(histogram, limits)
+    return answers.select("context_limit", "truncated_documents", "kept_tokens", "lost_tokens")
+
+
+def with_context_limits(histogram: DataFrame, limits: Sequence[int] | None = None) -> DataFrame:
+    """The histogram's columns beside those of ``truncated_totals``, in one row per limit.
+
+    ``length`` is the limit too, and has 0 ``documents`` if none is exactly that long.
+    """
     spark = histogram.sparkSession
     if limits is None:
         asked = spark.range(totals(histogram).first().longest + 1).toDF("length")
@@ -82,6 +91,7 @@ def truncated_totals(histogram: DataFrame, limits: Sequence[int] | None = None)
         _with_suffix_sums(materialize(counts))
         .join(asked, "length", "semi")
         .select(
+            "*",
             F.col("length").alias("context_limit"),
             F.col("longer_documents").alias("truncated_documents"),
             F.col("truncated_tokens").alias("kept_tokens"),
