@@ -69,6 +69,21 @@ def test_a_benchmark_in_many_blocks_finds_the_same(spark, crowded):
     assert bag(index.passages(items, 3, block_bytes=80)) == bag(index.passages(items, 3))
 
 
+def test_more_blocks_take_no_more_jobs(spark, crowded):
+    _, index = crowded
+    items, context = frame(spark, ITEMS, enumerate(["a b c"] * 12)), spark.sparkContext
+
+    def jobs(block_bytes: int) -> int:
+        context.setLocalProperty("spark.jobGroup.id", group := f"blocks of {block_bytes}")
+        try:
+            index.passages(items, 3, block_bytes=block_bytes)
+        finally:
+            context.setLocalProperty("spark.jobGroup.id", None)
+        return len(context.statusTracker().getJobIdsForGroup(group))
+
+    assert 0 < jobs(40) <= jobs(4000)
+
+
 def test_overlap_counts_each_word_once_and_draws_the_line_at_a_twentieth(spark):
     question = QUESTION.split()
     thirteen = " ".join(question[:13])

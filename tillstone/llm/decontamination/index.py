@@ -8,6 +8,7 @@ shuffles only the lists of the terms it asks for, and intersects them segment by
 
 from __future__ import annotations
 
+import pickle
 from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import count
@@ -20,11 +21,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillstone.llm.arrays import bounds_of, byte_strings, flat_bytes, reduce_groups, run_bounds
-from tillstone.llm.decontamination.phrases import Matches, Phrases, PostingLists, find_windows
-from tillstone.llm.tasks import share, text_portions
+from tillstone.llm.decontamination.phrases import (
+    Items,
+    Matches,
+    Phrases,
+    PostingLists,
+    find_windows,
+)
+from tillstone.llm.tasks import text_portions
 from tillstone.llm.words import split_words
 from tillstone.operators.combining import stack
-from tillstone.sources.scratch import materialize
+from tillstone.sources.scratch import materialize, release
 from tillstone.sources.shipping import ship_code
 
 SEGMENT_BYTES = 8 << 20
@@ -92,30 +99,35 @@ class PositionalIndex:
         With ``slop``, that many other words may stand within a run. Overlapping or adjoining
         occurrences of one item form one passage, from word ``start`` up to word ``end``.
 
-        The items are broadcast one block of at most ``block_bytes``, or one item, at a time.
+        The items are dealt into blocks of about ``block_bytes``. Every pair of a segment and a
+        block is searched on its own, all in one job.
         """
         if window < 1 or slop < 0:
             raise ValueError("window must be positive, and slop must not be negative")
-        blocks = (Phrases.of(*block, window) for block in _blocks(items, block_bytes))
-        return stack(self._search_block(phrases, slop) for phrases in blocks)
+        blocks = _blocks(items, block_bytes)
+        listed = blocks.where(F.col("items").isNotNull())
+        postings = self.rows.where(F.col("slot").isNull()).drop("doc_id")
+        segments = self.documents.where(F.col("slot") == 0).select("segment")
+        pairs = stack(
+            [
+                postings.join(blocks.select("block", "term"), "term"),
+                self.rows.where(F.col("slot").isNotNull())
+                .select("segment", "slot", "count")
+                .crossJoin(listed.select("block")),
+                segments.crossJoin(listed.select("block", "items")),
+            ]
+        ).groupBy("segment", "block")
+        found = materialize(
+            pairs.applyInArrow(lambda rows: _search_segment(rows, window, slop), _PASSAGES)
+        )
+        release(blocks)
+        return found
 
     def search(self, items: DataFrame, window: int, slop: int = 0) -> DataFrame:
         """The ``passages`` as ``doc_id``, ``item_id``, ``start`` and ``end``."""
         found = self.passages(items, window, slop).join(self.documents, ["segment", "slot"])
         return found.select("doc_id", "item_id", "start", "end")
 
-    def _search_block(self, phrases: Phrases, slop: int) -> DataFrame:
-        spark = self.rows.sparkSession
-        terms = pa.concat_arrays([phrases.terms.cast(pa.binary()), pa.array([_DOCUMENT])])
-        wanted = F.broadcast(spark.createDataFrame(pa.table({"term": terms})))
-        shared = share(spark, phrases)
-        segments = self.rows.drop("doc_id").join(wanted, "term", "semi").groupBy("segment")
-        found = materialize(
-            segments.applyInArrow(lambda rows: _search_segment(rows, shared.value, slop), _PASSAGES)
-        )
-        shared.destroy()
-        return found
-
 
 def _segment_rows(segment: int, docs: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
     split = split_words(docs["text"])
@@ -147,33 +159,34 @@ def _segment_rows(segment: int, docs: pa.RecordBatch) -> Iterator[pa.RecordBatch
     )
 
 
-def _blocks(items: DataFrame, block_bytes: int) -> Iterator[tuple[pa.Array, pa.Array]]:
-    """The ids and texts of the items, a block at a time. There is always one, if an empty one."""
-    listed = items.select(F.col("item_id").cast("string"), F.col("text").cast("binary")).dropna(
-        subset="text"
+def _blocks(items: DataFrame, block_bytes: int) -> DataFrame:
+    """Per ``block``, a stored row for each ``term`` and one with its pickled ``items``."""
+    ship_code(items.sparkSession)
+    listed = items.select(F.col("item_id").cast("string"), F.col("text").cast("binary"))
+    listed = listed.dropna(subset="text").distinct()
+    size = listed.agg(F.sum(F.length("text") + _ITEM_BYTES)).first()[0] or 1
+    block = F.pmod(F.xxhash64("item_id", "text"), F.lit(-(-size // block_bytes)))
+    dealt = listed.withColumn("block", block).groupBy("block")
+    layout = "block long, term binary, items binary"
+    return materialize(dealt.applyInArrow(_block_rows, layout))
+
+
+def _block_rows(block: pa.Table) -> pa.Table:
+    items = Items.of(block["item_id"].combine_chunks(), block["text"].combine_chunks())
+    nothing = pa.nulls(len(items.terms) + 1, pa.binary())
+    return pa.table(
+        {
+            "block": pa.repeat(block["block"][0], len(nothing)),
+            "term": pa.concat_arrays([nothing[:1], items.terms.cast(pa.binary())]),
+            "items": pa.concat_arrays([pa.array([pickle.dumps(items)]), nothing[1:]]),
+        }
     )
-    block: dict[tuple[str | None, bytes], None] = {}
-    size = 0
-
-    def columns() -> tuple[pa.Array, pa.Array]:
-        ids = pa.array([item_id for item_id, _ in block], pa.string())
-        return ids, pa.array([text for _, text in block], pa.binary())
-
-    for item_id, text in listed.toLocalIterator():
-        if (item := (item_id, bytes(text))) in block:
-            continue
-        if block and size + len(text) + _ITEM_BYTES > block_bytes:
-            yield columns()
-            block, size = {}, 0
-        block[item] = None
-        size += len(text) + _ITEM_BYTES
-    yield columns()
-
-
-def _search_segment(rows: pa.Table, phrases: Phrases, slop: int) -> pa.Table:
-    is_document = pc.is_valid(rows["slot"])
-    bounds = bounds_of(rows.filter(is_document).sort_by("slot")["count"].to_numpy())
-    lists = _decode(rows.filter(pc.invert(is_document)), phrases.terms)
+
+
+def _search_segment(rows: pa.Table, window: int, slop: int) -> pa.Table:
+    phrases = Phrases.of(pickle.loads(rows["items"].drop_null()[0].as_py()), window)
+    bounds = bounds_of(rows.filter(pc.is_valid(rows["slot"])).sort_by("slot")["count"].to_numpy())
+    lists = _decode(rows.filter(pc.is_valid(rows["gaps"])), phrases.terms)
     found = Matches(*np.zeros((3, 0), np.int64))
     for matches in find_windows(phrases, lists, slop):
         is_within = matches.ends <= bounds[np.searchsorted(bounds, matches.starts, "right")]

@@ -27,6 +27,21 @@ class Matches(NamedTuple):
     ends: np.ndarray
 
 
+class Items(NamedTuple):
+    """Some test items: their words as places in ``terms``, and the bounds that group the words."""
+
+    item_ids: pa.Array
+    words: np.ndarray
+    terms: pa.Array
+    bounds: np.ndarray
+
+    @classmethod
+    def of(cls, item_ids: pa.Array, texts: pa.Array) -> Items:
+        """Split the texts into words."""
+        split = split_words(texts)
+        return cls(item_ids, *split.distinct(), split.bounds)
+
+
 @dataclass(frozen=True)
 class Phrases:
     """The windows of some test items. Window ``i`` is ``sizes[i]`` words from ``firsts[i]`` on."""
@@ -39,14 +54,13 @@ class Phrases:
     sizes: np.ndarray
 
     @classmethod
-    def of(cls, item_ids: pa.Array, texts: pa.Array, window: int) -> Phrases:
+    def of(cls, block: Items, window: int) -> Phrases:
         """Every run of ``window`` words; a shorter item with any word is one window."""
-        split = split_words(texts)
-        words, terms = split.distinct()
-        lengths = np.diff(split.bounds)
+        item_ids, words, terms, bounds = block
+        lengths = np.diff(bounds)
         counts = np.maximum(lengths - window + 1, lengths > 0)
         items = owners(bounds_of(counts))
-        firsts = ranges(split.bounds[:-1], counts)
+        firsts = ranges(bounds[:-1], counts)
         sizes = np.minimum(lengths, window)[items]
         return cls(item_ids, terms, words.astype(np.int64), items, firsts, sizes)
 
