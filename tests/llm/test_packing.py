@@ -8,14 +8,18 @@ from collections.abc import Callable
 from random import Random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from tests.llm.corpus import documents, lexicon, prose, with_odd_rows
 from tests.support import bag
+from tillstone.llm.arrays import bucket_of
 from tillstone.llm.encoding import Encoder
-from tillstone.llm.packing import chains
+from tillstone.llm.packing import chains, retrieval
+from tillstone.llm.packing.bm25 import TERM_BUCKETS, ShardIndex, Statistics, Terms
+from tillstone.llm.packing.seeds import SeedIndex
 from tillstone.llm.packing.sequences import PackingSettings, assemble_sequences, pack_documents
 from tillstone.llm.packing.shards import deal_into_shards
 from tillstone.session import fallback_settings
@@ -140,6 +144,33 @@ def test_competing_chains_each_take_the_best_that_is_left(spark, encoder, ids_of
     assert not unused and len(seeds) > 3
 
 
+@pytest.mark.parametrize("seeds", [range(60), [59], [0]])
+def test_scores_are_exact_within_and_across_languages_and_equal_for_copies(seeds):
+    random = Random(2)
+    languages = [lexicon(random, 60) for _ in range(3)]
+    vocabularies = [words + 20 * words[:4] for words in [*languages, sum(languages, [])]]
+    texts = 2 * ["", *(prose(random, vocabularies[n % 4], 1 + n) for n in range(59))]
+    terms = Terms.of(pa.array(texts))
+    holding = np.bincount(bucket_of(terms.postings()[0], TERM_BUCKETS), minlength=TERM_BUCKETS)
+    statistics = Statistics.of(holding, len(texts), len(terms.hashes))
+    shard, unused = ShardIndex(pa.array(texts), statistics), np.arange(120) % 5 != 1
+    index = SeedIndex(shard.terms_of(np.array(seeds)), statistics)
+    found, bm25 = np.zeros((120, len(seeds))), plain_bm25(texts)
+    for document, scores in index.scores(shard, unused):
+        found[document, index.order] = scores
+    expected = np.array([[bm25(seed, other) for seed in seeds] for other in range(120)])
+    assert found == pytest.approx(expected * unused[:, None])
+    assert (found[:60] == found[60:]).all()
+
+
+def test_a_search_takes_no_more_tasks_than_cores(spark):
+    cores = spark.sparkContext.defaultParallelism
+    blobs = F.lit(bytes(4)).alias("lengths"), F.lit(b"").alias("index")
+    parts = spark.range(4 * cores, numPartitions=4 * cores).toDF("part").select("part", *blobs)
+    index = retrieval.CorpusIndex.of(parts, Statistics.of(np.zeros(TERM_BUCKETS), 0, 0))
+    assert (index.rows.rdd.getNumPartitions(), index.rows.count()) == (cores, 4 * cores)
+
+
 def test_the_packing_does_not_depend_on_partitioning(spark, encoder):
     docs = documents(spark, with_odd_rows(topical_texts(200)))
     from_scattered = pack_documents(docs.repartition(7, F.hash("text")), encoder, SMALL)
