@@ -88,6 +88,22 @@ def test_secret_counts_and_digests_describe_the_listed_spans(spark, medium_dir):
         assert row[1:4] == tuple(map(base.count, ["assign", "access", "hex"]))
 
 
+def test_a_listed_assignment_is_its_whole_match(spark, tmp_path):
+    # The credentials are made up for the test.
+    expected = {
+        'é😀 Token = "made-up-1"': "assign:3:21",
+        f"AKIA{'MADEUP00' * 2} my_api_key:{'c0ffee' * 4}": "access:0:20,assign:24:56,hex:32:56",
+        "password = short": "",
+        None: "",
+    }
+    write_parquet(tmp_path / "documents.parquet", "doc_id bigint, text string", enumerate(expected))
+    rows = queries.secret_spans(spark, str(tmp_path)).orderBy("doc_id").collect()
+    for row, base in zip(rows, expected.values(), strict=True):
+        assert ",".join(span for span in row.spans.split(",") if "tagged" not in span) == base
+        assert row.base_sha256 == hashlib.sha256(base.encode()).hexdigest()
+        assert row[1:4] == tuple(map(base.count, ["assign", "access", "hex"]))
+
+
 def test_token_totals_answer_every_context_limit(spark, tmp_path):
     texts, lengths = ["one two", "one two", "one two three four five"], [2, 2, 5]
     write_parquet(tmp_path / "documents.parquet", "doc_id bigint, text string", enumerate(texts))

@@ -101,7 +101,7 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
         each = F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"]))
         return F.array_join(each, ",")
 
-    return find_secrets(docs, fit_secret_tagger(docs)).select(
+    return find_secrets(docs, fit_secret_tagger(docs), whole_matches=True).select(
         "doc_id",
         *(F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in PATTERN_KINDS),
         F.sha2(spelled(of_kinds(*PATTERN_KINDS)), 256).alias("base_sha256"),

@@ -35,13 +35,17 @@ _RULES = {
 PATTERN_KINDS = tuple(_RULES)
 
 
-def pattern_spans(texts: pa.Array) -> list[list[Span]]:
-    """For each text, the leftmost non-overlapping matches of each kind that are long enough."""
+def pattern_spans(texts: pa.Array, whole_matches: bool = False) -> list[list[Span]]:
+    """For each text, the leftmost non-overlapping matches of each kind that are long enough.
+
+    The span of an assignment is its value, or with ``whole_matches`` begins at its name.
+    """
     spans: list[list[Span]] = [[] for _ in range(len(texts))]
     for kind, (pattern, group, min_length) in _RULES.items():
+        reported = 0 if whole_matches else group
         # Arrow's automaton picks out the few texts that are worth Python's slower search.
         for row in pc.indices_nonzero(pc.match_substring_regex(texts, pattern)).to_pylist():
             matches = re.finditer(pattern, texts[row].as_py(), re.ASCII)
             long_enough = (match for match in matches if len(match[group]) >= min_length)
-            spans[row] += (Span(kind, *match.span(group)) for match in long_enough)
+            spans[row] += (Span(kind, *match.span(reported)) for match in long_enough)
     return spans

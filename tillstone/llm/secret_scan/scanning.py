@@ -38,16 +38,20 @@ def fit_secret_tagger(
     return SecretTagger.fit(planted_examples(passages, examples, seed), seed=seed)
 
 
-def find_secrets(docs: DataFrame, tagger: SecretTagger, output: str = "secrets") -> DataFrame:
+def find_secrets(
+    docs: DataFrame, tagger: SecretTagger, output: str = "secrets", whole_matches: bool = False
+) -> DataFrame:
     """Add the secrets in the whole ``text``, replacing any column named ``output``.
 
     Each has a ``kind``, a ``start`` and an exclusive ``end`` in code points. The kinds ``assign``,
     ``access`` and ``hex`` come from patterns and may overlap; ``tagged`` is what the tagger finds
     beyond them. They are ordered by start, then by kind as listed. Null and empty texts have an
     empty list. Rows are scanned singly, repeated ones each, and nothing is shuffled.
+
+    An ``assign`` span is the assigned value, or with ``whole_matches`` begins at the name.
     """
     result_type = "array<struct<kind: string, start: long, end: long>>"
-    scan = partial(_listed, tagger=tagger)
+    scan = partial(_listed, tagger=tagger, whole_matches=whole_matches)
     found = per_text(docs.sparkSession, scan, result_type, F.make_valid_utf8("text"))
     return docs.withColumn(output, found)
 
@@ -70,9 +74,9 @@ def redact_secrets(
     return docs.withColumn(redacted, changed).withColumns(updates).drop(redacted)
 
 
-def _scan(texts: pa.Array, tagger: SecretTagger) -> list[list[Span]]:
+def _scan(texts: pa.Array, tagger: SecretTagger, whole_matches: bool = False) -> list[list[Span]]:
     results = []
-    for by_pattern, by_tagger in zip(pattern_spans(texts), tagger.spans(texts)):
+    for by_pattern, by_tagger in zip(pattern_spans(texts, whole_matches), tagger.spans(texts)):
         kept, reach = [], 0
         for span in sorted(by_pattern + by_tagger, key=lambda span: span.start):
             if span.kind != TAGGED or span.end > reach:
@@ -82,8 +86,8 @@ def _scan(texts: pa.Array, tagger: SecretTagger) -> list[list[Span]]:
     return results
 
 
-def _listed(texts: pa.Array, tagger: SecretTagger) -> pa.Array:
-    return pa.array(_scan(texts, tagger), _SPANS)
+def _listed(texts: pa.Array, tagger: SecretTagger, whole_matches: bool) -> pa.Array:
+    return pa.array(_scan(texts, tagger, whole_matches), _SPANS)
 
 
 def _redacted(texts: pa.Array, tagger: SecretTagger, placeholder: str) -> pa.Array:
