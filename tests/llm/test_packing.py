@@ -171,6 +171,13 @@ def test_a_search_takes_no_more_tasks_than_cores(spark):
     assert (index.rows.rdd.getNumPartitions(), index.rows.count()) == (cores, 4 * cores)
 
 
+def test_every_task_indexes_about_as_many_shards(spark):
+    sharded, _ = deal_into_shards(documents(spark, enumerate(topical_texts(2000))), 30_000)
+    tasks = sharded.groupBy(F.spark_partition_id()).agg(F.count_distinct("shard")).collect()
+    counts = [count for _, count in tasks]
+    assert sum(counts) > 30 and max(counts) <= min(3, min(counts) + 1)
+
+
 def test_the_packing_does_not_depend_on_partitioning(spark, encoder):
     docs = documents(spark, with_odd_rows(topical_texts(200)))
     from_scattered = pack_documents(docs.repartition(7, F.hash("text")), encoder, SMALL)
