@@ -5,7 +5,9 @@ from __future__ import annotations
 import math
 from collections import Counter, defaultdict
 from collections.abc import Callable
+from pathlib import Path
 from random import Random
+from types import SimpleNamespace
 
 import numpy as np
 import pyarrow as pa
@@ -163,6 +165,46 @@ def test_scores_are_exact_within_and_across_languages_and_equal_for_copies(seeds
     assert (found[:60] == found[60:]).all()
 
 
+def test_the_best_hits_of_many_seeds_are_picked_together_with_ties_by_number(monkeypatch):
+    random, trims, trim = np.random.default_rng(0), [], retrieval._BestHits.trim
+    # Many scores are equal, and others differ by less than single precision can tell.
+    scores = random.integers(0, 30, (400, 2000)) * (1 + random.integers(0, 3, (400, 2000)) * 1e-12)
+    scores[3:, 0] = scores[:, 1] = 0
+    depths = random.choice([1, 2, 7, 64, 500], 2000)
+
+    def counting(best, seeds):
+        trims.append(seeds)
+        return trim(best, seeds)
+
+    monkeypatch.setattr(retrieval._BestHits, "trim", counting)
+    seeds = SimpleNamespace(order=np.arange(2000), scores=lambda shard, _: enumerate(shard))
+    shards, unused = [(250, scores[250:]), (0, scores[:250])], np.packbits(np.ones(400, bool))
+    found = pa.Table.from_batches(retrieval._search(shards, seeds, depths, unused))
+    for hits, own, depth in zip(found["hits"].to_pylist(), scores.T, depths, strict=True):
+        best = [(n, own[n]) for n in np.argsort(-own, kind="stable")[:depth] if own[n]]
+        assert sorted(np.frombuffer(hits, retrieval._HIT).tolist()) == sorted(best)
+    assert len(trims) < 500
+
+
+def test_the_shuffled_texts_are_freed_before_the_search(spark, encoder, monkeypatch):
+    texts, place, added = topical_texts(200), chains.place_documents, []
+    local = spark.sparkContext._jsc.sc().env().blockManager().diskBlockManager().localDirsString()
+
+    def shuffle_files() -> set[Path]:
+        return {file for folder in local for file in Path(folder).glob("*/shuffle_*.data")}
+
+    def measuring(*arguments):
+        added.extend(shuffle_files() - earlier)
+        return place(*arguments)
+
+    dealt = deal_into_shards(documents(spark, enumerate(texts)), PackingSettings().shard_bytes)
+    earlier = shuffle_files()
+    monkeypatch.setattr("tillstone.llm.packing.sequences.deal_into_shards", lambda *_: dealt)
+    monkeypatch.setattr("tillstone.llm.packing.sequences.place_documents", measuring)
+    assert pack_documents(dealt[0], encoder).where("start = 0").count() == len(texts)
+    assert earlier and not added
+
+
 def test_a_search_takes_no_more_tasks_than_cores(spark):
     cores = spark.sparkContext.defaultParallelism
     blobs = F.lit(bytes(4)).alias("lengths"), F.lit(b"").alias("index")
