@@ -25,6 +25,8 @@ from tillstone.llm.packing.seeds import SeedIndex
 from tillstone.llm.packing.sequences import PackingSettings, assemble_sequences, pack_documents
 from tillstone.llm.packing.shards import deal_into_shards
 from tillstone.session import fallback_settings
+from tillstone.sources import files
+from tillstone.sources.scratch import shared_folder
 
 SMALL = PackingSettings(window=128, shard_bytes=30_000)
 
@@ -205,6 +207,26 @@ def test_the_shuffled_texts_are_freed_before_the_search(spark, encoder, monkeypa
     assert earlier and not added
 
 
+def test_placed_documents_leave_the_index_and_no_piece_changes(spark, encoder, monkeypatch):
+    docs = documents(spark, with_odd_rows(topical_texts(120)))
+    sizes, neighbours = [], retrieval.CorpusIndex.neighbours
+
+    def measuring(index, *arguments):
+        sizes.append(index.rows.agg(F.sum(F.length("index"))).first()[0])
+        return neighbours(index, *arguments)
+
+    monkeypatch.setattr(chains, "_SEQUENCES_PER_CHAIN", 8)
+    from_whole_index = bag(pack_documents(docs, encoder, SMALL))
+    monkeypatch.setattr(chains, "_MIN_DROPPED_TOKENS", 1)
+    monkeypatch.setattr(retrieval.CorpusIndex, "neighbours", measuring)
+    tables = f"{shared_folder(spark)}/stage_*"
+    earlier = set(files.matches(spark, tables))
+    assert bag(pack_documents(docs, encoder, SMALL)) == from_whole_index
+    assert len(set(sizes)) > 2 and sizes == sorted(sizes, reverse=True)
+    left = set(files.matches(spark, tables)) - earlier
+    assert sum("index" in spark.read.parquet(table).columns for table in left) == 1
+
+
 def test_a_search_takes_no_more_tasks_than_cores(spark):
     cores = spark.sparkContext.defaultParallelism
     blobs = F.lit(bytes(4)).alias("lengths"), F.lit(b"").alias("index")
