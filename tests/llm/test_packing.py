@@ -79,6 +79,13 @@ def greedy_order(texts: list[str], lengths: list[int], window: int) -> list[int]
     return order
 
 
+def indexed(texts: list[str]) -> tuple[ShardIndex, Statistics]:
+    terms = Terms.of(pa.array(texts))
+    holding = np.bincount(bucket_of(terms.postings()[0], TERM_BUCKETS), minlength=TERM_BUCKETS)
+    statistics = Statistics.of(holding, len(texts), len(terms.hashes))
+    return ShardIndex(pa.array(texts), statistics), statistics
+
+
 def test_pieces_add_up_to_their_documents_and_fill_their_sequences(spark, encoder, ids_of):
     rows = with_odd_rows([*topical_texts(200), "long " * 20_000, "word " * 126 + "word"])
     pieces = pack_documents(documents(spark, rows), encoder, SMALL)
@@ -167,6 +174,52 @@ def test_scores_are_exact_within_and_across_languages_and_equal_for_copies(seeds
     assert (found[:60] == found[60:]).all()
 
 
+def test_long_documents_among_short_ones_are_scored_without_walking_their_lists():
+    random, words = Random(3), [f"w{number}" for number in range(3000)]
+    # Words that share a bucket would share their rarity too, unlike in plain BM25.
+    buckets = bucket_of(Terms.of(pa.array(words)).hashes, TERM_BUCKETS)
+    words = list(dict(zip(buckets, words)).values())
+    texts = [" ".join(random.sample(words, 1500)) for _ in range(60)]
+    texts += [prose(random, words, 3) for _ in range(2000)]
+    shard, statistics = indexed(texts)
+    index, walked = SeedIndex(shard.terms_of(np.arange(30)), statistics), []
+
+    class Counted(np.ndarray):
+        def take(self, rows, axis):
+            walked.append(len(rows) * self.shape[1])
+            return np.asarray(self).take(rows, axis)
+
+    index._strips = index._strips.view(Counted)
+    found, bm25 = np.zeros((60, 30)), plain_bm25(texts)
+    for document, scores in index.scores(shard, np.arange(len(texts)) // 30 == 1):
+        found[document, index.order] = scores
+    assert found[30:].diagonal() == pytest.approx([bm25(n, 30 + n) for n in range(30)])
+    shared_terms = 30 * 30 * 750
+    assert sum(walked) < shared_terms / 20
+
+
+@pytest.mark.parametrize("seeds", [range(700), [700], [701], [700, 701, 702]])
+def test_scores_do_not_depend_on_batches_products_or_dropped_documents(seeds, monkeypatch):
+    texts = [*topical_texts(700), "", "the " * 70_000, " ".join(map(str, range(40_000)))]
+    (shard, statistics), unused = indexed(texts), np.arange(len(texts)) % 5 != 3
+
+    def scored(shard_index: ShardIndex) -> np.ndarray:
+        index = SeedIndex(shard.terms_of(np.array(seeds)), statistics)
+        found = np.zeros((len(texts), len(seeds)))
+        for document, scores in index.scores(shard_index, unused):
+            found[document, index.order] = scores
+        return found
+
+    expected = scored(shard)
+    assert expected[701, 0] == pytest.approx(plain_bm25(texts)(seeds[0], 701))
+    assert (scored(shard.reduced_to(unused)) == expected).all()
+    monkeypatch.setattr("tillstone.llm.packing.seeds._SEEDS_AT_ONCE", 7)
+    monkeypatch.setattr("tillstone.llm.packing.seeds._SCORES_AT_ONCE", 50_000)
+    for share in (0, 1):
+        monkeypatch.setattr("tillstone.llm.packing.seeds._DENSE_SHARE", share)
+        assert (scored(shard) == expected).all()
+
+
 def test_the_best_hits_of_many_seeds_are_picked_together_with_ties_by_number(monkeypatch):
     random, trims, trim = np.random.default_rng(0), [], retrieval._BestHits.trim
     # Many scores are equal, and others differ by less than single precision can tell.
