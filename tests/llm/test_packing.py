@@ -241,6 +241,73 @@ def test_the_best_hits_of_many_seeds_are_picked_together_with_ties_by_number(mon
     assert len(trims) < 500
 
 
+@pytest.mark.parametrize("few_terms", [0, 10_000])
+def test_pairs_that_cannot_reach_a_floor_are_left_out_of_the_products(few_terms, monkeypatch):
+    random, multiplied, matmul = Random(4), [], np.matmul
+    words = lexicon(random, 300)
+    texts = [" ".join(random.sample(words, 200)) for _ in range(60)]
+    texts += [" ".join(random.sample(words, 30)) for _ in range(900)]
+    shard, statistics = indexed(texts)
+    index = SeedIndex(shard.terms_of(np.arange(40)), statistics)
+
+    def counting(left, right, **options):
+        multiplied.append(left.size * right.shape[1])
+        return matmul(left, right, **options)
+
+    def scored(*floors: np.ndarray) -> tuple[np.ndarray, int]:
+        multiplied.clear()
+        found = dict(index.scores(shard, np.arange(len(texts)) >= 40, *floors))
+        return np.array([found[document] for document in sorted(found)]), sum(multiplied)
+
+    monkeypatch.setattr(np, "matmul", counting)
+    monkeypatch.setattr("tillstone.llm.packing.seeds._FEW_TERMS", few_terms)
+    monkeypatch.setattr("tillstone.llm.packing.seeds._SCORES_AT_ONCE", 100_000)
+    exact, all_work = scored()
+    floors = np.sort(exact, axis=0)[-5]
+    pruned, work = scored(floors)
+    assert (pruned[exact >= floors] == exact[exact >= floors]).all() and (pruned <= exact).all()
+    assert 0 < work < all_work / 4
+
+
+@pytest.mark.parametrize("few_terms", [0, 10_000])
+def test_pruning_loses_no_hit_and_no_tie(few_terms, monkeypatch):
+    texts = 3 * [*topical_texts(300), "", "loner"]
+    whole, statistics = indexed(texts)
+    # Copies with lower numbers come later, and must replace hits with exactly their score.
+    shards = [(n, ShardIndex(pa.array(texts[n : n + 302]), statistics)) for n in (604, 302, 0)]
+    index, depths = SeedIndex(whole.terms_of(np.arange(302)), statistics), 3 ** (np.arange(302) % 4)
+    exact, unused = np.zeros((302, len(texts))), np.arange(len(texts)) % 7 != 2
+    for document, scores in index.scores(whole, unused):
+        exact[index.order, document] = scores
+    monkeypatch.setattr("tillstone.llm.packing.seeds._FEW_TERMS", few_terms)
+    monkeypatch.setattr("tillstone.llm.packing.seeds._SEEDS_PER_STEP", 3)
+    found = pa.Table.from_batches(
+        retrieval._search(shards, index, depths, np.packbits(unused), prunes=True)
+    )
+    for hits, own, depth in zip(found.sort_by("seed")["hits"], exact, depths, strict=True):
+        best = [(n, own[n]) for n in np.argsort(-own, kind="stable")[:depth] if own[n]]
+        assert sorted(np.frombuffer(hits.as_py(), retrieval._HIT).tolist()) == sorted(best)
+
+
+def test_deep_lists_are_not_sorted_anew_for_every_few_hits(monkeypatch):
+    scores = np.random.default_rng(1).random((4000, 50))
+    sorted_hits, pick = [], retrieval._best_of_each
+
+    def counting(hits, *arguments):
+        sorted_hits.append(len(hits))
+        return pick(hits, *arguments)
+
+    monkeypatch.setattr(retrieval, "_best_of_each", counting)
+    monkeypatch.setattr(retrieval, "_WAITING_HITS", 1000)
+    best = retrieval._BestHits(np.full(50, 300))
+    for document, row in enumerate(scores):
+        best.offer(document, row)
+    ((_, lists),) = best.lists()
+    found = [np.sort(np.frombuffer(hits, retrieval._HIT)["score"]) for hits in lists.to_pylist()]
+    assert (found == np.sort(scores.T)[:, -300:]).all()
+    assert sum(sorted_hits) < 15 * 50 * 300
+
+
 def test_the_shuffled_texts_are_freed_before_the_search(spark, encoder, monkeypatch):
     texts, place, added = topical_texts(200), chains.place_documents, []
     local = spark.sparkContext._jsc.sc().env().blockManager().diskBlockManager().localDirsString()
