@@ -5,8 +5,10 @@ from __future__ import annotations
 from collections import Counter
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
+from dataclasses import dataclass
 from pathlib import Path
 from unittest.mock import patch
+from uuid import uuid4
 
 import duckdb
 import pyarrow as pa
@@ -35,6 +37,32 @@ def large_table_paths(spark: SparkSession) -> Iterator[None]:
         yield
 
 
+@dataclass
+class Work:
+    """What some Spark jobs did in all, and the most execution memory that any stage took."""
+
+    rows_read: int = 0
+    peak_memory: int = 0
+
+
+@contextmanager
+def counting_work(spark: SparkSession) -> Iterator[Work]:
+    """Count the work of the jobs that the block starts. The counts are there after the block."""
+    context, work, tag = spark.sparkContext, Work(), uuid4().hex
+    context.addJobTag(tag)
+    try:
+        yield work
+    finally:
+        context.removeJobTag(tag)
+    engine = context._jsc.sc()
+    engine.listenerBus().waitUntilEmpty()
+    jobs = map(context.statusTracker().getJobInfo, engine.statusTracker().getJobIdsForTag(tag))
+    for number in {number for job in jobs for number in job.stageIds}:
+        stage = engine.statusStore().lastStageAttempt(number)
+        work.rows_read += stage.inputRecords()
+        work.peak_memory = max(work.peak_memory, stage.peakExecutionMemory())
+
+
 def arrow_table(schema: str, rows: Rows) -> pa.Table:
     """Rows given as tuples, or as dicts in which absent columns are null."""
     fields = StructType.fromDDL(schema)

@@ -7,9 +7,10 @@ from datetime import date
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_matches_sql, bag, frame
+from tests.support import assert_matches_sql, bag, counting_work, frame
 from tillstone.plans.store import extract, history, loading, queries, reports, sql
 from tillstone.plans.store.sales import Sales
+from tillstone.session import fallback_settings
 from tillstone.sources.database import Database
 from tillstone.sources.tables import read_table
 
@@ -115,6 +116,41 @@ def test_a_folder_of_csv_files_with_missing_marks_and_line_breaks(spark, tmp_pat
     assert bag(extract.read_extract(spark, f"{tmp_path}/out/extract").select(columns)) == expected
 
 
+def csv_line(number, quantity="1"):
+    """A made-up record of two lines, without a customer."""
+    return f'{number},o,2024-03-09,,Air,,NA,Home,X,Y,Z,,E,p,Tea,Green,"Tin,\nred",2,{quantity},0,1'
+
+
+def test_a_csv_load_reads_each_parsed_record_back_only_once(spark, tmp_path):
+    readable = [csv_line(number // 2) for number in range(4000)]
+    # These records are corrupted on purpose for the test.
+    broken = [csv_line(number, "many") for number in range(20)] * 2
+    texts = list(readable)
+    for place, text in enumerate(broken):
+        texts.insert(100 * place, text)
+    source = tmp_path / "sales.csv"
+    source.write_text("\n".join([",".join(extract.COLUMN_TYPES), *texts]))
+
+    blocks = {"spark.sql.files.maxPartitionBytes": "40000"}
+    with fallback_settings(spark, blocks), counting_work(spark) as work:
+        loaded = extract.load_csv_extract(spark, str(source), str(tmp_path / "out"))
+
+    lines = 2 * len(texts)
+    assert 2 * lines < work.rows_read < 2 * lines + 1.1 * len(texts)
+    assert bag(loaded.quarantine.select("rejected_text")) == bag(zip(broken))
+    ids = loaded.extract.select("row_id", "customer_id")
+    assert bag(ids) == bag((number // 2, None) for number in range(4000))
+
+
+@pytest.mark.parametrize("texts", [[], [csv_line(1, "many")]], ids=["no record", "none readable"])
+def test_a_csv_load_without_a_readable_record_gives_an_empty_table(spark, tmp_path, texts):
+    (tmp_path / "sales.csv").write_text("\n".join([",".join(extract.COLUMN_TYPES), *texts]))
+    loaded = extract.load_csv_extract(spark, f"{tmp_path}/sales.csv", f"{tmp_path}/out")
+    assert spark.read.parquet(f"{tmp_path}/out/extract").columns == list(extract.COLUMN_TYPES)
+    assert loaded.extract.isEmpty()
+    assert bag(loaded.quarantine.select("rejected_text")) == bag(zip(texts))
+
+
 def test_a_late_order_splits_a_version_and_a_replay_changes_nothing(spark, tmp_path):
     def delivery(*lines):
         rows = [

@@ -118,10 +118,14 @@ def parse_files(
     keep: Sequence[str] = (FILE_NAME, RECORD_NO),
     conversions: Mapping[str, Conversion] | None = None,
 ) -> DataFrame:
-    """``parse_records`` for all records of headed files. Only the result is stored."""
+    """``parse_records`` for all records of headed files.
+
+    Only the result is stored, the rejected records apart from the readable ones.
+    """
     header = read_header(files)
     return files.records(
-        lambda records, more: parse_records(records, schema, header, [*keep, *more], conversions)
+        lambda records, more: parse_records(records, schema, header, [*keep, *more], conversions),
+        rare=F.col(REJECTED_TEXT).isNotNull(),
     )
 
 
@@ -132,7 +136,8 @@ def readable_rows(parsed: DataFrame) -> DataFrame:
 
 def rejected_records(parsed: DataFrame) -> DataFrame:
     """The ``file_name`` and the unchanged ``rejected_text`` of the other parsed records."""
-    return parsed.select(FILE_NAME, REJECTED_TEXT).dropna(subset=REJECTED_TEXT)
+    # Unlike ``dropna``, this filter reaches the Parquet reader.
+    return parsed.where(F.col(REJECTED_TEXT).isNotNull()).select(FILE_NAME, REJECTED_TEXT)
 
 
 def readable_ends(records: DataFrame, schema: StructType, n: int) -> DataFrame:

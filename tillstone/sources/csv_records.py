@@ -21,13 +21,13 @@ from operator import attrgetter
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from tillstone.operators.joins import lookup
 from tillstone.session import fallback_settings
-from tillstone.sources.scratch import materialize
+from tillstone.sources.scratch import materialize, materialize_apart
 from tillstone.sources.shipping import ship_code
 
 RECORD_NO = "record_no"
@@ -53,6 +53,8 @@ _SUMMARY = pa.schema(
 )
 _PIECES = f"{RECORD_NO} long, {FILE_NAME} string, text binary, part_of long, closes boolean"
 _FRAGMENT = "_fragment"
+_IS_FRAGMENT = "_is_fragment"
+_IS_RARE = "_is_rare"
 
 # A file, and the offset and the length of a stretch of it.
 Block = tuple[str, int, int]
@@ -93,11 +95,14 @@ class CsvFiles:
         self.first_records = {block.first_record for block in blocks if block.first_record}
         self._open_at_start = _chain(sorted(blocks))
 
-    def records(self, convert: Converter = lambda records, keep: records) -> DataFrame:
+    def records(
+        self, convert: Converter = lambda records, keep: records, rare: Column | None = None
+    ) -> DataFrame:
         """The records, headers included, stored for repeated reading.
 
         ``record_no`` ascends within each file. With ``convert``, only what that makes of the
-        records is stored.
+        records is stored. The rows that meet the condition ``rare`` get files of their own, so
+        that Parquet's statistics let a filter for them skip all others.
         """
         spark = self._lines.sparkSession
         starts, limit = spark.sparkContext.broadcast(self._open_at_start), self._limit
@@ -106,11 +111,15 @@ class CsvFiles:
         marked = pieces.withColumn(_FRAGMENT, F.when(crosses, F.struct(*pieces.columns)))
         # A line of a record that crosses a border travels on a record that stands in for it.
         carriers = marked.withColumn("text", F.when(crosses, F.lit(b'"')).otherwise(F.col("text")))
+        flags = {_IS_FRAGMENT: F.col(_FRAGMENT).isNotNull()}
+        if rare is not None:
+            flags[_IS_RARE] = rare
         with fallback_settings(spark, self._same_blocks):
-            stored = materialize(convert(_as_records(carriers, [_FRAGMENT]), [_FRAGMENT]))
-        fragments = stored.where(F.col(_FRAGMENT).isNotNull()).select(f"{_FRAGMENT}.*")
-        whole = stored.where(F.col(_FRAGMENT).isNull()).drop(_FRAGMENT)
-        if fragments.isEmpty():
+            converted = convert(_as_records(carriers, [_FRAGMENT]), [_FRAGMENT])
+            stored = materialize_apart(converted.withColumns(flags), list(flags))
+        fragments = stored(_IS_FRAGMENT, True).select(f"{_FRAGMENT}.*")
+        whole = stored(_IS_FRAGMENT, False).drop(_FRAGMENT)
+        if not fragments.inputFiles():
             return whole
         return whole.union(materialize(convert(_as_records(_stitch(fragments, limit), []), [])))
 

@@ -4,14 +4,16 @@ from __future__ import annotations
 
 import re
 import tempfile
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from contextvars import ContextVar
+from itertools import product
 from uuid import uuid4
 from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillstone.session import fallback_settings
 from tillstone.sources import files
 
 # The folder that ``materialize`` wrote for each table that it returned.
@@ -59,6 +61,33 @@ def materialize(df: DataFrame) -> DataFrame:
     return table
 
 
+def materialize_apart(df: DataFrame, flags: Sequence[str]) -> Callable[[str, bool], DataFrame]:
+    """Compute ``df`` once like ``materialize``, into separate files by a few boolean columns.
+
+    Returns a function that takes a flag and a value, and reads only the files of those rows. A
+    null flag counts as false, and the flags are no columns of what is read.
+    """
+    spark = df.sparkSession
+    folder = new_folder(spark, "stage")
+    # Unless a task may keep a file open for every combination, it sorts all its rows first.
+    open_files = {"spark.sql.maxConcurrentOutputFileWriters": str(2 ** len(flags) + 1)}
+    with fallback_settings(spark, open_files):
+        decided = df.withColumns({flag: df[flag].eqNullSafe(True) for flag in flags})
+        decided.write.parquet(folder, partitionBy=list(flags))
+    system, written = files.locate(spark, folder)
+    system.deleteOnExit(written)
+
+    def read(flag: str, value: bool) -> DataFrame:
+        levels = {name: [f"{name}=true", f"{name}=false"] for name in flags}
+        levels[flag] = [f"{flag}={str(value).lower()}"]
+        paths = ("/".join([folder, *names]) for names in product(*levels.values()))
+        # Spark writes no folder for a combination without rows.
+        folders = [files.make_folder(spark, path) for path in paths]
+        return spark.read.schema(df.drop(*flags).schema).parquet(*folders)
+
+    return read
+
+
 def materialize_alone(build: Callable[[], DataFrame]) -> DataFrame:
     """Materialize what ``build`` returns, and remove the tables that it materialized on the way."""
     interim: list[DataFrame] = []
