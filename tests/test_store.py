@@ -7,7 +7,8 @@ from datetime import date
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_matches_sql, bag, counting_work, frame
+from tests.support import assert_matches_sql, bag, counting_work, frame, write_parquet
+from tillstone.operators import joins
 from tillstone.plans.store import extract, history, loading, queries, reports, sql
 from tillstone.plans.store.sales import Sales
 from tillstone.session import fallback_settings
@@ -213,3 +214,45 @@ def test_a_report_run_replaces_the_tables_and_reports_of_an_earlier_one(
     for name in reports.REPORTS:
         statement = getattr(sql, name.removeprefix("store_").upper())
         assert_matches_sql(spark.read.parquet(f"{tmp_path}/reports/{name}"), odd_dir, statement)
+
+
+def assert_reports_match_sql(spark, output, data_dir):
+    for name in reports.REPORTS:
+        statement = getattr(sql, name.removeprefix("store_").upper())
+        assert_matches_sql(spark.read.parquet(f"{output}/reports/{name}"), data_dir, statement)
+
+
+def test_a_report_run_shares_its_passes_over_the_lines(spark, tmp_path, as_if_large, monkeypatch):
+    monkeypatch.setattr(joins, "ROWS_PER_LANE", 100)
+    lines = [
+        {"row_id": n, "customer_id": f"c{n % 50}" if n % 10 else "walk-in", "sales": float(n)}
+        for n in range(4000)
+    ]
+    write_parquet(tmp_path / "store_raw.parquet", extract.EXTRACT_SCHEMA, lines)
+    with counting_work(spark) as work:
+        reports.run_reports(read_table(spark, str(tmp_path), "store_raw"), f"{tmp_path}/out")
+    # Three passes split the extract, five read its lines, and the rest is counting and slicing.
+    assert 8 * len(lines) < work.rows_read < 11 * len(lines)
+    assert_reports_match_sql(spark, f"{tmp_path}/out", str(tmp_path))
+
+
+def test_a_report_run_keeps_ties_and_odd_lines_in_accounts_of_any_size(
+    spark, tmp_path, as_if_large
+):
+    nan, names = float("nan"), ("row_id", "customer_id", "customer_name", "order_id", "sales")
+    lines = [
+        (1, "large", "Ann", "o", 5.0),
+        (1, "large", None, "p", 5.0),
+        (2, "large", "Ann", "o", nan),
+        (3, "large", "Ann", "o", -1.0),
+        (None, "large", "Ann", None, None),
+        (4, "zero", "Bo", "q", -0.0),
+        (5, "zero", "Bo", "r", 0.0),
+        (6, "unpriced", "Cy", None, nan),
+        (7, None, "Di", "s", 9.0),
+        (8, "", "", "", 1.0),
+    ]
+    rows = [dict(zip(names, line)) for line in lines] * 2
+    write_parquet(tmp_path / "store_raw.parquet", extract.EXTRACT_SCHEMA, rows)
+    reports.run_reports(read_table(spark, str(tmp_path), "store_raw"), f"{tmp_path}/out")
+    assert_reports_match_sql(spark, f"{tmp_path}/out", str(tmp_path))

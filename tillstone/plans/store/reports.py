store_report_run: share one naming of the order lines among the reports

Symptom: The report run read the order lines twelve times, working out again the mean, the maxima, the names and the frequent customers that its stored accounts could give.
Evidence: On 1.5 M rows it read 27,270,623 rows in 84 stages; the highest-line report alone shuffled 86 MB of whole lines, and the line numbers scanned their named lines three times.
Fix: Reports take means, maxima and names from the stored accounts; lines are named once and stored with the highest lines and the large accounts in files of their own.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 992 -> 871 s, shuffle 3.97 -> 2.64 GB, spill 0.00 -> 0.00 GB, read 3.65 -> 2.47 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 302 -> 302 MB; at 6 GB of input CPU 3443 -> 2852 s, shuffle 25.12 -> 16.75 GB, spill 0.00 -> 0.00 GB, read 22.22 -> 14.97 GB, longest task 15 -> 12 s, peak JVM execution memory of a task 537 -> 537 MB.

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from tillstone.functions.money import exact, shown, to_cents
 from tillstone.operators.averages import Mean
+from tillstone.operators.combining import stack
 from tillstone.operators.joins import lookup
 from tillstone.operators.profiling import row_counts
 from tillstone.operators.ranking import number_rows, rows_at_group_max, top_ranks
@@ -26,8 +27,7 @@ from tillstone.sources.tables import overwrite, write_reports
 
 def lines_above_average(sales: Sales) -> DataFrame:
     """The lines whose sales exceed the mean line, which each shows as ``avg_sales``."""
-    amount = exact(F.col("sales"))
-    mean = Mean.of(sales.lines, amount)
+    amount, mean = exact(F.col("sales")), sales.mean_line()
     return sales.lines.where(mean.is_below(amount)).withColumn("avg_sales", mean.shown())
 
 
@@ -36,20 +36,30 @@ def highest_line(sales: Sales) -> DataFrame:
 
     Repeats cannot change a maximum, so only the lines that reach it are deduplicated.
     """
-    maxima = sales.line_rows.groupBy("customer_id").agg(F.max(known_sales()).alias("sales"))
-    winners = lookup(sales.line_rows, sales.with_names(maxima), ["customer_id", "sales"]).distinct()
+    if sales.named_lines is None:
+        rows = sales.line_rows
+        maxima = rows.groupBy("customer_id").agg(F.max(known_sales()).alias("sales"))
+        winners = lookup(rows, sales.with_names(maxima), ["customer_id", "sales"]).distinct()
+    else:
+        winners = sales.named_lines.highest
     highest_sale = F.col("sales").alias("highest_sale")
     return winners.orderBy(*CUSTOMER, "id").select(*CUSTOMER, "order_id", highest_sale)
 
 
 def line_numbers(sales: Sales) -> DataFrame:
     """Each customer's lines, numbered from the largest down across all names of the id."""
-    lines = sales.lines.select("id", "customer_id", "order_id", known_sales().alias("sales"))
     ties = map(F.asc_nulls_last, ["id", "order_id", "customer_name"])
     largest_first = [F.desc_nulls_last("sales"), *ties]
-    named = sales.name_each(lines)
-    numbered = number_rows(named, ["customer_id"], largest_first, "order_rank", sales.line_rows)
-    return numbered.select(*CUSTOMER, "order_id", "sales", "order_rank")
+
+    def numbered(named: DataFrame, sample_from: DataFrame | None = None) -> DataFrame:
+        rows = number_rows(named, ["customer_id"], largest_first, "order_rank", sample_from)
+        return rows.select(*CUSTOMER, "order_id", "sales", "order_rank")
+
+    if sales.named_lines is None:
+        return numbered(sales.name_each(sales.line_sales()), sales.line_rows)
+    large, small, _ = sales.named_lines
+    # The small accounts have been counted, so no sample need look for a hot one among them.
+    return stack([numbered(large), numbered(small, sample_from=small.limit(0))])
 
 
 def highest_order_value(sales: Sales) -> DataFrame:
@@ -93,8 +103,8 @@ def customer_totals(sales: Sales) -> DataFrame:
 
 def above_line_average(sales: Sales) -> DataFrame:
     """The customers whose rounded total exceeds the mean *line*, by customer id."""
-    accounts = sales.accounts(keep=True)
-    mean = Mean.from_aggregates(accounts, F.sum("total"), F.sum("priced_lines"))
+    sales.accounts(keep=True)
+    mean = sales.mean_line()
     above = sales.customers().where(mean.is_below(to_cents(F.col("total"))))
     report = above.select(*CUSTOMER, _total_sales(), mean.shown().alias("avg_sales"))
     return report.orderBy(*CUSTOMER)
@@ -193,7 +203,8 @@ REPORTS: dict[str, Callable[[Sales], DataFrame]] = {
 def run_reports(raw: DataFrame, output: str) -> DataFrame:
     """Split an extract into ``output/tables`` and write every report to ``output/reports``.
 
-    Lines are summed and customers ranked once for all reports. Returns the row count of each.
+    Lines are summed and named, and customers ranked, once for all reports. Returns the row count
+    of each.
     """
     spark = raw.sparkSession
     tables = load_extract(Database(spark, f"{output}/tables"), raw)
@@ -201,6 +212,7 @@ def run_reports(raw: DataFrame, output: str) -> DataFrame:
     sales.accounts(keep=True)
     sales.customers(keep=True)
     sales.ranking(keep=True)
+    sales.keep_named_lines()
     builders = {name: partial(report, sales) for name, report in REPORTS.items()}
     return row_counts(write_reports(spark, builders, f"{output}/reports"), "report")
 

@@ -2,18 +2,34 @@
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillstone.functions.money import exact
+from tillstone.operators import joins
+from tillstone.operators.averages import Mean
 from tillstone.operators.joins import lookup
 from tillstone.operators.ranking import global_rank
 from tillstone.plans.store.extract import project, split
-from tillstone.sources.scratch import materialize
+from tillstone.sources.scratch import materialize, materialize_apart
 
 CUSTOMER = ("customer_id", "customer_name")
 
 
+class NamedLines(NamedTuple):
+    """Stored lines, each once for every name of its customer id.
+
+    ``large`` holds all lines of the accounts that may be too large for one task, and ``small``
+    those of the others. ``highest`` is the lines of either that reach their account's maximum.
+    """
+
+    large: DataFrame
+    small: DataFrame
+    highest: DataFrame
+
+
 def known_sales() -> Column:
     """A line's ``sales``, with NaN as null."""
     return F.nanvl(F.col("sales"), F.lit(None))
@@ -23,7 +39,7 @@ def account_totals(lines: DataFrame) -> DataFrame:
     """One row per customer id, the null id included.
 
     ``total`` is the exact sum of the id's ``priced_lines``, ``order_count`` the number of its
-    lines that name an order, and ``highest_sale`` its largest line.
+    lines that name an order, ``line_count`` that of all, and ``highest_sale`` its largest line.
     """
     amount = F.col("amount")
     return (
@@ -33,6 +49,7 @@ def account_totals(lines: DataFrame) -> DataFrame:
             F.sum(amount).alias("total"),
             F.count(amount).alias("priced_lines"),
             F.count("order_id").alias("order_count"),
+            F.count("*").alias("line_count"),
             F.max(known_sales()).alias("highest_sale"),
         )
     )
@@ -52,6 +69,7 @@ class Sales:
         """Take the split tables. ``line_rows`` are the lines before repeats were removed."""
         self.lines = lines
         self.line_rows = lines if line_rows is None else line_rows
+        self.named_lines: NamedLines | None = None
         self._names = customer_rows.select(*CUSTOMER).dropna(subset="customer_id").distinct()
         self._kept_accounts: DataFrame | None = None
         self._kept_customers: DataFrame | None = None
@@ -81,6 +99,7 @@ class Sales:
         customers = self.with_names(self.accounts())
         if keep:
             customers = self._kept_customers = materialize(customers)
+            self._names = customers.select(*CUSTOMER)
         return customers
 
     def ranking(self, keep: bool = False) -> DataFrame:
@@ -92,13 +111,41 @@ class Sales:
             ranking = self._kept_ranking = materialize(ranking)
         return ranking
 
+    def mean_line(self) -> Mean:
+        """The mean sales of a line, from the accounts if they are stored."""
+        if self._kept_accounts is None:
+            return Mean.of(self.lines, exact(F.col("sales")))
+        return Mean.from_aggregates(self._kept_accounts, F.sum("total"), F.sum("priced_lines"))
+
+    def line_sales(self) -> DataFrame:
+        """Each line's ids and its ``known_sales``."""
+        return self.lines.select("id", "customer_id", "order_id", known_sales().alias("sales"))
+
+    def keep_named_lines(self) -> None:
+        """Join the ``line_sales`` to their customers once, and store them as ``named_lines``."""
+        customers = self.customers(keep=True).select(
+            *CUSTOMER, "highest_sale", (F.col("line_count") > joins.ROWS_PER_LANE).alias("is_large")
+        )
+        named = self.name_each(self.line_sales(), customers)
+        flagged = named.withColumn("is_highest", F.col("sales") == F.col("highest_sale"))
+        stored = materialize_apart(flagged.drop("highest_sale"), ["is_large", "is_highest"])
+        self.named_lines = NamedLines(
+            large=stored("is_large", True),
+            small=stored("is_large", False),
+            highest=stored("is_highest", True),
+        )
+
     def with_names(self, per_id: DataFrame) -> DataFrame:
-        """A table with one row per id, repeated for each of the id's names.
+        """A table with one row per account, repeated for each of the id's names.
 
         Both sides are aggregated, so an id with very many lines is no hot key here.
         """
         return self._names.join(per_id, "customer_id")
 
-    def name_each(self, rows: DataFrame) -> DataFrame:
-        """Lines or orders, of which one id may have very many, repeated for each of its names."""
-        return lookup(rows, self._names, "customer_id", sample_from=self.line_rows)
+    def name_each(self, rows: DataFrame, customers: DataFrame | None = None) -> DataFrame:
+        """Lines or orders, of which one id may have very many, repeated for each of its names.
+
+        ``customers`` are the names with further columns, which the rows then get too.
+        """
+        names = self._names if customers is None else customers
+        return lookup(rows, names, "customer_id", sample_from=self.line_rows)
