@@ -42,6 +42,7 @@ class Work:
     """What some Spark jobs did in all, and the most execution memory that any stage took."""
 
     rows_read: int = 0
+    shuffle_bytes: int = 0
     peak_memory: int = 0
 
 
@@ -60,6 +61,7 @@ def counting_work(spark: SparkSession) -> Iterator[Work]:
     for number in {number for job in jobs for number in job.stageIds}:
         stage = engine.statusStore().lastStageAttempt(number)
         work.rows_read += stage.inputRecords()
+        work.shuffle_bytes += stage.shuffleWriteBytes()
         work.peak_memory = max(work.peak_memory, stage.peakExecutionMemory())
 
 

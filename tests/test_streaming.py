@@ -10,12 +10,12 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from tests.odd_tables import SCHEMAS
-from tests.support import assert_matches_sql, bag, records, write_parquet
+from tests.support import assert_matches_sql, bag, counting_work, records, write_parquet
 from tillstone.plans.shop.queries import trial_database
 from tillstone.sources.database import Database
 from tillstone.streaming import catalog, shop, sql, store
 from tillstone.streaming.current import Upkeep
-from tillstone.streaming.runtime import read_arrivals
+from tillstone.streaming.runtime import WHOLE_FINGERPRINT, read_arrivals
 
 DELIVERIES = 3
 
@@ -119,6 +119,42 @@ def test_customer_totals_count_each_line_once(spark, odd_dir, tmp_path, database
     assert_matches_sql(store.CUSTOMER_TOTALS.read(database), odd_dir, sql.CUSTOMER_TOTALS)
 
 
+def test_a_line_is_shuffled_in_less_than_a_whole_fingerprint(spark, tmp_path):
+    schema = SCHEMAS["store_raw"]
+    lines = [{"row_id": n, "customer_id": "c", "sales": 1.0} for n in range(5000)]
+    arrivals = read_arrivals(spark, write_parquet(tmp_path / "inbox", schema, lines), schema)
+    database = Database(spark, str(tmp_path / "base"))
+    with counting_work(spark) as work:
+        store.track_customer_totals(arrivals, database).awaitTermination()
+    assert 0 < work.shuffle_bytes < WHOLE_FINGERPRINT * len(lines)
+    assert bag(store.CUSTOMER_TOTALS.read(database)) == bag([("c", 5000, 5000.0, 1.0)])
+
+
+@pytest.mark.parametrize("began_with_whole_fingerprints", [False, True])
+def test_resumed_totals_know_every_earlier_line(spark, tmp_path, began_with_whole_fingerprints):
+    schema, inbox = SCHEMAS["store_raw"], tmp_path / "inbox"
+    lines = [
+        {"row_id": 1, "customer_id": "a", "sales": 2.0},
+        {"row_id": 1, "customer_id": "a", "sales": 2.0, "order_id": ""},
+        {"row_id": 2, "customer_id": None, "sales": 9.0},
+        {"customer_id": "", "sales": float("nan")},
+        {"customer_id": ""},
+    ]
+    write_parquet(inbox / "first.parquet", schema, lines * 2)
+    arrivals = read_arrivals(spark, str(inbox), schema)
+    database = Database(spark, str(tmp_path / "base"))
+    with pytest.MonkeyPatch.context() as patch:
+        if began_with_whole_fingerprints:
+            patch.setattr(store, "recorded_key_bytes", lambda *_: WHOLE_FINGERPRINT)
+        store.track_customer_totals(arrivals, database).awaitTermination()
+
+    new = {"row_id": 3, "customer_id": "a", "sales": 3.0}
+    write_parquet(inbox / "again.parquet", schema, [*lines, new])
+    store.track_customer_totals(arrivals, database).awaitTermination()
+    expected = [("a", 3, 7.0, 3.0), ("", 2, None, None)]
+    assert bag(store.CUSTOMER_TOTALS.read(database)) == bag(expected)
+
+
 def test_late_orders_count_for_their_own_day(spark, odd_dir, tmp_path, database):
     inbox = Inbox(spark, odd_dir, "incoming_orders", tmp_path)
     run_with_stops(lambda: shop.track_daily_status(inbox.stream, database), inbox)

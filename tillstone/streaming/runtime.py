@@ -8,6 +8,7 @@ from functools import partial
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tillstone.functions.columns import fingerprint
@@ -19,6 +20,10 @@ from tillstone.sources.scratch import temporary_tables
 # Takes the ``append`` and ``replace`` arguments of ``Database.commit``.
 Commit = Callable[..., Snapshot]
 
+WHOLE_FINGERPRINT = 32
+# Among 10^12 different rows, the chance that any two share these 16 bytes is below 10^-14.
+HALF_FINGERPRINT = 16
+
 # State that must last forever belongs on disk rather than on the executors' heaps.
 _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -42,10 +47,13 @@ def read_arrivals(
     return reader.parquet(path)
 
 
-def first_arrivals(stream: DataFrame, keep: Sequence[str] = ("*",)) -> DataFrame:
+def first_arrivals(
+    stream: DataFrame, keep: Sequence[str] = ("*",), key_bytes: int = WHOLE_FINGERPRINT
+) -> DataFrame:
     """The ``keep`` columns of each distinct row, once, however long after it its copies come.
 
-    No watermark can limit that, so the state is kept small instead: one fingerprint per row.
+    No watermark can limit that, so the state is kept small instead: the first ``key_bytes`` of one
+    fingerprint per row. A stream must resume with the ``key_bytes`` that it began with.
     """
 
     # Streaming deduplication shuffles every row. Dropping the copies within each Arrow batch
@@ -55,11 +63,25 @@ def first_arrivals(stream: DataFrame, keep: Sequence[str] = ("*",)) -> DataFrame
             prints = batch.column("_fingerprint")
             yield batch.take(pc.index_in(pc.unique(prints), value_set=prints))
 
-    rows = stream.select(*keep, fingerprint(stream.schema).alias("_fingerprint"))
+    key = F.substring(fingerprint(stream.schema), 1, key_bytes)
+    rows = stream.select(*keep, key.alias("_fingerprint"))
     thinned = rows.mapInArrow(thin_out, rows.schema)
     return thinned.dropDuplicates(["_fingerprint"]).drop("_fingerprint")
 
 
+def recorded_key_bytes(database: Database, table: str) -> int:
+    """The ``key_bytes`` of the stream that feeds a table. Ask before the table is created.
+
+    Fingerprints do not compress and are most of a narrow row's shuffle, so a new stream takes
+    half of each. A stream that began without this record holds whole ones, and keeps to them.
+    """
+    path = f"{database.location}/_streams/{table}.key_bytes"
+    if not files.is_file(database.spark, path):
+        key_bytes = WHOLE_FINGERPRINT if table in database.snapshot() else HALF_FINGERPRINT
+        files.publish_text(database.spark, path, str(key_bytes))
+    return int(files.read_text(database.spark, path))
+
+
 def start(
     spark: SparkSession, writer: DataStreamWriter, checkpoint: str, every: str | None
 ) -> StreamingQuery:

@@ -11,7 +11,7 @@ from tillstone.plans.store.extract import project
 from tillstone.plans.store.sales import known_sales
 from tillstone.sources.database import Database
 from tillstone.streaming.current import CurrentTable, Upkeep
-from tillstone.streaming.runtime import first_arrivals
+from tillstone.streaming.runtime import first_arrivals, recorded_key_bytes
 
 CUSTOMER_TOTALS = CurrentTable("customer_totals", ("customer_id",))
 
@@ -24,8 +24,9 @@ def track_customer_totals(
     A line counts once, however late it or its copies come.
     """
     lines = project(arrivals, "orders").dropna(subset="customer_id")
+    key_bytes = recorded_key_bytes(database, CUSTOMER_TOTALS.changes)
     totals = (
-        first_arrivals(lines, keep=["customer_id", "sales"])
+        first_arrivals(lines, keep=["customer_id", "sales"], key_bytes=key_bytes)
         .groupBy("customer_id")
         .agg(
             F.count("*").alias("line_count"),
